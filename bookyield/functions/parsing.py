@@ -18,7 +18,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "suspect",
 }
-_LIST_OF_RECORDS = re.compile(r"array<struct<[^<>]*>>")
+_LIST_OF_TEXT_RECORDS = re.compile(r"array<struct<(\w+:string,?)+>>")
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -40,23 +40,31 @@ def _parse_exactly(text: Column, schema: str) -> Column:
     return _once(F.from_json(framed, f"items array<{schema}>, suspect string", _STRICT), unframe)
 
 
-def parse_document(text: Column, schema: str) -> Column:
-    """Parse `text` as the DDL type `schema`; null unless the whole text is one value of that shape.
+def parse_object(text: Column, schema: str) -> Column:
+    """Parse `text` as the DDL struct type `schema`; null unless the whole text is one JSON object.
 
-    String fields take numbers, booleans and objects as compact JSON text. In a list of flat records, an
-    element that is no object becomes null and leaves its neighbours intact.
+    String fields take numbers, booleans and objects as compact JSON text. In a list of records with only
+    string fields, an element that is no object becomes null; only such documents are parsed a second time.
     """
     parsed = _parse_exactly(text, schema)
-    with_any_elements = _LIST_OF_RECORDS.sub("array<variant>", schema)
+    with_any_elements = _LIST_OF_TEXT_RECORDS.sub("array<variant>", schema)
     if with_any_elements == schema:
         return parsed
     return F.coalesce(parsed, _parse_exactly(text, with_any_elements).try_cast(schema))
 
 
 def parse_list(text: Column, element: str) -> Column:
-    """Parse a JSON list of the DDL type `element`, taking a lone object as a list of one."""
-    lone = _once(parse_document(text, element), lambda value: F.when(value.isNotNull(), F.array(value)))
-    return F.when(text.rlike(r"^\s*\{"), lone).otherwise(parse_document(text, f"array<{element}>"))
+    """Parse a JSON list of the DDL type `element`, taking a lone object as a list of one.
+
+    An element of the wrong kind makes Spark give up on its list. Only such a list is read again, element
+    by element, with null for the misfits.
+    """
+    lone = _once(_parse_exactly(text, element), lambda value: F.when(value.isNotNull(), F.array(value)))
+    at_once = _parse_exactly(text, f"array<{element}>")
+    one_by_one = F.transform(
+        _parse_exactly(text, "array<variant>"), lambda value: _parse_exactly(F.to_json(value), element)
+    )
+    return F.when(text.rlike(r"^\s*\{"), lone).otherwise(F.coalesce(at_once, one_by_one))
 
 
 def fenced(value: Column) -> Column:
@@ -87,9 +95,4 @@ def json_kind(value: Column) -> Column:
 
 def json_boolean(value: Column) -> Column:
     """A variant as a boolean if it is one; the text "true" is not."""
-    return F.when(json_kind(value) == "boolean", value.try_cast("boolean"))
-
-
-def json_number(value: Column) -> Column:
-    """A variant as a double if it is a number; the text "12.5" is not."""
-    return F.when(json_kind(value).isin("integer", "fraction"), value.try_cast("double"))
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))

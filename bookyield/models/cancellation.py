@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bookyield.functions.text import normalized, phone_digits, tag
 from bookyield.models.scored import Scored, report
-from bookyield.operators.reuse import materialize_measuring
+from bookyield.operators.reuse import materialize, measure
 from bookyield.reports.bookings import lead_band, lead_hours
 
 # What the bookings must carry. Status fields are left out: they would give the answer away.
@@ -48,14 +48,17 @@ def cancellation_risk(dated_bookings: DataFrame, cutoff: date) -> Scored:
     """
     features = _features()
     earlier, canceled = F.col("earlier"), F.col("canceled")
-    examples, counts = materialize_measuring(
+    examples = materialize(
         dated_bookings.select(
             "invitee_uri",
             "canceled",
             canceled.cast("double").alias("label"),
             (F.col("day") < cutoff).alias("earlier"),
             *(value.alias(name) for name, value in features.items()),
-        ),
+        )
+    )
+    counts = measure(
+        examples,
         learned=F.count_if(earlier),
         learned_canceled=F.count_if(earlier & canceled),
         tested=F.count_if(~earlier),

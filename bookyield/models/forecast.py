@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bookyield.models.scored import Scored, report
 from bookyield.operators.keys import lookup
-from bookyield.operators.reuse import materialize, materialize_measuring
+from bookyield.operators.reuse import materialize, measure
 from bookyield.reports.ledger import SERIES
 
 _WEEK = range(7)
@@ -52,11 +52,9 @@ def next_week(dated_bookings: DataFrame, start: date, weekly_discount: float = 0
     def error(estimate: str) -> Column:
         return F.sqrt(F.avg(F.pow(F.col(estimate) - F.col("actual_bookings"), 2)))
 
-    forecast, quality = materialize_measuring(
-        lookup(days, pattern, ["marketing_channel", "day"]).withColumn(
-            "forecast_bookings", F.col("weekly_volume") * F.col("weekday_share")
-        ),
-        rmse=error("forecast_bookings"),
-        rmse_repeating_last_week=error("week_before"),
+    forecast = lookup(days, pattern, ["marketing_channel", "day"]).withColumn(
+        "forecast_bookings", F.col("weekly_volume") * F.col("weekday_share")
     )
-    return report("bookings forecast", forecast.select(*SERIES, "day", "actual_bookings", "forecast_bookings"), **quality)
+    quality = measure(forecast, rmse=error("forecast_bookings"), rmse_of_last_week=error("week_before"))
+    predictions = forecast.select(*SERIES, "day", "actual_bookings", "forecast_bookings")
+    return report("bookings forecast", predictions, **quality.asDict())

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookyield.operators.reuse import cached, materialize_measuring
+from bookyield.operators.reuse import cached, materialize, measure
 
 _PROFILE = ["bookings", "canceled_share", "idle_days"]
 
@@ -21,15 +21,17 @@ def segment_people(dated_bookings: DataFrame, today: date, segments: int = 4, at
     can settle in a poor optimum; the best of several `attempts` is kept.
     """
     axes = {"frequency": F.log("bookings"), "canceling": F.col("canceled_share"), "recency": F.col("idle_days")}
-    people, spread = materialize_measuring(
+    people = materialize(
         dated_bookings.where(F.col("person").isNotNull())
         .groupBy(F.col("person").alias("email"))
         .agg(
             F.count("*").alias("bookings"),
             F.avg(F.col("canceled").cast("int")).alias("canceled_share"),
             F.datediff(F.lit(today), F.max("day")).alias("idle_days"),
-        ),
-        **{name: F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)) for name, axis in axes.items()},
+        )
+    )
+    spread = measure(
+        people, **{name: F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)) for name, axis in axes.items()}
     )
     scaled = [axis / spread[name] for name, axis in axes.items() if spread[name]]
     if not scaled:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bookyield.functions.text import normalized, tag
 from bookyield.models.scored import Scored, report
-from bookyield.operators.reuse import materialize_measuring
+from bookyield.operators.reuse import materialize, measure
 from bookyield.sources.bookings import dated_bookings
 from bookyield.sources.webhooks import TRACKING_TAGS, with_channel
 
@@ -39,22 +39,20 @@ def channel_from_tags(raw_webhooks: DataFrame, channel_map: DataFrame, cutoff: d
         normalized(F.col("utm_source")).isNotNull()
     )
     learn = F.col("learn")
-    examples, counts = materialize_measuring(
+    examples = materialize(
         with_channel(tagged, channel_map, "left").select(
             "invitee_uri",
             F.col("marketing_channel").alias("known_channel"),
             F.array(*(F.concat(F.lit(f"{name}="), tag(F.col(name))) for name in TRACKING_TAGS)).alias("tags"),
             (F.col("marketing_channel").isNotNull() & (F.col("day") < cutoff)).alias("learn"),
-        ),
-        learned=F.count_if(learn),
+        )
     )
-    others = examples.where(~learn)
-    if counts["learned"]:
-        labelled = _classify(examples.where(learn), others)
-    else:
+    training, others = examples.where(learn), examples.where(~learn)
+    if training.isEmpty():
         labelled = others.withColumn("predicted_channel", F.lit(None).cast("string"))
-    predictions, quality = materialize_measuring(
-        labelled.select("invitee_uri", "known_channel", "predicted_channel"),
-        accuracy=F.avg((F.col("known_channel") == F.col("predicted_channel")).cast("int")),
-    )
-    return report("tracking tag model", predictions, **quality)
+    else:
+        labelled = _classify(training, others)
+    predictions = labelled.select("invitee_uri", "known_channel", "predicted_channel")
+    is_right = F.col("known_channel") == F.col("predicted_channel")
+    quality = measure(predictions, accuracy=F.avg(is_right.cast("int")))
+    return report("tracking tag model", predictions, **quality.asDict())

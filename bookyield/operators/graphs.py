@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookyield.operators.keys import lookup
-from bookyield.operators.reuse import materialize, materialize_measuring
+from bookyield.operators.reuse import materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -44,8 +44,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     elections = []
     for seed in count():
-        edges, size = materialize_measuring(_both_ways(edges), edges=F.count("*"))
-        if not size["edges"]:
+        edges = materialize(_both_ways(edges))
+        if edges.isEmpty():
             break
         leaders = materialize(_elect_leaders(edges, seed))
         elections.append(leaders)
@@ -67,27 +67,27 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
     leave the loop. Distances to a root have no holes, so once a pass finishes no node, only cycles are left.
     """
     links = nodes.where(F.col("parent").isNotNull()).select("node", F.col("parent").alias("root"))
-    links = lookup(links, nodes.select(F.col("node").alias("root")), ["root"], "left_semi")
-    unfinished = ~F.col("finished")
-    paths, progress = materialize_measuring(
-        links.select("node", "root", F.lit(1).cast("bigint").alias("steps"), F.lit(False).alias("finished")),
-        open=F.count("*"),
+    paths = materialize(
+        lookup(links, nodes.select(F.col("node").alias("root")), ["root"], "left_semi").select(
+            "node", "root", F.lit(1).cast("bigint").alias("steps"), F.lit(False).alias("finished")
+        )
     )
     done: list[DataFrame] = []
     open_before = None
-    while progress["open"] not in (0, open_before):
-        open_before = progress["open"]
+    while (open_now := paths.where("NOT finished").count()) not in (0, open_before):
+        open_before = open_now
         onward = reduce(DataFrame.union, done, paths).select(
             F.col("node").alias("root"), F.struct("root", "steps", "finished").alias("onward")
         )
         done.append(paths.where("finished"))
-        jumped = lookup(paths.where(unfinished), onward, ["root"], "left").select(
-            "node",
-            F.coalesce("onward.root", "root").alias("root"),
-            (F.col("steps") + F.coalesce("onward.steps", F.lit(0))).alias("steps"),
-            F.coalesce("onward.finished", F.lit(True)).alias("finished"),
+        paths = materialize(
+            lookup(paths.where("NOT finished"), onward, ["root"], "left").select(
+                "node",
+                F.coalesce("onward.root", "root").alias("root"),
+                (F.col("steps") + F.coalesce("onward.steps", F.lit(0))).alias("steps"),
+                F.coalesce("onward.finished", F.lit(True)).alias("finished"),
+            )
         )
-        paths, progress = materialize_measuring(jumped, open=F.count_if(unfinished))
 
     return reduce(DataFrame.union, done, paths).select(
         "node", *(F.when(F.col("finished"), F.col(name)).alias(name) for name in ("root", "steps"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookyield.functions.parsing import json_kind
-from bookyield.operators.reuse import materialize_measuring
+from bookyield.operators.reuse import materialize
 from bookyield.session import default_settings
 
 # A repeated key is legal JSON; as in `from_json`, its last value counts.
@@ -55,10 +55,8 @@ def paths_by_shape(objects: DataFrame, text: str, enter_lists: bool, **summaries
         while True:
             ancestors = F.array_compact(F.array_append("ancestors", F.col("field_path"))).alias("ancestors")
             inside = containers.select("shape", *summaries, ancestors, F.inline(_children(enter_lists)))
-            level, found = materialize_measuring(
-                inside.withColumn("kind", json_kind(F.col("value"))), containers=F.count_if(is_container)
-            )
+            level = materialize(inside.withColumn("kind", json_kind(F.col("value"))))
             levels.append(level.drop("value"))
-            if not found["containers"]:
-                return reduce(DataFrame.union, levels)
             containers = level.where(is_container)
+            if containers.isEmpty():
+                return reduce(DataFrame.union, levels)

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Row
 
 from bookyield.session import shared_folder
 
@@ -19,11 +18,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, also evaluating the aggregates `measures` over all rows in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+def measure(rows: DataFrame, **aggregates: Column) -> Row:
+    """The named aggregates over all of `rows`, as one row."""
+    return rows.agg(*(value.alias(name) for name, value in aggregates.items())).collect()[0]
 
 
 @contextmanager

@@ -71,10 +71,10 @@ def ingest_spend(warehouse: Warehouse, runs: DataFrame, served: DataFrame) -> Ro
     """
     table = warehouse.table(RAW_SPEND)
     fetches = manifests.fetches(table.without_stored(runs, ["run_id"]), served)
-    failed = warehouse.table(FAILED_DOWNLOADS).append_missing(failed_downloads(fetches), ["run_id", "position"])
-    loaded = table.append(downloads(fetches))
+    warehouse.table(FAILED_DOWNLOADS).append_missing(failed_downloads(fetches), ["run_id", "position"])
+    table.append(downloads(fetches))
     audit = audit_spend(warehouse).first()
-    log.info("Loaded %d spend files and skipped %d; %s now has %s", loaded, failed, table.name, audit)
+    log.info("%s now holds %s", table.name, audit.asDict())
     return audit
 
 

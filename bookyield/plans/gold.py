@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +22,6 @@ DAILY_CALLS_KEY = ["booking_date", "source"]
 CALL_COLUMNS = ("marketing_campaign", "event_start_time")
 UNDATED_COLUMNS = ("source_file", *CALL_COLUMNS)
 
-log = logging.getLogger(__name__)
-
 
 def _meeting_day() -> Column:
     return leading_date(F.col("event_start_time"))
@@ -49,10 +45,9 @@ def newest_first(calls: DataFrame) -> DataFrame:
 def rebuild_daily_calls(warehouse: Warehouse, webhook_flat: DataFrame) -> DataFrame:
     """Create or replace the daily calls table and return it; bookings without a day are set aside."""
     undated = webhook_flat.where(_meeting_day().isNull()).select(*UNDATED_COLUMNS)
-    set_aside = warehouse.table(UNDATED_BOOKINGS).replace(undated)
+    warehouse.table(UNDATED_BOOKINGS).replace(undated)
     table = warehouse.table(DAILY_CALLS)
-    rows = table.replace(daily_calls(webhook_flat))
-    log.info("Rebuilt %s with %d rows and set %d undated bookings aside", table.name, rows, set_aside)
+    table.replace(daily_calls(webhook_flat))
     return newest_first(table.read())
 
 
@@ -125,6 +120,5 @@ def rebuild_cost_per_booking(
 ) -> DataFrame:
     """Create or replace the cost table and return it."""
     table = warehouse.table(COST_PER_BOOKING)
-    rows = table.replace(cost_per_booking(webhook_flat, spend_flat, only_status))
-    log.info("Rebuilt %s with %d rows", table.name, rows)
+    table.replace(cost_per_booking(webhook_flat, spend_flat, only_status))
     return dearest_first(table.read())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -56,8 +55,6 @@ FIRST_MARK = "1900-01-01"
 
 _SPEND_ORIGIN = ("source_file", "file_url", "file_size_bytes", "download_timestamp")
 
-log = logging.getLogger(__name__)
-
 
 def flatten_webhooks(
     raw_webhooks: DataFrame,
@@ -82,7 +79,7 @@ def flatten_webhooks(
 def rebuild_webhooks(warehouse: Warehouse, raw_webhooks: DataFrame, channel_map: DataFrame) -> DataFrame:
     """Create or replace the silver webhook table and return it. A changed mapping applies to all history."""
     table = warehouse.table(WEBHOOK_FLAT)
-    log.info("Rebuilt %s with %d rows", table.name, table.replace(flatten_webhooks(raw_webhooks, channel_map)))
+    table.replace(flatten_webhooks(raw_webhooks, channel_map))
     return table.read()
 
 
@@ -131,7 +128,6 @@ def append_spend(
     parsed = with_lines(select(table, raw_spend.select("raw_json", *_SPEND_ORIGIN)))
     with cached(parsed.withColumn("raw_json", F.when(unreadable, F.col("raw_json")))) as batch:
         rejects = batch.where(unreadable).drop("lines").dropDuplicates(DOWNLOAD_KEY)
-        rejected = warehouse.table(SPEND_REJECTS).append_missing(rejects, DOWNLOAD_KEY)
-        added = table.append(_lines_as_rows(batch))
-    log.info("Appended %d lines to %s and rejected %d documents", added, table.name, rejected)
+        warehouse.table(SPEND_REJECTS).append_missing(rejects, DOWNLOAD_KEY)
+        table.append(_lines_as_rows(batch))
     return table.read()

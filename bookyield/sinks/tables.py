@@ -12,11 +12,12 @@ with atomic renames and one writer per table at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,8 @@ from bookyield.sinks.folders import Folder
 _VERSION = "version-"
 _BATCH = "batch-"
 
+log = logging.getLogger(__name__)
+
 
 class MissingTableError(LookupError):
     """A job needs a table that no job has written yet."""
@@ -73,8 +76,8 @@ class Table:
 
     def replace(
         self, rows: DataFrame, batch: int | None = None, verify: Callable[[DataFrame], None] | None = None
-    ) -> int:
-        """Create or replace the table and return its row count. Readers see the old rows until the end.
+    ) -> None:
+        """Create or replace the table. Readers see the old rows until all the new ones are written.
 
         `verify` gets the written rows before anyone else and rejects them by raising.
         """
@@ -82,33 +85,36 @@ class Table:
         number = int(versions[-1].removeprefix(_VERSION)) + 1 if versions else 1
         version = self.folder / f"{_VERSION}{number:06d}"
         with self.folder.staging() as staged:
-            written = self._write(rows, staged if self.partition_by else staged / _load_name(batch))
+            self._write(rows, staged if self.partition_by else staged / _load_name(batch))
             if verify:
                 verify(self._reader().schema(rows.schema).load(staged.path))
             staged.publish_as(version)
         self._register(version, rows.schema)
-        return written
+        log.info("Wrote version %d of %s", number, self.name)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> int:
-        """Add all of `rows` or none, matching columns by name, and return how many were added.
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add all of `rows` or none, matching columns by name.
 
         A numbered `batch` is added only once, however often it is offered.
         """
         if self.partition_by:
             raise ValueError(f"{self.name} is partitioned and can only be replaced.")
         if not self.exists():
-            return self.replace(rows, batch)
+            self.replace(rows, batch)
+            return
         if batch is not None and self.has_batch(batch):
-            return 0
+            return
         schema = self.read().schema
         if sorted(rows.columns) != sorted(schema.names):
             raise ValueError(f"{self.name} has the columns {schema.names}, not {rows.columns}.")
         with self.folder.staging() as staged:
-            added = self._write(rows.to(schema), staged)
-            if added:
-                staged.publish_as(self._newest_version() / _load_name(batch))
+            self._write(rows.to(schema), staged)
+            if self._reader().schema(schema).load(staged.path).isEmpty():
+                log.info("Nothing to append to %s", self.name)
+                return
+            staged.publish_as(self._newest_version() / _load_name(batch))
         self.spark.catalog.refreshTable(self.name)
-        return added
+        log.info("Appended to %s", self.name)
 
     def without_stored(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose `key` the table lacks. Only the key columns of the table are read."""
@@ -116,9 +122,9 @@ class Table:
             return rows
         return lookup(rows, self.read().select(*key).distinct(), key, "left_anti").select(*rows.columns)
 
-    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> int:
+    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose `key` is not stored yet, so that a rerun adds nothing."""
-        return self.append(self.without_stored(rows, key))
+        self.append(self.without_stored(rows, key))
 
     def has_batch(self, batch: int) -> bool:
         """Whether rows were added under this batch number."""
@@ -139,11 +145,8 @@ class Table:
             raise MissingTableError(f"Table {self.name} does not exist in {self.folder.path}.")
         return self.folder / versions[-1]
 
-    def _write(self, rows: DataFrame, target: Folder) -> int:
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.save(target.path, self.file_format, partitionBy=list(self.partition_by))
-        return written.get["rows"]
+    def _write(self, rows: DataFrame, target: Folder) -> None:
+        rows.write.save(target.path, self.file_format, partitionBy=list(self.partition_by))
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.file_format).option("recursiveFileLookup", not self.partition_by)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookyield.functions.parsing import fenced, parse_document
+from bookyield.functions.parsing import fenced, parse_object
 from bookyield.functions.times import utc_date
 
 # Feeds name their files by day; a run without a manifest tries the days before its own.
@@ -20,7 +20,7 @@ _MANIFEST = "struct<files:array<struct<name:string,url:string,last_modified:stri
 def with_manifest(runs: DataFrame) -> DataFrame:
     """Add `manifest`, a struct with the `files` list; null if the request failed or gave no JSON object."""
     answered = F.col("http_status") < FIRST_ERROR_STATUS
-    manifest = F.when(answered, parse_document(F.col("manifest_json"), _MANIFEST))
+    manifest = F.when(answered, parse_object(F.col("manifest_json"), _MANIFEST))
     return runs.withColumn("manifest", fenced(manifest)).drop("http_status", "manifest_json")
 
 

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookyield.functions.parsing import fenced, json_number, parse_list
+from bookyield.functions.parsing import fenced, parse_list
 from bookyield.functions.times import exact_date
 from bookyield.operators.keys import group_by_text
 
 # The columns that identify one download of one file.
 DOWNLOAD_KEY = ["file_url", "download_timestamp"]
 
-_LINE = "struct<date:string,channel:string,spend:variant>"
+# A line's keys in a document, and the names they get as columns.
+_LINE = "struct<date:string,channel:string,spend:double>"
+_NAMED_LINES = "array<struct<spend_date:string,marketing_channel:string,daily_spend:double>>"
+_VALID_LINES = "array<struct<spend_date:date,marketing_channel:string,spend:double>>"
 
 
 def with_lines(downloads: DataFrame) -> DataFrame:
@@ -21,16 +24,7 @@ def with_lines(downloads: DataFrame) -> DataFrame:
     Date and channel are as written and the amount is null unless it is a JSON number. An element that is
     no object is null, and so is the whole list if the document is unreadable. Works on streams too.
     """
-
-    def named(line: Column) -> Column:
-        fields = F.struct(
-            line["date"].alias("spend_date"),
-            line["channel"].alias("marketing_channel"),
-            json_number(line["spend"]).alias("daily_spend"),
-        )
-        return F.when(line.isNotNull(), fields)
-
-    return downloads.withColumn("lines", fenced(F.transform(parse_list(F.col("raw_json"), _LINE), named)))
+    return downloads.withColumn("lines", fenced(parse_list(F.col("raw_json"), _LINE).cast(_NAMED_LINES)))
 
 
 def usable_downloads(downloads: DataFrame) -> DataFrame:
@@ -39,12 +33,11 @@ def usable_downloads(downloads: DataFrame) -> DataFrame:
     A valid line has a real date, a channel and a numeric amount. Repeated rows stay.
     """
 
-    def valid(line: Column) -> Column:
-        day, channel, amount = exact_date(line["spend_date"]), line["marketing_channel"], line["daily_spend"]
-        fields = F.struct(day.alias("spend_date"), channel.alias("marketing_channel"), amount.alias("spend"))
-        return F.when(channel.isNotNull() & amount.isNotNull(), fields)
+    def is_valid(line: Column) -> Column:
+        filled = line["marketing_channel"].isNotNull() & line["daily_spend"].isNotNull()
+        return filled & exact_date(line["spend_date"]).isNotNull()
 
-    lines = F.filter(F.transform("lines", valid), lambda line: line["spend_date"].isNotNull())
+    lines = F.filter("lines", is_valid).cast(_VALID_LINES)
     return with_lines(downloads).withColumn("lines", fenced(lines)).where(F.size("lines") > 0)
 
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookyield.functions.parsing import fenced, json_boolean, parse_document
+from bookyield.functions.parsing import fenced, json_boolean, parse_object
 from bookyield.functions.text import normalized
 from bookyield.functions.times import instant
 
@@ -97,7 +97,7 @@ def with_fields(webhooks: DataFrame, *names: str) -> DataFrame:
     Names that are columns already are left as they are. Works on streams too.
     """
     fields = {name: FIELDS[name] for name in names if name not in webhooks.columns}
-    document = parse_document(F.col("raw_json"), _schema(fields.values()))
+    document = parse_object(F.col("raw_json"), _schema(fields.values()))
     return webhooks.withColumn("_document", fenced(document)).select(
         *webhooks.columns,
         F.col("_document").isNotNull().alias("well_formed"),
