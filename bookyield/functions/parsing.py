@@ -26,15 +26,17 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def _parse_exactly(text: Column, schema: str) -> Column:
+def _parse_exactly(text: Column, schema: str, allow_wrong_types: bool = True) -> Column:
     """Parse `text` inside a frame, whose end is reached only if nothing follows the value."""
 
     def unframe(frame: Column) -> Column:
         items, suspect = frame["items"], frame["suspect"]
         reached_end = (F.size(items) == 2) & F.get(items, 1).isNull()
-        # Spark flags wrong types and wrong syntax alike, so flagged texts get a second look.
-        valid_syntax = suspect.isNull() | F.try_parse_json(suspect).isNotNull()
-        return F.when(reached_end & valid_syntax, F.get(items, 0))
+        trusted = suspect.isNull()
+        if allow_wrong_types:
+            # Spark flags wrong types and wrong syntax alike, so a flagged text has its syntax checked.
+            trusted |= F.try_parse_json(suspect).isNotNull()
+        return F.when(reached_end & trusted, F.get(items, 0))
 
     framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
     return _once(F.from_json(framed, f"items array<{schema}>, suspect string", _STRICT), unframe)
@@ -44,13 +46,16 @@ def parse_object(text: Column, schema: str) -> Column:
     """Parse `text` as the DDL struct type `schema`; null unless the whole text is one JSON object.
 
     String fields take numbers, booleans and objects as compact JSON text. In a list of records with only
-    string fields, an element that is no object becomes null; only such documents are parsed a second time.
+    string fields, an element that is no object becomes null. Spark would blank the whole list, so the rare
+    document with a wrong type is read a second time, with the elements left open.
     """
-    parsed = _parse_exactly(text, schema)
-    with_any_elements = _LIST_OF_TEXT_RECORDS.sub("array<variant>", schema)
-    if with_any_elements == schema:
-        return parsed
-    return F.coalesce(parsed, _parse_exactly(text, with_any_elements).try_cast(schema))
+    with_open_elements = _LIST_OF_TEXT_RECORDS.sub("array<variant>", schema)
+    if with_open_elements == schema:
+        return _parse_exactly(text, schema)
+    return F.coalesce(
+        _parse_exactly(text, schema, allow_wrong_types=False),
+        _parse_exactly(text, with_open_elements).try_cast(schema),
+    )
 
 
 def parse_list(text: Column, element: str) -> Column:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
@@ -22,19 +21,22 @@ _MIN_SIGHTINGS = 3
 
 
 def _classify(training: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add `predicted_channel` to `rows`, by naive Bayes over the `tags` of `training`."""
+    """Add `predicted_channel` to `rows`, by naive Bayes over the `tags` of `training`.
+
+    If no tag value recurs, that is the commonest channel, and null if there is no training row at all.
+    """
     channels = StringIndexer(inputCol="known_channel", outputCol="label").fit(training)
     counter = CountVectorizer(inputCol="tags", outputCol="features", vocabSize=_VOCABULARY, minDF=_MIN_SIGHTINGS)
-    model = Pipeline(stages=[counter, NaiveBayes()]).fit(channels.transform(training))
+    known_tags = counter.fit(training)
+    if not known_tags.vocabulary:
+        return rows.withColumn("predicted_channel", F.lit(next(iter(channels.labels), None)).cast("string"))
+    model = NaiveBayes().fit(known_tags.transform(channels.transform(training)))
     names = IndexToString(inputCol="prediction", outputCol="predicted_channel", labels=channels.labels)
-    return names.transform(model.transform(rows))
+    return names.transform(model.transform(known_tags.transform(rows)))
 
 
 def channel_from_tags(raw_webhooks: DataFrame, channel_map: DataFrame, cutoff: date) -> Scored:
-    """Learn from the tagged bookings on mapped pages before `cutoff`, and label all other tagged bookings.
-
-    With nothing to learn from, the predicted channel is null.
-    """
+    """Learn from the tagged bookings on mapped pages before `cutoff`, and label all other tagged bookings."""
     tagged = dated_bookings(raw_webhooks, None, "event_type_uri", *TRACKING_TAGS).where(
         normalized(F.col("utm_source")).isNotNull()
     )
@@ -47,11 +49,7 @@ def channel_from_tags(raw_webhooks: DataFrame, channel_map: DataFrame, cutoff: d
             (F.col("marketing_channel").isNotNull() & (F.col("day") < cutoff)).alias("learn"),
         )
     )
-    training, others = examples.where(learn), examples.where(~learn)
-    if training.isEmpty():
-        labelled = others.withColumn("predicted_channel", F.lit(None).cast("string"))
-    else:
-        labelled = _classify(training, others)
+    labelled = _classify(examples.where(learn), examples.where(~learn))
     predictions = labelled.select("invitee_uri", "known_channel", "predicted_channel")
     is_right = F.col("known_channel") == F.col("predicted_channel")
     quality = measure(predictions, accuracy=F.avg(is_right.cast("int")))

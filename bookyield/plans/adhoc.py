@@ -9,12 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookyield.plans import gold, silver
-from bookyield.sinks.warehouse import Warehouse
-
-
-def stored_layers(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The warehouse's tables by their short names."""
-    return {table.name.partition(".")[2]: table.read() for table in warehouse.stored_tables()}
 
 
 def derived_layers(raw_webhooks: DataFrame, raw_spend: DataFrame, channel_map: DataFrame) -> dict[str, DataFrame]:

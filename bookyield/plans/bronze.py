@@ -8,14 +8,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from bookyield.functions.times import instant, month_of, utc_date, utc_text
+from bookyield.sinks import layout
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources import manifests
 
-RAW_WEBHOOKS = "bronze.raw_webhooks"
-COMPACTED_WEBHOOKS = "bronze.raw_webhooks_compacted"
-RAW_SPEND = "bronze.raw_campaign_data"
-FAILED_DOWNLOADS = "bronze.failed_downloads"
-
 _BYTES_PER_MB = 1024 * 1024
 
 log = logging.getLogger(__name__)
@@ -69,9 +65,9 @@ def ingest_spend(warehouse: Warehouse, runs: DataFrame, served: DataFrame) -> Ro
     Entries that fail are skipped and kept in their own table for a retry. They are stored first, so a job
     stopped between the two appends still sees the runs as pending.
     """
-    table = warehouse.table(RAW_SPEND)
+    table = warehouse.table(layout.RAW_SPEND)
     fetches = manifests.fetches(table.without_stored(runs, ["run_id"]), served)
-    warehouse.table(FAILED_DOWNLOADS).append_missing(failed_downloads(fetches), ["run_id", "position"])
+    warehouse.table(layout.FAILED_DOWNLOADS).append_missing(failed_downloads(fetches), ["run_id", "position"])
     table.append(downloads(fetches))
     audit = audit_spend(warehouse).first()
     log.info("%s now holds %s", table.name, audit.asDict())
@@ -91,7 +87,7 @@ def spend_totals(raw_spend: DataFrame) -> DataFrame:
 
 def audit_spend(warehouse: Warehouse) -> DataFrame:
     """The `spend_totals` of the stored table; raises `MissingTableError` if there is none."""
-    return spend_totals(warehouse.table(RAW_SPEND).read())
+    return spend_totals(warehouse.table(layout.RAW_SPEND).read())
 
 
 def newest_spend_files(raw_spend: DataFrame, count: int = 5) -> DataFrame:
@@ -113,7 +109,7 @@ def newest_spend_files(raw_spend: DataFrame, count: int = 5) -> DataFrame:
 
 def import_history(warehouse: Warehouse, raw_webhooks: DataFrame, raw_spend: DataFrame) -> None:
     """Start the bronze tables from rows ingested elsewhere. Tables that exist are left alone."""
-    history = {RAW_WEBHOOKS: raw_webhooks, RAW_SPEND: raw_spend.withColumn("run_id", F.lit(None).cast("bigint"))}
+    history = {layout.RAW_WEBHOOKS: raw_webhooks, layout.RAW_SPEND: raw_spend.withColumn("run_id", F.lit(None).cast("bigint"))}
     for name, rows in history.items():
         table = warehouse.table(name)
         if not table.exists():
@@ -136,7 +132,7 @@ def compact_webhooks(warehouse: Warehouse, raw_webhooks: DataFrame) -> DataFrame
     month = F.coalesce(month_of(utc_date(instant(F.col("s3_last_modified")))), F.lit("unknown"))
     # Rebalancing cuts a large month into even files, where repartitioning would give it to one task.
     rows = raw_webhooks.dropDuplicates(["source_file"]).withColumn("arrival_month", month)
-    table = warehouse.table(COMPACTED_WEBHOOKS, partition_by=["arrival_month"])
+    table = warehouse.table(layout.COMPACTED_WEBHOOKS)
     table.replace(rows.hint("rebalance", "arrival_month"), verify=verify)
     return table.read()
 

@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 
 from bookyield.functions.money import total
 from bookyield.operators.keys import group_by_text, lookup
+from bookyield.sinks import layout
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources.spend import DOWNLOAD_KEY, current_spend
 from bookyield.sources.webhooks import CANCELED, CREATED, NO_SHOW, documents, is_event, with_channel
 
-BOOKING_STATE = "silver.booking_state"
-CURRENT_SPEND = "silver.current_spend"
-
 _DECIDED = ("account_id", "marketing_channel", "state")
 _DOCUMENT = ["source_file", "text_hash"]
 
@@ -83,7 +81,7 @@ def merge_booking_state(
         )
         return _settle(claims.join(texts, _DOCUMENT, "left"), "raw_json")
 
-    table = warehouse.keyed_table(BOOKING_STATE, ["invitee_uri"])
+    table = warehouse.keyed_table(layout.BOOKING_STATE)
     table.merge(_settle(_claims(webhooks, channel_map)), combine)
     return table.read().drop("precedence", *_DOCUMENT)
 
@@ -106,6 +104,6 @@ def merge_current_spend(warehouse: Warehouse, raw_spend: DataFrame) -> DataFrame
         .agg(total("spend").alias("spend"))
         .select("file_url", "spend_date", "marketing_channel", "account_id", "spend", "download_timestamp")
     )
-    table = warehouse.keyed_table(CURRENT_SPEND, ["file_url"])
+    table = warehouse.keyed_table(layout.CURRENT_SPEND)
     table.merge(figures, newer)
     return table.read()

@@ -7,17 +7,11 @@ from pyspark.sql import functions as F
 
 from bookyield.functions.money import total
 from bookyield.functions.times import leading_date
+from bookyield.sinks import layout
 from bookyield.sinks.keyed import BATCH_COLUMN
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources.webhooks import UNTRACKED_CHANNEL
 
-DAILY_CALLS = "gold.daily_calls_by_source"
-UNDATED_BOOKINGS = "gold.undated_bookings"
-INCREMENTAL_DAILY_CALLS = "gold.incremental_daily_calls"
-COST_PER_BOOKING = "gold.cost_per_booking_by_channel"
-
-DAILY_CALLS_KEY = ["booking_date", "source"]
-
 # The silver webhook columns that calls are counted from, and those that describe a booking set aside.
 CALL_COLUMNS = ("marketing_campaign", "event_start_time")
 UNDATED_COLUMNS = ("source_file", *CALL_COLUMNS)
@@ -32,7 +26,7 @@ def daily_calls(webhook_flat: DataFrame) -> DataFrame:
     return (
         webhook_flat.select(_meeting_day().alias("booking_date"), F.col("marketing_campaign").alias("source"))
         .where(F.col("booking_date").isNotNull() & (F.col("source") != UNTRACKED_CHANNEL))
-        .groupBy(*DAILY_CALLS_KEY)
+        .groupBy("booking_date", "source")
         .agg(F.count("*").alias("bookings_count"))
     )
 
@@ -45,8 +39,8 @@ def newest_first(calls: DataFrame) -> DataFrame:
 def rebuild_daily_calls(warehouse: Warehouse, webhook_flat: DataFrame) -> DataFrame:
     """Create or replace the daily calls table and return it; bookings without a day are set aside."""
     undated = webhook_flat.where(_meeting_day().isNull()).select(*UNDATED_COLUMNS)
-    warehouse.table(UNDATED_BOOKINGS).replace(undated)
-    table = warehouse.table(DAILY_CALLS)
+    warehouse.table(layout.UNDATED_BOOKINGS).replace(undated)
+    table = warehouse.table(layout.DAILY_CALLS)
     table.replace(daily_calls(webhook_flat))
     return newest_first(table.read())
 
@@ -60,11 +54,11 @@ def add_daily_calls(warehouse: Warehouse, new_webhook_flat: DataFrame, batch: in
 
     def add(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         both = stored.withColumn("added_bookings", F.lit(0)).unionByName(incoming)
-        return both.groupBy(*DAILY_CALLS_KEY).agg(
+        return both.groupBy("booking_date", "source").agg(
             F.sum("bookings_count").alias("bookings_count"), F.sum("added_bookings").alias("added_bookings")
         )
 
-    table = warehouse.keyed_table(INCREMENTAL_DAILY_CALLS, DAILY_CALLS_KEY)
+    table = warehouse.keyed_table(layout.INCREMENTAL_DAILY_CALLS)
     table.merge(daily_calls(new_webhook_flat).withColumn("added_bookings", F.col("bookings_count")), add, batch)
     added_now = F.when(F.col(BATCH_COLUMN) == batch, F.col("added_bookings")).otherwise(0)
     return table.read(with_batch=True).withColumn("added_bookings", added_now).drop(BATCH_COLUMN)
@@ -119,6 +113,6 @@ def rebuild_cost_per_booking(
     warehouse: Warehouse, webhook_flat: DataFrame, spend_flat: DataFrame, only_status: str | None = None
 ) -> DataFrame:
     """Create or replace the cost table and return it."""
-    table = warehouse.table(COST_PER_BOOKING)
+    table = warehouse.table(layout.COST_PER_BOOKING)
     table.replace(cost_per_booking(webhook_flat, spend_flat, only_status))
     return dearest_first(table.read())

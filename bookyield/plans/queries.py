@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bookyield.operators.reuse import cached
 from bookyield.plans import adhoc, bronze, current_state, gold, refresh, silver
 from bookyield.session import scratch_folder
+from bookyield.sinks import layout
 from bookyield.sinks.csv_files import export_csv, read_export
 from bookyield.sinks.tables import MissingTableError, Table
 from bookyield.sinks.warehouse import Warehouse
@@ -75,7 +76,7 @@ def bronze_spend_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perform all pending ingest runs and return the downloads they append to bronze."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     bronze.ingest_spend(warehouse, inputs["spend_manifests"], inputs["spend_files"])
-    return warehouse.table(bronze.RAW_SPEND).read().drop("load_date", "account_id", "run_id")
+    return warehouse.table(layout.RAW_SPEND).read().drop("load_date", "account_id", "run_id")
 
 
 def spend_run_report(spark: SparkSession, data_dir: str) -> DataFrame:

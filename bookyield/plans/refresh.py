@@ -1,21 +1,25 @@
-"""The scheduled job: from waiting files to both gold tables."""
+"""The scheduled job: from waiting files to both gold tables.
+
+A stage that fails raises, and later stages do not run. Each stage takes its progress from what is stored,
+so running the job again resumes it without doubling a row.
+"""
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from bookyield.plans import bronze, gold, silver
+from bookyield.sinks import layout
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.streaming.ingest import ingest_webhooks
 from bookyield.streaming.runner import AVAILABLE_NOW
 
 
-class Refreshed(NamedTuple):
-    """What a refresh leaves behind."""
+class GoldTables(NamedTuple):
+    """The rebuilt tables, in the order in which their rows are shown."""
 
-    spend_audit: Row
     daily_calls: DataFrame
     cost_per_booking: DataFrame
 
@@ -23,30 +27,28 @@ class Refreshed(NamedTuple):
 def start_from_history(warehouse: Warehouse, raw_webhooks: DataFrame, raw_spend: DataFrame) -> None:
     """Take over bronze rows that were ingested elsewhere, with all their spend in silver. Safe to repeat."""
     bronze.import_history(warehouse, raw_webhooks, raw_spend)
-    if not warehouse.table(silver.SPEND_FLAT).exists():
+    if not warehouse.table(layout.SPEND_FLAT).exists():
         silver.append_spend(warehouse, raw_spend, silver.all_downloads)
 
 
+def rebuild(warehouse: Warehouse, channel_map: DataFrame) -> GoldTables:
+    """Bring silver up to date with the stored bronze tables and rebuild gold."""
+    webhook_flat = silver.rebuild_webhooks(warehouse, warehouse.table(layout.RAW_WEBHOOKS).read(), channel_map)
+    spend_flat = silver.append_spend(warehouse, warehouse.table(layout.RAW_SPEND).read())
+    return GoldTables(
+        gold.rebuild_daily_calls(warehouse, webhook_flat),
+        gold.rebuild_cost_per_booking(warehouse, webhook_flat, spend_flat),
+    )
+
+
 def refresh(
     warehouse: Warehouse,
-    landing_stream: DataFrame | None,
+    landing_stream: DataFrame,
     spend_runs: DataFrame,
     served_spend_files: DataFrame,
     channel_map: DataFrame,
-) -> Refreshed:
-    """Ingest what is waiting, bring silver up to date and rebuild gold.
-
-    Pass None for `landing_stream` if webhooks are ingested by a stream that runs all the time. A stage that
-    fails raises, and later stages do not run. Each stage takes its progress from what is stored, so calling
-    this again resumes the run without doubling a row.
-    """
-    if landing_stream is not None:
-        ingest_webhooks(warehouse, landing_stream, AVAILABLE_NOW)
-    audit = bronze.ingest_spend(warehouse, spend_runs, served_spend_files)
-    webhook_flat = silver.rebuild_webhooks(warehouse, warehouse.table(bronze.RAW_WEBHOOKS).read(), channel_map)
-    spend_flat = silver.append_spend(warehouse, warehouse.table(bronze.RAW_SPEND).read())
-    return Refreshed(
-        audit,
-        gold.rebuild_daily_calls(warehouse, webhook_flat),
-        gold.rebuild_cost_per_booking(warehouse, webhook_flat, spend_flat),
-    )
+) -> GoldTables:
+    """Ingest the waiting webhooks and spend files, audit bronze spend, and `rebuild`."""
+    ingest_webhooks(warehouse, landing_stream, AVAILABLE_NOW)
+    bronze.ingest_spend(warehouse, spend_runs, served_spend_files)
+    return rebuild(warehouse, channel_map)

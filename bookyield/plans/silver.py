@@ -8,15 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookyield.operators.reuse import cached
+from bookyield.sinks import layout
 from bookyield.sinks.tables import Table
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources.spend import DOWNLOAD_KEY, with_lines
 from bookyield.sources.webhooks import CREATED, UNTRACKED_CHANNEL, documents, is_event, with_channel
 
-WEBHOOK_FLAT = "silver.webhook_flat"
-SPEND_FLAT = "silver.campaign_spend_flat"
-SPEND_REJECTS = "silver.campaign_spend_rejects"
-
 # The columns of the silver webhook table, in order.
 WEBHOOK_COLUMNS = (
     "webhook_received_at",
@@ -78,7 +75,7 @@ def flatten_webhooks(
 
 def rebuild_webhooks(warehouse: Warehouse, raw_webhooks: DataFrame, channel_map: DataFrame) -> DataFrame:
     """Create or replace the silver webhook table and return it. A changed mapping applies to all history."""
-    table = warehouse.table(WEBHOOK_FLAT)
+    table = warehouse.table(layout.WEBHOOK_FLAT)
     table.replace(flatten_webhooks(raw_webhooks, channel_map))
     return table.read()
 
@@ -123,11 +120,11 @@ def append_spend(
 
     Unreadable documents would vanish without a trace, so each is kept once in a table of rejects.
     """
-    table = warehouse.table(SPEND_FLAT)
+    table = warehouse.table(layout.SPEND_FLAT)
     unreadable = F.col("lines").isNull()
     parsed = with_lines(select(table, raw_spend.select("raw_json", *_SPEND_ORIGIN)))
     with cached(parsed.withColumn("raw_json", F.when(unreadable, F.col("raw_json")))) as batch:
         rejects = batch.where(unreadable).drop("lines").dropDuplicates(DOWNLOAD_KEY)
-        warehouse.table(SPEND_REJECTS).append_missing(rejects, DOWNLOAD_KEY)
+        warehouse.table(layout.SPEND_REJECTS).append_missing(rejects, DOWNLOAD_KEY)
         table.append(_lines_as_rows(batch))
     return table.read()

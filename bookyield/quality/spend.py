@@ -9,11 +9,10 @@ from bookyield.functions.money import total
 from bookyield.functions.parsing import fenced, parse_list
 from bookyield.functions.times import exact_date, month_of
 from bookyield.operators.timeline import along_timeline
+from bookyield.sinks import layout
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources.spend import DOWNLOAD_KEY, latest_downloads, unpack_lines, usable_downloads, with_lines
 
-QUARANTINE = "bronze.spend_quarantine"
-
 _FIGURE = ["spend_date", "marketing_channel"]
 
 
@@ -47,7 +46,7 @@ def unusable(raw_spend: DataFrame) -> DataFrame:
 
 def quarantine(warehouse: Warehouse, raw_spend: DataFrame) -> DataFrame:
     """Add the `unusable` lines and documents that the quarantine table lacks, and return the table."""
-    table = warehouse.table(QUARANTINE)
+    table = warehouse.table(layout.SPEND_QUARANTINE)
     table.append_missing(unusable(raw_spend), DOWNLOAD_KEY)
     return table.read()
 

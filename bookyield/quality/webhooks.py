@@ -10,6 +10,7 @@ from bookyield.functions.times import MICROS_PER_SECOND, instant, leading_date,
 from bookyield.operators.keys import group_by_text
 from bookyield.operators.percentiles import exact_percentiles
 from bookyield.operators.reuse import materialize
+from bookyield.sinks import layout
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources.webhooks import (
     CANCELED,
@@ -24,8 +25,6 @@ from bookyield.sources.webhooks import (
     with_fields,
 )
 
-QUARANTINE = "bronze.webhook_quarantine"
-
 # The fields whose completeness is reported, by their names in the report.
 _CONTACT_FIELDS = {
     "email": "invitee_email",
@@ -59,7 +58,7 @@ def unusable(raw_webhooks: DataFrame) -> DataFrame:
 
 def quarantine(warehouse: Warehouse, raw_webhooks: DataFrame) -> DataFrame:
     """Add the `unusable` files that the quarantine table lacks, and return the table."""
-    table = warehouse.table(QUARANTINE)
+    table = warehouse.table(layout.WEBHOOK_QUARANTINE)
     table.append_missing(unusable(raw_webhooks), ["source_file"])
     return table.read()
 

@@ -11,8 +11,6 @@ from bookyield.operators.reuse import materialize
 from bookyield.reports.bookings import lead_hours
 from bookyield.reports.costs import ALL
 
-DAILY_AUDIENCES = "gold.daily_audiences"
-
 # 2^14 registers take 8 KB and give a standard error of 0.8%.
 _AUDIENCE_BITS = 14
 # 2^18 hashes take 2 MB; unions and intersections then have a standard error of at most 0.2% of the union.

@@ -16,8 +16,6 @@ from bookyield.operators.keys import lookup
 from bookyield.operators.reuse import materialize
 from bookyield.operators.timeline import along_timeline
 
-CONTACT_HISTORY = "silver.contact_history"
-
 
 def repeat_cohorts(dated_bookings: DataFrame) -> DataFrame:
     """How many people book again in later weeks, by the week and channel of their first booking.

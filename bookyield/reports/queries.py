@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bookyield.reports import attribution, bookings, costs, estimates, events, hosts, ledger, people, spend
+from bookyield.sinks import layout
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources.inputs import Inputs
 
@@ -125,7 +126,7 @@ def repeat_booking_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def invitee_contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table of each person's names and time zones over time, and return it."""
     booked = Inputs(spark, data_dir).dated_bookings("person", "invitee_full_name", "invitee_timezone")
-    table = Warehouse.scratch(spark).table(people.CONTACT_HISTORY)
+    table = Warehouse.scratch(spark).table(layout.CONTACT_HISTORY)
     table.replace(people.contact_history(booked))
     return table.read()
 
@@ -147,7 +148,7 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_unique_invitees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each channel's daily audience and estimate monthly audiences from the stored table."""
-    table = Warehouse.scratch(spark).table(estimates.DAILY_AUDIENCES)
+    table = Warehouse.scratch(spark).table(layout.DAILY_AUDIENCES)
     table.replace(estimates.daily_audiences(Inputs(spark, data_dir).dated_bookings("person")))
     return estimates.monthly_audiences(table.read())
 

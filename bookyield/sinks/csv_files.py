@@ -3,7 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+
+# Spark's default formats would drop microseconds.
+_TIME_FORMATS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 # RFC 4180 quoting; Spark's defaults would escape with backslashes and trim outer spaces.
 _DIALECT = {
@@ -13,17 +20,29 @@ _DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    **_TIME_FORMATS,
 }
 
 
+def _nested(schema: StructType) -> list[StructField]:
+    return [column for column in schema if isinstance(column.dataType, ArrayType | MapType | StructType)]
+
+
 def export_csv(rows: DataFrame, folder: str, rows_per_file: int = 1_000_000) -> None:
-    """Write `rows` to a new folder, each file with a header. Null and empty text become empty fields.
+    """Write `rows` to a new folder, each file with a header.
 
-    Files with quoted line breaks cannot be split for reading, hence the bound on their length.
+    Null and empty text become empty fields, and nested values JSON. Files with quoted line breaks cannot be
+    split for reading, hence the bound on their length.
     """
-    rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(folder)
+    flat = rows.withColumns({column.name: F.to_json(column.name, _TIME_FORMATS) for column in _nested(rows.schema)})
+    # A record of one empty field needs quotes, or it would be a blank line, which readers skip.
+    empty = '""' if len(rows.columns) == 1 else ""
+    flat.write.options(**_DIALECT, emptyValue=empty, nullValue=empty, maxRecordsPerFile=rows_per_file).csv(folder)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back what `export_csv` wrote; a damaged record is an error."""
-    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(folder, schema)
+    nested = _nested(schema)
+    flat = StructType([StructField(column.name, StringType()) if column in nested else column for column in schema])
+    rows = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(folder, flat)
+    return rows.withColumns({column.name: F.from_json(column.name, column.dataType) for column in nested})

@@ -53,6 +53,10 @@ class KeyedTable:
         rows = self.changes.spark.table(self.name)
         return rows if with_batch else rows.drop(BATCH_COLUMN)
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the keys that `rows` has. Other keys' changes are dropped as they are scanned."""
+        return self.read().join(rows.select(*self.key), list(self.key), "left_semi")
+
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Replace the stored rows of each key in `rows`, as the given or else the next batch."""
         stored = self.changes.batches()
@@ -80,8 +84,7 @@ class KeyedTable:
             self.upsert(incoming, batch)
             return
         with cached(incoming):
-            stored = self.read().join(incoming.select(*self.key), list(self.key), "left_semi")
-            self.upsert(combine(stored, incoming), batch)
+            self.upsert(combine(self.matching(incoming), incoming), batch)
 
     def compact(self) -> None:
         """Rewrite the changes without the superseded ones, which keeps reading cheap."""

@@ -174,6 +174,9 @@ class Table:
     def _declare(self, version: Folder, columns: str, replacing: bool) -> None:
         if replacing:
             self.spark.sql(f"DROP TABLE {self.name}")
+        else:
+            database, parent = self.name.rpartition(".")[0], self.folder.path.rpartition("/")[0]
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", {"path": parent})
         layout = (
             f"PARTITIONED BY ({', '.join(self.partition_by)})"
             if self.partition_by

@@ -4,24 +4,23 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from bookyield.session import scratch_folder
 from bookyield.sinks.folders import Folder
 from bookyield.sinks.keyed import KeyedTable
+from bookyield.sinks.layout import ALL_TABLES, TableSpec
 from bookyield.sinks.tables import Table
 
-LAYERS = ("bronze", "silver", "gold")
-
-_TABLE_NAME = re.compile(rf"({'|'.join(LAYERS)})\.(\w+)", re.ASCII)
-
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables named `<prefix>_<layer>.<table>` and stored in `<root>/<layer>/<table>`."""
+    """Tables named `<prefix>_<layer>.<table>` and stored in `<root>/<layer>/<table>`.
+
+    Databases and tables are created when they are first written.
+    """
 
     spark: SparkSession
     root: str
@@ -37,28 +36,23 @@ class Warehouse:
         """An empty warehouse in the shared folder, for running a job once and looking at its result."""
         return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}")
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
-        """The table `<layer>.<table>`, which need not exist yet. Its database is created if missing."""
-        parts = _TABLE_NAME.fullmatch(name)
-        if not parts:
-            raise ValueError(f"Expected <layer>.<table> with a layer among {LAYERS}: {name!r}")
-        layer, table = parts.groups()
-        folder = Folder(self.spark, f"{self.root}/{layer}")
-        database = f"{self.prefix}_{layer}"
-        if not self.spark.catalog.databaseExists(database):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", {"path": folder.path})
-        return Table(self.spark, f"{database}.{table}", folder / table, self.file_format, partition_by)
-
-    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
-        """The table `<layer>.<table>` for upserts by `key`."""
-        return KeyedTable(f"{self.prefix}_{name}", self.table(f"{name}_changes"), key)
-
-    def stored_tables(self) -> list[Table]:
-        """Every table found under the root, whether or not this session's catalog knows it."""
-        tables = [
-            self.table(f"{layer}.{name}")
-            for layer in LAYERS
-            for name in Folder(self.spark, f"{self.root}/{layer}").names()
-            if _TABLE_NAME.fullmatch(f"{layer}.{name}")
-        ]
-        return [table for table in tables if table.exists()]
+    def table(self, spec: TableSpec) -> Table:
+        """A table to append to or replace, which need not exist yet. For a keyed table, its changes."""
+        name = self._name(spec) + ("_changes" if spec.key else "")
+        folder = Folder(self.spark, f"{self.root}/{spec.layer}/{spec.name}")
+        return Table(self.spark, name, folder, self.file_format, spec.partition_by)
+
+    def keyed_table(self, spec: TableSpec) -> KeyedTable:
+        """A table to upsert into, which need not exist yet."""
+        return KeyedTable(self._name(spec), self.table(spec), spec.key)
+
+    def stored_tables(self) -> dict[str, DataFrame]:
+        """Every table under the root by its short name, whether or not this session's catalog knew it."""
+        return {
+            spec.name: (self.keyed_table(spec) if spec.key else self.table(spec)).read()
+            for spec in ALL_TABLES
+            if self.table(spec).exists()
+        }
+
+    def _name(self, spec: TableSpec) -> str:
+        return f"{self.prefix}_{spec.layer}.{spec.name}"

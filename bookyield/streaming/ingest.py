@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bookyield.functions.times import utc_text
-from bookyield.plans.bronze import RAW_WEBHOOKS
+from bookyield.sinks import layout
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.streaming.runner import EVERY_MINUTE, append_to
 
@@ -34,4 +34,4 @@ def ingest_webhooks(
 
     Spark's own file sink is not used, because its log would hide the imported history from readers.
     """
-    return append_to(warehouse.table(RAW_WEBHOOKS), as_bronze_rows(files, record_arrival), trigger)
+    return append_to(warehouse.table(layout.RAW_WEBHOOKS), as_bronze_rows(files, record_arrival), trigger)

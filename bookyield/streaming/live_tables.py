@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bookyield.functions.times import MICROS_PER_MINUTE, micros_between, period_number
 from bookyield.plans import gold, silver
+from bookyield.sinks import layout
 from bookyield.sinks.keyed import KeyedTable
 from bookyield.sinks.tables import Table
 from bookyield.sinks.warehouse import Warehouse
@@ -49,7 +50,7 @@ def unique_bookings(
     warehouse: Warehouse, webhooks: DataFrame, channel_map: DataFrame, trigger: str = EVERY_MINUTE
 ) -> LiveTable:
     """Append each booking to silver as it arrives, dropping redeliveries however late they come."""
-    table = warehouse.table("silver.unique_bookings")
+    table = warehouse.table(layout.UNIQUE_BOOKINGS)
     flat = silver.flatten_webhooks(webhooks, channel_map, UNIQUE_BOOKING_COLUMNS)
     unseen = first_seen(flat.where(F.col("invitee_uri").isNotNull()))
     return LiveTable(table, [append_to(table, unseen, trigger, "update")])
@@ -59,7 +60,7 @@ def daily_calls(
     warehouse: Warehouse, webhooks: DataFrame, channel_map: DataFrame, trigger: str = EVERY_MINUTE
 ) -> LiveTable:
     """Keep the calls per meeting day and channel current, by the same definition as the gold rebuild."""
-    table = warehouse.keyed_table("gold.live_daily_calls", gold.DAILY_CALLS_KEY)
+    table = warehouse.keyed_table(layout.LIVE_DAILY_CALLS)
     counts = gold.daily_calls(silver.flatten_webhooks(webhooks, channel_map, gold.CALL_COLUMNS))
     return LiveTable(table, [upsert_into(table, counts, trigger)])
 
@@ -72,7 +73,7 @@ def cost_per_booking(
     trigger: str = EVERY_MINUTE,
 ) -> LiveTable:
     """Keep each channel's cost per booking current as either bookings or new spend figures arrive."""
-    table = warehouse.keyed_table("gold.live_cost_per_booking", ["marketing_channel"])
+    table = warehouse.keyed_table(layout.LIVE_COST_PER_BOOKING)
     entries = gold.cost_entries(
         silver.flatten_webhooks(webhooks, channel_map, ["marketing_campaign"]),
         first_seen(gold.spend_figures(silver.flatten_spend(raw_spend))),
@@ -89,7 +90,7 @@ def booking_rate(
     slide: str = "1 hour",
 ) -> LiveTable:
     """Count each channel's bookings, and the rebookings among them, in sliding windows of booking time."""
-    table = warehouse.keyed_table("gold.booking_rate", ["window_start", "marketing_channel"])
+    table = warehouse.keyed_table(layout.BOOKING_RATE)
     counts = (
         tracked_creations(webhooks, channel_map, "created_at", "old_invitee_uri")
         .groupBy(F.window("created_at", length, slide), "marketing_channel")
@@ -139,9 +140,9 @@ def cancellation_matches(
         .where(channel.isNotNull() | is_event(CANCELED))
         .select("webhook_event_type", "invitee_uri", channel.alias("marketing_channel"), "created_at")
     )
-    moments = warehouse.table("silver.booking_moments")
+    moments = warehouse.table(layout.BOOKING_MOMENTS)
     collecting = append_to(moments, first_seen(relevant), trigger, "update")
-    table = warehouse.table("gold.cancellation_matches")
+    table = warehouse.table(layout.CANCELLATION_MATCHES)
     return LiveTable(table, [collecting, append_to(table, _pair_cancellations(moments.stream(), within), trigger)])
 
 
@@ -187,7 +188,7 @@ def invitee_sessions(
         is_event(CREATED).cast("bigint").alias("creations"),
         is_event(CANCELED).cast("bigint").alias("cancellations"),
     )
-    table = warehouse.keyed_table("gold.invitee_sessions", ["email"])
+    table = warehouse.keyed_table(layout.INVITEE_SESSIONS)
     return LiveTable(table, [fold_into(table, pieces, lambda rows: _merge_sessions(rows, gap), trigger)])
 
 
@@ -215,5 +216,5 @@ def meeting_seats(warehouse: Warehouse, webhooks: DataFrame, trigger: str = EVER
         is_fact(CANCELED).alias("canceled"),
         (is_fact("heard of") - is_fact(CANCELED)).alias("seats_taken"),
     )
-    table = warehouse.keyed_table("gold.meeting_seats", ["event_uri"])
+    table = warehouse.keyed_table(layout.MEETING_SEATS)
     return LiveTable(table, [fold_into(table, changes, add_up, trigger)])
