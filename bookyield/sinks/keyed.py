@@ -54,8 +54,10 @@ class KeyedTable:
         return rows if with_batch else rows.drop(BATCH_COLUMN)
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the keys that `rows` has. Other keys' changes are dropped as they are scanned."""
-        return self.read().join(rows.select(*self.key), list(self.key), "left_semi")
+        """The current rows of the keys that `rows` has. Other keys' changes are dropped before any ranking."""
+        changes = self.changes.read().join(rows.select(*self.key), list(self.key), "left_semi")
+        newest = self._select_newest("{changes}", changes.columns)
+        return self.changes.spark.sql(newest, changes=changes).drop(BATCH_COLUMN)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Replace the stored rows of each key in `rows`, as the given or else the next batch."""
@@ -91,16 +93,16 @@ class KeyedTable:
         if self.changes.batches():
             self.changes.replace(self.read(with_batch=True), self.last_batch())
 
-    def _declare_view(self) -> None:
-        columns = ", ".join(self.changes.read().columns)
-        self.changes.spark.sql(
-            f"""
-            CREATE VIEW IF NOT EXISTS {self.name} AS
-            SELECT {columns}
+    def _select_newest(self, changes: str, columns: Sequence[str]) -> str:
+        return f"""
+            SELECT {", ".join(columns)}
             FROM (
-                SELECT *, rank() OVER (PARTITION BY {", ".join(self.key)} ORDER BY {BATCH_COLUMN} DESC) AS age
-                FROM {self.changes.name}
+                SELECT *, rank() OVER (PARTITION BY {", ".join(self.key)} ORDER BY {BATCH_COLUMN} DESC) AS _age
+                FROM {changes}
             )
-            WHERE age = 1
-            """
-        )
+            WHERE _age = 1
+        """
+
+    def _declare_view(self) -> None:
+        newest = self._select_newest(self.changes.name, self.changes.read().columns)
+        self.changes.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {newest}")

@@ -99,8 +99,8 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, how):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
     with settings(spark, small_cluster):
-        assert "skew=true" in final_plan(lookup(rows, sizes, ["key"], how).groupBy("key").agg(F.sum("id")))
-        assert "skew=true" not in final_plan(rows.join(sizes, "key", how).groupBy("key").agg(F.sum("id")))
+        assert "skew=true" in final_plan(lookup(rows, sizes, ["key"], how).groupBy("key").sum())
+        assert "skew=true" not in final_plan(rows.join(sizes, "key", how).groupBy("key").sum())
 
 
 def test_a_merge_reads_only_the_stored_rows_of_its_keys(spark, warehouse):
