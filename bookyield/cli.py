@@ -11,17 +11,19 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from bookyield.models import queries as model_queries
-from bookyield.plans import adhoc, bronze, refresh
+from bookyield.plans import adhoc, bronze, refresh, silver
 from bookyield.plans import queries as plan_queries
 from bookyield.quality import queries as quality_queries
 from bookyield.reports import queries as report_queries
 from bookyield.session import build_session
+from bookyield.sinks import layout
 from bookyield.sinks.csv_files import export_csv
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources import landing
-from bookyield.sources.inputs import Inputs
+from bookyield.sources.inputs import Inputs, ParsedInputs, StoredInputs
 from bookyield.streaming import queries as streaming_queries
 from bookyield.streaming.ingest import ingest_webhooks
+from bookyield.streaming.launch import LIVE_TABLES, follow
 from bookyield.streaming.runner import AVAILABLE_NOW, EVERY_MINUTE
 
 
@@ -42,20 +44,28 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.csv:
         export_csv(rows, options.csv)
+    elif options.count:
+        adhoc.profile({"result": rows}).show()
     else:
         rows.show(options.show, truncate=False)
 
 
+def _keep_running(spark: SparkSession, trigger: str) -> None:
+    if trigger != AVAILABLE_NOW:
+        spark.streams.awaitAnyTermination()
+
+
 def _ingest_webhooks(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream webhook files from a landing folder into bronze."""
     files = landing.stream_files(spark, options.landing, options.account_id)
-    ingest_webhooks(_warehouse(spark, options), files, options.trigger, options.record_arrival).awaitTermination()
+    ingest_webhooks(_warehouse(spark, options), files, options.trigger, options.record_arrival)
+    _keep_running(spark, options.trigger)
 
 
 def _ingest_spend(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the spend files that a feed's manifest lists into bronze."""
-    now = datetime.now(timezone.utc)
-    run, served = landing.read_feed_mirror(spark, options.feed, options.base_url, options.account_id, now)
+    run_at = options.run_at or datetime.now(timezone.utc)
+    run, served = landing.read_feed_mirror(spark, options.feed, options.base_url, options.account_id, run_at)
     bronze.ingest_spend(_warehouse(spark, options), run, served)
 
 
@@ -71,58 +81,115 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Update silver and gold from what bronze holds."""
-    tables = refresh.rebuild(_warehouse(spark, options), Inputs(spark, options.inputs)["channel_map"])
+    channel_map = Inputs(spark, options.inputs)["channel_map"]
+    select = silver.missing_downloads if options.catch_up else silver.newer_downloads
+    tables = refresh.rebuild(_warehouse(spark, options), channel_map, select, options.only_status)
     _deliver(tables.cost_per_booking, options)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the bronze webhooks into few large files by month of arrival."""
+    warehouse = _warehouse(spark, options)
+    compacted = bronze.compact_webhooks(warehouse, warehouse.table(layout.RAW_WEBHOOKS).read())
+    _deliver(bronze.monthly_volume(compacted), options)
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep live tables up to date as bronze grows."""
+    inputs = StoredInputs(spark, options.inputs, _warehouse(spark, options))
+    for name in options.tables:
+        follow(inputs, name, options.trigger)
+    _keep_running(spark, options.trigger)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL statement over the stored tables."""
     _deliver(adhoc.run_statement(spark, options.statement, _warehouse(spark, options).stored_tables()), options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a named job, check, report or model on a folder of input tables."""
-    _deliver(named_queries()[options.name](spark, options.inputs), options)
+    """Run a named job, check, report or model on a folder of input tables or on a warehouse."""
+    query, data = named_queries()[options.name], options.inputs
+    if options.warehouse:
+        if query.__module__ == plan_queries.__name__:
+            raise SystemExit(f"{options.name} builds its own tables from a folder; leave out --warehouse.")
+        data = (ParsedInputs if options.parsed else StoredInputs)(spark, options.inputs, _warehouse(spark, options))
+    elif options.parsed:
+        raise SystemExit("--parsed needs the --warehouse that holds the parsed tables.")
+    _deliver(query(spark, data), options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    stored = argparse.ArgumentParser(add_help=False)
-    stored.add_argument("--warehouse", required=True, help="folder that holds the tables")
-    stored.add_argument("--prefix", default=Warehouse.prefix, help="start of the database names")
-    stored.add_argument("--format", default=Warehouse.file_format, choices=["parquet", "orc"])
-    inputs = argparse.ArgumentParser(add_help=False)
-    inputs.add_argument("--inputs", required=True, help="folder with the input tables as <table>.parquet")
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--show", type=int, default=50, help="rows to print")
-    result.add_argument("--csv", help="export all rows to this new folder instead of printing")
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text.replace("Z", "+00:00"))
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _add_warehouse(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--warehouse", required=required, help="folder that holds the tables")
+    parser.add_argument("--prefix", default=Warehouse.prefix, help="start of the database names")
+    parser.add_argument("--format", default=Warehouse.file_format, choices=["parquet", "orc"])
 
+
+def _add_inputs(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--inputs", required=True, help="folder with the input tables as <table>.parquet")
+
+
+def _add_trigger(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--trigger", default=EVERY_MINUTE, help=f"an interval, or {AVAILABLE_NOW} to catch up and end")
+
+
+def _add_result(parser: argparse.ArgumentParser) -> None:
+    ways = parser.add_mutually_exclusive_group()
+    ways.add_argument("--show", type=int, default=50, help="rows to print")
+    ways.add_argument("--count", action="store_true", help="print the numbers of rows and columns instead")
+    ways.add_argument("--csv", help="export all rows to this new folder instead")
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bookyield", description="Booking webhooks and ad spend on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, *option_groups: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
+        added.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as KEY=VALUE")
+        for add_options in option_groups:
+            add_options(added)
         return added
 
-    webhooks = command("ingest-webhooks", _ingest_webhooks, stored)
+    webhooks = command("ingest-webhooks", _ingest_webhooks, _add_warehouse, _add_trigger)
     webhooks.add_argument("--landing", required=True, help="folder in which webhook files arrive")
-    webhooks.add_argument("--account-id", type=int, help="advertiser that the folder belongs to")
-    webhooks.add_argument("--trigger", default=EVERY_MINUTE, help=f"an interval, or {AVAILABLE_NOW}")
+    webhooks.add_argument("--account-id", type=int, help="advertiser of the files outside account_id=<n> subfolders")
     webhooks.add_argument("--record-arrival", action="store_true", help="store each file's size and time")
 
-    spend = command("ingest-spend", _ingest_spend, stored)
+    spend = command("ingest-spend", _ingest_spend, _add_warehouse)
     spend.add_argument("--feed", required=True, help="folder or bucket with the feed's manifest and files")
     spend.add_argument("--base-url", required=True, help="address of that folder in the manifest, ending in /")
     spend.add_argument("--account-id", type=int, required=True, help="advertiser that the feed belongs to")
+    spend.add_argument("--run-at", type=_instant, help="the run's clock, by default now; a repeated one loads nothing")
 
-    whole = command("refresh", _refresh, stored, inputs, result)
+    whole = command("refresh", _refresh, _add_warehouse, _add_inputs, _add_result)
     whole.add_argument("--landing", help="take webhook files from this folder instead of the input table")
     whole.add_argument("--import-history", action="store_true", help="start bronze from the input tables")
 
-    command("rebuild", _rebuild, stored, inputs, result)
-    command("sql", _sql, stored, result).add_argument("statement")
+    rebuild = command("rebuild", _rebuild, _add_warehouse, _add_inputs, _add_result)
+    rebuild.add_argument("--catch-up", action="store_true", help="also add downloads older than the high-water mark")
+    rebuild.add_argument("--only-status", help="count only bookings with this invitee status in the cost table")
+
+    command("compact", _compact, _add_warehouse, _add_result)
+    command("sql", _sql, _add_warehouse, _add_result).add_argument("statement")
+
+    live = command("follow", _follow, _add_warehouse, _add_inputs, _add_trigger)
+    live.add_argument("tables", nargs="+", choices=LIVE_TABLES, metavar="table", help=", ".join(LIVE_TABLES))
 
-    query = command("query", _query, inputs, result)
+    query = command("query", _query, _add_inputs, _add_result)
+    _add_warehouse(query, required=False)
+    query.add_argument("--parsed", action="store_true", help="read the warehouse's parsed tables instead of JSON")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in named_queries().items())
@@ -133,4 +200,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("bookyield").setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or build_session(), options)
+    options.run(SparkSession.getActiveSession() or build_session(settings=dict(options.conf)), options)

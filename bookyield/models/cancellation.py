@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
@@ -28,18 +28,27 @@ _LONGEST_LEAD_HOURS = 60 * 24
 
 def _features() -> dict[str, Column]:
     answers = F.transform("answers", lambda entry: normalized(entry["answer"]))
+    lead = F.least(F.greatest(lead_hours(), F.lit(0.0)), F.lit(_LONGEST_LEAD_HOURS))
     return {
         "channel": F.col("marketing_channel"),
         "meeting": tag(F.col("event_name")),
         "medium": tag(F.col("utm_medium")),
         "lead_band": lead_band(),
-        "log_lead": F.log1p(F.least(F.greatest(lead_hours(), F.lit(0.0)), F.lit(_LONGEST_LEAD_HOURS))),
+        "log_lead": F.round(F.log1p(lead), 1),
         "is_rebooking": F.col("old_invitee_uri").isNotNull(),
         "answers_given": F.coalesce(F.array_size(F.array_compact(answers)), F.lit(0)).cast("string"),
         "left_phone": F.exists(answers, lambda answer: phone_digits(answer).isNotNull()).eqNullSafe(True),
     }
 
 
+def _fit(training: DataFrame, features: list[str]) -> PipelineModel:
+    """The features take few distinct values, so the optimiser's many passes run over weighted combinations."""
+    combinations = materialize(training.groupBy("label", *features).count())
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
+    regression = LogisticRegression(weightCol="count", regParam=_PENALTY, tol=1e-4)
+    return Pipeline(stages=[hasher, regression]).fit(combinations)
+
+
 def cancellation_risk(dated_bookings: DataFrame, cutoff: date) -> Scored:
     """Fit a logistic regression to the bookings before `cutoff` and score the later ones.
 
@@ -66,13 +75,14 @@ def cancellation_risk(dated_bookings: DataFrame, cutoff: date) -> Scored:
     )
     later = examples.where(~earlier)
     if 0 < counts["learned_canceled"] < counts["learned"]:
-        hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
-        model = Pipeline(stages=[hasher, LogisticRegression(regParam=_PENALTY, tol=1e-4)]).fit(examples.where(earlier))
-        scored = model.transform(later).withColumn("cancel_probability", vector_to_array(F.col("probability"))[1])
+        later = _fit(examples.where(earlier), list(features)).transform(later)
+        chance = vector_to_array(F.col("probability"))[1]
     else:
-        scored = later.withColumn("cancel_probability", F.lit((counts["learned_canceled"] + 1) / (counts["learned"] + 2)))
+        chance = F.lit((counts["learned_canceled"] + 1) / (counts["learned"] + 2))
+    scored = later.withColumn("cancel_probability", chance)
 
     area = None
     if 0 < counts["tested_canceled"] < counts["tested"]:
         area = BinaryClassificationEvaluator(rawPredictionCol="cancel_probability").evaluate(scored)
-    return report("cancellation model", scored.select("invitee_uri", "canceled", "cancel_probability"), area_under_roc=area)
+    predictions = scored.select("invitee_uri", "canceled", "cancel_probability")
+    return report("cancellation model", predictions, area_under_roc=area)

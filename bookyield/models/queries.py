@@ -1,4 +1,4 @@
-"""The models, each learned from a folder of input tables. The quality of predictions is logged."""
+"""The models, each learned from a folder of input tables or a warehouse. The quality of predictions is logged."""
 
 from __future__ import annotations
 
@@ -15,33 +15,33 @@ FORECAST_START = date(2025, 4, 12)
 SEGMENT_DAY = date(2025, 4, 26)
 
 
-def cancellation_risk_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def cancellation_risk_model(spark: SparkSession, data: str | Inputs, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Each booking from `cutoff` on, with the chance of cancellation learned from the earlier ones."""
-    bookings = Inputs(spark, data_dir).dated_bookings(*cancellation.BOOKING_COLUMNS)
+    bookings = Inputs.of(spark, data).dated_bookings(*cancellation.BOOKING_COLUMNS)
     return cancellation.cancellation_risk(bookings, cutoff).predictions
 
 
-def channel_from_tracking_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def channel_from_tracking_model(spark: SparkSession, data: str | Inputs, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The channel that the tags suggest, for bookings on unmapped pages and all those from `cutoff` on."""
-    inputs = Inputs(spark, data_dir)
-    return tracking.channel_from_tags(inputs["raw_webhooks"], inputs["channel_map"], cutoff).predictions
+    inputs = Inputs.of(spark, data)
+    return tracking.channel_from_tags(inputs.webhooks(), inputs["channel_map"], cutoff).predictions
 
 
-def daily_bookings_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
+def daily_bookings_forecast(spark: SparkSession, data: str | Inputs, start: date = FORECAST_START) -> DataFrame:
     """The bookings expected on the seven days from `start`, beside those that were really made."""
-    return forecast.next_week(Inputs(spark, data_dir).dated_bookings("account_id"), start).predictions
+    return forecast.next_week(Inputs.of(spark, data).dated_bookings("account_id"), start).predictions
 
 
-def invitee_segments(spark: SparkSession, data_dir: str, today: date = SEGMENT_DAY) -> DataFrame:
+def invitee_segments(spark: SparkSession, data: str | Inputs, today: date = SEGMENT_DAY) -> DataFrame:
     """Each person in one of four segments, by frequency, cancellations and recency as of `today`."""
-    return segments.segment_people(Inputs(spark, data_dir).dated_bookings("person", "canceled"), today)
+    return segments.segment_people(Inputs.of(spark, data).dated_bookings("person", "canceled"), today)
 
 
-def spend_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_response_model(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """How many bookings a unit of spend brings on the same day and on the next, by channel."""
-    return response.linear_response(ledger.read(Inputs(spark, data_dir)))
+    return response.linear_response(ledger.read(Inputs.of(spark, data)))
 
 
-def budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_reallocation(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """A better split of each account's daily budget, with the bookings expected before and after."""
-    return response.reallocate(response.response_curves(ledger.read(Inputs(spark, data_dir))))
+    return response.reallocate(response.response_curves(ledger.read(Inputs.of(spark, data))))

@@ -93,9 +93,9 @@ def response_curves(ledger: DataFrame) -> DataFrame:
     best = F.greatest(*(candidate(place, elasticity) for place, elasticity in enumerate(_ELASTICITIES)))
     channels = series.groupBy("marketing_channel").agg(F.when(F.sum("bookings") > 0, best).alias("fit"))
     exposure = F.get("exposures", F.col("fit.place")) + _PRIOR_BOOKINGS * F.col("fit.exposure_per_booking")
-    return lookup(series, channels, ["marketing_channel"]).select(
-        *SERIES, "daily_spend", "fit.elasticity", ((F.col("bookings") + _PRIOR_BOOKINGS) / exposure).alias("effectiveness")
-    )
+    effectiveness = (F.col("bookings") + _PRIOR_BOOKINGS) / exposure
+    fitted = lookup(series, channels, ["marketing_channel"])
+    return fitted.select(*SERIES, "daily_spend", "fit.elasticity", effectiveness.alias("effectiveness"))
 
 
 def reallocate(curves: DataFrame, max_factor: float = 2.0) -> DataFrame:
@@ -124,7 +124,8 @@ def reallocate(curves: DataFrame, max_factor: float = 2.0) -> DataFrame:
         return F.col("effectiveness") * F.pow(amount, elasticity)
 
     returns = F.col("rivals.log_return")
-    target = F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), F.array(F.array_min(returns), F.array_max(returns)), halve)
+    widest_bounds = F.array(F.array_min(returns), F.array_max(returns))
+    target = F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), widest_bounds, halve)
     return (
         # Only mapped channels have curves, so the channel map bounds an account's list.
         curves.withColumn("rivals", F.collect_list(own).over(Window.partitionBy("account_id")))

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookyield.operators.reuse import cached, materialize, measure
+from bookyield.operators.reuse import materialize, measure
 
 _PROFILE = ["bookings", "canceled_share", "idle_days"]
 
@@ -38,10 +38,8 @@ def segment_people(dated_bookings: DataFrame, today: date, segments: int = 4, at
         return people.withColumn("segment", F.lit(0))
 
     point = array_to_vector(F.array(*scaled))
-    with cached(people.groupBy(*_PROFILE).count().withColumn("features", point)) as profiles:
-        kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=0.01)
-        best = min(
-            (kmeans.setSeed(seed).fit(profiles) for seed in range(attempts)),
-            key=lambda model: model.summary.trainingCost,
-        )
+    profiles = materialize(people.groupBy(*_PROFILE).count().withColumn("features", point))
+    kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=0.01)
+    models = (kmeans.setSeed(seed).fit(profiles) for seed in range(attempts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(people.withColumn("features", point)).drop("features")

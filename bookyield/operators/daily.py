@@ -16,15 +16,14 @@ def day_range(keys: Sequence[str], first: int, last: int, day: str = "day") -> W
 def fill_days(series: DataFrame, keys: Sequence[str], zero: Sequence[str]) -> DataFrame:
     """Add the days missing between each series' first and last.
 
-    An added day has 0 in the `zero` columns and otherwise repeats the latest given day, which lies
-    `days_filled` days back.
+    An added day has 0 in the `zero` columns and otherwise repeats the latest given day.
     """
     next_day = F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
-    given = F.col("days_filled") == 0
+    given = F.col("_offset") == 0
     return (
         series.withColumn("_gap", F.coalesce(F.datediff(next_day, "day") - 1, F.lit(0)))
-        .withColumn("days_filled", F.explode(F.sequence(F.lit(0), "_gap")))
+        .withColumn("_offset", F.explode(F.sequence(F.lit(0), "_gap")))
         .withColumns({name: F.when(given, F.col(name)).otherwise(0) for name in zero})
-        .withColumn("day", F.date_add("day", "days_filled"))
-        .drop("_gap")
+        .withColumn("day", F.date_add("day", "_offset"))
+        .drop("_gap", "_offset")
     )

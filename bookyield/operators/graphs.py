@@ -58,37 +58,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def trace_to_roots(nodes: DataFrame) -> DataFrame:
-    """Follow each row's `parent` to its `root`, counting the `steps`.
+    """Follow each `node`'s `parent` to the end: `root` is the row found there, as a struct, `steps` links away.
 
-    `nodes` has one row per `node` and is read more than once, so pass stored rows. A node whose parent is
-    null or unknown is a root and gives no row; one whose parents run into a cycle has a null root and steps.
+    `nodes` has one row per node and is read more than once, so pass stored rows. A node whose parent is null
+    or unknown is its own root; one whose parents run into a cycle has a null root and null steps.
 
-    Pointer doubling: each pass lets an unfinished node adopt its ancestor's ancestor, and finished nodes
-    leave the loop. Distances to a root have no holes, so once a pass finishes no node, only cycles are left.
+    Pointer doubling: each pass lets an unfinished node adopt its ancestor's ancestor, and nodes without a
+    parent never enter the loop. Distances to a root have no holes, so once a pass finishes no node, only
+    cycles are left.
     """
-    links = nodes.where(F.col("parent").isNotNull()).select("node", F.col("parent").alias("root"))
+    itself = F.struct(*(name for name in nodes.columns if name != "parent"))
+    has_parent, finished = F.col("parent").isNotNull(), F.col("root").isNotNull()
+    parents = nodes.select(
+        F.col("node").alias("parent"), F.lit(1).alias("steps"), F.when(~has_parent, itself).alias("root")
+    )
     paths = materialize(
-        lookup(links, nodes.select(F.col("node").alias("root")), ["root"], "left_semi").select(
-            "node", "root", F.lit(1).cast("bigint").alias("steps"), F.lit(False).alias("finished")
+        lookup(nodes.where(has_parent), parents, ["parent"], "left").select(
+            "node",
+            F.col("parent").alias("ancestor"),
+            F.coalesce("steps", F.lit(0)).cast("bigint").alias("steps"),
+            F.when(F.col("steps").isNull(), itself).otherwise(F.col("root")).alias("root"),
         )
     )
+
     done: list[DataFrame] = []
     open_before = None
-    while (open_now := paths.where("NOT finished").count()) not in (0, open_before):
+    while (open_now := paths.where(~finished).count()) not in (0, open_before):
         open_before = open_now
         onward = reduce(DataFrame.union, done, paths).select(
-            F.col("node").alias("root"), F.struct("root", "steps", "finished").alias("onward")
+            F.col("node").alias("ancestor"), F.struct("ancestor", "steps", "root").alias("onward")
         )
-        done.append(paths.where("finished"))
+        done.append(paths.where(finished))
         paths = materialize(
-            lookup(paths.where("NOT finished"), onward, ["root"], "left").select(
-                "node",
-                F.coalesce("onward.root", "root").alias("root"),
-                (F.col("steps") + F.coalesce("onward.steps", F.lit(0))).alias("steps"),
-                F.coalesce("onward.finished", F.lit(True)).alias("finished"),
+            lookup(paths.where(~finished), onward, ["ancestor"]).select(
+                "node", "onward.ancestor", (F.col("steps") + F.col("onward.steps")).alias("steps"), "onward.root"
             )
         )
 
-    return reduce(DataFrame.union, done, paths).select(
-        "node", *(F.when(F.col("finished"), F.col(name)).alias(name) for name in ("root", "steps"))
-    )
+    traced = reduce(DataFrame.union, done, paths).select("node", "root", F.when(finished, F.col("steps")))
+    return nodes.where(~has_parent).select("node", itself.alias("root"), F.lit(0).alias("steps")).union(traced)

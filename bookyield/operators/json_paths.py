@@ -32,31 +32,35 @@ def _children(enter_lists: bool) -> Column:
     return F.coalesce(members, elements) if enter_lists else members
 
 
-def paths_by_shape(objects: DataFrame, text: str, enter_lists: bool, **summaries: Column) -> DataFrame:
-    """The values in the JSON objects of column `text`, as (shape, field_path, ancestors, kind).
+def shape_of(text: Column, enter_lists: bool) -> Column:
+    """A digest that JSON objects share only if they have the same paths with the same kinds of value.
 
-    Billions of documents have only a few distinct shapes. So one pass groups them by shape, computing the
-    aggregates `summaries` for each, and only one example of each shape is taken apart, level by level.
+    Billions of documents have only a few shapes, so `json_paths` needs just one example of each.
     """
     # Spark's notation has no way to tell an empty list from a list of nulls; the latter stay ungrouped.
-    null_list = F.when(F.lit(enter_lists) & F.col(text).rlike(r"\[\s*null"), F.col(text))
-    shape = F.sha2(F.concat_ws(" ", F.schema_of_variant(F.try_parse_json(text)), null_list), 256)
+    null_list = F.when(F.lit(enter_lists) & text.rlike(r"\[\s*null"), text)
+    return F.unhex(F.sha2(F.concat_ws(" ", F.schema_of_variant(F.try_parse_json(text)), null_list), 256))
+
+
+def json_paths(objects: DataFrame, text: str, enter_lists: bool) -> DataFrame:
+    """Replace the JSON object in column `text` by a row for each value in it: (field_path, ancestors, kind).
+
+    `objects` is computed once, and then there is one small pass for each level of nesting.
+    """
+    others = [name for name in objects.columns if name != text]
+    containers = objects.select(
+        *others,
+        F.array().cast("array<string>").alias("ancestors"),
+        F.lit(None).cast("string").alias("field_path"),
+        F.try_parse_json(text).alias("value"),
+    )
+    ancestors = F.array_compact(F.array_append("ancestors", F.col("field_path"))).alias("ancestors")
+    is_container = F.col("kind").isin("object", "list") if enter_lists else F.col("kind") == "object"
     levels = []
     with default_settings(objects.sparkSession, _PARSER_SETTINGS):
-        containers = (
-            objects.groupBy(shape.alias("shape"))
-            .agg(
-                F.try_parse_json(F.any_value(text)).alias("value"),
-                *(summary.alias(name) for name, summary in summaries.items()),
-            )
-            .withColumns({"field_path": F.lit(None).cast("string"), "ancestors": F.array().cast("array<string>")})
-        )
-        is_container = F.col("kind").isin("object", "list") if enter_lists else F.col("kind") == "object"
-        while True:
-            ancestors = F.array_compact(F.array_append("ancestors", F.col("field_path"))).alias("ancestors")
-            inside = containers.select("shape", *summaries, ancestors, F.inline(_children(enter_lists)))
+        while not levels or not containers.isEmpty():
+            inside = containers.select(*others, ancestors, F.inline(_children(enter_lists)))
             level = materialize(inside.withColumn("kind", json_kind(F.col("value"))))
             levels.append(level.drop("value"))
             containers = level.where(is_container)
-            if containers.isEmpty():
-                return reduce(DataFrame.union, levels)
+    return reduce(DataFrame.union, levels)

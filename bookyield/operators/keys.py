@@ -7,16 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from bookyield.operators.reuse import measure
+
+# The most that a measured set of keys may weigh and still be sent to every executor.
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+
+_BYTES_PER_HASH_ENTRY = 64
 _KEY_HASH = "_key_hash"
 
 
+def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumn(_KEY_HASH, F.xxhash64(*keys))
+
+
 def group_by_text(rows: DataFrame, *keys: str) -> GroupedData:
     """`groupBy` for URIs and similar keys; the result has one more column, which callers select away.
 
     Aggregates over text are computed by sorting, and Spark's sort is fast only while the first eight bytes
     of the keys differ. URIs all begin alike, so a hash of the key goes in front.
     """
-    return rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH), *keys)
+    return _hashed(rows, keys).groupBy(_KEY_HASH, *keys)
+
+
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, for rows whose key decides all their values. Copies are combined before the shuffle."""
+    return _hashed(rows, keys).dropDuplicates([_KEY_HASH, *keys]).drop(_KEY_HASH)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,8 +41,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     nothing after it builds on that partitioning. A `table` just aggregated by `keys` breaks the first
     condition, a grouping by `keys` afterwards the second. Joining on the keys' hash as well meets both.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(
-        table.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how
-    )
-    return joined.drop(_KEY_HASH)
+    return _hashed(rows, keys).join(_hashed(table, keys), [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+
+
+def only_keys(rows: DataFrame, wanted: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """The `rows` that agree with a row of `wanted` in all its columns. `wanted` is read twice, so store it first.
+
+    Incremental jobs usually want few keys of a huge table, but Spark would start to shuffle the table before
+    it learns that. So the keys are measured first: up to the limit they are broadcast and the table is
+    filtered where it lies, and beyond it both are shuffled.
+    """
+    keys = wanted.columns
+    key_bytes = F.octet_length(F.concat_ws("", *(F.col(key).cast("string") for key in keys)))
+    size = measure(wanted, size=F.sum(key_bytes + _BYTES_PER_HASH_ENTRY))["size"] or 0
+    if size <= broadcast_limit:
+        return rows.join(F.broadcast(wanted), keys, "left_semi").select(*rows.columns)
+    return lookup(rows, wanted.distinct(), keys, "left_semi").select(*rows.columns)

@@ -8,20 +8,26 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookyield.operators.reuse import materialize
 from bookyield.plans import gold, silver
 
 
+def _gold_layer(webhook_flat: DataFrame, spend_flat: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "daily_calls_by_source": gold.daily_calls(webhook_flat),
+        "cost_per_booking_by_channel": gold.cost_per_booking(webhook_flat, spend_flat),
+    }
+
+
 def derived_layers(raw_webhooks: DataFrame, raw_spend: DataFrame, channel_map: DataFrame) -> dict[str, DataFrame]:
     """The main tables by their short names, computed from bronze when asked, without a warehouse."""
-    calls = silver.flatten_webhooks(raw_webhooks, channel_map, gold.CALL_COLUMNS)
     spend_flat = silver.flatten_spend(raw_spend)
     return {
         "raw_webhooks": raw_webhooks,
         "raw_campaign_data": raw_spend,
         "webhook_flat": silver.flatten_webhooks(raw_webhooks, channel_map),
         "campaign_spend_flat": spend_flat,
-        "daily_calls_by_source": gold.daily_calls(calls),
-        "cost_per_booking_by_channel": gold.cost_per_booking(calls, spend_flat),
+        **_gold_layer(silver.flatten_webhooks(raw_webhooks, channel_map, gold.CALL_COLUMNS), spend_flat),
     }
 
 
@@ -35,16 +41,27 @@ def run_statement(spark: SparkSession, statement: str, tables: Mapping[str, Data
     return spark.sql(statement)
 
 
+def _size(name: str, rows: DataFrame, columns: int) -> DataFrame:
+    return rows.agg(
+        F.lit(name).alias("table_name"), F.count("*").alias("total_rows"), F.lit(columns).alias("total_columns")
+    )
+
+
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The numbers of rows and columns of each named table or result."""
-    return reduce(
-        DataFrame.union,
-        (
-            rows.agg(
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("total_rows"),
-                F.lit(len(rows.columns)).alias("total_columns"),
-            )
-            for name, rows in tables.items()
-        ),
+    return reduce(DataFrame.union, (_size(name, rows, len(rows.columns)) for name, rows in tables.items()))
+
+
+def profile_derived_layers(raw_webhooks: DataFrame, raw_spend: DataFrame, channel_map: DataFrame) -> DataFrame:
+    """The `profile` of the silver and gold `derived_layers`, from a single parse of each bronze table.
+
+    Silver's rows are computed once, in only the columns that gold reads, and serve all four counts.
+    """
+    spend_flat = silver.flatten_spend(raw_spend)
+    calls = materialize(silver.flatten_webhooks(raw_webhooks, channel_map, gold.CALL_COLUMNS))
+    lines = materialize(spend_flat.select(*gold.FIGURE_COLUMNS))
+    return (
+        _size("webhook_flat", calls, len(silver.WEBHOOK_COLUMNS))
+        .union(_size("campaign_spend_flat", lines, len(spend_flat.columns)))
+        .union(profile(_gold_layer(calls, lines)))
     )

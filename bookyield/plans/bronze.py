@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from bookyield.functions.times import instant, month_of, utc_date, utc_text
+from bookyield.operators.keys import drop_copies
 from bookyield.sinks import layout
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources import manifests
@@ -109,9 +110,12 @@ def newest_spend_files(raw_spend: DataFrame, count: int = 5) -> DataFrame:
 
 def import_history(warehouse: Warehouse, raw_webhooks: DataFrame, raw_spend: DataFrame) -> None:
     """Start the bronze tables from rows ingested elsewhere. Tables that exist are left alone."""
-    history = {layout.RAW_WEBHOOKS: raw_webhooks, layout.RAW_SPEND: raw_spend.withColumn("run_id", F.lit(None).cast("bigint"))}
-    for name, rows in history.items():
-        table = warehouse.table(name)
+    history = {
+        layout.RAW_WEBHOOKS: raw_webhooks,
+        layout.RAW_SPEND: raw_spend.withColumn("run_id", F.lit(None).cast("bigint")),
+    }
+    for spec, rows in history.items():
+        table = warehouse.table(spec)
         if not table.exists():
             table.append(rows)
 
@@ -131,7 +135,7 @@ def compact_webhooks(warehouse: Warehouse, raw_webhooks: DataFrame) -> DataFrame
 
     month = F.coalesce(month_of(utc_date(instant(F.col("s3_last_modified")))), F.lit("unknown"))
     # Rebalancing cuts a large month into even files, where repartitioning would give it to one task.
-    rows = raw_webhooks.dropDuplicates(["source_file"]).withColumn("arrival_month", month)
+    rows = drop_copies(raw_webhooks, ["source_file"]).withColumn("arrival_month", month)
     table = warehouse.table(layout.COMPACTED_WEBHOOKS)
     table.replace(rows.hint("rebalance", "arrival_month"), verify=verify)
     return table.read()

@@ -6,6 +6,8 @@ may come in any order and any number of times.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from bookyield.sources.webhooks import CANCELED, CREATED, NO_SHOW, documents, is
 _DECIDED = ("account_id", "marketing_channel", "state")
 _DOCUMENT = ["source_file", "text_hash"]
 
+# Stored with each booking's state, so that a later merge can tell whether its own document beats the deciding one.
+TIE_BREAKERS = ("precedence", *_DOCUMENT)
+
 
 def _claims(webhooks: DataFrame, channel_map: DataFrame) -> DataFrame:
     """Each event as the row its booking would have if no other event existed."""
@@ -43,24 +48,24 @@ def _claims(webhooks: DataFrame, channel_map: DataFrame) -> DataFrame:
     )
 
 
-def _settle(claims: DataFrame, *tie_breakers: str) -> DataFrame:
+def _settle(claims: DataFrame, *then_by: str) -> DataFrame:
     """One row per booking: cancellations beat no-shows beat creations, then the smallest file name wins."""
-    deciding = F.min(F.struct("precedence", "source_file", *tie_breakers, *_DECIDED, "text_hash"))
+    deciding = F.min(F.struct("precedence", "source_file", *then_by, *_DECIDED, "text_hash"))
     return (
         group_by_text(claims, "invitee_uri")
         .agg(deciding.alias("deciding"), *(F.min(name).alias(name) for name in ("booked_at", "canceled_at")))
         .select("invitee_uri", "deciding.*", "booked_at", "canceled_at")
-        .drop(*tie_breakers)
+        .drop(*then_by)
     )
 
 
 def merge_booking_state(
-    warehouse: Warehouse, webhooks: DataFrame, channel_map: DataFrame, merged_before: DataFrame
+    warehouse: Warehouse, webhooks: DataFrame, channel_map: DataFrame, read_earlier: Callable[[], DataFrame]
 ) -> DataFrame:
     """Merge bronze `webhooks` into the table of booking states and return the table.
 
-    The table keeps no document texts. `merged_before`, the bronze rows of the earlier merges, is read only
-    if a batch reuses a deciding file's name for another text, where the smaller text has to win.
+    The table keeps no document texts. `read_earlier` gives the bronze rows of the earlier merges; it is called
+    only if a batch reuses a deciding file's name for another text, where the smaller text has to win.
     """
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -73,7 +78,8 @@ def merge_booking_state(
         if reused_names.isEmpty():
             return _settle(claims)
         texts = (
-            merged_before.select("source_file", "raw_json")
+            read_earlier()
+            .select("source_file", "raw_json")
             .union(webhooks.select("source_file", "raw_json"))
             .join(reused_names, "source_file", "left_semi")
             .distinct()
@@ -83,7 +89,7 @@ def merge_booking_state(
 
     table = warehouse.keyed_table(layout.BOOKING_STATE)
     table.merge(_settle(_claims(webhooks, channel_map)), combine)
-    return table.read().drop("precedence", *_DOCUMENT)
+    return table.read().drop(*TIE_BREAKERS)
 
 
 def merge_current_spend(warehouse: Warehouse, raw_spend: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ from bookyield.sources.webhooks import UNTRACKED_CHANNEL
 CALL_COLUMNS = ("marketing_campaign", "event_start_time")
 UNDATED_COLUMNS = ("source_file", *CALL_COLUMNS)
 
+# The silver spend columns that make up a figure.
+FIGURE_COLUMNS = ("spend_date", "marketing_channel", "daily_spend")
+
 
 def _meeting_day() -> Column:
     return leading_date(F.col("event_start_time"))
@@ -66,8 +69,7 @@ def add_daily_calls(warehouse: Warehouse, new_webhook_flat: DataFrame, batch: in
 
 def spend_figures(spend_flat: DataFrame) -> DataFrame:
     """The (date, channel, amount) of each silver line that names a channel. Works on streams too."""
-    named = spend_flat.where(F.col("marketing_channel").isNotNull())
-    return named.select("spend_date", "marketing_channel", "daily_spend")
+    return spend_flat.where(F.col("marketing_channel").isNotNull()).select(*FIGURE_COLUMNS)
 
 
 def cost_entries(webhook_flat: DataFrame, figures: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Jobs that store tables do so in a new scratch warehouse in the shared folder.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -17,7 +17,7 @@ from bookyield.plans import adhoc, bronze, current_state, gold, refresh, silver
 from bookyield.session import scratch_folder
 from bookyield.sinks import layout
 from bookyield.sinks.csv_files import export_csv, read_export
-from bookyield.sinks.tables import MissingTableError, Table
+from bookyield.sinks.tables import MissingTableError
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources import landing, manifests
 from bookyield.sources.inputs import Inputs
@@ -51,9 +51,7 @@ def _fetches(inputs: Inputs) -> DataFrame:
     return manifests.fetches(inputs["spend_manifests"], inputs["spend_files"])
 
 
-def _replay_spend(
-    inputs: Inputs, cutoffs: Sequence[date], select: Callable[[Table, DataFrame], DataFrame]
-) -> DataFrame:
+def _replay_spend(inputs: Inputs, cutoffs: Sequence[date], select: silver.Selector) -> DataFrame:
     """Extend silver spend from bronze as it stood at each cutoff, then from all of it."""
     warehouse, raw_spend = Warehouse.scratch(inputs.spark), inputs["raw_campaign_data"]
     for cutoff in cutoffs:
@@ -121,9 +119,7 @@ def silver_spend_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.append_spend(Warehouse.scratch(spark), raw_spend, silver.all_downloads)
 
 
-def silver_spend_incremental(
-    spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = LOAD_CUTOFFS
-) -> DataFrame:
+def silver_spend_incremental(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = LOAD_CUTOFFS) -> DataFrame:
     """Replay the spend history, each run appending what is newer than silver's high-water mark."""
     return _replay_spend(Inputs(spark, data_dir), cutoffs, silver.newer_downloads)
 
@@ -144,8 +140,8 @@ def booking_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each booking's current state from bronze, then merge in the webhooks that have just landed."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     stored, landed = inputs["raw_webhooks"], as_bronze_rows(inputs["webhook_files"])
-    current_state.merge_booking_state(warehouse, stored, inputs["channel_map"], merged_before=stored)
-    return current_state.merge_booking_state(warehouse, landed, inputs["channel_map"], merged_before=stored)
+    current_state.merge_booking_state(warehouse, stored, inputs["channel_map"], lambda: stored)
+    return current_state.merge_booking_state(warehouse, landed, inputs["channel_map"], lambda: stored)
 
 
 def gold_daily_calls_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,8 +196,7 @@ def adhoc_sql_query(spark: SparkSession, data_dir: str, statement: str = BOOKING
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of rows and columns of the two silver and the two gold tables."""
     inputs = Inputs(spark, data_dir)
-    tables = adhoc.derived_layers(inputs["raw_webhooks"], inputs["raw_campaign_data"], inputs["channel_map"])
-    return adhoc.profile({name: rows for name, rows in tables.items() if not name.startswith("raw_")})
+    return adhoc.profile_derived_layers(inputs["raw_webhooks"], inputs["raw_campaign_data"], inputs["channel_map"])
 
 
 def result_csv_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -31,13 +31,21 @@ def start_from_history(warehouse: Warehouse, raw_webhooks: DataFrame, raw_spend:
         silver.append_spend(warehouse, raw_spend, silver.all_downloads)
 
 
-def rebuild(warehouse: Warehouse, channel_map: DataFrame) -> GoldTables:
-    """Bring silver up to date with the stored bronze tables and rebuild gold."""
+def rebuild(
+    warehouse: Warehouse,
+    channel_map: DataFrame,
+    select: silver.Selector = silver.newer_downloads,
+    only_status: str | None = None,
+) -> GoldTables:
+    """Bring silver up to date with the stored bronze tables and rebuild gold.
+
+    `select` picks the spend downloads to add, and `only_status` narrows the bookings of the cost table.
+    """
     webhook_flat = silver.rebuild_webhooks(warehouse, warehouse.table(layout.RAW_WEBHOOKS).read(), channel_map)
-    spend_flat = silver.append_spend(warehouse, warehouse.table(layout.RAW_SPEND).read())
+    spend_flat = silver.append_spend(warehouse, warehouse.table(layout.RAW_SPEND).read(), select)
     return GoldTables(
         gold.rebuild_daily_calls(warehouse, webhook_flat),
-        gold.rebuild_cost_per_booking(warehouse, webhook_flat, spend_flat),
+        gold.rebuild_cost_per_booking(warehouse, webhook_flat, spend_flat, only_status),
     )
 
 

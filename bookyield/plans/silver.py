@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookyield.operators.reuse import cached
+from bookyield.operators.keys import drop_copies, only_keys
+from bookyield.operators.reuse import cached, materialize, measure
 from bookyield.sinks import layout
-from bookyield.sinks.tables import Table
 from bookyield.sinks.warehouse import Warehouse
-from bookyield.sources.spend import DOWNLOAD_KEY, with_lines
+from bookyield.sources.spend import DOWNLOAD_KEY, document_fault, with_lines
 from bookyield.sources.webhooks import CREATED, UNTRACKED_CHANNEL, documents, is_event, with_channel
 
+# Picks the bronze downloads that a run adds to the silver spend of a warehouse.
+Selector = Callable[[Warehouse, DataFrame], DataFrame]
+
 # The columns of the silver webhook table, in order.
 WEBHOOK_COLUMNS = (
     "webhook_received_at",
@@ -81,7 +85,7 @@ def rebuild_webhooks(warehouse: Warehouse, raw_webhooks: DataFrame, channel_map:
 
 
 def _lines_as_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.select(F.inline("lines"), *_SPEND_ORIGIN)
+    return parsed.select(F.inline("lines").alias("spend_date", "marketing_channel", "daily_spend"), *_SPEND_ORIGIN)
 
 
 def flatten_spend(raw_spend: DataFrame) -> DataFrame:
@@ -89,42 +93,54 @@ def flatten_spend(raw_spend: DataFrame) -> DataFrame:
     return _lines_as_rows(with_lines(raw_spend))
 
 
-def all_downloads(table: Table, raw_spend: DataFrame) -> DataFrame:
+def all_downloads(warehouse: Warehouse, raw_spend: DataFrame) -> DataFrame:
     """Selects everything, for the first load; refuses a table that has been loaded before."""
+    table = warehouse.table(layout.SPEND_FLAT)
     if table.exists():
         raise ValueError(f"{table.name} exists; loading everything again would double its rows.")
     return raw_spend
 
 
-def newer_downloads(table: Table, raw_spend: DataFrame) -> DataFrame:
-    """Selects the downloads stamped after the newest one in the table, its high-water mark.
+def newer_downloads(warehouse: Warehouse, raw_spend: DataFrame) -> DataFrame:
+    """Selects the downloads stamped after the newest one in silver, its high-water mark.
 
     The mark enters the plan as a text literal, so the scan skips older files by their statistics. The
     price is that a download arriving late, or tying with the mark, is never selected.
     """
-    mark = table.read().agg(F.max("download_timestamp")).first()[0] if table.exists() else None
+    table = warehouse.table(layout.SPEND_FLAT)
+    mark = measure(table.read(), mark=F.max("download_timestamp"))["mark"] if table.exists() else None
     return raw_spend.where(F.col("download_timestamp") > (FIRST_MARK if mark is None else mark))
 
 
-def missing_downloads(table: Table, raw_spend: DataFrame) -> DataFrame:
-    """Selects each download that the table lacks once, however old its stamp, at the price of a join."""
-    return table.without_stored(raw_spend, DOWNLOAD_KEY).dropDuplicates(DOWNLOAD_KEY)
+def missing_downloads(warehouse: Warehouse, raw_spend: DataFrame) -> DataFrame:
+    """Selects, once, each download that silver has neither loaded nor rejected, however old its stamp.
 
+    The price is a shuffle of all download keys. Documents are fetched afterwards, for the missing keys only.
+    """
+    tables = [warehouse.table(spec) for spec in (layout.SPEND_FLAT, layout.SPEND_REJECTS)]
+    handled = [table.read().select(*DOWNLOAD_KEY, F.lit(True)) for table in tables if table.exists()]
+    if handled:
+        offered = raw_spend.select(*DOWNLOAD_KEY, F.lit(False).alias("handled"))
+        seen = reduce(DataFrame.union, handled, offered).groupBy(*DOWNLOAD_KEY).agg(F.max("handled").alias("handled"))
+        raw_spend = only_keys(raw_spend, materialize(seen.where(~F.col("handled")).select(*DOWNLOAD_KEY)))
+    return drop_copies(raw_spend, DOWNLOAD_KEY)
 
-def append_spend(
-    warehouse: Warehouse,
-    raw_spend: DataFrame,
-    select: Callable[[Table, DataFrame], DataFrame] = newer_downloads,
-) -> DataFrame:
+
+def append_spend(warehouse: Warehouse, raw_spend: DataFrame, select: Selector = newer_downloads) -> DataFrame:
     """Append the lines of the downloads that `select` picks to the silver spend table, and return the table.
 
-    Unreadable documents would vanish without a trace, so each is kept once in a table of rejects.
+    A document without lines would vanish without a trace, so each is kept once in a table of rejects. Those
+    are stored first: a job stopped between the two appends then selects the lines again.
     """
     table = warehouse.table(layout.SPEND_FLAT)
-    unreadable = F.col("lines").isNull()
-    parsed = with_lines(select(table, raw_spend.select("raw_json", *_SPEND_ORIGIN)))
-    with cached(parsed.withColumn("raw_json", F.when(unreadable, F.col("raw_json")))) as batch:
-        rejects = batch.where(unreadable).drop("lines").dropDuplicates(DOWNLOAD_KEY)
+    rejected = F.col("reason").isNotNull()
+    parsed = (
+        with_lines(select(warehouse, raw_spend.select("raw_json", *_SPEND_ORIGIN)))
+        .withColumn("reason", document_fault())
+        .withColumn("raw_json", F.when(rejected, F.col("raw_json")))
+    )
+    with cached(parsed):
+        rejects = drop_copies(parsed.where(rejected).drop("lines"), DOWNLOAD_KEY)
         warehouse.table(layout.SPEND_REJECTS).append_missing(rejects, DOWNLOAD_KEY)
-        table.append(_lines_as_rows(batch))
+        table.append(_lines_as_rows(parsed))
     return table.read()

@@ -8,7 +8,8 @@ figures AS (
     SELECT DISTINCT spend_date, marketing_channel, daily_spend
     FROM all_spend_lines
     WHERE marketing_channel IS NOT NULL
-        AND (NOT pending OR download_timestamp > (SELECT coalesce(max(download_timestamp), '1900-01-01') FROM spend_lines))
+        AND (NOT pending
+            OR download_timestamp > (SELECT coalesce(max(download_timestamp), '1900-01-01') FROM spend_lines))
 )
 SELECT *, total_spend / total_booked_calls AS cost_per_booking
 FROM calls

@@ -61,8 +61,10 @@ def manifest_changes(runs: DataFrame) -> DataFrame:
         .when(F.bool_and(~is_new), "removed")
         .when(F.max(F.when(is_new, modified)) != F.max(F.when(~is_new, modified)), "updated")
     )
+    # A feed's first manifest has no old list, which makes this null and leaves it without rows.
+    both_lists = F.concat(on_side("old_files", is_new=False), on_side("files", is_new=True))
     return (
-        compared.select("run_id", "previous_run_id", F.inline(F.concat(on_side("old_files", False), on_side("files", True))))
+        compared.select("run_id", "previous_run_id", F.inline(both_lists))
         .where(F.col("name").isNotNull())
         .groupBy("run_id", "name", "previous_run_id")
         .agg(change.alias("change"))

@@ -1,83 +1,95 @@
-"""The data checks, each run on a folder of input tables."""
+"""The data checks, each run on a folder of input tables or a warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bookyield.quality import feeds, schemas, spend, webhooks
-from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources.inputs import Inputs
 
 
-def webhook_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def webhook_quarantine(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Set the unusable webhook files aside and list them with their reasons."""
-    return webhooks.quarantine(Warehouse.scratch(spark), Inputs(spark, data_dir)["raw_webhooks"]).drop("raw_json")
+    inputs = Inputs.of(spark, data)
+    return webhooks.quarantine(inputs.output(), inputs["raw_webhooks"]).drop("raw_json")
 
 
-def webhook_field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def webhook_field_completeness(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """How often each channel's bookings lack contact details or tracking tags."""
-    inputs = Inputs(spark, data_dir)
-    return webhooks.field_completeness(inputs["raw_webhooks"], inputs["channel_map"])
+    inputs = Inputs.of(spark, data)
+    return webhooks.field_completeness(inputs.webhooks(), inputs["channel_map"])
 
 
-def webhook_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def webhook_redeliveries(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """The events that bronze holds more than once."""
-    return webhooks.redeliveries(Inputs(spark, data_dir)["raw_webhooks"])
+    return webhooks.redeliveries(Inputs.of(spark, data).webhooks())
 
 
-def webhook_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def webhook_missing_events(spark: SparkSession, data: str | Inputs) -> DataFrame:
+    """The creations and cancellations that must have happened but never arrived, to be requested again."""
+    return webhooks.missing_events(Inputs.of(spark, data).webhooks())
+
+
+def webhook_delivery_lag(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """The usual, the 99th-percentile and the worst delay of each day's webhooks."""
-    return webhooks.delivery_lag(Inputs(spark, data_dir)["raw_webhooks"])
+    return webhooks.delivery_lag(Inputs.of(spark, data).webhooks())
 
 
-def unmapped_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_event_types(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """The booking pages whose bookings silver drops because no channel is mapped to them."""
-    inputs = Inputs(spark, data_dir)
-    return webhooks.unmapped_pages(inputs["raw_webhooks"], inputs["channel_map"])
+    inputs = Inputs.of(spark, data)
+    return webhooks.unmapped_pages(inputs.webhooks(), inputs["channel_map"])
 
 
-def booking_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_reconciliation(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Every account's bronze rows, split into those that reach gold and the reasons why the rest do not."""
-    inputs = Inputs(spark, data_dir)
-    return webhooks.reconciliation(inputs["raw_webhooks"], inputs["channel_map"])
+    inputs = Inputs.of(spark, data)
+    return webhooks.reconciliation(inputs.webhooks(), inputs["channel_map"])
 
 
-def webhook_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def webhook_schema_inference(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """The fields and types found in the waiting webhook files, read in one batch."""
-    return schemas.inferred_schema(Inputs(spark, data_dir)["webhook_files"])
+    return schemas.inferred_schema(Inputs.of(spark, data)["webhook_files"])
 
 
-def webhook_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def webhook_schema_drift(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """When each webhook field appeared, vanished or changed its JSON kind."""
-    return schemas.schema_drift(Inputs(spark, data_dir)["raw_webhooks"])
+    return schemas.schema_drift(Inputs.of(spark, data)["raw_webhooks"])
 
 
-def spend_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_quarantine(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Set the unusable spend documents and lines aside and list them with their reasons."""
-    return spend.quarantine(Warehouse.scratch(spark), Inputs(spark, data_dir)["raw_campaign_data"]).drop("raw_text")
+    inputs = Inputs.of(spark, data)
+    return spend.quarantine(inputs.output(), inputs["raw_campaign_data"]).drop("raw_text")
 
 
-def spend_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_revisions(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """The spend figures that a feed changed after first publishing them."""
-    return spend.revisions(Inputs(spark, data_dir)["raw_campaign_data"])
+    return spend.revisions(Inputs.of(spark, data).downloads())
 
 
-def spend_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_calendar_gaps(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """The runs of days for which an account's channel has no usable spend figure."""
-    return spend.calendar_gaps(Inputs(spark, data_dir)["raw_campaign_data"])
+    return spend.calendar_gaps(Inputs.of(spark, data).downloads())
 
 
-def spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_reconciliation(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """How far re-downloads, revisions and equal amounts move each channel's monthly spend."""
-    return spend.reconciliation(Inputs(spark, data_dir)["raw_campaign_data"])
+    return spend.reconciliation(Inputs.of(spark, data).downloads())
+
+
+def unmatched_spend_channels(spark: SparkSession, data: str | Inputs) -> DataFrame:
+    """The spend that no booking can be set against because its channel is misspelled or unmapped."""
+    inputs = Inputs.of(spark, data)
+    return spend.unmatched_channels(inputs.current_spend(), inputs["channel_map"])
 
 
-def spend_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_changed_files(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """The served spend files that are worth downloading because they are new or have changed."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return feeds.changed_files(inputs["spend_files"], inputs["raw_campaign_data"])
 
 
-def manifest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def manifest_changes(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """What each manifest lists differently from the one before it."""
-    return feeds.manifest_changes(Inputs(spark, data_dir)["spend_manifests"])
+    return feeds.manifest_changes(Inputs.of(spark, data)["spend_manifests"])

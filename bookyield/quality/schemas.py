@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookyield.functions.times import utc_date
-from bookyield.operators.json_paths import paths_by_shape
+from bookyield.operators.json_paths import json_paths, shape_of
 from bookyield.sources.webhooks import documents
 
 
@@ -20,9 +20,14 @@ def inferred_schema(files: DataFrame) -> DataFrame:
     def only(*kinds: str) -> Column:
         return (F.size("kinds") > 0) & F.forall("kinds", lambda kind: kind.isin(*kinds))
 
-    objects = documents(files.select(F.col("content").alias("raw_json")))
+    examples = (
+        documents(files.select(F.col("content").alias("raw_json")))
+        .groupBy(shape_of(F.col("raw_json"), enter_lists=True))
+        .agg(F.any_value("raw_json").alias("example"))
+        .select("example")
+    )
     leaves = (
-        paths_by_shape(objects, "raw_json", enter_lists=True)
+        json_paths(examples, "example", enter_lists=True)
         .groupBy("field_path")
         .agg(F.array_remove(F.collect_set("kind"), "null").alias("kinds"), F.min("ancestors").alias("ancestors"))
         .where(~only("object") & ~only("list"))
@@ -39,20 +44,35 @@ def inferred_schema(files: DataFrame) -> DataFrame:
     return leaves.join(below_a_leaf, "field_path", "left_anti").select("field_path", data_type.alias("data_type"))
 
 
+def stored_shapes(raw_webhooks: DataFrame) -> DataFrame:
+    """Each shape of document with an example, its number of distinct files, and its first and last day.
+
+    A document enters the aggregation twice: with its file name and no text, to be counted once, and with its
+    text and no name. The latter rows collapse within each task, so only one text per shape and task is shuffled.
+    """
+    name_or_text = F.stack(F.lit(2), F.col("source_file"), F.lit(None), F.lit(None), F.col("raw_json"))
+    return (
+        documents(raw_webhooks, "created_at")
+        .withColumns({"shape": shape_of(F.col("raw_json"), enter_lists=False), "day": utc_date(F.col("created_at"))})
+        .select("shape", "day", name_or_text.alias("file", "example"))
+        .groupBy("shape", "file")
+        .agg(F.any_value("example").alias("example"), F.min("day").alias("day"))
+        .groupBy("shape")
+        .agg(
+            F.any_value("example", ignoreNulls=True).alias("example"),
+            F.count("file").alias("documents"),
+            F.min("day").alias("first_seen"),
+            F.max("day").alias("last_seen"),
+        )
+    )
+
+
 def schema_drift(raw_webhooks: DataFrame) -> DataFrame:
     """When each field was first and last seen with each JSON kind; two kinds for a path mean a change."""
-    day = utc_date(F.col("created_at"))
-    paths = paths_by_shape(
-        documents(raw_webhooks, "created_at"),
-        "raw_json",
-        enter_lists=False,
-        documents=F.count_distinct("source_file"),
-        first_seen=F.min(day),
-        last_seen=F.max(day),
-    )
     kind = F.when(F.col("kind").isin("integer", "fraction"), "number").otherwise(F.col("kind"))
     return (
-        paths.withColumn("json_kind", kind)
+        json_paths(stored_shapes(raw_webhooks), "example", enter_lists=False)
+        .withColumn("json_kind", kind)
         # A key with a dot in it can give one document the same path twice.
         .dropDuplicates(["shape", "field_path", "json_kind"])
         .groupBy("field_path", "json_kind")

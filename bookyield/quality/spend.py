@@ -1,45 +1,47 @@
-"""Checks on bronze spend: unusable lines, revised figures, missing days and the effect of counting rules."""
+"""Checks on bronze spend: unusable lines, revised figures, missing days, stray channels and counting rules."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookyield.functions.money import total
 from bookyield.functions.parsing import fenced, parse_list
-from bookyield.functions.times import exact_date, month_of
+from bookyield.functions.text import normalized
+from bookyield.functions.times import month_of
+from bookyield.operators.keys import drop_copies
+from bookyield.operators.reuse import materialize
 from bookyield.operators.timeline import along_timeline
 from bookyield.sinks import layout
 from bookyield.sinks.warehouse import Warehouse
-from bookyield.sources.spend import DOWNLOAD_KEY, latest_downloads, unpack_lines, usable_downloads, with_lines
+from bookyield.sources.spend import (
+    DOWNLOAD_KEY,
+    document_fault,
+    latest_downloads,
+    line_fault,
+    usable_downloads,
+    valid_lines,
+    with_lines,
+)
 
 _FIGURE = ["spend_date", "marketing_channel"]
 
 
-def _line_fault(line: Column) -> Column:
-    return (
-        F.when(line.isNull(), "not_object")
-        .when(exact_date(line["spend_date"]).isNull(), "bad_date")
-        .when(line["marketing_channel"].isNull(), "no_channel")
-        .when(line["daily_spend"].isNull(), "bad_spend")
-    )
-
-
 def unusable(raw_spend: DataFrame) -> DataFrame:
     """What silver would lose or leave null: bad lines, numbered from 1, and documents without lines, as 0."""
-    has_lines = F.size("lines") > 0
-    faults = F.when(has_lines, F.transform("lines", _line_fault)).otherwise(
-        F.array(F.when(F.col("lines").isNull(), "unreadable").otherwise("empty"))
-    )
+    has_lines = document_fault().isNull()
+    faults = F.when(has_lines, F.transform("lines", line_fault)).otherwise(F.array(document_fault()))
     texts = F.when(has_lines, parse_list(F.col("raw_json"), "string")).otherwise(F.array("raw_json"))
-    return (
+    faulty_downloads = (
         with_lines(raw_spend)
         .withColumn("reason", fenced(faults))
         .where(F.exists("reason", lambda fault: fault.isNotNull()))
-        .select(*DOWNLOAD_KEY, has_lines.alias("has_lines"), "reason", texts.alias("raw_text"))
-        .dropDuplicates(DOWNLOAD_KEY)
-        .select(*DOWNLOAD_KEY, "has_lines", F.posexplode(F.arrays_zip("reason", "raw_text")).alias("index", "line"))
-        .select(*DOWNLOAD_KEY, F.when(F.col("has_lines"), F.col("index") + 1).otherwise(0).alias("line_number"), "line.*")
+        .select(*DOWNLOAD_KEY, has_lines.cast("int").alias("first_number"), "reason", texts.alias("raw_text"))
+    )
+    return (
+        drop_copies(faulty_downloads, DOWNLOAD_KEY)
+        .select(*DOWNLOAD_KEY, "first_number", F.posexplode(F.arrays_zip("reason", "raw_text")).alias("index", "line"))
+        .select(*DOWNLOAD_KEY, (F.col("first_number") + F.col("index")).alias("line_number"), "line.*")
         .where(F.col("reason").isNotNull())
     )
 
@@ -52,18 +54,21 @@ def quarantine(warehouse: Warehouse, raw_spend: DataFrame) -> DataFrame:
 
 
 def revisions(raw_spend: DataFrame, tolerance: float = 0.005) -> DataFrame:
-    """The figures that appeared, vanished or changed between one usable download of a file and the next."""
-
-    def on_side(lines: str, is_new: bool) -> Column:
-        return F.transform(lines, lambda line: line.withField("is_new", F.lit(is_new)))
+    """The figures that appeared, vanished or changed between one usable download of a file and the next.
 
-    downloads = usable_downloads(raw_spend).select(*DOWNLOAD_KEY, "lines").dropDuplicates(DOWNLOAD_KEY)
+    Whole documents are compared first, so only the few that differ are unpacked and summed.
+    """
+    downloads = drop_copies(usable_downloads(raw_spend).drop("account_id"), DOWNLOAD_KEY)
     hour = F.substring("download_timestamp", 1, len("yyyy-MM-ddTHH"))
-    old, new = F.col("old_spend"), F.col("new_spend")
-    return (
+    both_sides = F.stack(F.lit(2), F.lit(False), F.col("old_lines"), F.lit(True), F.col("lines"))
+    changed = (
         along_timeline(downloads, ["file_url"], ["download_timestamp"], hour, previous={"old_lines": F.col("lines")})
         .where(F.col("old_lines") != F.col("lines"))
-        .select(*DOWNLOAD_KEY, F.inline(F.concat(on_side("old_lines", False), on_side("lines", True))))
+        .select(*DOWNLOAD_KEY, both_sides.alias("is_new", "lines"))
+    )
+    old, new = F.col("old_spend"), F.col("new_spend")
+    return (
+        valid_lines(changed)
         .groupBy(*DOWNLOAD_KEY, *_FIGURE)
         .agg(
             total(F.when(~F.col("is_new"), F.col("spend"))).alias("old_spend"),
@@ -78,7 +83,7 @@ def calendar_gaps(raw_spend: DataFrame) -> DataFrame:
     series = ["account_id", "marketing_channel"]
     next_covered = F.lead("spend_date").over(Window.partitionBy(*series).orderBy("spend_date"))
     return (
-        unpack_lines(usable_downloads(raw_spend))
+        valid_lines(with_lines(raw_spend))
         .select(*series, "spend_date")
         .distinct()
         .withColumn("next_covered", next_covered)
@@ -94,16 +99,39 @@ def calendar_gaps(raw_spend: DataFrame) -> DataFrame:
 
 def reconciliation(raw_spend: DataFrame) -> DataFrame:
     """Monthly spend by channel, counted three ways: every line, distinct figures, and latest downloads."""
-    usable = usable_downloads(raw_spend)
+    usable = materialize(usable_downloads(raw_spend))
     figures = (
-        unpack_lines(usable)
+        valid_lines(usable)
         .groupBy(*_FIGURE, F.col("spend").alias("distinct_spend"))
         .agg(total("spend").alias("loaded_spend"))
     )
-    current = unpack_lines(latest_downloads(usable)).select(*_FIGURE, F.col("spend").alias("current_spend"))
+    current = valid_lines(latest_downloads(usable)).select(*_FIGURE, F.col("spend").alias("current_spend"))
     ways = ("loaded_spend", "distinct_spend", "current_spend")
     return (
         figures.unionByName(current, allowMissingColumns=True)
         .groupBy(month_of(F.col("spend_date")).alias("spend_month"), "marketing_channel")
         .agg(*(F.coalesce(total(way), F.lit(0.0)).alias(way) for way in ways))
     )
+
+
+def unmatched_channels(current_spend: DataFrame, channel_map: DataFrame) -> DataFrame:
+    """Spend under channel names that the map lacks, which therefore never meets a booking.
+
+    `likely_channel` is the mapped channel that differs only in case or outer spaces, if there is one; its
+    cost per booking is too low by this spend.
+    """
+    mapped = channel_map.select(F.col("marketing_campaign").alias("marketing_channel"))
+    spelling = normalized(F.col("marketing_channel"))
+    by_spelling = mapped.groupBy(spelling.alias("spelling")).agg(F.min("marketing_channel").alias("likely_channel"))
+    return (
+        current_spend.join(mapped, "marketing_channel", "left_anti")
+        .groupBy("marketing_channel")
+        .agg(
+            F.count_distinct("account_id").alias("accounts"),
+            total("spend").alias("spend"),
+            F.min("spend_date").alias("first_date"),
+            F.max("spend_date").alias("last_date"),
+        )
+        .join(by_spelling, spelling == F.col("spelling"), "left")
+        .drop("spelling")
+    )

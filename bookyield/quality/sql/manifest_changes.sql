@@ -5,7 +5,8 @@ WITH successions AS (
     QUALIFY previous_run_id IS NOT NULL
 ),
 listed AS (
-    SELECT run_id AS listed_in, name, max(last_modified) AS modified FROM listed_entries WHERE name IS NOT NULL GROUP BY ALL
+    SELECT run_id AS listed_in, name, max(last_modified) AS modified
+    FROM listed_entries WHERE name IS NOT NULL GROUP BY ALL
 )
 SELECT run_id, name, previous_run_id,
     CASE

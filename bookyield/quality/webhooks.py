@@ -1,13 +1,13 @@
-"""Checks on bronze webhooks: unusable documents, gaps in fields, redeliveries and delays."""
+"""Checks on bronze webhooks: unusable documents, gaps in fields, redeliveries, losses and delays."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookyield.functions.text import normalized
 from bookyield.functions.times import MICROS_PER_SECOND, instant, leading_date, micros_between, utc_date
-from bookyield.operators.keys import group_by_text
+from bookyield.operators.keys import drop_copies, group_by_text
 from bookyield.operators.percentiles import exact_percentiles
 from bookyield.operators.reuse import materialize
 from bookyield.sinks import layout
@@ -49,11 +49,8 @@ def unusable(raw_webhooks: DataFrame) -> DataFrame:
         .when(F.col("start_at").isNull(), "bad_start_time")
         .when(~(F.col("end_at") > F.col("start_at")).eqNullSafe(True), "bad_end_time")
     )
-    return (
-        checked.select("source_file", "account_id", reason.alias("reason"), "raw_json")
-        .where(F.col("reason").isNotNull())
-        .dropDuplicates(["source_file"])
-    )
+    judged = checked.select("source_file", "account_id", reason.alias("reason"), "raw_json")
+    return drop_copies(judged.where(F.col("reason").isNotNull()), ["source_file"])
 
 
 def quarantine(warehouse: Warehouse, raw_webhooks: DataFrame) -> DataFrame:
@@ -108,6 +105,39 @@ def redeliveries(raw_webhooks: DataFrame) -> DataFrame:
     )
 
 
+def missing_events(raw_webhooks: DataFrame) -> DataFrame:
+    """The creations and cancellations that never arrived although other documents prove that they happened.
+
+    A cancellation or no-show proves its booking's creation. A reschedule proves the creation of both
+    bookings and the cancellation of the old one. `implied_by` is the first file with such a proof.
+    """
+
+    def mention(uri: Column, event: str, arrived: Column | bool = False) -> Column:
+        return F.struct(uri.alias("invitee_uri"), F.lit(event).alias("missing_event"), F.lit(arrived).alias("arrived"))
+
+    own = F.col("invitee_uri")
+    replaced = F.when(is_event(CREATED), F.col("old_invitee_uri"))
+    mentions = F.array(
+        mention(own, CREATED, arrived=is_event(CREATED)),
+        mention(F.when(is_event(CANCELED), own), CANCELED, arrived=True),
+        mention(F.when(is_event(CANCELED), F.col("new_invitee_uri")), CREATED),
+        mention(replaced, CREATED),
+        mention(replaced, CANCELED),
+    )
+    mentioned = (
+        documents(raw_webhooks, "webhook_event_type", "invitee_uri", "old_invitee_uri", "new_invitee_uri")
+        .where(is_event(CREATED, CANCELED, NO_SHOW))
+        .select(F.inline(mentions), F.struct(F.col("source_file").alias("implied_by"), "account_id").alias("proof"))
+        .where(F.col("invitee_uri").isNotNull())
+    )
+    return (
+        group_by_text(mentioned, "invitee_uri", "missing_event")
+        .agg(F.bool_or("arrived").alias("arrived"), F.min("proof").alias("proof"))
+        .where(~F.col("arrived"))
+        .select("invitee_uri", "missing_event", "proof.*")
+    )
+
+
 def delivery_lag(raw_webhooks: DataFrame, late_after_seconds: float = 3600) -> DataFrame:
     """How long each day's webhooks took to arrive, which tells when that day's figures can be trusted."""
     lag = micros_between(F.col("created_at"), instant(F.col("s3_last_modified"))) / MICROS_PER_SECOND

@@ -34,14 +34,19 @@ def multi_touch(dated_bookings: DataFrame, half_life_hours: float = 168) -> Data
     )
     person = Window.partitionBy("person")
     # Weights are rescaled from their own period to the person's last, so they can never overflow.
-    weighted = touches.withColumn("weight", F.col("weight") * F.pow(F.lit(2), F.col("period") - F.max("period").over(person)))
-    credits = {
+    decay = F.pow(F.lit(2), F.col("period") - F.max("period").over(person))
+    shares = {
         "first_touch": (F.col("first") == F.min("first").over(person)).cast("int"),
         "last_touch": (F.col("last") == F.max("last").over(person)).cast("int"),
         "linear_credit": F.col("touches") / F.sum("touches").over(person),
         "decay_credit": F.col("weight") / F.sum("weight").over(person),
     }
-    return weighted.withColumns(credits).groupBy("marketing_channel").agg(*(F.sum(name).alias(name) for name in credits))
+    return (
+        touches.withColumn("weight", F.col("weight") * decay)
+        .withColumns(shares)
+        .groupBy("marketing_channel")
+        .agg(*(F.sum(name).alias(name) for name in shares))
+    )
 
 
 def journey_steps(dated_bookings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from bookyield.functions.text import normalized, tag
 from bookyield.functions.times import hours_between, iana_zones, utc_date, utc_hour, wall_clock, week_of
 from bookyield.operators.graphs import trace_to_roots
 from bookyield.operators.keys import lookup
-from bookyield.operators.reuse import materialize
+from bookyield.operators.reuse import materialize, measure
 
 # Each band of waiting time and the number of hours it stays below.
 LEAD_BANDS = {"past": 0, "under_1d": 24, "under_3d": 72, "under_7d": 168, "7d_or_more": float("inf")}
@@ -116,20 +116,48 @@ def weekly_outcomes(dated_bookings: DataFrame) -> DataFrame:
     )
 
 
+def survival(dated_bookings: DataFrame) -> DataFrame:
+    """For each channel, the share of bookings that still stand so many days after they were made.
+
+    A plain cancellation rate is too low, because recent bookings have had no time to be canceled. In this
+    Kaplan-Meier estimate a booking is watched until `canceled_at`, or else until its meeting's day or the last
+    day with any booking, whichever is earlier, and it counts as `at_risk` only that long. There is a row for
+    each day on which the watch of some booking ends.
+    """
+    courses = materialize(
+        dated_bookings.groupBy(
+            "marketing_channel",
+            "day",
+            utc_date(F.col("start_at")).alias("meeting_day"),
+            utc_date(F.col("canceled_at")).alias("cancel_day"),
+        ).count()
+    )
+    watched_until = F.least("meeting_day", F.lit(measure(courses, last=F.max("day"))["last"]))
+    canceled_in_time = F.col("cancel_day") <= watched_until
+    days_watched = F.greatest(F.datediff(F.least("cancel_day", watched_until), "day"), F.lit(0))
+    by_day = Window.partitionBy("marketing_channel").orderBy("days_after_booking")
+    this_day_or_later = by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return (
+        courses.groupBy("marketing_channel", days_watched.alias("days_after_booking"))
+        .agg(
+            F.sum("count").alias("ending"),
+            F.sum(F.when(canceled_in_time, F.col("count")).otherwise(0)).alias("canceled"),
+        )
+        .withColumn("at_risk", F.sum("ending").over(this_day_or_later))
+        .withColumn("standing_share", F.product(1 - F.col("canceled") / F.col("at_risk")).over(by_day))
+        .select("marketing_channel", "days_after_booking", "at_risk", "canceled", "standing_share")
+    )
+
+
 def reschedule_origins(bookings: DataFrame) -> DataFrame:
     """Trace each booking through `old_invitee_uri` to the first one, so that a moved call is credited once.
 
     Origin, moves and channel are null for bookings that claim to replace each other in a circle.
     """
-    nodes = materialize(
-        bookings.select(F.col("invitee_uri").alias("node"), F.col("old_invitee_uri").alias("parent"), "marketing_channel")
-    )
-    paths = trace_to_roots(nodes)
-    origins = nodes.join(paths, "node", "left_anti").select("node", F.col("node").alias("root"), F.lit(0).alias("steps"), "marketing_channel")
-    moved = lookup(paths, nodes.select(F.col("node").alias("root"), "marketing_channel"), ["root"], "left")
-    return origins.unionByName(moved).select(
+    nodes = bookings.select("invitee_uri", "old_invitee_uri", "marketing_channel").toDF("node", "parent", "channel")
+    return trace_to_roots(materialize(nodes)).select(
         F.col("node").alias("invitee_uri"),
-        F.col("root").alias("origin_uri"),
+        F.col("root.node").alias("origin_uri"),
         F.col("steps").cast("int").alias("moves"),
-        F.col("marketing_channel").alias("origin_channel"),
+        F.col("root.channel").alias("origin_channel"),
     )

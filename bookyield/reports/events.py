@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bookyield.functions.text import NO_TAG
 from bookyield.functions.times import utc_date
+from bookyield.operators.keys import drop_copies
 from bookyield.sources.webhooks import UNTRACKED_CHANNEL, documents, with_channel
 
 
@@ -15,17 +16,14 @@ def typed_events(raw_webhooks: DataFrame) -> DataFrame:
     meeting = {"uri": "event_uri", "event_type": "event_type_uri", "start_time": "start_at", "end_time": "end_at"}
     plain = ["created_at", "invitee_uri", "rescheduled"]
     nested = F.struct(*(F.col(name).alias(key) for key, name in meeting.items()))
-    return (
-        documents(raw_webhooks, "webhook_event_type", *plain, "has_meeting", *meeting.values(), "answers")
-        .select(
-            "source_file",
-            F.col("webhook_event_type").alias("event"),
-            *plain,
-            F.when(F.col("has_meeting"), nested).alias("scheduled_event"),
-            "answers",
-        )
-        .dropDuplicates(["source_file"])
+    events = documents(raw_webhooks, "webhook_event_type", *plain, "has_meeting", *meeting.values(), "answers").select(
+        "source_file",
+        F.col("webhook_event_type").alias("event"),
+        *plain,
+        F.when(F.col("has_meeting"), nested).alias("scheduled_event"),
+        "answers",
     )
+    return drop_copies(events, ["source_file"])
 
 
 def daily_events(raw_webhooks: DataFrame, channel_map: DataFrame) -> DataFrame:

@@ -58,4 +58,5 @@ def double_bookings(host_meetings: DataFrame) -> DataFrame:
         running={"begun": is_start.cast("int"), "over": (~is_start).cast("int")},
     )
     overlapping = F.sum(F.when(is_start, -F.col("over")).otherwise(F.col("begun"))) - 1
-    return counted.groupBy(*meeting).agg(overlapping.alias("overlapping_meetings")).where(F.col("overlapping_meetings") > 0)
+    counts = counted.groupBy(*meeting).agg(overlapping.alias("overlapping_meetings"))
+    return counts.where(F.col("overlapping_meetings") > 0)

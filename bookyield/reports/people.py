@@ -6,13 +6,15 @@ a single task.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookyield.functions.text import phone_digits
 from bookyield.functions.times import SECONDS_PER_HOUR, period_number, week_of
 from bookyield.operators.graphs import connected_components
-from bookyield.operators.keys import lookup
+from bookyield.operators.keys import group_by_text, lookup
 from bookyield.operators.reuse import materialize
 from bookyield.operators.timeline import along_timeline
 
@@ -28,10 +30,12 @@ def repeat_cohorts(dated_bookings: DataFrame) -> DataFrame:
         .agg(F.min_by("marketing_channel", F.struct("created_at", "invitee_uri")).alias("channel"))
     )
     own_weeks = Window.partitionBy("person").orderBy("week")
-    cohort_size = F.max("people").over(Window.partitionBy("cohort_week", "first_channel"))
+    cohort = {"cohort_week": F.first("week").over(own_weeks), "first_channel": F.first("channel").over(own_weeks)}
+    weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    cohort_size = F.max("people").over(Window.partitionBy(*cohort))
     return (
-        weeks.withColumns({"cohort_week": F.first("week").over(own_weeks), "first_channel": F.first("channel").over(own_weeks)})
-        .groupBy("cohort_week", "first_channel", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
+        weeks.withColumns(cohort)
+        .groupBy(*cohort, weeks_later.alias("weeks_later"))
         .agg(F.count("*").alias("people"))
         .withColumn("cohort_share", F.col("people") / cohort_size)
     )
@@ -39,25 +43,25 @@ def repeat_cohorts(dated_bookings: DataFrame) -> DataFrame:
 
 def contact_history(dated_bookings: DataFrame) -> DataFrame:
     """Each person's name and time zone as numbered versions, valid from one change to the next."""
-    timeline = (["email"], ["valid_from"], period_number(F.col("valid_from"), SECONDS_PER_HOUR))
+    hour = period_number(F.col("valid_from"), SECONDS_PER_HOUR)
+    per_person = partial(along_timeline, keys=["email"], order=["valid_from"], period=hour)
     contact = F.struct(F.col("invitee_full_name").alias("full_name"), F.col("invitee_timezone").alias("timezone"))
     sightings = (
         dated_bookings.where(F.col("person").isNotNull())
         .groupBy(F.col("person").alias("email"), F.col("created_at").alias("valid_from"))
         .agg(F.max_by(contact, "invitee_uri").alias("contact"))
     )
-    changes = along_timeline(sightings, *timeline, previous={"before": F.col("contact")}).where(
-        ~F.col("contact").eqNullSafe(F.col("before"))
-    )
-    versions = along_timeline(changes, *timeline, following={"valid_to": F.col("valid_from")}, running={"version": F.lit(1)})
+    compared = per_person(sightings, previous={"before": F.col("contact")})
+    changes = compared.where(~F.col("contact").eqNullSafe(F.col("before")))
+    versions = per_person(changes, following={"valid_to": F.col("valid_from")}, running={"version": F.lit(1)})
     return versions.select("email", F.col("version").cast("int"), "contact.*", "valid_from", "valid_to")
 
 
 def leads(bookings: DataFrame) -> DataFrame:
     """Group the bookings that share a `person` or a `phone_number`, directly or through other bookings.
 
-    The graph's nodes are the addresses and numbers, and a booking is at most one edge between two of them,
-    so a shared value never turns into pairs of bookings.
+    A shared value never turns into pairs of bookings. Each number is represented by the smallest address used
+    with it, so the graph holds only addresses, and only those that share a number with another.
     """
     # The suffixes keep an address, a number and a URI apart even if their texts are equal.
     contacts = materialize(
@@ -67,12 +71,15 @@ def leads(bookings: DataFrame) -> DataFrame:
             F.concat(phone_digits(F.col("phone_number")), F.lit(" phone")).alias("phone"),
         )
     )
-    components = connected_components(contacts.select(F.col("email").alias("node"), F.col("phone").alias("neighbour")))
-    node = F.coalesce("email", "phone", F.concat("invitee_uri", F.lit(" alone")))
-    members = materialize(
-        lookup(contacts.select("invitee_uri", node.alias("node")), components, ["node"], "left").select(
-            "invitee_uri", F.coalesce("component", "node").alias("lead")
-        )
+    has_phone = F.col("phone").isNotNull()
+    owners = group_by_text(contacts.where(has_phone), "phone").agg(F.min("email").alias("owner"))
+    node = F.coalesce("email", "owner", "phone", F.concat("invitee_uri", F.lit(" alone")))
+    placed = materialize(
+        lookup(contacts.where(has_phone), owners.select("phone", "owner"), ["phone"])
+        .unionByName(contacts.where(~has_phone), allowMissingColumns=True)
+        .select("invitee_uri", node.alias("node"), F.col("owner").alias("neighbour"))
     )
+    labelled = lookup(placed, connected_components(placed), ["node"], "left")
+    members = materialize(labelled.select("invitee_uri", F.coalesce("component", "node").alias("lead")))
     summaries = members.groupBy("lead").agg(F.min("invitee_uri").alias("lead_id"), F.count("*").alias("lead_bookings"))
     return lookup(members, summaries, ["lead"]).drop("lead")

@@ -1,4 +1,4 @@
-"""The reports, each run on a folder of input tables. Each parses only the webhook fields it names."""
+"""The reports, each run on a folder of input tables or a warehouse. Each parses only the webhook fields it names."""
 
 from __future__ import annotations
 
@@ -6,163 +6,173 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookyield.reports import attribution, bookings, costs, estimates, events, hosts, ledger, people, spend
 from bookyield.sinks import layout
-from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources.inputs import Inputs
 
 
-def daily_cost_per_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_cost_per_booking(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Each account's daily spend on a channel against that day's bookings."""
-    return costs.daily_cost(ledger.read(Inputs(spark, data_dir)))
+    return costs.daily_cost(ledger.read(Inputs.of(spark, data)))
 
 
-def aligned_cost_per_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+def aligned_cost_per_booking(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Each channel's cost per booking over the days that both spend and bookings cover."""
-    return costs.aligned_cost(ledger.read(Inputs(spark, data_dir)))
+    return costs.aligned_cost(ledger.read(Inputs.of(spark, data)))
 
 
-def rolling_cost_per_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_cost_per_booking(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Each account's seven-day cost per booking by channel, day by day."""
-    return costs.rolling_cost(ledger.read(Inputs(spark, data_dir)))
+    return costs.rolling_cost(ledger.read(Inputs.of(spark, data)))
 
 
-def monthly_channel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_channel_rollup(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Bookings, spend and cost by month and channel, with subtotals and a grand total."""
-    return costs.monthly_rollup(ledger.read(Inputs(spark, data_dir)))
+    return costs.monthly_rollup(ledger.read(Inputs.of(spark, data)))
 
 
-def weekly_channel_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_channel_leaderboard(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Each account's channels ranked by bookings, week by week."""
-    return costs.weekly_leaderboard(ledger.read(Inputs(spark, data_dir)))
+    return costs.weekly_leaderboard(ledger.read(Inputs.of(spark, data)))
 
 
-def campaign_spend_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_spend_allocation(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Channel spend spread over tracking campaigns in proportion to their bookings."""
-    return costs.campaign_allocation(ledger.read(Inputs(spark, data_dir), "utm_campaign"))
+    return costs.campaign_allocation(ledger.read(Inputs.of(spark, data), "utm_campaign"))
 
 
-def net_cost_per_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_cost_per_booking(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Each channel's cost per kept booking and per person won."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return costs.net_cost(inputs.bookings("person", "canceled"), inputs.current_spend())
 
 
-def spend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_spikes(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """The days on which an account spent far more on a channel than in the two weeks before."""
-    return spend.spikes(Inputs(spark, data_dir).current_spend())
+    return spend.spikes(Inputs.of(spark, data).current_spend())
 
 
-def spend_carryover(spark: SparkSession, data_dir: str, retention: float = 0.5) -> DataFrame:
+def spend_carryover(spark: SparkSession, data: str | Inputs, retention: float = 0.5) -> DataFrame:
     """Each channel's daily ad pressure, in which spend keeps part of its effect on the following days."""
-    return spend.carryover(Inputs(spark, data_dir).current_spend(), retention)
+    return spend.carryover(Inputs.of(spark, data).current_spend(), retention)
 
 
-def booking_spend_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_dry_spells(spark: SparkSession, data: str | Inputs) -> DataFrame:
+    """The stretches in which an account kept paying for a channel that had stopped bringing bookings."""
+    return spend.dry_spells(ledger.read(Inputs.of(spark, data)))
+
+
+def booking_spend_as_of(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Each booking with its channel's latest day of spend, which tells whether a campaign was running."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return spend.spend_as_of(inputs.dated_bookings("account_id"), inputs.current_spend())
 
 
-def webhook_nested_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def webhook_nested_parse(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Webhooks of every kind as typed, nested columns."""
-    return events.typed_events(Inputs(spark, data_dir)["raw_webhooks"])
+    return events.typed_events(Inputs.of(spark, data).webhooks())
 
 
-def daily_events_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_events_by_source(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """All webhook traffic by day, kind of event and channel."""
-    inputs = Inputs(spark, data_dir)
-    return events.daily_events(inputs["raw_webhooks"], inputs["channel_map"])
+    inputs = Inputs.of(spark, data)
+    return events.daily_events(inputs.webhooks(), inputs["channel_map"])
 
 
-def utm_source_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def utm_source_by_channel(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Each channel's bookings by tracking source and medium."""
-    return bookings.tags_by_channel(Inputs(spark, data_dir).bookings("utm_source", "utm_medium"))
+    return bookings.tags_by_channel(Inputs.of(spark, data).bookings("utm_source", "utm_medium"))
 
 
-def top_ad_content(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_ad_content(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """The three ads that brought the most bookings, for each account and channel."""
-    return bookings.top_ads(Inputs(spark, data_dir).bookings("account_id", "utm_content"))
+    return bookings.top_ads(Inputs.of(spark, data).bookings("account_id", "utm_content"))
 
 
-def booking_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_lead_time(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """How far ahead each channel's calls are booked, and how cancellations rise with the wait."""
-    return bookings.lead_times(Inputs(spark, data_dir).bookings("created_at", "start_at", "canceled"))
+    return bookings.lead_times(Inputs.of(spark, data).bookings("created_at", "start_at", "canceled"))
 
 
-def booking_slot_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_slot_heatmap(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Each channel's calls by weekday and hour in the invitee's time zone."""
-    return bookings.slot_heatmap(Inputs(spark, data_dir).bookings("start_at", "invitee_timezone"))
+    return bookings.slot_heatmap(Inputs.of(spark, data).bookings("start_at", "invitee_timezone"))
 
 
-def form_answer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_answer_summary(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """How each channel's invitees answer every question of the booking form."""
-    return bookings.answer_summary(Inputs(spark, data_dir).bookings("answers"))
+    return bookings.answer_summary(Inputs.of(spark, data).bookings("answers"))
 
 
-def weekly_booking_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_booking_outcomes(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Each week's bookings by channel, as rescheduled, canceled, missed or kept."""
-    return bookings.weekly_outcomes(Inputs(spark, data_dir).dated_bookings("moved", "canceled", "no_show"))
+    return bookings.weekly_outcomes(Inputs.of(spark, data).dated_bookings("moved", "canceled", "no_show"))
+
+
+def booking_survival(spark: SparkSession, data: str | Inputs) -> DataFrame:
+    """How many of each channel's bookings still stand after each day of waiting, for timing reminders."""
+    return bookings.survival(Inputs.of(spark, data).dated_bookings("start_at", "canceled_at"))
 
 
-def reschedule_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def reschedule_chains(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Each booking with the original booking it was rescheduled from, however many moves ago."""
-    return bookings.reschedule_origins(Inputs(spark, data_dir).bookings("old_invitee_uri"))
+    return bookings.reschedule_origins(Inputs.of(spark, data).bookings("old_invitee_uri"))
 
 
-def host_weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_weekly_load(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Each host's meetings, invitees and hours per week."""
-    return hosts.weekly_load(hosts.meetings(Inputs(spark, data_dir)["raw_webhooks"]))
+    return hosts.weekly_load(hosts.meetings(Inputs.of(spark, data).webhooks()))
 
 
-def host_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_double_bookings(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """The meetings that clash with another meeting of the same host."""
-    return hosts.double_bookings(hosts.meetings(Inputs(spark, data_dir)["raw_webhooks"]))
+    return hosts.double_bookings(hosts.meetings(Inputs.of(spark, data).webhooks()))
 
 
-def repeat_booking_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_booking_cohorts(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """How many people come back in later weeks, by the week and channel of their first booking."""
-    return people.repeat_cohorts(Inputs(spark, data_dir).dated_bookings("person", "old_invitee_uri"))
+    return people.repeat_cohorts(Inputs.of(spark, data).dated_bookings("person", "old_invitee_uri"))
 
 
-def invitee_contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def invitee_contact_history(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Write the table of each person's names and time zones over time, and return it."""
-    booked = Inputs(spark, data_dir).dated_bookings("person", "invitee_full_name", "invitee_timezone")
-    table = Warehouse.scratch(spark).table(layout.CONTACT_HISTORY)
-    table.replace(people.contact_history(booked))
+    inputs = Inputs.of(spark, data)
+    table = inputs.output().table(layout.CONTACT_HISTORY)
+    table.replace(people.contact_history(inputs.dated_bookings("person", "invitee_full_name", "invitee_timezone")))
     return table.read()
 
 
-def invitee_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def invitee_identity_clusters(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Each booking with its lead: all the bookings tied to it by shared emails and phone numbers."""
-    return people.leads(Inputs(spark, data_dir).bookings("person", "phone_number"))
+    return people.leads(Inputs.of(spark, data).bookings("person", "phone_number"))
 
 
-def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_touch_attribution(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Each channel's people under first-touch, last-touch, linear and time-decay credit."""
-    return attribution.multi_touch(Inputs(spark, data_dir).dated_bookings("person"))
+    return attribution.multi_touch(Inputs.of(spark, data).dated_bookings("person"))
 
 
-def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def markov_channel_attribution(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Each channel's share of the kept calls, by how many would be lost without it."""
-    return attribution.markov_credit(Inputs(spark, data_dir).dated_bookings("person", "canceled"))
+    return attribution.markov_credit(Inputs.of(spark, data).dated_bookings("person", "canceled"))
 
 
-def approx_unique_invitees(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_unique_invitees(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Store a sketch of each channel's daily audience and estimate monthly audiences from the stored table."""
-    table = Warehouse.scratch(spark).table(layout.DAILY_AUDIENCES)
-    table.replace(estimates.daily_audiences(Inputs(spark, data_dir).dated_bookings("person")))
+    inputs = Inputs.of(spark, data)
+    table = inputs.output().table(layout.DAILY_AUDIENCES)
+    table.replace(estimates.daily_audiences(inputs.dated_bookings("person")))
     return estimates.monthly_audiences(table.read())
 
 
-def approx_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_channel_overlap(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """About how many people each two channels both reach, where ads pay twice for one audience."""
-    return estimates.audience_overlap(Inputs(spark, data_dir).bookings("person"))
+    return estimates.audience_overlap(Inputs.of(spark, data).bookings("person"))
 
 
-def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_lead_time_quantiles(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """About how long the usual and the longest waits for a call are, by channel."""
-    return estimates.lead_time_quantiles(Inputs(spark, data_dir).bookings("created_at", "start_at"))
+    return estimates.lead_time_quantiles(Inputs.of(spark, data).bookings("created_at", "start_at"))
 
 
-def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_terms(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """The search terms behind at least one booking in two hundred."""
-    return estimates.frequent_terms(Inputs(spark, data_dir).bookings("utm_term"))
+    return estimates.frequent_terms(Inputs.of(spark, data).bookings("utm_term"))

@@ -1,15 +1,17 @@
-"""Daily spend over time: spikes, lingering effect, and the spend that preceded each booking."""
+"""Daily spend over time: spikes, lingering effect, dry spells, and the spend that preceded each booking."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookyield.functions.money import total
 from bookyield.operators.daily import day_range, fill_days
 from bookyield.operators.keys import lookup
 from bookyield.operators.reuse import materialize
-from bookyield.reports.ledger import SERIES
+from bookyield.reports.ledger import SERIES, day_with_bookings, totals
 
 # Keeps a day that is exactly at the threshold from being flagged by a floating-point error.
 _SPIKE_MARGIN = 0.001
@@ -18,7 +20,8 @@ _SPIKE_MARGIN = 0.001
 def spikes(spend: DataFrame, factor: float = 3, days: int = 14, min_days: int = 7) -> DataFrame:
     """Days with more than `factor` times the median spend of the `days` before, given `min_days` of them."""
     known = F.size("earlier")
-    median = (F.get("earlier", F.floor((known - 1) / 2).cast("int")) + F.get("earlier", F.floor(known / 2).cast("int"))) / 2
+    lower_middle, upper_middle = (F.get("earlier", (place / 2).cast("int")) for place in (known - 1, known))
+    median = (lower_middle + upper_middle) / 2
     amount, usual = F.col("spend"), F.col("usual_spend")
     return (
         spend.groupBy(*SERIES, "spend_date")
@@ -34,27 +37,55 @@ def spikes(spend: DataFrame, factor: float = 3, days: int = 14, min_days: int =
 def carryover(spend: DataFrame, retention: float = 0.5) -> DataFrame:
     """Ad pressure by day: the day's spend plus `retention` times the pressure of the day before.
 
-    The recurrence runs over the list of a series' days with spend, which the calendar bounds. The days
-    between them only decay and are filled in afterwards.
+    The recurrence is unrolled by doubling: a sum over the last n days, plus the decayed sum of n days earlier,
+    is the sum over 2n days. That goes on until it spans any calendar or the decay is exactly zero, and all
+    steps share one shuffle and one sort.
     """
+    if not 0 <= retention <= 1:
+        raise ValueError(f"The retention must lie between 0 and 1, not {retention}.")
+    by_day = Window.partitionBy(*SERIES).orderBy("day")
+    paid_days = spend.groupBy(*SERIES, F.col("spend_date").alias("day")).agg(total("spend").alias("spend"))
+    days = fill_days(paid_days, SERIES, zero=["spend"]).withColumn("carried_spend", F.col("spend"))
+    span = 1
+    while span <= date.max.toordinal() and retention**span > 0:
+        earlier = F.lag("carried_spend", span, 0.0).over(by_day)
+        days = days.withColumn("carried_spend", F.col("carried_spend") + retention**span * earlier)
+        span *= 2
+    return days
+
 
-    def carry(history: Column, today: Column) -> Column:
-        last = F.try_element_at(history, F.lit(-1))
-        left = last["carried_spend"] * F.pow(F.lit(retention), F.datediff(today["day"], last["day"]))
-        return F.array_append(history, today.withField("carried_spend", today["spend"] + F.coalesce(left, F.lit(0.0))))
-
-    no_history = F.array().cast("array<struct<day:date,spend:double,carried_spend:double>>")
-    on_spend_days = (
-        spend.groupBy(*SERIES, F.col("spend_date").alias("day"))
-        .agg(total("spend").alias("spend"))
-        .groupBy(*SERIES)
-        .agg(F.sort_array(F.collect_list(F.struct("day", "spend"))).alias("days"))
-        .select(*SERIES, F.inline(F.aggregate("days", no_history, carry)))
+def dry_spells(ledger: DataFrame, max_chance: float = 0.01) -> DataFrame:
+    """Runs of paid days without a booking that are too long to be bad luck, as after a broken booking link.
+
+    A spell lasts from a series' day with bookings to the next, or to its end. At the series' own cost per
+    booking, its spend should have brought `expected_bookings`; it is reported if the Poisson chance of getting
+    none instead is at most `max_chance`. Days after the account's last booking on any channel are not judged,
+    since their webhooks may still be on the way.
+    """
+    account = Window.partitionBy("account_id")
+    series = Window.partitionBy(*SERIES)
+    booked = F.col("bookings") > 0
+    is_dry = ~booked & (F.col("spend") > 0)
+    spells = (
+        totals(ledger, *SERIES, "day")
+        .withColumn("last_booked", F.max(day_with_bookings()).over(account))
+        .withColumn("spell", F.count_if(booked).over(series.orderBy("day")))
+        .where((F.col("spell") > 0) & (F.col("day") <= F.col("last_booked")))
+        .groupBy(*SERIES, "spell")
+        .agg(
+            F.sum("bookings").alias("bookings"),
+            total(F.greatest("spend", F.lit(0.0))).alias("paid"),
+            F.min(F.when(is_dry, F.col("day"))).alias("first_day"),
+            F.max(F.when(is_dry, F.col("day"))).alias("last_day"),
+            F.count_if(is_dry).alias("paid_days"),
+            total(F.when(is_dry, F.col("spend"))).alias("spend"),
+        )
     )
+    bookings_per_unit = F.try_divide(F.sum("bookings").over(series), total("paid", over=series))
     return (
-        fill_days(on_spend_days, SERIES, zero=["spend"])
-        .withColumn("carried_spend", F.col("carried_spend") * F.pow(F.lit(retention), "days_filled"))
-        .drop("days_filled")
+        spells.withColumn("expected_bookings", F.col("spend") * bookings_per_unit)
+        .where(F.exp(-F.col("expected_bookings")) <= max_chance)
+        .drop("spell", "bookings", "paid")
     )
 
 

@@ -1,5 +1,6 @@
 WITH budgets AS (
-    SELECT account_id, marketing_channel, date_trunc('month', day) AS month, sum(bookings) AS booked, sum(spend) AS spent
+    SELECT account_id, marketing_channel, date_trunc('month', day) AS month,
+        sum(bookings) AS booked, sum(spend) AS spent
     FROM ledger GROUP BY 1, 2, 3
 )
 SELECT marketing_channel, coalesce(nullif(lower(trim(tracking ->> 'utm_campaign', ' ')), ''), '(none)') AS campaign,

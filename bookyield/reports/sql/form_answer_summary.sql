@@ -1,5 +1,6 @@
 WITH answers AS (
-    SELECT marketing_channel, entry ->> 'question' AS question, nullif(lower(trim(entry ->> 'answer', ' ')), '') AS answer
+    SELECT marketing_channel, entry ->> 'question' AS question,
+        nullif(lower(trim(entry ->> 'answer', ' ')), '') AS answer
     FROM (SELECT marketing_channel, unnest(doc -> '$.payload.questions_and_answers[*]') AS entry FROM unique_bookings)
     WHERE question IS NOT NULL
 ),

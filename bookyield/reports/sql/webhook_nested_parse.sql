@@ -4,6 +4,7 @@ SELECT DISTINCT ON (source_file) source_file, event, created_at, invitee_uri, re
     END AS scheduled_event,
     CASE WHEN json_type(doc, '$.payload.questions_and_answers') = 'ARRAY' THEN
         list_transform(json_extract(doc, '$.payload.questions_and_answers[*]'), lambda entry:
-            CASE WHEN json_type(entry) = 'OBJECT' THEN {'question': entry ->> 'question', 'answer': entry ->> 'answer'} END)
+            CASE WHEN json_type(entry) = 'OBJECT'
+                THEN {'question': entry ->> 'question', 'answer': entry ->> 'answer'} END)
     END AS answers
 FROM stored_documents

@@ -4,7 +4,8 @@ SELECT date_trunc('week', day)::DATE AS week_start, marketing_channel, count(*)
     kept / bookings AS kept_rate
 FROM (
     SELECT day, marketing_channel,
-        CASE WHEN moved THEN 'rescheduled' WHEN canceled THEN 'canceled' WHEN no_show THEN 'no_show' ELSE 'kept' END AS outcome
+        CASE WHEN moved THEN 'rescheduled' WHEN canceled THEN 'canceled'
+            WHEN no_show THEN 'no_show' ELSE 'kept' END AS outcome
     FROM dated_bookings
 )
 GROUP BY 1, 2

@@ -11,24 +11,38 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-RECOMMENDED_SETTINGS = {
+# These cannot be changed once the session runs.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share most of their generated code, which stays compiled only while it stays in this cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# These apply unless the cluster or the caller has chosen a value.
+_RECOMMENDED_SETTINGS = {
     # No result depends on the zone; it only decides how instants are printed.
     "spark.sql.session.timeZone": "UTC",
-    # Joins rely on adaptive execution to measure a side before broadcasting it and to split hot keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Webhook files weigh about a kilobyte; at the default of 4 MB a task would get only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by `settings`."""
-    builder = SparkSession.builder.appName("bookyield").config(map=RECOMMENDED_SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session that suits the jobs; `settings` override every default."""
+    builder = SparkSession.builder.appName("bookyield").config(map=_STARTUP_SETTINGS | dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_where_unset(spark, _RECOMMENDED_SETTINGS)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,9 +68,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of `settings` that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    unset = _set_where_unset(spark, settings)
     try:
         yield
     finally:

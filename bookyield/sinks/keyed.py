@@ -1,7 +1,7 @@
 """Upserts on plain files: an append-only table of changes under a view of each key's newest rows.
 
-Rewriting stored files would cost as much as the table is large, on every micro-batch. Here a change costs
-as much as it is large itself, and, being an append, it is atomic and cannot damage what is stored.
+Rewriting stored files would cost as much as the table is large, on every micro-batch. Here a change writes
+only its own rows and, being an append, it is atomic and cannot damage what is stored.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from bookyield.operators.keys import only_keys
 from bookyield.operators.reuse import cached
 from bookyield.sinks.tables import Table
 
@@ -24,6 +25,7 @@ class KeyedTable:
     """A table in which the rows written for a key replace all earlier rows of that key.
 
     Batch numbers must rise: a batch that is not above the last one applied counts as a replay and is skipped.
+    The changes are compacted after `compact_after` batches, by default a day of one-minute triggers.
     """
 
     name: str
@@ -35,39 +37,38 @@ class KeyedTable:
     def checkpoint(self) -> str:
         return self.changes.checkpoint
 
+    def exists(self) -> bool:
+        return self.changes.exists()
+
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
-        self.changes.create(StructType([*schema, StructField(BATCH_COLUMN, LongType())]))
-        self._declare_view()
-
-    def last_batch(self) -> int:
-        """The number of the last batch applied, -1 before the first."""
-        return max(self.changes.batches(), default=-1)
+        if not self.exists():
+            self.changes.create(StructType([*schema, StructField(BATCH_COLUMN, LongType())]))
+            self._declare_view()
 
-    def has_batch(self, batch: int) -> bool:
-        return batch <= self.last_batch()
+    def register(self) -> None:
+        """Make the current rows available to SQL under the table's name."""
+        self.changes.register()
+        self._declare_view()
 
     def read(self, with_batch: bool = False) -> DataFrame:
         """The current rows; `with_batch` keeps the number of the batch that last changed each."""
-        self._declare_view()
-        rows = self.changes.spark.table(self.name)
+        rows = self._newest(self.changes.read())
         return rows if with_batch else rows.drop(BATCH_COLUMN)
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the keys that `rows` has. Other keys' changes are dropped before any ranking."""
-        changes = self.changes.read().join(rows.select(*self.key), list(self.key), "left_semi")
-        newest = self._select_newest("{changes}", changes.columns)
-        return self.changes.spark.sql(newest, changes=changes).drop(BATCH_COLUMN)
+        """The current rows of the keys that `rows` has. Other keys' changes are dropped before any shuffle."""
+        return self._newest(only_keys(self.changes.read(), rows.select(*self.key))).drop(BATCH_COLUMN)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Replace the stored rows of each key in `rows`, as the given or else the next batch."""
-        stored = self.changes.batches()
+        is_new, stored = not self.exists(), self.changes.batches()
         last = max(stored, default=-1)
         batch = last + 1 if batch is None else batch
         if batch <= last:
             return
         self.changes.append(rows.withColumn(BATCH_COLUMN, F.lit(batch).cast("bigint")), batch)
-        if not stored:
+        if is_new:
             self._declare_view()
         if len(stored) >= self.compact_after:
             self.compact()
@@ -90,19 +91,22 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the changes without the superseded ones, which keeps reading cheap."""
-        if self.changes.batches():
-            self.changes.replace(self.read(with_batch=True), self.last_batch())
+        if stored := self.changes.batches():
+            self.changes.replace(self.read(with_batch=True), max(stored))
 
-    def _select_newest(self, changes: str, columns: Sequence[str]) -> str:
+    def _select_newest(self, changes: str) -> str:
+        key = ", ".join(self.key)
         return f"""
-            SELECT {", ".join(columns)}
+            SELECT * EXCEPT (_age)
             FROM (
-                SELECT *, rank() OVER (PARTITION BY {", ".join(self.key)} ORDER BY {BATCH_COLUMN} DESC) AS _age
+                SELECT *, rank() OVER (PARTITION BY xxhash64({key}), {key} ORDER BY {BATCH_COLUMN} DESC) AS _age
                 FROM {changes}
             )
             WHERE _age = 1
         """
 
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return self.changes.spark.sql(self._select_newest("{changes}"), changes=changes)
+
     def _declare_view(self) -> None:
-        newest = self._select_newest(self.changes.name, self.changes.read().columns)
-        self.changes.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {newest}")
+        self.changes.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {self._select_newest(self.changes.name)}")

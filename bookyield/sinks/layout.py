@@ -38,6 +38,8 @@ COST_PER_BOOKING = TableSpec("gold", "cost_per_booking_by_channel")
 DAILY_AUDIENCES = TableSpec("gold", "daily_audiences")
 
 # Tables written by streams.
+PARSED_WEBHOOKS = TableSpec("silver", "parsed_webhooks")
+PARSED_DOWNLOADS = TableSpec("silver", "parsed_downloads")
 UNIQUE_BOOKINGS = TableSpec("silver", "unique_bookings")
 BOOKING_MOMENTS = TableSpec("silver", "booking_moments")
 CANCELLATION_MATCHES = TableSpec("gold", "cancellation_matches")

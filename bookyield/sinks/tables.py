@@ -11,19 +11,26 @@ with atomic renames and one writer per table at a time.
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bookyield.operators.keys import lookup
+from bookyield.sinks import catalog
 from bookyield.sinks.folders import Folder
 
+STREAM_OPTIONS = {
+    # A long backlog is worked off in steps, so that a stop loses the work of at most one.
+    "maxBytesPerTrigger": 128 * 1024**3,
+    # Spark would ignore a file that is a week older than the newest one, but late rows must count.
+    "maxFileAge": "36500d",
+}
+
 _VERSION = "version-"
 _BATCH = "batch-"
 
@@ -40,14 +47,14 @@ def _load_name(batch: int | None) -> str:
 
 @dataclass
 class Table:
-    """An external table, created by its first write and found again in its folder by a new catalog."""
+    """An external table, created by its first write and found again in its folder by any later session."""
 
     spark: SparkSession
     name: str
     folder: Folder
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
-    _registered: str | None = field(default=None, init=False, repr=False)
+    _schemas: dict[str, StructType] = field(default_factory=dict, init=False, repr=False)
 
     @property
     def checkpoint(self) -> str:
@@ -58,15 +65,25 @@ class Table:
         return bool(self.folder.names(_VERSION))
 
     def read(self) -> DataFrame:
-        """The rows stored now."""
-        self._register(self._newest_version())
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        """The rows stored now; later changes do not show in the result."""
+        version = self._newest_version()
+        rows = self._load(version, self._schemas.get(version.path))
+        self._schemas[version.path] = rows.schema
+        return rows
 
     def stream(self) -> DataFrame:
         """The stored rows and all later appends, as a stream."""
-        self._register(self._newest_version())
-        return self.spark.readStream.table(self.name)
+        reader = self.spark.readStream.options(**self._read_options(), **STREAM_OPTIONS)
+        return reader.load(self._newest_version().path, self.file_format, self.schema())
+
+    def schema(self) -> StructType:
+        """The columns. They are remembered, so that a stream does not list the table's files for every batch."""
+        return self._schemas.get(self._newest_version().path) or self.read().schema
+
+    def register(self) -> None:
+        """Make the rows stored now available to SQL under the table's name."""
+        location = self._newest_version().path
+        catalog.point_at(self.spark, self.name, location, self.schema(), self.file_format, self.partition_by)
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
@@ -87,33 +104,36 @@ class Table:
         with self.folder.staging() as staged:
             self._write(rows, staged if self.partition_by else staged / _load_name(batch))
             if verify:
-                verify(self._reader().schema(rows.schema).load(staged.path))
+                verify(self._load(staged, rows.schema))
             staged.publish_as(version)
-        self._register(version, rows.schema)
+        self._schemas[version.path] = rows.schema.toNullable()
+        self.register()
         log.info("Wrote version %d of %s", number, self.name)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add all of `rows` or none, matching columns by name.
 
-        A numbered `batch` is added only once, however often it is offered.
+        A numbered `batch` is added only once, however often it is offered. Such batches come every minute,
+        so they leave the session's cached list of the table's files alone; `register` renews it.
         """
         if self.partition_by:
             raise ValueError(f"{self.name} is partitioned and can only be replaced.")
         if not self.exists():
             self.replace(rows, batch)
             return
-        if batch is not None and self.has_batch(batch):
-            return
-        schema = self.read().schema
+        schema, load = self.schema(), self._newest_version() / _load_name(batch)
         if sorted(rows.columns) != sorted(schema.names):
             raise ValueError(f"{self.name} has the columns {schema.names}, not {rows.columns}.")
+        if load.exists():
+            return
         with self.folder.staging() as staged:
             self._write(rows.to(schema), staged)
-            if self._reader().schema(schema).load(staged.path).isEmpty():
+            if batch is None and self._load(staged, schema).isEmpty():
                 log.info("Nothing to append to %s", self.name)
                 return
-            staged.publish_as(self._newest_version() / _load_name(batch))
-        self.spark.catalog.refreshTable(self.name)
+            staged.publish_as(load)
+        if batch is None:
+            self.register()
         log.info("Appended to %s", self.name)
 
     def without_stored(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -126,10 +146,6 @@ class Table:
         """Append the rows whose `key` is not stored yet, so that a rerun adds nothing."""
         self.append(self.without_stored(rows, key))
 
-    def has_batch(self, batch: int) -> bool:
-        """Whether rows were added under this batch number."""
-        return self.exists() and (self._newest_version() / _load_name(batch)).exists()
-
     def batches(self) -> list[int]:
         """The batch numbers stored since the table was last replaced, in rising order."""
         names = self._newest_version().names(_BATCH) if self.exists() else []
@@ -145,46 +161,11 @@ class Table:
             raise MissingTableError(f"Table {self.name} does not exist in {self.folder.path}.")
         return self.folder / versions[-1]
 
+    def _read_options(self) -> dict[str, bool]:
+        return {"recursiveFileLookup": not self.partition_by}
+
+    def _load(self, source: Folder, schema: StructType | None) -> DataFrame:
+        return self.spark.read.load(source.path, self.file_format, schema, **self._read_options())
+
     def _write(self, rows: DataFrame, target: Folder) -> None:
         rows.write.save(target.path, self.file_format, partitionBy=list(self.partition_by))
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format(self.file_format).option("recursiveFileLookup", not self.partition_by)
-
-    def _catalog_location(self) -> str | None:
-        """Where the catalog entry points now. An entry of this name that belongs to others is an error."""
-        if not self.spark.catalog.tableExists(self.name):
-            return None
-        [(description,)] = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()
-        location = json.loads(description).get("location", "")
-        if not location.startswith(f"{self.folder.path}/{_VERSION}"):
-            raise ValueError(f"The catalog already has a table {self.name} outside {self.folder.path}.")
-        return location
-
-    def _register(self, version: Folder, schema: StructType | None = None) -> None:
-        """Point the catalog entry at `version`; in one step, unless columns or partitions change."""
-        if version.path != self._registered and (location := self._catalog_location()) != version.path:
-            columns = (schema or self._reader().load(version.path).schema).toNullable().toDDL()
-            if location and not self.partition_by and self.spark.table(self.name).schema.toDDL() == columns:
-                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", {"path": version.path})
-            else:
-                self._declare(version, columns, replacing=location is not None)
-        self._registered = version.path
-
-    def _declare(self, version: Folder, columns: str, replacing: bool) -> None:
-        if replacing:
-            self.spark.sql(f"DROP TABLE {self.name}")
-        else:
-            database, parent = self.name.rpartition(".")[0], self.folder.path.rpartition("/")[0]
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", {"path": parent})
-        layout = (
-            f"PARTITIONED BY ({', '.join(self.partition_by)})"
-            if self.partition_by
-            else "OPTIONS (recursiveFileLookup true)"
-        )
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({columns}) USING {self.file_format} {layout} LOCATION :path",
-            {"path": version.path},
-        )
-        if self.partition_by:
-            self.spark.catalog.recoverPartitions(self.name)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookyield.session import scratch_folder
 from bookyield.sinks.folders import Folder
-from bookyield.sinks.keyed import KeyedTable
+from bookyield.sinks.keyed import BATCH_COLUMN, KeyedTable
 from bookyield.sinks.layout import ALL_TABLES, TableSpec
 from bookyield.sinks.tables import Table
 
@@ -47,12 +47,14 @@ class Warehouse:
         return KeyedTable(self._name(spec), self.table(spec), spec.key)
 
     def stored_tables(self) -> dict[str, DataFrame]:
-        """Every table under the root by its short name, whether or not this session's catalog knew it."""
-        return {
-            spec.name: (self.keyed_table(spec) if spec.key else self.table(spec)).read()
-            for spec in ALL_TABLES
-            if self.table(spec).exists()
-        }
+        """Every table under the root by its short name. SQL can use their full names afterwards, too."""
+        found = {}
+        for spec in ALL_TABLES:
+            table = self.keyed_table(spec) if spec.key else self.table(spec)
+            if table.exists():
+                table.register()
+                found[spec.name] = self.spark.table(table.name).drop(BATCH_COLUMN)
+        return found
 
     def _name(self, spec: TableSpec) -> str:
         return f"{self.prefix}_{spec.layer}.{spec.name}"

@@ -2,40 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookyield.functions.times import utc_date
 from bookyield.operators.keys import group_by_text
 from bookyield.sources.webhooks import CANCELED, CREATED, NO_SHOW, documents, is_event, with_channel
 
-# What later events say about a booking. A moved booking is also a canceled one.
-OUTCOMES = {
-    "canceled": lambda: is_event(CANCELED),
-    "moved": lambda: is_event(CANCELED) & F.col("rescheduled").eqNullSafe(True),
-    "no_show": lambda: is_event(NO_SHOW),
-}
+
+def _outcomes() -> dict[str, tuple[Column, list[str]]]:
+    """What other events say about a booking: an aggregate over them, and the fields that it reads."""
+    cancels = is_event(CANCELED)
+    return {
+        "canceled": (F.bool_or(cancels), []),
+        "canceled_at": (F.min(F.when(cancels, F.col("created_at"))), ["created_at"]),
+        # A moved booking is also a canceled one.
+        "moved": (F.bool_or(cancels & F.col("rescheduled").eqNullSafe(True)), ["rescheduled"]),
+        "no_show": (F.bool_or(is_event(NO_SHOW)), []),
+    }
 
 
 def bookings(webhooks: DataFrame, channel_map: DataFrame | None, *names: str) -> DataFrame:
     """One row per booking, described by its creation with the smallest `source_file`.
 
-    `names` are webhook fields, bronze columns or `OUTCOMES`. With a `channel_map` only creations on mapped
-    pages count and `marketing_channel` is added; with None every booking page counts.
+    `names` are webhook fields, bronze columns or the outcomes `canceled`, `canceled_at`, `moved` and `no_show`.
+    With a `channel_map` only creations on mapped pages count and `marketing_channel` is added; with None
+    every booking page counts.
 
     Redeliveries and outcomes are settled in a single aggregation, so bronze is parsed once, and copies of
     one booking are combined before the shuffle however many there are.
     """
-    outcomes = [name for name in names if name in OUTCOMES]
-    columns = [name for name in dict.fromkeys(names) if name not in OUTCOMES]
-    events = documents(
-        webhooks,
-        "webhook_event_type",
-        "invitee_uri",
-        "event_type_uri",
-        *columns,
-        *(["rescheduled"] if "moved" in outcomes else []),
-    )
+    outcomes = {name: outcome for name, outcome in _outcomes().items() if name in names}
+    columns = [name for name in dict.fromkeys(names) if name not in outcomes]
+    outcome_fields = (field for _, fields in outcomes.values() for field in fields)
+    events = documents(webhooks, "webhook_event_type", "invitee_uri", "event_type_uri", *columns, *outcome_fields)
     creates = is_event(CREATED)
     if channel_map is not None:
         events = with_channel(events, channel_map, "left")
@@ -46,7 +46,7 @@ def bookings(webhooks: DataFrame, channel_map: DataFrame | None, *names: str) ->
         group_by_text(events.where(F.col("invitee_uri").isNotNull() & matters), "invitee_uri")
         .agg(
             F.min_by(F.struct(*columns), F.when(creates, F.col("source_file"))).alias("creation"),
-            *(F.bool_or(OUTCOMES[name]()).alias(name) for name in outcomes),
+            *(aggregate.alias(name) for name, (aggregate, _) in outcomes.items()),
         )
         .where(F.col("creation").isNotNull())
         .select("invitee_uri", "creation.*", *outcomes)

@@ -1,4 +1,4 @@
-"""The six input tables, read from a folder of Parquet data."""
+"""Where a query reads and writes: a folder of input tables, or the bronze layer of a warehouse."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bookyield.sinks import layout
+from bookyield.sinks.tables import STREAM_OPTIONS
+from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources import bookings, spend
 
 SCHEMAS = {
@@ -26,6 +29,8 @@ SCHEMAS = {
     "spend_files": "file_url string, http_status int, content string",
 }
 
+_BRONZE = {spec.name: spec for spec in (layout.RAW_WEBHOOKS, layout.RAW_SPEND)}
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -34,22 +39,69 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    @staticmethod
+    def of(spark: SparkSession, data: str | Inputs) -> Inputs:
+        """Queries take either the path of a folder or ready inputs."""
+        return data if isinstance(data, Inputs) else Inputs(spark, data)
+
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
 
     def stream(self, table: str) -> DataFrame:
         """A table as a stream of its present and future files."""
         # A stream's path must be a folder or a pattern; the braces make a pattern that also fits one file.
-        return self.spark.readStream.schema(SCHEMAS[table]).parquet(f"{self.folder}/{{{table}.parquet}}")
+        reader = self.spark.readStream.schema(SCHEMAS[table]).options(**STREAM_OPTIONS)
+        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+
+    def output(self) -> Warehouse:
+        """Where a query stores its tables: a new scratch warehouse in the shared folder."""
+        return Warehouse.scratch(self.spark)
+
+    def webhooks(self) -> DataFrame:
+        """The bronze webhook rows, for jobs that need their fields but not their text."""
+        return self["raw_webhooks"]
+
+    def downloads(self) -> DataFrame:
+        """The bronze spend rows, for jobs that need their lines but not their text."""
+        return self["raw_campaign_data"]
 
     def bookings(self, *names: str) -> DataFrame:
         """One row per booking on a mapped page, with the named columns."""
-        return bookings.bookings(self["raw_webhooks"], self["channel_map"], *names)
+        return bookings.bookings(self.webhooks(), self["channel_map"], *names)
 
     def dated_bookings(self, *names: str) -> DataFrame:
         """The bookings with a readable `created_at`, with their `day` and the named columns."""
-        return bookings.dated_bookings(self["raw_webhooks"], self["channel_map"], *names)
+        return bookings.dated_bookings(self.webhooks(), self["channel_map"], *names)
 
     def current_spend(self) -> DataFrame:
         """The valid lines of each spend file's latest usable download."""
-        return spend.current_spend(self["raw_campaign_data"])
+        return spend.current_spend(self.downloads())
+
+
+@dataclass(frozen=True)
+class StoredInputs(Inputs):
+    """Bronze comes from a warehouse and tables are stored there; the folder holds the other inputs."""
+
+    warehouse: Warehouse
+
+    def __getitem__(self, table: str) -> DataFrame:
+        return self.warehouse.table(_BRONZE[table]).read() if table in _BRONZE else super().__getitem__(table)
+
+    def stream(self, table: str) -> DataFrame:
+        return self.warehouse.table(_BRONZE[table]).stream() if table in _BRONZE else super().stream(table)
+
+    def output(self) -> Warehouse:
+        return self.warehouse
+
+
+class ParsedInputs(StoredInputs):
+    """Fields and lines come from the warehouse's parsed tables, so a report reads a few columns and no JSON.
+
+    The results are as fresh as the streams that write those tables.
+    """
+
+    def webhooks(self) -> DataFrame:
+        return self.warehouse.table(layout.PARSED_WEBHOOKS).read()
+
+    def downloads(self) -> DataFrame:
+        return self.warehouse.table(layout.PARSED_DOWNLOADS).read()

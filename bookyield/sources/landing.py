@@ -1,7 +1,8 @@
 """Folders of small files: the webhook landing folder and mirrors of spend feeds.
 
-The readers return the columns of the matching input tables, so every job runs on either. As everywhere in
-Spark, files whose names start with a dot or an underscore count as unfinished and are not seen.
+The readers return the columns of the matching input tables, so every job runs on either. A landing folder may
+have subfolders, as long as file names stay unique; one named `account_id=<number>` says whose files it holds.
+As everywhere in Spark, files whose names start with a dot or an underscore count as unfinished and are not seen.
 """
 
 from __future__ import annotations
@@ -24,17 +25,21 @@ def _file_name() -> Column:
 
 
 def _as_files(texts: DataFrame, account_id: int | None) -> DataFrame:
+    in_path = F.regexp_extract("_metadata.file_path", r"/account_id=(\d{1,18})/", 1)
     return texts.select(
         _file_name().alias("file_name"),
         F.col("value").alias("content"),
         F.col("_metadata.file_modification_time").alias("last_modified"),
-        F.lit(account_id).cast("bigint").alias("account_id"),
+        F.when(in_path != "", in_path.cast("bigint")).otherwise(account_id).alias("account_id"),
     )
 
 
 def read_files(spark: SparkSession, folder: str, account_id: int | None = None) -> DataFrame:
-    """One row per non-empty file of `folder` with its whole text, shaped like `webhook_files`."""
-    return _as_files(spark.read.text(folder, wholetext=True), account_id)
+    """One row per non-empty file under `folder` with its whole text, shaped like `webhook_files`.
+
+    `account_id` applies to the files that lie in no account's subfolder.
+    """
+    return _as_files(spark.read.text(folder, wholetext=True, recursiveFileLookup=True), account_id)
 
 
 def stream_files(
@@ -49,12 +54,17 @@ def stream_files(
     The stream remembers every path younger than `max_age`; lower it if late files have a known bound.
     """
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=max_age)
-    return _as_files(reader.text(folder, wholetext=True), account_id)
+    return _as_files(reader.text(folder, wholetext=True, recursiveFileLookup=True), account_id)
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON files under `folder` in whatever columns Spark infers, for a first look at unknown documents."""
+    return spark.read.json(folder, multiLine=True, recursiveFileLookup=True)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Name and size of each non-empty file of `folder`, without opening any."""
-    files = spark.read.format("binaryFile").load(folder)
+    """Name and size of each non-empty file under `folder`, without opening any."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     return files.select(_file_name().alias("file_name"), F.col("length").alias("size_bytes"))
 
 
@@ -76,11 +86,10 @@ def read_feed_mirror(
     Returns one ingest run shaped like `spend_manifests` and the files shaped like `spend_files`. A missing
     manifest is a request without an answer, which makes the run guess its file names.
     """
-    files = read_files(spark, folder)
-    served = files.select(
-        F.concat(F.lit(base_url), "file_name").alias("file_url"),
+    served = spark.read.text(folder, wholetext=True).select(
+        F.concat(F.lit(base_url), _file_name()).alias("file_url"),
         F.lit(_STATUS_OK).alias("http_status"),
-        "content",
+        F.col("value").alias("content"),
     )
     manifest = spark.read.text(folder, wholetext=True, pathGlobFilter=manifest_name)
     run = manifest.agg(F.max("value").alias("manifest_json")).select(

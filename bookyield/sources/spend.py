@@ -12,33 +12,40 @@ from bookyield.operators.keys import group_by_text
 # The columns that identify one download of one file.
 DOWNLOAD_KEY = ["file_url", "download_timestamp"]
 
-# A line's keys in a document, and the names they get as columns.
+# One line of a spend document.
 _LINE = "struct<date:string,channel:string,spend:double>"
-_NAMED_LINES = "array<struct<spend_date:string,marketing_channel:string,daily_spend:double>>"
-_VALID_LINES = "array<struct<spend_date:date,marketing_channel:string,spend:double>>"
 
 
 def with_lines(downloads: DataFrame) -> DataFrame:
-    """Add `lines`, the elements of `raw_json` as (spend_date, marketing_channel, daily_spend).
+    """Add `lines`, the elements of `raw_json` as (date, channel, spend), unless the rows have them already.
 
     Date and channel are as written and the amount is null unless it is a JSON number. An element that is
     no object is null, and so is the whole list if the document is unreadable. Works on streams too.
     """
-    return downloads.withColumn("lines", fenced(parse_list(F.col("raw_json"), _LINE).cast(_NAMED_LINES)))
+    if "lines" in downloads.columns:
+        return downloads
+    return downloads.withColumn("lines", fenced(parse_list(F.col("raw_json"), _LINE)))
 
 
-def usable_downloads(downloads: DataFrame) -> DataFrame:
-    """The downloads that have valid lines, with those as `lines` of (spend_date, marketing_channel, spend).
+def document_fault() -> Column:
+    """Why a row of `with_lines` has no lines; null if it has some."""
+    return F.when(F.col("lines").isNull(), "unreadable").when(F.size("lines") == 0, "empty")
 
-    A valid line has a real date, a channel and a numeric amount. Repeated rows stay.
-    """
 
-    def is_valid(line: Column) -> Column:
-        filled = line["marketing_channel"].isNotNull() & line["daily_spend"].isNotNull()
-        return filled & exact_date(line["spend_date"]).isNotNull()
+def line_fault(line: Column) -> Column:
+    """Why a line is of no use; null for a valid one, which has a real date, a channel and a numeric amount."""
+    return (
+        F.when(line.isNull(), "not_object")
+        .when(exact_date(line["date"]).isNull(), "bad_date")
+        .when(line["channel"].isNull(), "no_channel")
+        .when(line["spend"].isNull(), "bad_spend")
+    )
 
-    lines = F.filter("lines", is_valid).cast(_VALID_LINES)
-    return with_lines(downloads).withColumn("lines", fenced(lines)).where(F.size("lines") > 0)
+
+def usable_downloads(downloads: DataFrame) -> DataFrame:
+    """The downloads that have at least one valid line, with their account and `lines`. Repeated rows stay."""
+    has_valid_line = F.exists("lines", lambda line: line_fault(line).isNull())
+    return with_lines(downloads).select(*DOWNLOAD_KEY, "account_id", "lines").where(has_valid_line)
 
 
 def latest_downloads(usable: DataFrame) -> DataFrame:
@@ -47,11 +54,18 @@ def latest_downloads(usable: DataFrame) -> DataFrame:
     return group_by_text(usable, "file_url").agg(newest.alias("newest")).select("file_url", "newest.*")
 
 
-def unpack_lines(usable: DataFrame) -> DataFrame:
-    """One row per line of `usable_downloads`, with its download and account."""
-    return usable.select(*DOWNLOAD_KEY, "account_id", F.inline("lines"))
+def valid_lines(rows: DataFrame) -> DataFrame:
+    """Replace `lines` by a row for each valid one, with its `spend_date`, `marketing_channel` and `spend`."""
+    line = F.col("line")
+    figure = {"spend_date": line["date"].try_cast("date"), "marketing_channel": line["channel"], "spend": line["spend"]}
+    return (
+        rows.withColumn("line", F.explode("lines"))
+        .where(line_fault(line).isNull())
+        .withColumns(figure)
+        .drop("lines", "line")
+    )
 
 
 def current_spend(downloads: DataFrame) -> DataFrame:
     """What was really spent: the valid lines of each file's latest download that has any."""
-    return unpack_lines(latest_downloads(usable_downloads(downloads)))
+    return valid_lines(latest_downloads(usable_downloads(downloads)))

@@ -62,6 +62,7 @@ FIELDS = {
     "reschedule_url": Field("payload.reschedule_url"),
     "invitee_uri": Field("payload.uri"),
     "old_invitee_uri": Field("payload.old_invitee"),
+    "new_invitee_uri": Field("payload.new_invitee"),
     # Typed and cleaned.
     "created_at": Field("created_at", convert=instant),
     "start_at": Field("payload.scheduled_event.start_time", convert=instant),
@@ -94,12 +95,16 @@ def _schema(fields: Iterable[Field]) -> str:
 def with_fields(webhooks: DataFrame, *names: str) -> DataFrame:
     """Add the named `FIELDS` of `raw_json` to every row, and `well_formed`: whether it is one JSON object.
 
-    Names that are columns already are left as they are. Works on streams too.
+    Names that are columns already are left as they are, so rows that were parsed earlier need no text.
+    Works on streams too.
     """
-    fields = {name: FIELDS[name] for name in names if name not in webhooks.columns}
+    columns = webhooks.columns
+    fields = {name: FIELDS[name] for name in names if name not in columns}
+    if not fields and "well_formed" in columns:
+        return webhooks
     document = parse_object(F.col("raw_json"), _schema(fields.values()))
     return webhooks.withColumn("_document", fenced(document)).select(
-        *webhooks.columns,
+        *columns,
         F.col("_document").isNotNull().alias("well_formed"),
         *(field.convert(F.col(f"_document.{field.path}")).alias(name) for name, field in fields.items()),
     )

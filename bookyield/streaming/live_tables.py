@@ -13,13 +13,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bookyield.functions.times import MICROS_PER_MINUTE, micros_between, period_number
-from bookyield.plans import gold, silver
+from bookyield.plans import current_state, gold, silver
 from bookyield.sinks import layout
 from bookyield.sinks.keyed import KeyedTable
 from bookyield.sinks.tables import Table
 from bookyield.sinks.warehouse import Warehouse
-from bookyield.sources.webhooks import CANCELED, CREATED, documents, is_event, tracked_creations, with_channel
-from bookyield.streaming.runner import EVERY_MINUTE, append_to, first_seen, fold_into, upsert_into
+from bookyield.sources.spend import with_lines
+from bookyield.sources.webhooks import (
+    CANCELED,
+    CREATED,
+    FIELDS,
+    documents,
+    is_event,
+    tracked_creations,
+    with_channel,
+    with_fields,
+)
+from bookyield.streaming.runner import EVERY_MINUTE, append_to, first_seen, fold_into, for_each_batch, upsert_into
 
 UNIQUE_BOOKING_COLUMNS = (
     "invitee_uri",
@@ -46,6 +56,44 @@ class LiveTable(NamedTuple):
             stream.stop()
 
 
+def parsed_webhooks(warehouse: Warehouse, webhooks: DataFrame, trigger: str = EVERY_MINUTE) -> LiveTable:
+    """Append every bronze webhook row with all its fields in place of its text.
+
+    Parsing is most of a report's work. With this table each document is parsed once in its life, and reports
+    read only the few columns they need. It holds no channels, so a changed map needs no rebuild.
+    """
+    table = warehouse.table(layout.PARSED_WEBHOOKS)
+    return LiveTable(table, [append_to(table, with_fields(webhooks, *FIELDS).drop("raw_json"), trigger)])
+
+
+def parsed_downloads(warehouse: Warehouse, raw_spend: DataFrame, trigger: str = EVERY_MINUTE) -> LiveTable:
+    """Append every bronze spend row with its lines in place of its text, like `parsed_webhooks`."""
+    table = warehouse.table(layout.PARSED_DOWNLOADS)
+    return LiveTable(table, [append_to(table, with_lines(raw_spend).drop("raw_json"), trigger)])
+
+
+def booking_state(
+    warehouse: Warehouse, webhooks: DataFrame, channel_map: DataFrame, trigger: str = EVERY_MINUTE
+) -> LiveTable:
+    """Merge the stream of the warehouse's own bronze webhooks into the table of booking states."""
+
+    def merge(rows: DataFrame, _: int) -> None:
+        current_state.merge_booking_state(warehouse, rows, channel_map, warehouse.table(layout.RAW_WEBHOOKS).read)
+
+    table = warehouse.keyed_table(layout.BOOKING_STATE)
+    return LiveTable(table, [for_each_batch(table, webhooks, merge, trigger)])
+
+
+def current_spend(warehouse: Warehouse, raw_spend: DataFrame, trigger: str = EVERY_MINUTE) -> LiveTable:
+    """Merge the stream of bronze downloads into the table of current spend."""
+
+    def merge(rows: DataFrame, _: int) -> None:
+        current_state.merge_current_spend(warehouse, rows)
+
+    table = warehouse.keyed_table(layout.CURRENT_SPEND)
+    return LiveTable(table, [for_each_batch(table, raw_spend, merge, trigger)])
+
+
 def unique_bookings(
     warehouse: Warehouse, webhooks: DataFrame, channel_map: DataFrame, trigger: str = EVERY_MINUTE
 ) -> LiveTable:

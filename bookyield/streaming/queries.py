@@ -1,56 +1,56 @@
-"""The live tables, each fed with a folder's bronze tables as streams until nothing waits, then returned."""
+"""The live tables, each fed with the bronze tables as streams until nothing waits, then returned.
 
-from __future__ import annotations
+On a warehouse a query resumes from its checkpoint and works only through what has arrived since.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources.inputs import Inputs
-from bookyield.streaming import live_tables
+from bookyield.streaming.launch import follow
 from bookyield.streaming.runner import AVAILABLE_NOW
 
 
-def _caught_up(job: Callable[..., live_tables.LiveTable], inputs: Inputs, *more: DataFrame) -> DataFrame:
-    return job(Warehouse.scratch(inputs.spark), inputs.stream("raw_webhooks"), *more, trigger=AVAILABLE_NOW).read()
+def _caught_up(spark: SparkSession, data: str | Inputs, live_table: str) -> DataFrame:
+    return follow(Inputs.of(spark, data), live_table, AVAILABLE_NOW).read()
+
+
+def stream_parsed_webhooks(spark: SparkSession, data: str | Inputs) -> DataFrame:
+    """Every bronze webhook as columns, parsed once on arrival so that no report has to parse it again."""
+    return _caught_up(spark, data, "parsed_webhooks")
 
 
-def stream_unique_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unique_bookings(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Bookings flattened as they arrive, without their redeliveries."""
-    inputs = Inputs(spark, data_dir)
-    return _caught_up(live_tables.unique_bookings, inputs, inputs["channel_map"])
+    return _caught_up(spark, data, "unique_bookings")
 
 
-def stream_daily_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_calls(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Calls per meeting day and channel, kept current from the webhook stream."""
-    inputs = Inputs(spark, data_dir)
-    return _caught_up(live_tables.daily_calls, inputs, inputs["channel_map"])
+    return _caught_up(spark, data, "live_daily_calls")
 
 
-def stream_cost_per_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cost_per_booking(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Cost per booking by channel, kept current from the webhook and the spend stream."""
-    inputs = Inputs(spark, data_dir)
-    return _caught_up(live_tables.cost_per_booking, inputs, inputs.stream("raw_campaign_data"), inputs["channel_map"])
+    return _caught_up(spark, data, "live_cost_per_booking")
 
 
-def stream_booking_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_booking_rate(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Each channel's bookings in six-hour windows that slide by the hour."""
-    inputs = Inputs(spark, data_dir)
-    return _caught_up(live_tables.booking_rate, inputs, inputs["channel_map"])
+    return _caught_up(spark, data, "booking_rate")
 
 
-def stream_cancellation_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cancellation_match(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Bookings that were canceled within seven days, and how soon."""
-    inputs = Inputs(spark, data_dir)
-    return _caught_up(live_tables.cancellation_matches, inputs, inputs["channel_map"])
+    return _caught_up(spark, data, "cancellation_matches")
 
 
-def stream_invitee_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_invitee_sessions(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Each person's bursts of bookings and cancellations."""
-    return _caught_up(live_tables.invitee_sessions, Inputs(spark, data_dir))
+    return _caught_up(spark, data, "invitee_sessions")
 
 
-def stream_meeting_seats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_meeting_seats(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """The seats booked, canceled and still taken in each meeting."""
-    return _caught_up(live_tables.meeting_seats, Inputs(spark, data_dir))
+    return _caught_up(spark, data, "meeting_seats")

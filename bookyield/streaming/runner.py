@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bookyield.operators.reuse import cached
 from bookyield.session import default_settings
 from bookyield.sinks.keyed import KeyedTable
 from bookyield.sinks.tables import Table
@@ -16,38 +18,48 @@ from bookyield.sinks.tables import Table
 EVERY_MINUTE = "1 minute"
 AVAILABLE_NOW = "available-now"
 
-# State that is never expired outgrows the heap, so it is kept on disk unless the session chooses otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROWS_PER_FILE = 200_000
 
 
-def _start(
-    stream: DataFrame,
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """What a stream starts with unless the session chooses otherwise."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {
+        # State that never expires outgrows the heap, so it is kept on disk and only its changes are uploaded.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # The first run fixes the number of state partitions for good, and nothing adapts it to the cluster.
+        "spark.sql.shuffle.partitions": cores,
+        # Spark would start a task for each file of a batch merely to learn its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+
+
+def for_each_batch(
     table: Table | KeyedTable,
+    stream: DataFrame,
     write: Callable[[DataFrame, int], object],
-    output_mode: str,
     trigger: str,
+    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Run `write` on each micro-batch that `table` has not taken yet.
+    """Run `write` on each micro-batch that has rows, keeping the stream's progress beside `table`.
 
-    After a stop Spark repeats the last batch from its checkpoint, under the same number.
+    After a stop Spark repeats the last batch under the same number, which `write` must make harmless. Counting
+    a batch commits its state even if `write` skips it, and keeps a small one from becoming many tiny files.
     """
 
-    def write_once(rows: DataFrame, batch: int) -> None:
-        if table.has_batch(batch):
-            # The state store commits only what has been read, so a repeated batch is still worked through.
-            rows.write.format("noop").mode("append").save()
-        else:
-            write(rows, batch)
+    def write_whole(rows: DataFrame, batch: int) -> None:
+        with cached(rows):
+            if count := rows.count():
+                write(rows.coalesce(math.ceil(count / _ROWS_PER_FILE)), batch)
 
+    spark = stream.sparkSession
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
     writer = stream.writeStream.queryName(table.name).outputMode(output_mode).trigger(**timing)
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
-        query = writer.foreachBatch(write_once).start(checkpointLocation=table.checkpoint)
+    with default_settings(spark, _stream_settings(spark)):
+        query = writer.foreachBatch(write_whole).start(checkpointLocation=table.checkpoint)
     if trigger == AVAILABLE_NOW:
         query.awaitTermination()
     return query
@@ -56,13 +68,13 @@ def _start(
 def append_to(table: Table, stream: DataFrame, trigger: str, output_mode: str = "append") -> StreamingQuery:
     """Append the stream's rows to `table`."""
     table.create(stream.schema)
-    return _start(stream, table, table.append, output_mode, trigger)
+    return for_each_batch(table, stream, table.append, trigger, output_mode)
 
 
 def upsert_into(table: KeyedTable, aggregate: DataFrame, trigger: str) -> StreamingQuery:
     """Write the groups of a streaming aggregation to `table` as they change."""
     table.create(aggregate.schema)
-    return _start(aggregate, table, table.upsert, "update", trigger)
+    return for_each_batch(table, aggregate, table.upsert, trigger, "update")
 
 
 def fold_into(
@@ -78,7 +90,7 @@ def fold_into(
         table.merge(fold(rows), lambda stored, incoming: fold(stored.unionByName(incoming)), batch)
 
     table.create(fold(stream).schema)
-    return _start(stream, table, merge, "update", trigger)
+    return for_each_batch(table, stream, merge, trigger, "update")
 
 
 def first_seen(stream: DataFrame) -> DataFrame:
@@ -86,6 +98,7 @@ def first_seen(stream: DataFrame) -> DataFrame:
 
     `dropDuplicates` would send all copies of a row to one task. An aggregation combines them before the
     shuffle; it remembers the times of the batches a row came in, and a row is new while there is only one.
+    A batch's time is part of the checkpoint, so a repeated batch gives the same rows again.
     """
     return (
         stream.withColumn("_batch_time", F.current_timestamp())

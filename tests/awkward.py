@@ -96,8 +96,10 @@ class _Maker:
     def spend_document(self, day: date) -> str:
         def one_line() -> dict:
             amount = self.pick([10, 10.0, 12.5, 0.1, 0.2, 33.33, 33.33, 900.75, 0, -4.5, "12.5", "NaN"])
-            odd_day = self.pick([str(day - timedelta(days=9)), "2025-02-30", f"{day:%d/%m/%Y}", f"{day}T00:00", f"{day} "])
-            return self.record(date=odd_day if self.chance(0.1) else str(day), channel=self.pick(_CHANNELS), spend=amount)
+            earlier = str(day - timedelta(days=9))
+            odd_day = self.pick([earlier, "2025-02-30", f"{day:%d/%m/%Y}", f"{day}T00:00", f"{day} "])
+            written_day = odd_day if self.chance(0.1) else str(day)
+            return self.record(date=written_day, channel=self.pick(_CHANNELS), spend=amount)
 
         lines = self.records([one_line() for _ in range(self.random.randrange(7))])
         return self.text(one_line() if self.chance(0.05) else lines)
@@ -153,11 +155,14 @@ def _spend_tables(make: _Maker) -> dict[str, list[dict]]:
                     "account_id": account,
                 }
             content = make.pick([text, text, text + " ", make.spend_document(day), "é€ 🙂", None])
-            served.append({"file_url": base + name, "http_status": make.pick([200] * 6 + [399, 400, None]), "content": content})
+            status = make.pick([200] * 6 + [399, 400, None])
+            served.append({"file_url": base + name, "http_status": status, "content": content})
         for _ in range(14):
             names = [f"spend_data_{make.pick(days[-9:])}.json" for _ in range(make.pick([0, 1, 4, 6]))]
             entries = [
-                make.record(name=name, url=make.pick([None, f"feed/1/{name}"]), last_modified=make.pick(["a", "b", None]))
+                make.record(
+                    name=name, url=make.pick([None, f"feed/1/{name}"]), last_modified=make.pick(["a", "b", None])
+                )
                 for name in names
             ]
             runs.append(
@@ -170,7 +175,8 @@ def _spend_tables(make: _Maker) -> dict[str, list[dict]]:
                     "manifest_json": make.text(make.record(files=make.records(entries))) if make.chance(0.95) else None,
                 }
             )
-    return {"raw_campaign_data": make.with_copies(list(downloads.values())), "spend_files": served, "spend_manifests": runs}
+    raw_spend = make.with_copies(list(downloads.values()))
+    return {"raw_campaign_data": raw_spend, "spend_files": served, "spend_manifests": runs}
 
 
 def tables(seed: int) -> dict[str, list[dict]]:

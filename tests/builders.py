@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -39,7 +39,8 @@ def document(
 ) -> str:
     """A webhook's text."""
     meeting = {"uri": "meeting/1", "event_type": f"page/{channel}", "start_time": start}
-    return json.dumps({"created_at": at, "event": event, "payload": {"uri": uri, "scheduled_event": meeting, **payload}})
+    payload = {"uri": uri, "scheduled_event": meeting, **payload}
+    return json.dumps({"created_at": at, "event": event, "payload": payload})
 
 
 def webhook_rows(*texts: str, prefix: str = "file") -> list[dict]:
@@ -92,3 +93,19 @@ def write_inputs(folder: Path, **tables: list[dict]) -> str:
     for table in SCHEMAS:
         add_rows(folder, table, tables.get(table, CHANNEL_MAP if table == "channel_map" else []))
     return str(folder)
+
+
+def ledger_of(spark: SparkSession, series: dict[tuple[int, str], list[tuple[int, float | None]]]) -> DataFrame:
+    """A ledger with one (bookings, spend) entry per day for each (account, channel)."""
+    rows = [
+        {
+            "account_id": account,
+            "marketing_channel": channel,
+            "day": date(2025, 1, 1) + timedelta(days=day),
+            "bookings": booked,
+            "spend": spent,
+        }
+        for (account, channel), days in series.items()
+        for day, (booked, spent) in enumerate(days)
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))

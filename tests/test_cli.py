@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from bookyield.cli import main
+from bookyield.sinks import layout
+from bookyield.sinks.warehouse import Warehouse
 from tests.builders import document, line
 
 
@@ -36,11 +38,50 @@ def test_files_become_an_exported_cost_table(spark, warehouse, empty_tables, tmp
         main(["sql", *stored, "SELECT * FROM nowhere"])
 
 
-def test_a_refresh_prints_the_cost_table(spark, warehouse, small_tables, capsys):
-    main(["refresh", "--warehouse", warehouse.root, "--prefix", warehouse.prefix, "--inputs", small_tables, "--import-history"])
+@pytest.fixture(scope="module")
+def refreshed(spark, small_tables) -> Warehouse:
+    """A warehouse after one refresh, with its parsed tables caught up."""
+    warehouse = Warehouse.scratch(spark)
+    main(["refresh", *options_for(warehouse, small_tables), "--import-history"])
+    parsed = ["parsed_webhooks", "parsed_downloads"]
+    main(["follow", *parsed, *options_for(warehouse, small_tables), "--trigger", "available-now"])
+    return warehouse
+
+
+def options_for(warehouse: Warehouse, inputs: str | None = None) -> list[str]:
+    return ["--warehouse", warehouse.root, "--prefix", warehouse.prefix, *(["--inputs", inputs] if inputs else [])]
+
+
+def test_a_refresh_prints_the_cost_table(refreshed, small_tables, capsys):
+    main(["refresh", *options_for(refreshed, small_tables), "--import-history"])
     assert "cost_per_booking" in capsys.readouterr().out
 
 
+def test_a_result_can_be_counted_under_its_full_name(refreshed, capsys):
+    statement = f"SELECT * FROM {refreshed.prefix}_silver.webhook_flat LIMIT 10"
+    main(["sql", *options_for(refreshed), statement, "--count"])
+    assert "|result|10|29|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_compaction_prints_the_months(refreshed, capsys):
+    main(["compact", *options_for(refreshed)])
+    assert "2025-03" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("reading", [[], ["--parsed"]])
+def test_a_check_on_a_warehouse_sees_every_ingested_row(refreshed, small_tables, tmp_path, reading):
+    export = ["--csv", str(tmp_path / "out")]
+    main(["query", "booking_reconciliation", *options_for(refreshed, small_tables), *reading, *export])
+    rows = [row for part in tmp_path.glob("out/*.csv") for row in csv.DictReader(part.read_text().splitlines())]
+    assert sum(int(row["bronze_rows"]) for row in rows) == refreshed.table(layout.RAW_WEBHOOKS).read().count()
+
+
 def test_a_named_query_prints_its_rows(spark, small_tables, capsys):
     main(["query", "bronze_spend_audit", "--inputs", small_tables])
     assert "fallback_files" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("arguments", [["silver_spend_flat", "--warehouse", "anywhere"], ["spend_spikes", "--parsed"]])
+def test_options_that_a_query_would_ignore_are_refused(spark, small_tables, arguments):
+    with pytest.raises(SystemExit, match="--warehouse"):
+        main(["query", *arguments, "--inputs", small_tables])

@@ -36,7 +36,10 @@ def test_null_and_empty_text_come_back_as_null_and_keep_their_row(spark, tmp_pat
 
 
 def test_nested_values_are_exported_as_json(spark, tmp_path):
-    rows = spark.sql("SELECT 1 AS id, array(named_struct('answer', 'a, b')) AS answers, TIMESTAMP '2025-03-01 10:00:00.000001' AS at")
+    rows = spark.sql(
+        """SELECT 1 AS id, array(named_struct('answer', 'a, b')) AS answers,
+            TIMESTAMP '2025-03-01 10:00:00.000001' AS at"""
+    )
     export_csv(rows, str(tmp_path / "out"))
     assert rows_of(read_export(spark, str(tmp_path / "out"), rows.schema)) == rows_of(rows)
 

@@ -42,19 +42,19 @@ def assert_overlaps(found: list[tuple], audiences: dict[str, set]) -> None:
 
 
 def test_overlap_of_every_two_channels(spark, data_dir):
-    people = exact(data_dir, "SELECT marketing_channel, list(person) FROM unique_bookings WHERE person IS NOT NULL GROUP BY 1")
-    assert_overlaps(rows_of(queries.approx_channel_overlap(spark, data_dir)), {name: set(seen) for name, seen in people})
+    people = "SELECT marketing_channel, list(person) FROM unique_bookings WHERE person IS NOT NULL GROUP BY 1"
+    audiences = {channel: set(seen) for channel, seen in exact(data_dir, people)}
+    assert_overlaps(rows_of(queries.approx_channel_overlap(spark, data_dir)), audiences)
 
 
 def test_overlap_of_audiences_larger_than_the_sketches(spark):
     spans = {"a": (0, 900_000), "b": (600_000, 1_500_000), "c": (1_499_000, 1_500_010)}
+    reached_by = F.array(*(F.when(F.col("id").between(low, high - 1), name) for name, (low, high) in spans.items()))
     bookings = spark.range(1_500_010).select(
-        F.col("id").cast("string").alias("person"),
-        F.explode(
-            F.array_compact(F.array(*(F.when(F.col("id").between(low, high - 1), name) for name, (low, high) in spans.items())))
-        ).alias("marketing_channel"),
+        F.col("id").cast("string").alias("person"), F.explode(F.array_compact(reached_by)).alias("marketing_channel")
     )
-    assert_overlaps(rows_of(estimates.audience_overlap(bookings)), {name: set(range(*span)) for name, span in spans.items()})
+    audiences = {name: set(range(*span)) for name, span in spans.items()}
+    assert_overlaps(rows_of(estimates.audience_overlap(bookings)), audiences)
 
 
 def test_quantiles_of_the_wait(spark, data_dir):
@@ -83,7 +83,8 @@ def assert_frequent(found: dict[str, int], counts: dict[str, int]) -> None:
 def test_frequent_terms(spark, data_dir):
     counts = exact(
         data_dir,
-        "SELECT lower(trim(tracking ->> 'utm_term')) AS term, count(*) FROM unique_bookings WHERE term <> '' GROUP BY 1",
+        """SELECT lower(trim(tracking ->> 'utm_term')) AS term, count(*)
+        FROM unique_bookings WHERE term <> '' GROUP BY 1""",
     )
     assert_frequent(dict(rows_of(queries.approx_frequent_terms(spark, data_dir))), dict(counts))
 

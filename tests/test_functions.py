@@ -22,7 +22,8 @@ def test_instants_apply_offsets_and_default_to_utc(spark):
         "2025-06-01T02:30:00.123456789+0545": datetime(2025, 5, 31, 20, 45, 0, 123_456),
         "2025-03-09T02:30:00": datetime(2025, 3, 9, 2, 30),
     }
-    unreadable = ["2025-02-30T00:00:00Z", "2025-06-01", "2025-06-01 10:00:00", "2025-06-01T02:30:00Z\n", "now", "", None]
+    almost = ["2025-02-30T00:00:00Z", "2025-06-01", "2025-06-01 10:00:00", "2025-06-01T02:30:00Z\n"]
+    unreadable = [*almost, "now", "", None]
     assert_maps(spark, times.instant, readable | dict.fromkeys(unreadable))
 
 
@@ -43,7 +44,8 @@ def test_utc_text_is_right_even_in_an_hour_that_the_session_zone_skips(spark):
 
 def test_wall_clocks_follow_daylight_saving_and_unknown_zones_mean_utc(spark):
     moment = times.instant(F.lit("2025-07-01T12:00:00Z"))
-    expected = {"America/New_York": 8, "Asia/Kathmandu": 17, "EST": 7, "PST": 12, "+05:00": 12, "Local time": 12, None: 12}
+    unknown = dict.fromkeys(["PST", "+05:00", "Local time", None], 12)
+    expected = {"America/New_York": 8, "Asia/Kathmandu": 17, "EST": 7, **unknown}
     assert_maps(spark, lambda zone: times.utc_hour(times.wall_clock(moment, zone, times.iana_zones(spark))), expected)
 
 

@@ -55,8 +55,10 @@ def test_a_feed_folder_is_loaded_by_its_manifest_and_a_run_only_once(spark, ware
     assert stored(warehouse, layout.FAILED_DOWNLOADS, "position", "reason") == [(3, "not_found"), (4, "no_name")]
 
 
-@pytest.mark.parametrize(("manifest", "days"), [(None, range(3, 10)), ('{"files": [', range(3, 10)), ('{"files": []}', [])])
-def test_only_a_missing_or_unreadable_manifest_falls_back_to_the_last_seven_days(spark, warehouse, tmp_path, manifest, days):
+@pytest.mark.parametrize(
+    ("manifest", "days"), [(None, range(3, 10)), ('{"files": [', range(3, 10)), ('{"files": []}', [])]
+)
+def test_only_a_missing_or_unreadable_manifest_falls_back_to_seven_days(spark, warehouse, tmp_path, manifest, days):
     if manifest:
         (tmp_path / landing.MANIFEST_NAME).write_text(manifest)
     for day in range(1, 12):
@@ -75,13 +77,15 @@ def test_an_audit_stops_if_the_table_is_missing(spark, warehouse, tmp_path):
 
 def test_a_landing_folder_is_listed_and_its_schema_inferred(spark, tmp_path):
     files = {
-        "a.json": '{\n"n": 1, "x": 1, "Case": true, "case": null, "mixed": {"below": 1}, "list": [{"k": [1]}], "none": []}',
+        "a.json": """{"n": 1, "x": 1, "Case": true, "case": null,
+            "mixed": {"below": 1}, "list": [{"k": [1]}], "none": []}""",
         "b.json": '{"n": 2, "n": 3, "x": 1.0, "mixed": "é", "list": null, "nulls": [null], "hollow": {}}',
         "c.json": '[{"ignored": 1}]',
     }
     for name, text in files.items():
         (tmp_path / name).write_bytes(text.encode())
-    assert rows_of(landing.list_files(spark, str(tmp_path))) == [(name, len(text.encode())) for name, text in files.items()]
+    sizes = [(name, len(text.encode())) for name, text in files.items()]
+    assert rows_of(landing.list_files(spark, str(tmp_path))) == sizes
     assert dict(rows_of(schemas.inferred_schema(landing.read_files(spark, str(tmp_path))))) == {
         "n": "bigint",
         "x": "double",
@@ -95,12 +99,16 @@ def test_a_landing_folder_is_listed_and_its_schema_inferred(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("select", "expected"),
-    [(silver.newer_downloads, ["first", "newer", "newer"]), (silver.missing_downloads, ["first", "late", "newer", "tie"])],
+    [
+        (silver.newer_downloads, ["first", "newer", "newer"]),
+        (silver.missing_downloads, ["first", "late", "newer", "tie"]),
+    ],
 )
 def test_the_mark_skips_late_and_tied_downloads_and_catching_up_does_not(spark, warehouse, select, expected):
     first = [download("first", "2025-03-02T06:00:00", [line(1)]), download("broken", "2025-03-09T00:00:00", "[{")]
     newer = download("newer", "2025-03-02T06:00:00.000001", [line(1)])
-    later = [download("tie", "2025-03-02T06:00:00", [line(1)]), download("late", "2025-03-01T06:00:00", [line(1)]), newer, newer]
+    tie, late = download("tie", "2025-03-02T06:00:00", [line(1)]), download("late", "2025-03-01T06:00:00", [line(1)])
+    later = [tie, late, newer, newer]
     for downloads in (first, first + later, first + later):
         silver.append_spend(warehouse, bronze_spend(spark, *downloads), select)
     assert [name for (name,) in stored(warehouse, layout.SPEND_FLAT, "source_file")] == expected
@@ -125,7 +133,8 @@ def test_gold_is_presented_in_order_and_undated_bookings_are_set_aside(spark, wa
     ]
     assert stored(warehouse, layout.UNDATED_BOOKINGS, "event_start_time") == [("to be agreed",)]
 
-    lines = [line(10), line(10), line(12), line(50, channel="video"), line(None, channel="print"), line(9, channel=None)]
+    lines = [line(10), line(10), line(12), line(50, channel="video")]
+    lines += [line(None, channel="print"), line(9, channel=None)]
     spend_flat = silver.flatten_spend(bronze_spend(spark, download("a", "stamp", lines)))
     assert [tuple(row) for row in gold.rebuild_cost_per_booking(warehouse, flat, spend_flat).collect()] == [
         ("video", 2, 50.0, 25.0),
@@ -139,7 +148,8 @@ def test_a_batch_of_daily_calls_writes_only_its_days_and_counts_once(spark, ware
     def add(batch, *days):
         texts = (document("u", start=f"2025-03-0{day}T09:00:00Z") for day in days)
         flat = silver.flatten_webhooks(bronze_webhooks(spark, *texts), channel_map)
-        return [(day.day, calls, added) for day, _, calls, added in rows_of(gold.add_daily_calls(warehouse, flat, batch))]
+        table = gold.add_daily_calls(warehouse, flat, batch)
+        return [(day.day, calls, added) for day, _, calls, added in rows_of(table)]
 
     add(0, 1, 1, 2)
     assert add(1, 2, 3) == add(1, 2, 3) == [(1, 2, 0), (2, 2, 1), (3, 1, 1)]
@@ -168,9 +178,12 @@ def test_booking_state_ignores_the_order_and_replays_of_batches(spark, warehouse
         bronze_webhooks(spark, document("tied", channel="social", at="2025-03-02T10:00:00Z"), document("gone")),
     ]
     for number in order:
-        table = current_state.merge_booking_state(warehouse, batches[number], channel_map, batches[1 - number])
+        table = current_state.merge_booking_state(warehouse, batches[number], channel_map, lambda: batches[order[0]])
     moment = datetime(2025, 3, 1, 10)
-    assert rows_of(table) == [("gone", 1, "search", "rescheduled", moment, moment), ("tied", 1, "video", "active", moment, None)]
+    assert rows_of(table) == [
+        ("gone", 1, "search", "rescheduled", moment, moment),
+        ("tied", 1, "video", "active", moment, None),
+    ]
 
 
 def test_quarantines_keep_the_text_and_a_rerun_adds_nothing(spark, warehouse):
@@ -193,7 +206,7 @@ def test_a_compaction_that_loses_a_file_is_not_published(spark, warehouse, small
     assert not warehouse.table(layout.COMPACTED_WEBHOOKS).exists()
 
 
-def test_a_refresh_that_is_stopped_at_stage_after_stage_ends_with_the_same_tables(spark, warehouse, awkward_tables, monkeypatch):
+def test_a_refresh_stopped_at_every_stage_ends_with_the_same_tables(spark, warehouse, awkward_tables, monkeypatch):
     undisturbed = Warehouse.scratch(spark)
     queries.landing_to_gold_refresh(spark, awkward_tables, undisturbed)
 

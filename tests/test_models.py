@@ -1,7 +1,7 @@
 """The models against brute force, held-out rows and data with a known truth."""
 
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import timedelta
 from itertools import pairwise
 
 import numpy as np
@@ -15,7 +15,7 @@ from bookyield.models import cancellation, forecast, queries, response, tracking
 from bookyield.reports.queries import markov_channel_attribution
 from bookyield.sources.inputs import Inputs
 from bookyield.sources.webhooks import CANCELED
-from tests.builders import document, webhook_rows, write_inputs
+from tests.builders import document, ledger_of, webhook_rows, write_inputs
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
 
@@ -41,7 +41,8 @@ def test_cancellation_risk_ranks_unseen_bookings_well(spark, medium_tables):
 def test_cancellation_risk_covers_the_later_bookings_and_ignores_their_outcomes(spark, awkward_tables):
     bookings = Inputs(spark, awkward_tables).dated_bookings(*cancellation.BOOKING_COLUMNS)
     flipped = bookings.withColumn("canceled", F.col("canceled") != (F.col("day") >= queries.TRAINING_CUTOFF))
-    real, blind = (cancellation.cancellation_risk(rows, queries.TRAINING_CUTOFF).predictions for rows in (bookings, flipped))
+    real = cancellation.cancellation_risk(bookings, queries.TRAINING_CUTOFF).predictions
+    blind = cancellation.cancellation_risk(flipped, queries.TRAINING_CUTOFF).predictions
     later = exact(awkward_tables, "SELECT invitee_uri, canceled FROM dated_bookings WHERE day >= '2025-03-20'")
     assert_same_rows(real.drop("cancel_probability"), later)
     assert_same_rows(real.drop("canceled"), blind.drop("canceled"))
@@ -61,7 +62,8 @@ def test_every_tagged_booking_not_learned_from_gets_a_channel(spark, awkward_tab
     expected = """SELECT invitee_uri, marketing_channel FROM any_page_bookings
         WHERE day IS NOT NULL AND trim(tracking ->> 'utm_source') <> ''
             AND (marketing_channel IS NULL OR day >= '2025-03-20')"""
-    assert_same_rows(predictions.dropna(subset="predicted_channel").drop("predicted_channel"), exact(awkward_tables, expected))
+    labelled = predictions.dropna(subset="predicted_channel")
+    assert_same_rows(labelled.drop("predicted_channel"), exact(awkward_tables, expected))
 
 
 def test_models_cope_with_a_single_earlier_booking(spark, tmp_path):
@@ -108,7 +110,7 @@ def test_four_segments_explain_most_of_the_differences_between_people(spark, dat
     assert_same_rows(segments.drop("segment"), exact(data_dir, profiles))
 
     people = segments.toPandas()
-    points = pd.DataFrame({"often": np.log(people.bookings), "cancels": people.canceled_share, "idle": people.idle_days})
+    points = people[["canceled_share", "idle_days"]].assign(often=np.log(people.bookings))
     points = (points - points.mean()) / points.std()
     unexplained = points - points.groupby(people.segment).transform("mean")
     assert set(people.segment) == {0, 1, 2, 3}
@@ -131,20 +133,11 @@ def test_the_linear_response_equals_least_squares(spark, data_dir):
     assert_same_rows(queries.spend_response_model(spark, data_dir), expected)
 
 
-def ledger_of(spark, series: dict[tuple[int, str], list[tuple[int, float]]]):
-    """A ledger with one (bookings, spend) entry per day for each (account, channel)."""
-    rows = [
-        {"account_id": account, "marketing_channel": channel, "day": date(2025, 1, 1) + timedelta(days=day), "bookings": booked, "spend": spent}
-        for (account, channel), days in series.items()
-        for day, (booked, spent) in enumerate(days)
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
-
-
 def test_the_linear_response_is_null_without_a_unique_solution(spark):
     spends = {"flat": [0.1] * 30, "rising": [0.1 * day for day in range(1, 31)], "short": [3.0, 5.0]}
-    ledger = ledger_of(spark, {(1, name): [(day % 3, spent) for day, spent in enumerate(days)] for name, days in spends.items()})
-    assert rows_of(response.linear_response(ledger)) == [(name, len(days), None, None, None) for name, days in spends.items()]
+    series = {(1, name): [(day % 3, spent) for day, spent in enumerate(days)] for name, days in spends.items()}
+    fits = response.linear_response(ledger_of(spark, series))
+    assert rows_of(fits) == [(name, len(days), None, None, None) for name, days in spends.items()]
 
 
 def test_elasticities_are_recovered_although_large_accounts_also_convert_better(spark):
@@ -195,7 +188,8 @@ def test_a_proposal_keeps_the_budget_stays_in_bounds_and_never_loses_bookings(sp
 
 
 def test_markov_credit_equals_following_the_chain_step_by_step(spark, data_dir):
-    journeys = """SELECT list(marketing_channel ORDER BY created_at, invitee_uri), last(canceled ORDER BY created_at, invitee_uri)
+    journeys = """SELECT list(marketing_channel ORDER BY created_at, invitee_uri),
+            last(canceled ORDER BY created_at, invitee_uri)
         FROM dated_bookings WHERE person IS NOT NULL GROUP BY person"""
     steps = defaultdict(Counter)
     for channels, lost in rows_of(exact(data_dir, journeys)):
@@ -206,7 +200,8 @@ def test_markov_credit_equals_following_the_chain_step_by_step(spark, data_dir):
         chance = defaultdict(float, {"<won>": 1.0})
         for _ in range(2000):
             for state in steps.keys() - {without}:
-                chance[state] = sum(chance[there] * count for there, count in steps[state].items()) / steps[state].total()
+                onward = sum(chance[there] * count for there, count in steps[state].items())
+                chance[state] = onward / steps[state].total()
         return chance["<start>"]
 
     effects = {channel: 1 - chance_to_win(channel) / chance_to_win(None) for channel in steps.keys() - {"<start>"}}

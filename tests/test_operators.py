@@ -78,7 +78,8 @@ def test_components_equal_a_search_on_a_long_chain_a_star_and_scattered_edges(sp
 def test_roots_equal_a_walk_on_chains_trees_and_cycles(spark):
     random = Random(4)
     parents = {node: node - 1 for node in range(70)}
-    parents |= {100: 100, 101: 102, 102: 101, 103: 104, 104: 105, 105: 103} | {node: node - 1 for node in range(106, 120)}
+    parents |= {100: 100, 101: 102, 102: 101, 103: 104, 104: 105, 105: 103}
+    parents |= {node: node - 1 for node in range(106, 120)}
     parents |= {node: random.choice([None, random.randrange(200, 420)] + [200] * 2) for node in range(200, 400)}
 
     def walk(node):
@@ -89,4 +90,5 @@ def test_roots_equal_a_walk_on_chains_trees_and_cycles(spark):
         return None, None
 
     nodes = spark.createDataFrame(pa.table({"node": list(parents), "parent": list(parents.values())}))
-    assert rows_of(trace_to_roots(nodes)) == rows_of([(node, *walk(node)) for node in parents if parents[node] in parents])
+    traced = trace_to_roots(nodes).select("node", F.col("root.node").alias("root"), "steps")
+    assert rows_of(traced) == rows_of([(node, *walk(node)) for node in parents])

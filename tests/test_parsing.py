@@ -18,7 +18,11 @@ NOTHING = (None, None, None)
 SPEND_DOCUMENTS = {
     '[{"date": "d", "channel": "c", "spend": 1.5}]': [("d", "c", 1.5)],
     ' {"date": "d", "channel": "c", "spend": 2}': [("d", "c", 2.0)],
-    '[{"date": "d", "channel": "c", "spend": "1.5"}, {"spend": "NaN"}, {"spend": true}]': [("d", "c", None), NOTHING, NOTHING],
+    '[{"date": "d", "channel": "c", "spend": "1.5"}, {"spend": "NaN"}, {"spend": true}]': [
+        ("d", "c", None),
+        NOTHING,
+        NOTHING,
+    ],
     '[{"Date": "d", "channel": 7, "note": "extra"}]': [(None, "7", None)],
     '[null, 3, "text", [{"spend": 1}], "{\\"spend\\": 1}", {"spend": 4}]': [NOTHING] * 5 + [(None, None, 4.0)],
     '[{"spend": 1}, {"spend"': [],
@@ -74,7 +78,8 @@ def test_every_one_character_corruption_is_judged_as_a_strict_parser_does(spark,
 def test_values_that_are_no_text_become_compact_json(spark):
     values = ["1.50", "true", '{"z": 1, "a": [1, null]}', "null", '"a\\u00e9\\n"']
     texts = [f'{{"payload": {{"tracking": {{"utm_content": {value}}}}}}}' for value in values]
-    assert [row[1] for row in parsed(spark, texts, "utm_content")] == ["1.5", "true", '{"z":1,"a":[1,null]}', None, "aé\n"]
+    expected = ["1.5", "true", '{"z":1,"a":[1,null]}', None, "aé\n"]
+    assert [row[1] for row in parsed(spark, texts, "utm_content")] == expected
 
 
 def test_only_a_json_boolean_counts_as_rescheduled(spark):
@@ -104,10 +109,11 @@ json_values = st.recursive(
 @given(st.lists(st.tuples(json_values, json_values), min_size=20, max_size=40))
 def test_a_field_of_any_type_never_blanks_its_neighbours(spark, misfits):
     def first_answer(answers):
-        answer = answers[0].get("answer") if isinstance(answers, list) and answers and isinstance(answers[0], dict) else None
+        first = answers[0] if isinstance(answers, list) and answers else None
+        answer = first.get("answer") if isinstance(first, dict) else None
         return answer if answer is None or isinstance(answer, str) else json.dumps(answer, separators=(",", ":"))
 
-    texts = [document("u", questions_and_answers=answers, tracking=tracking, email="e") for answers, tracking in misfits]
+    texts = [document("u", questions_and_answers=answers, tracking=tags, email="e") for answers, tags in misfits]
     rows = parsed(spark, texts, "invitee_uri", "invitee_email", "phone_number", "utm_term")
     assert rows == [(True, "u", "e", first_answer(answers), None) for answers, _ in misfits]
 

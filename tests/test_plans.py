@@ -7,11 +7,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookyield import definitions
 from bookyield.cli import named_queries
-from bookyield.operators.keys import lookup
+from bookyield.operators.keys import lookup, only_keys
 from bookyield.plans import silver
+from bookyield.quality import schemas
 from bookyield.sinks import layout
-from bookyield.sources.inputs import Inputs
+from bookyield.sinks.warehouse import Warehouse
+from bookyield.sources.inputs import Inputs, ParsedInputs
+from bookyield.streaming import live_tables
+from bookyield.streaming.runner import AVAILABLE_NOW
+from tests.builders import document, frame, webhook_rows
+from tests.comparison import assert_same_rows, rows_of, run_sql
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -74,7 +81,8 @@ def test_filters_do_not_multiply_the_parse_and_only_wanted_fields_are_parsed(spa
 def test_the_high_water_mark_reaches_the_scan(spark, warehouse, small_tables):
     table = warehouse.table(layout.SPEND_FLAT)
     table.append(spark.sql("SELECT '2025-04-01T06:00:00' AS download_timestamp"))
-    plan = final_plan(silver.flatten_spend(silver.newer_downloads(table, Inputs(spark, small_tables)["raw_campaign_data"])))
+    newer = silver.newer_downloads(warehouse, Inputs(spark, small_tables)["raw_campaign_data"])
+    plan = final_plan(silver.flatten_spend(newer))
     assert "GreaterThan(download_timestamp,2025-04-01T06:00:00)" in plan
 
 
@@ -108,3 +116,54 @@ def test_a_merge_reads_only_the_stored_rows_of_its_keys(spark, warehouse):
     table.upsert(spark.range(100).toDF("event_uri"))
     plan = final_plan(table.matching(spark.range(3).toDF("event_uri")))
     assert plan.rindex("Window") < plan.index("LeftSemi")
+
+
+@pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_wanted_keys_are_broadcast_only_if_they_measure_less_than_the_limit(spark, limit, join):
+    rows = spark.range(20).select("id", (F.col("id") % 10).alias("key"))
+    wanted = spark.sql("SELECT * FROM VALUES (1), (1), (4), (NULL), (77) AS wanted(key)")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = only_keys(rows, wanted.select(F.col("key").cast("bigint")), limit)
+        assert join in final_plan(found)
+    assert rows_of(found) == rows_of([(1, 1), (11, 1), (4, 4), (14, 4)])
+
+
+def test_counting_shapes_does_not_shuffle_the_documents(spark, capsys):
+    texts = [document(f"u{number}", name="x" * 10_000) for number in range(1000)]
+    shapes = schemas.stored_shapes(frame(spark, "raw_webhooks", webhook_rows(*texts) * 2))
+    assert [row.documents for row in shapes.collect()] == [1000]
+    shapes.explain("formatted")
+    units = re.findall(r"ShuffleQueryStage.*sizeInBytes=[\d.]+ (\w+)", capsys.readouterr().out)
+    assert units and set(units) <= {"B", "KiB"}
+
+
+@pytest.fixture(scope="module")
+def parsed_inputs(spark, awkward_tables) -> ParsedInputs:
+    inputs, warehouse = Inputs(spark, awkward_tables), Warehouse.scratch(spark)
+    live_tables.parsed_webhooks(warehouse, inputs.stream("raw_webhooks"), AVAILABLE_NOW)
+    live_tables.parsed_downloads(warehouse, inputs.stream("raw_campaign_data"), AVAILABLE_NOW)
+    return ParsedInputs(spark, awkward_tables, warehouse)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "booking_reconciliation",
+        "daily_events_by_source",
+        "form_answer_summary",
+        "host_weekly_load",
+        "net_cost_per_booking",
+        "spend_calendar_gaps",
+        "spend_revisions",
+        "unmapped_event_types",
+        "webhook_field_completeness",
+        "webhook_missing_events",
+        "webhook_nested_parse",
+        "webhook_redeliveries",
+        "weekly_booking_outcomes",
+    ],
+)
+def test_parsed_tables_give_the_same_answers_without_any_json(spark, parsed_inputs, name):
+    result = named_queries()[name](spark, parsed_inputs)
+    assert "from_json" not in final_plan(result)
+    assert_same_rows(result, run_sql(parsed_inputs.folder, definitions.statement(name)))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bookyield import definitions
+from bookyield.plans import current_state
 from bookyield.sinks import layout
 from bookyield.sinks.tables import Table
 from bookyield.sources import landing
@@ -15,20 +16,24 @@ from bookyield.sources.inputs import Inputs
 from bookyield.sources.webhooks import CANCELED
 from bookyield.streaming import live_tables
 from bookyield.streaming.ingest import ingest_webhooks
+from bookyield.streaming.launch import follow
 from bookyield.streaming.runner import AVAILABLE_NOW
 from tests.builders import add_rows, document, webhook_rows, write_inputs
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
-# Each live table, the inputs it takes besides the webhooks, and the statement that its rows must match.
-JOBS = [
-    (live_tables.unique_bookings, ["channel_map"], "stream_unique_bookings"),
-    (live_tables.daily_calls, ["channel_map"], "gold_daily_calls_by_source"),
-    (live_tables.cost_per_booking, ["raw_campaign_data", "channel_map"], "gold_cost_per_booking_by_channel"),
-    (live_tables.booking_rate, ["channel_map"], "stream_booking_rate"),
-    (live_tables.cancellation_matches, ["channel_map"], "stream_cancellation_match"),
-    (live_tables.invitee_sessions, [], "stream_invitee_sessions"),
-    (live_tables.meeting_seats, [], "stream_meeting_seats"),
-]
+# Each live table and the statement that its rows must match.
+STATEMENTS = {
+    "parsed_webhooks": "stream_parsed_webhooks",
+    "booking_state": "booking_state_merge",
+    "current_spend": "spend_current_upsert",
+    "unique_bookings": "stream_unique_bookings",
+    "live_daily_calls": "gold_daily_calls_by_source",
+    "live_cost_per_booking": "gold_cost_per_booking_by_channel",
+    "booking_rate": "stream_booking_rate",
+    "cancellation_matches": "stream_cancellation_match",
+    "invitee_sessions": "stream_invitee_sessions",
+    "meeting_seats": "stream_meeting_seats",
+}
 
 
 def crash_after_writing(monkeypatch, run) -> None:
@@ -44,27 +49,29 @@ def crash_after_writing(monkeypatch, run) -> None:
         run()
 
 
-@pytest.mark.parametrize(("job", "other_inputs", "statement"), JOBS, ids=[job.__name__ for job, _, _ in JOBS])
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_batches_restarts_and_a_crash_do_not_change_a_live_table(
-    spark, warehouse, tmp_path, monkeypatch, awkward_rows, job, other_inputs, statement
+    spark, warehouse, tmp_path, monkeypatch, awkward_rows, name
 ):
     def third(number: int) -> dict[str, list[dict]]:
         return {table: awkward_rows[table][number::3] for table in ("raw_webhooks", "raw_campaign_data")}
 
     def run() -> live_tables.LiveTable:
-        others = (inputs[name] if name == "channel_map" else inputs.stream(name) for name in other_inputs)
-        return job(warehouse, inputs.stream("raw_webhooks"), *others, trigger=AVAILABLE_NOW)
+        return follow(inputs, name, AVAILABLE_NOW)
 
     def arrive(number: int) -> None:
         for table, rows in third(number).items():
             add_rows(tmp_path, table, rows)
 
+    monkeypatch.setattr(Inputs, "output", lambda _: warehouse)
     inputs = Inputs(spark, write_inputs(tmp_path, **third(0)))
     run()
     arrive(1)
     crash_after_writing(monkeypatch, run)
     arrive(2)
-    assert_same_rows(run().read(), run_sql(inputs.folder, definitions.statement(statement)))
+    expected = run_sql(inputs.folder, definitions.statement(STATEMENTS[name]))
+    tie_breakers = current_state.TIE_BREAKERS if name == "booking_state" else ()
+    assert_same_rows(run().read().drop(*tie_breakers), expected)
 
 
 def test_a_late_event_fuses_two_stored_sessions(spark, warehouse, tmp_path):
@@ -112,7 +119,8 @@ def test_each_landing_file_is_ingested_once_and_unchanged(spark, warehouse, tmp_
 def test_a_running_ingest_picks_up_new_files_and_can_record_their_arrival(spark, warehouse, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
-    stream = ingest_webhooks(warehouse, landing.stream_files(spark, str(folder)), "100 milliseconds", record_arrival=True)
+    files = landing.stream_files(spark, str(folder))
+    stream = ingest_webhooks(warehouse, files, "100 milliseconds", record_arrival=True)
     try:
         land(tmp_path, {"a.json": "é€"})
         os.utime(tmp_path / "a.json", (86_400, 86_400))
@@ -120,4 +128,20 @@ def test_a_running_ingest_picks_up_new_files_and_can_record_their_arrival(spark,
         stream.processAllAvailable()
     finally:
         stream.stop()
-    assert rows_of(warehouse.table(layout.RAW_WEBHOOKS).read()) == [("é€", "a.json", 5, "1970-01-02T00:00:00.000000", None)]
+    bronze = warehouse.table(layout.RAW_WEBHOOKS).read()
+    assert rows_of(bronze) == [("é€", "a.json", 5, "1970-01-02T00:00:00.000000", None)]
+
+
+def test_subfolders_are_ingested_and_may_name_the_account(spark, warehouse, tmp_path):
+    for folder, name in (("account_id=12/2025-03-01", "a.json"), ("loose", "b.json")):
+        (tmp_path / folder).mkdir(parents=True)
+        land(tmp_path / folder, {name: '{\n"event": "x"}'})
+    ingest_webhooks(warehouse, landing.stream_files(spark, str(tmp_path), account_id=7), AVAILABLE_NOW)
+    bronze = warehouse.table(layout.RAW_WEBHOOKS).read()
+    assert rows_of(bronze.select("source_file", "account_id")) == [("a.json", 12), ("b.json", 7)]
+    assert rows_of(landing.read_documents(spark, str(tmp_path))) == [("x",), ("x",)]
+
+
+def test_a_small_batch_is_stored_as_one_file_however_many_state_partitions_it_has(spark, small_tables):
+    live = follow(Inputs(spark, small_tables), "booking_rate", AVAILABLE_NOW)
+    assert sum("/batch-" in path for path in live.read().inputFiles()) == 1

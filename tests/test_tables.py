@@ -27,7 +27,8 @@ def scores(spark, *rows):
 @pytest.fixture
 def failing_rows(spark):
     """Rows whose last task fails after the others have written their files."""
-    return spark.range(0, 8, 1, 4).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    number = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("stop"))
+    return spark.range(0, 8, 1, 4).select(number.alias("id"))
 
 
 @pytest.fixture
