@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_EXACT = "decimal(27,9)"
-_EXACT_LIMIT = 1e15
+_MICROS_PER_UNIT = 1e6
 
 
 def total(amount: Column | str, over: WindowSpec | None = None) -> Column:
     """The sum of the amounts in a group, or `over` a window, as a double; null if there are none.
 
-    Adding doubles depends on the order of the rows, so amounts are added as decimals with nine places.
-    A group holding an amount too large for that is added as doubles.
+    Adding doubles depends on the order of the rows, so amounts are added as whole millionths, which is exact
+    and much faster than wide decimals. A group with finer or larger amounts than that allows is added as doubles.
     """
     amount = F.col(amount) if isinstance(amount, str) else amount
-    aggregates = F.max(F.abs(amount)), F.try_sum(amount.try_cast(_EXACT)), F.sum(amount)
-    largest, exact, floating = (value if over is None else value.over(over) for value in aggregates)
-    return F.when(largest < _EXACT_LIMIT, exact.cast("double")).otherwise(floating)
+    micros = F.rint(amount * _MICROS_PER_UNIT).try_cast("bigint")
+    fits = (micros / _MICROS_PER_UNIT).eqNullSafe(amount)
+    aggregates = F.bool_and(fits), F.try_sum(micros), F.sum(amount)
+    all_fit, exact, floating = (value if over is None else value.over(over) for value in aggregates)
+    return F.coalesce(F.when(all_fit, exact / _MICROS_PER_UNIT), floating)

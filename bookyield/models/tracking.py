@@ -30,7 +30,14 @@ def _classify(training: DataFrame, rows: DataFrame) -> DataFrame:
     known_tags = counter.fit(training)
     if not known_tags.vocabulary:
         return rows.withColumn("predicted_channel", F.lit(next(iter(channels.labels), None)).cast("string"))
-    model = NaiveBayes().fit(known_tags.transform(channels.transform(training)))
+    # The fit sends a vector as long as the vocabulary from every task, so it gets the few sums instead of all rows.
+    sightings = (
+        training.select("known_channel", F.explode("tags").alias("tag"))
+        .groupBy("known_channel", "tag")
+        .count()
+        .withColumn("tags", F.array("tag"))
+    )
+    model = NaiveBayes(weightCol="count").fit(known_tags.transform(channels.transform(sightings)))
     names = IndexToString(inputCol="prediction", outputCol="predicted_channel", labels=channels.labels)
     return names.transform(model.transform(known_tags.transform(rows)))
 

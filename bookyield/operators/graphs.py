@@ -2,31 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookyield.operators.keys import lookup
-from bookyield.operators.reuse import materialize
+from bookyield.operators.reuse import end_pass
 
+# Bounds a task's memory: at Spark's default of 10,000 rows per Arrow batch, half a million edges.
+_BATCHES_AT_A_TIME = 50
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    """Edges (node, neighbour) in both directions, without loops or repeats."""
-    reverse = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    proper = edges.where(F.col("node") != F.col("neighbour"))
-    return proper.select(F.inline(F.array(F.struct("node", "neighbour"), reverse))).distinct()
 
+def _proper(edges: DataFrame) -> DataFrame:
+    """Each edge (node, neighbour) once, whichever way it was given, without loops."""
+    ends = F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")
+    return edges.where(F.col("node") != F.col("neighbour")).select(*ends).distinct()
 
-def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's `leader`: among itself and its neighbours, the one that comes first in a shuffled order."""
-
-    def ticket(column: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), column).alias("draw"), F.col(column).alias("holder"))
 
-    winner = F.min(F.least(ticket("node"), ticket("neighbour")))
-    return edges.groupBy("node").agg(winner["holder"].alias("leader"))
+def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's `leader`: of the nodes that some task sees linked to it, the one with the lowest random draw."""
+
+    def draw(column: str) -> Column:
+        return F.xxhash64(F.lit(seed), column).alias(f"{column}_draw")
+
+    def lowest_linked(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+        lowest = np.arange(size)
+        while (left != right).any():
+            np.minimum.at(lowest, np.maximum(left, right), np.minimum(left, right))
+            while (lowest != (onward := lowest[lowest])).any():
+                lowest = onward
+            left, right = lowest[left], lowest[right]
+        return lowest
+
+    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, _BATCHES_AT_A_TIME)):
+            node, neighbour, node_draw, neighbour_draw = pa.Table.from_batches(held).columns
+            ends = pa.concat_arrays([*node.chunks, *neighbour.chunks]).dictionary_encode()
+            draws = np.empty(len(ends.dictionary), np.int64)
+            draws[ends.indices] = np.concatenate([node_draw, neighbour_draw])
+            by_draw = np.argsort(draws)
+            nodes, places = ends.dictionary.take(by_draw), np.argsort(by_draw)[ends.indices]
+            leaders = nodes.take(lowest_linked(*np.split(places, 2), len(nodes)))
+            yield pa.record_batch({"node": nodes, "neighbour": leaders})
+
+    nominees = edges.select("*", draw("node"), draw("neighbour")).mapInArrow(nominate, edges.schema)
+    return nominees.groupBy("node").agg(F.min_by("neighbour", draw("neighbour")).alias("leader"))
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -40,14 +65,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into a leader drawn
     from its neighbourhood. Each pass removes a constant share of the nodes whatever the graph's shape, so
-    long chains need few passes and later passes are cheap. No component is ever gathered in one task.
+    long chains need few passes. Edges are spread evenly, never gathered by node or component, and a task
+    follows paths of any length within the edges it holds, which saves the many small passes at the end.
     """
     elections = []
     for seed in count():
-        edges = materialize(_both_ways(edges))
-        if edges.isEmpty():
+        edges, remaining = end_pass(_proper(edges))
+        if not remaining:
             break
-        leaders = materialize(_elect_leaders(edges, seed))
+        leaders, _ = end_pass(_elect_leaders(edges, seed))
         elections.append(leaders)
         edges = _relabel(_relabel(edges, "node", leaders), "neighbour", leaders)
 
@@ -72,28 +98,26 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
     parents = nodes.select(
         F.col("node").alias("parent"), F.lit(1).alias("steps"), F.when(~has_parent, itself).alias("root")
     )
-    paths = materialize(
-        lookup(nodes.where(has_parent), parents, ["parent"], "left").select(
-            "node",
-            F.col("parent").alias("ancestor"),
-            F.coalesce("steps", F.lit(0)).cast("bigint").alias("steps"),
-            F.when(F.col("steps").isNull(), itself).otherwise(F.col("root")).alias("root"),
-        )
+    first_steps = lookup(nodes.where(has_parent), parents, ["parent"], "left").select(
+        "node",
+        F.col("parent").alias("ancestor"),
+        F.coalesce("steps", F.lit(0)).cast("bigint").alias("steps"),
+        F.when(F.col("steps").isNull(), itself).otherwise(F.col("root")).alias("root"),
     )
+    paths, open_now = end_pass(first_steps, ~finished)
 
     done: list[DataFrame] = []
     open_before = None
-    while (open_now := paths.where(~finished).count()) not in (0, open_before):
+    while open_now not in (0, open_before):
         open_before = open_now
         onward = reduce(DataFrame.union, done, paths).select(
             F.col("node").alias("ancestor"), F.struct("ancestor", "steps", "root").alias("onward")
         )
         done.append(paths.where(finished))
-        paths = materialize(
-            lookup(paths.where(~finished), onward, ["ancestor"]).select(
-                "node", "onward.ancestor", (F.col("steps") + F.col("onward.steps")).alias("steps"), "onward.root"
-            )
+        doubled = lookup(paths.where(~finished), onward, ["ancestor"]).select(
+            "node", "onward.ancestor", (F.col("steps") + F.col("onward.steps")).alias("steps"), "onward.root"
         )
+        paths, open_now = end_pass(doubled, ~finished)
 
     traced = reduce(DataFrame.union, done, paths).select("node", "root", F.when(finished, F.col("steps")))
     return nodes.where(~has_parent).select("node", itself.alias("root"), F.lit(0).alias("steps")).union(traced)

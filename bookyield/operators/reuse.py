@@ -6,9 +6,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from bookyield.session import shared_folder
 
+_ROWS_PER_TASK = 100_000
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, store them in the shared folder and cut their lineage."""
@@ -31,3 +34,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def end_pass(rows: DataFrame, counting: Column | bool = True) -> tuple[DataFrame, int]:
+    """`materialize` the result of one pass of a loop, and count its rows that meet the condition.
+
+    A checkpoint inherits Spark's estimate of its size, which every join multiplies: after a dozen passes the
+    number has millions of digits and planning stalls. Rows that were counted in the cache have their real size
+    instead, and can be given as many tasks as they still need.
+    """
+    with cached(rows):
+        total, counted = measure(rows, total=F.count("*"), counted=F.count_if(F.lit(counting)))
+        return materialize(rows.coalesce(total // _ROWS_PER_TASK + 1)), counted

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookyield.operators.reuse import materialize
@@ -41,10 +41,9 @@ def run_statement(spark: SparkSession, statement: str, tables: Mapping[str, Data
     return spark.sql(statement)
 
 
-def _size(name: str, rows: DataFrame, columns: int) -> DataFrame:
-    return rows.agg(
-        F.lit(name).alias("table_name"), F.count("*").alias("total_rows"), F.lit(columns).alias("total_columns")
-    )
+def _size(name: str, rows: DataFrame, columns: int, copies: Column | int = 1) -> DataFrame:
+    total_rows = F.coalesce(F.sum(F.lit(copies)), F.lit(0))
+    return rows.agg(F.lit(name), total_rows, F.lit(columns)).toDF("table_name", "total_rows", "total_columns")
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -55,13 +54,15 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def profile_derived_layers(raw_webhooks: DataFrame, raw_spend: DataFrame, channel_map: DataFrame) -> DataFrame:
     """The `profile` of the silver and gold `derived_layers`, from a single parse of each bronze table.
 
-    Silver's rows are computed once, in only the columns that gold reads, and serve all four counts.
+    Repeats add no row to gold. So silver is reduced to the distinct values of the columns that gold reads, with
+    their numbers of copies, and those serve all four counts.
     """
     spend_flat = silver.flatten_spend(raw_spend)
-    calls = materialize(silver.flatten_webhooks(raw_webhooks, channel_map, gold.CALL_COLUMNS))
-    lines = materialize(spend_flat.select(*gold.FIGURE_COLUMNS))
+    webhook_flat = silver.flatten_webhooks(raw_webhooks, channel_map, gold.CALL_COLUMNS)
+    calls = materialize(webhook_flat.groupBy(*gold.CALL_COLUMNS).count())
+    lines = materialize(spend_flat.groupBy(*gold.FIGURE_COLUMNS).count())
     return (
-        _size("webhook_flat", calls, len(silver.WEBHOOK_COLUMNS))
-        .union(_size("campaign_spend_flat", lines, len(spend_flat.columns)))
+        _size("webhook_flat", calls, len(silver.WEBHOOK_COLUMNS), copies=F.col("count"))
+        .union(_size("campaign_spend_flat", lines, len(spend_flat.columns), copies=F.col("count")))
         .union(profile(_gold_layer(calls, lines)))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bookyield.functions.money import total
 from bookyield.operators.keys import group_by_text, lookup
+from bookyield.operators.reuse import materialize
 from bookyield.sinks import layout
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources.spend import DOWNLOAD_KEY, current_spend
@@ -69,7 +70,7 @@ def merge_booking_state(
     """
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        claims = stored.unionByName(incoming)
+        claims = materialize(stored.unionByName(incoming))
         reused_names = (
             claims.groupBy("source_file", "precedence")
             .agg((F.min("text_hash") != F.max("text_hash")).alias("reused"))

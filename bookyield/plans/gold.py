@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bookyield.functions.money import total
 from bookyield.functions.times import leading_date
+from bookyield.operators.reuse import materialize
 from bookyield.sinks import layout
 from bookyield.sinks.keyed import BATCH_COLUMN
 from bookyield.sinks.warehouse import Warehouse
@@ -24,14 +25,18 @@ def _meeting_day() -> Column:
     return leading_date(F.col("event_start_time"))
 
 
+def _count_bookings(webhook_flat: DataFrame, *finer: Column) -> DataFrame:
+    groups = _meeting_day().alias("booking_date"), F.col("marketing_campaign").alias("source"), *finer
+    return webhook_flat.groupBy(*groups).agg(F.count("*").alias("bookings_count"))
+
+
+def _dated_and_tracked(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("booking_date").isNotNull() & (F.col("source") != UNTRACKED_CHANNEL))
+
+
 def daily_calls(webhook_flat: DataFrame) -> DataFrame:
     """Bookings per channel and day of the meeting, as written in its start time. Works on streams too."""
-    return (
-        webhook_flat.select(_meeting_day().alias("booking_date"), F.col("marketing_campaign").alias("source"))
-        .where(F.col("booking_date").isNotNull() & (F.col("source") != UNTRACKED_CHANNEL))
-        .groupBy("booking_date", "source")
-        .agg(F.count("*").alias("bookings_count"))
-    )
+    return _dated_and_tracked(_count_bookings(webhook_flat))
 
 
 def newest_first(calls: DataFrame) -> DataFrame:
@@ -40,11 +45,17 @@ def newest_first(calls: DataFrame) -> DataFrame:
 
 
 def rebuild_daily_calls(warehouse: Warehouse, webhook_flat: DataFrame) -> DataFrame:
-    """Create or replace the daily calls table and return it; bookings without a day are set aside."""
-    undated = webhook_flat.where(_meeting_day().isNull()).select(*UNDATED_COLUMNS)
-    warehouse.table(layout.UNDATED_BOOKINGS).replace(undated)
+    """Create or replace the daily calls table and return it.
+
+    Bookings without a day are set aside in a table of their own. They are counted by file instead of by day,
+    so one pass over silver serves both tables.
+    """
+    undated = F.when(_meeting_day().isNull(), F.struct(*UNDATED_COLUMNS)).alias("undated")
+    counts = materialize(_count_bookings(webhook_flat, undated))
+    set_aside = counts.where(F.col("undated").isNotNull()).select("undated.*", "bookings_count")
+    warehouse.table(layout.UNDATED_BOOKINGS).replace(set_aside)
     table = warehouse.table(layout.DAILY_CALLS)
-    table.replace(daily_calls(webhook_flat))
+    table.replace(_dated_and_tracked(counts).drop("undated"))
     return newest_first(table.read())
 
 

@@ -12,7 +12,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookyield.operators.reuse import cached
 from bookyield.plans import adhoc, bronze, current_state, gold, refresh, silver
 from bookyield.session import scratch_folder
 from bookyield.sinks import layout
@@ -146,8 +145,8 @@ def booking_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_daily_calls_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the table of booked calls per meeting day and channel."""
-    with cached(_webhook_flat(Inputs(spark, data_dir), gold.UNDATED_COLUMNS)) as webhook_flat:
-        return gold.rebuild_daily_calls(Warehouse.scratch(spark), webhook_flat)
+    webhook_flat = _webhook_flat(Inputs(spark, data_dir), gold.UNDATED_COLUMNS)
+    return gold.rebuild_daily_calls(Warehouse.scratch(spark), webhook_flat)
 
 
 def gold_daily_calls_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from bookyield.functions.text import normalized
@@ -15,11 +15,21 @@ from bookyield.reports.costs import ALL
 _AUDIENCE_BITS = 14
 # 2^18 hashes take 2 MB; unions and intersections then have a standard error of at most 0.2% of the union.
 _OVERLAP_BITS = 18
-# Ranks are off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+# A sketch of this width takes about 100 KB; its ranks are off by less than 0.1% with 99% confidence.
+_QUANTILE_WIDTH = 4096
 # Counts are off by at most 3.5 parts of the total in this many.
 _TRACKED_TERMS = 20_000
 
+_MERGE_LANES = 256
+
+
+def _by_lane(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by `keys` and a share of the tasks, as the first of two steps that merge large sketches.
+
+    With few keys, a single step would send the sketches of all tasks, possibly 100,000 of them, to one.
+    """
+    return rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy(*keys, "lane")
+
 
 def daily_audiences(dated_bookings: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the people who booked, per channel and day; sketches merge over any period."""
@@ -45,9 +55,10 @@ def audience_overlap(bookings: DataFrame) -> DataFrame:
     Only channel names are paired, and the channel map bounds their number.
     """
     audiences = materialize(
-        bookings.where(F.col("person").isNotNull())
-        .groupBy("marketing_channel")
+        _by_lane(bookings.where(F.col("person").isNotNull()), "marketing_channel")
         .agg(F.theta_sketch_agg("person", _OVERLAP_BITS).alias("audience"))
+        .groupBy("marketing_channel")
+        .agg(F.theta_union_agg("audience", _OVERLAP_BITS).alias("audience"))
     )
     pairs = (
         audiences.agg(F.collect_list("marketing_channel").alias("channels"))
@@ -65,16 +76,18 @@ def audience_overlap(bookings: DataFrame) -> DataFrame:
 
 
 def lead_time_quantiles(bookings: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
-    """Each channel's percentiles of the hours between booking and call."""
-    quantiles = F.percentile_approx("lead", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    """Each channel's percentiles of the hours between booking and call, from KLL sketches."""
+    leads = bookings.select("marketing_channel", lead_hours().alias("lead")).where(F.col("lead").isNotNull())
+    quantiles = {
+        f"p{percent}_hours": F.kll_sketch_get_quantile_double("leads", F.lit(percent / 100)) for percent in percents
+    }
     return (
-        bookings.select("marketing_channel", lead_hours().alias("lead"))
-        .where(F.col("lead").isNotNull())
+        _by_lane(leads, "marketing_channel")
+        .agg(F.kll_sketch_agg_double("lead", _QUANTILE_WIDTH).alias("leads"))
         .groupBy("marketing_channel")
-        .agg(
-            F.count("*").alias("bookings"),
-            *(quantiles[place].alias(f"p{percent}_hours") for place, percent in enumerate(percents)),
-        )
+        .agg(F.kll_merge_agg_double("leads", _QUANTILE_WIDTH).alias("leads"))
+        .withColumns({"bookings": F.kll_sketch_get_n_double("leads"), **quantiles})
+        .drop("leads")
     )
 
 
@@ -87,11 +100,16 @@ def frequent_terms(bookings: DataFrame, min_share: float = 0.005) -> DataFrame:
     threshold = min_share - 3.5 / _TRACKED_TERMS
     if threshold * _TRACKED_TERMS < 1:
         raise ValueError(f"A share of {min_share} is below what the sketch can tell apart.")
-    top = F.call_function("approx_top_k", F.col("term"), F.lit(int(1 / threshold)), F.lit(_TRACKED_TERMS))
+    terms = bookings.select(normalized(F.col("utm_term")).alias("term")).where(F.col("term").isNotNull())
+    sketch = F.call_function("approx_top_k_accumulate", F.col("term"), F.lit(_TRACKED_TERMS))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_TRACKED_TERMS))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(int(1 / threshold)))
     return (
-        bookings.select(normalized(F.col("utm_term")).alias("term"))
-        .where(F.col("term").isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("with_term"))
+        _by_lane(terms)
+        .agg(sketch.alias("sketch"), F.count("*").alias("with_term"))
+        # Without a group, a task that has no rows would still try to merge, which Spark's sketch cannot do.
+        .groupBy(F.lit(ALL))
+        .agg(top.alias("top"), F.sum("with_term").alias("with_term"))
         .select("with_term", F.inline("top").alias("utm_term", "bookings"))
         .where(F.col("bookings") >= threshold * F.col("with_term"))
         .drop("with_term")

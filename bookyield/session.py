@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,27 +21,29 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# These apply unless the cluster or the caller has chosen a value.
-_RECOMMENDED_SETTINGS = {
-    # No result depends on the zone; it only decides how instants are printed.
-    "spark.sql.session.timeZone": "UTC",
-    # Webhook files weigh about a kilobyte; at the default of 4 MB a task would get only 32 of them.
-    "spark.sql.files.openCostInBytes": "256k",
-}
 
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """What reading folders of webhook files needs; they weigh about a kilobyte each."""
+    return {
+        # At the default of 4 MB a task would get only 32 files.
+        "spark.sql.files.openCostInBytes": "256k",
+        # Spark would start a task for each file of a micro-batch merely to learn its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
+
+def _left_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session that suits the jobs; `settings` override every default."""
     builder = SparkSession.builder.appName("bookyield").config(map=_STARTUP_SETTINGS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_where_unset(spark, _RECOMMENDED_SETTINGS)
+    # No result depends on the zone; it only decides how instants are printed.
+    recommended = {"spark.sql.session.timeZone": "UTC", **small_file_settings(spark)}
+    for key, value in _left_unset(spark, recommended).items():
+        spark.conf.set(key, value)
     return spark
 
 
@@ -66,11 +68,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of `settings` that the session leaves unset."""
-    unset = _set_where_unset(spark, settings)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Apply, for the length of a block, those of `settings` that the session leaves unset."""
+    return temporary_settings(spark, _left_unset(spark, settings))

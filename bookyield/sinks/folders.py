@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+@dataclass(frozen=True)
 class Folder:
     """A folder, which need not exist yet."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    path: str
+    _system: JavaObject
+    _path_class: JavaClass
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Folder:
+        """The folder at `path`, which is made absolute and given its file system's scheme."""
         context = spark.sparkContext
-        given = context._jvm.org.apache.hadoop.fs.Path(path)
-        self._spark = spark
-        self._system = given.getFileSystem(context._jsc.hadoopConfiguration())
-        self._handle = self._system.makeQualified(given)
-        self.path: str = self._handle.toString()
+        path_class = context._jvm.org.apache.hadoop.fs.Path
+        system = path_class(path).getFileSystem(context._jsc.hadoopConfiguration())
+        return cls(system.makeQualified(path_class(path)).toString(), system, path_class)
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self.path}/{name}")
+        return replace(self, path=posixpath.join(self.path, name))
+
+    @cached_property
+    def _handle(self) -> JavaObject:
+        return self._path_class(self.path)
 
     def exists(self) -> bool:
         return self._system.exists(self._handle)

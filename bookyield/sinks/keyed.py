@@ -40,6 +40,10 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.changes.exists()
 
+    def holds(self, batch: int) -> bool:
+        """Whether the batch of that number would be a replay."""
+        return batch <= max(self.changes.batches(), default=-1)
+
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
@@ -106,6 +110,9 @@ class KeyedTable:
         """
 
     def _newest(self, changes: DataFrame) -> DataFrame:
+        if len(self.changes.batches()) <= 1:
+            # After the first load or a compaction nothing is superseded, and reading needs no shuffle.
+            return changes
         return self.changes.spark.sql(self._select_newest("{changes}"), changes=changes)
 
     def _declare_view(self) -> None:

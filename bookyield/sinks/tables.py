@@ -128,7 +128,7 @@ class Table:
             return
         with self.folder.staging() as staged:
             self._write(rows.to(schema), staged)
-            if batch is None and self._load(staged, schema).isEmpty():
+            if self._load(staged, schema).isEmpty():
                 log.info("Nothing to append to %s", self.name)
                 return
             staged.publish_as(load)
@@ -146,6 +146,10 @@ class Table:
         """Append the rows whose `key` is not stored yet, so that a rerun adds nothing."""
         self.append(self.without_stored(rows, key))
 
+    def holds(self, batch: int) -> bool:
+        """Whether the batch of that number has been appended."""
+        return self.exists() and (self._newest_version() / _load_name(batch)).exists()
+
     def batches(self) -> list[int]:
         """The batch numbers stored since the table was last replaced, in rising order."""
         names = self._newest_version().names(_BATCH) if self.exists() else []

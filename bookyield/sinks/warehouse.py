@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,7 @@ class Warehouse:
     root: str
     prefix: str = "marketing"
     file_format: str = "parquet"
+    _tables: dict[TableSpec, Table] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w+", self.prefix, re.ASCII):
@@ -38,9 +39,11 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """A table to append to or replace, which need not exist yet. For a keyed table, its changes."""
-        name = self._name(spec) + ("_changes" if spec.key else "")
-        folder = Folder(self.spark, f"{self.root}/{spec.layer}/{spec.name}")
-        return Table(self.spark, name, folder, self.file_format, spec.partition_by)
+        if spec not in self._tables:
+            name = self._name(spec) + ("_changes" if spec.key else "")
+            folder = Folder.at(self.spark, self.root) / spec.layer / spec.name
+            self._tables[spec] = Table(self.spark, name, folder, self.file_format, spec.partition_by)
+        return self._tables[spec]
 
     def keyed_table(self, spec: TableSpec) -> KeyedTable:
         """A table to upsert into, which need not exist yet."""

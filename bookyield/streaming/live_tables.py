@@ -63,13 +63,14 @@ def parsed_webhooks(warehouse: Warehouse, webhooks: DataFrame, trigger: str = EV
     read only the few columns they need. It holds no channels, so a changed map needs no rebuild.
     """
     table = warehouse.table(layout.PARSED_WEBHOOKS)
-    return LiveTable(table, [append_to(table, with_fields(webhooks, *FIELDS).drop("raw_json"), trigger)])
+    parsed = with_fields(webhooks, *FIELDS).drop("raw_json")
+    return LiveTable(table, [append_to(table, parsed, trigger, rebalance=False)])
 
 
 def parsed_downloads(warehouse: Warehouse, raw_spend: DataFrame, trigger: str = EVERY_MINUTE) -> LiveTable:
     """Append every bronze spend row with its lines in place of its text, like `parsed_webhooks`."""
     table = warehouse.table(layout.PARSED_DOWNLOADS)
-    return LiveTable(table, [append_to(table, with_lines(raw_spend).drop("raw_json"), trigger)])
+    return LiveTable(table, [append_to(table, with_lines(raw_spend).drop("raw_json"), trigger, rebalance=False)])
 
 
 def booking_state(

@@ -2,79 +2,90 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bookyield.operators.reuse import cached
-from bookyield.session import default_settings
+from bookyield.session import default_settings, small_file_settings, temporary_settings
 from bookyield.sinks.keyed import KeyedTable
 from bookyield.sinks.tables import Table
 
+# Takes the rows and the number of a micro-batch.
+BatchWriter = Callable[[DataFrame, int], object]
+
 # A trigger is an interval such as this one, or AVAILABLE_NOW: work off what is waiting, then return.
 EVERY_MINUTE = "1 minute"
 AVAILABLE_NOW = "available-now"
 
-_ROWS_PER_FILE = 200_000
-
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """What a stream starts with unless the session chooses otherwise."""
-    cores = str(spark.sparkContext.defaultParallelism)
     return {
+        **small_file_settings(spark),
         # State that never expires outgrows the heap, so it is kept on disk and only its changes are uploaded.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # The first run fixes the number of state partitions for good, and nothing adapts it to the cluster.
-        "spark.sql.shuffle.partitions": cores,
-        # Spark would start a task for each file of a batch merely to learn its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
 
 
 def for_each_batch(
-    table: Table | KeyedTable,
-    stream: DataFrame,
-    write: Callable[[DataFrame, int], object],
-    trigger: str,
-    output_mode: str = "append",
+    table: Table | KeyedTable, stream: DataFrame, write: BatchWriter, trigger: str, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Run `write` on each micro-batch that has rows, keeping the stream's progress beside `table`.
+    """Run `write` on each micro-batch, keeping the stream's progress beside `table`.
 
-    After a stop Spark repeats the last batch under the same number, which `write` must make harmless. Counting
-    a batch commits its state even if `write` skips it, and keeps a small one from becoming many tiny files.
+    After a stop Spark repeats the last batch under the same number, which `write` must make harmless.
     """
 
-    def write_whole(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            if count := rows.count():
-                write(rows.coalesce(math.ceil(count / _ROWS_PER_FILE)), batch)
+    def write_adaptively(rows: DataFrame, batch: int) -> None:
+        # Spark turns this off for a stream with state, but the steps after the state need it to size their tasks.
+        with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            write(rows, batch)
 
     spark = stream.sparkSession
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
     writer = stream.writeStream.queryName(table.name).outputMode(output_mode).trigger(**timing)
     with default_settings(spark, _stream_settings(spark)):
-        query = writer.foreachBatch(write_whole).start(checkpointLocation=table.checkpoint)
-    if trigger == AVAILABLE_NOW:
-        query.awaitTermination()
+        query = writer.foreachBatch(write_adaptively).start(checkpointLocation=table.checkpoint)
+        if trigger == AVAILABLE_NOW:
+            query.awaitTermination()
     return query
 
 
-def append_to(table: Table, stream: DataFrame, trigger: str, output_mode: str = "append") -> StreamingQuery:
-    """Append the stream's rows to `table`."""
+def _unless_replayed(table: Table | KeyedTable, write: BatchWriter) -> BatchWriter:
+    def write_once(rows: DataFrame, batch: int) -> None:
+        if table.holds(batch):
+            # The stream's state still has to take the batch in.
+            rows.write.format("noop").mode("append").save()
+        else:
+            write(rows, batch)
+
+    return write_once
+
+
+def _in_even_files(write: BatchWriter) -> BatchWriter:
+    """Without this, every small input file or state partition would leave a file of its own in every batch."""
+    return lambda rows, batch: write(rows.hint("rebalance"), batch)
+
+
+def append_to(
+    table: Table, stream: DataFrame, trigger: str, output_mode: str = "append", rebalance: bool = True
+) -> StreamingQuery:
+    """Append the stream's rows to `table`. A stream that only maps well-sized files need not `rebalance`."""
     table.create(stream.schema)
-    return for_each_batch(table, stream, table.append, trigger, output_mode)
+    write = _in_even_files(table.append) if rebalance else table.append
+    return for_each_batch(table, stream, _unless_replayed(table, write), trigger, output_mode)
 
 
 def upsert_into(table: KeyedTable, aggregate: DataFrame, trigger: str) -> StreamingQuery:
     """Write the groups of a streaming aggregation to `table` as they change."""
     table.create(aggregate.schema)
-    return for_each_batch(table, aggregate, table.upsert, trigger, "update")
+    return for_each_batch(table, aggregate, _unless_replayed(table, _in_even_files(table.upsert)), trigger, "update")
 
 
 def fold_into(
@@ -90,7 +101,7 @@ def fold_into(
         table.merge(fold(rows), lambda stored, incoming: fold(stored.unionByName(incoming)), batch)
 
     table.create(fold(stream).schema)
-    return for_each_batch(table, stream, merge, trigger, "update")
+    return for_each_batch(table, stream, _unless_replayed(table, merge), trigger, "update")
 
 
 def first_seen(stream: DataFrame) -> DataFrame:

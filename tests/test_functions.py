@@ -54,9 +54,16 @@ def test_normal_forms(spark):
     assert_maps(spark, text.phone_digits, {"+999 (555) 01-23": "9995550123", "123456": None, "1" * 16: None})
 
 
-def test_totals_are_exact_in_any_order_and_survive_huge_amounts(spark):
-    amounts = {"cents": [0.1, 0.2, -0.3, 1e12, 0.01, -1e12], "huge": [1e30, 1.0], "unknown": [None]}
+def test_totals_are_exact_in_any_order_and_survive_huge_and_tiny_amounts(spark):
+    amounts = {
+        "cents": [0.1, 0.2, -0.3, 1e12, 0.01, -1e12],
+        "huge": [1e30, 1.0],
+        "huge together": [9e12, 9e12],
+        "tiny": [2.0**-40, 2.0**-40, None],
+        "unknown": [None],
+    }
+    expected = [("cents", 0.01), ("huge", 1e30), ("huge together", 1.8e13), ("tiny", 2.0**-39), ("unknown", None)]
     rows = pa.Table.from_pylist([{"key": key, "amount": amount} for key in amounts for amount in amounts[key]])
     for partitions in (1, 5):
         sums = spark.createDataFrame(rows).repartition(partitions).groupBy("key").agg(total("amount"))
-        assert rows_of(sums) == [("cents", 0.01), ("huge", 1e30), ("unknown", None)]
+        assert rows_of(sums) == rows_of(expected)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from bookyield.operators.graphs import connected_components, trace_to_roots
 from bookyield.operators.percentiles import exact_percentiles
+from bookyield.operators.reuse import end_pass
 from bookyield.operators.timeline import along_timeline
+from bookyield.session import temporary_settings
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -58,7 +60,8 @@ def test_percentiles_equal_numpy(spark):
     )
 
 
-def test_components_equal_a_search_on_a_long_chain_a_star_and_scattered_edges(spark):
+@pytest.mark.parametrize("edges_per_batch", [1, 10_000])
+def test_components_equal_a_search_on_a_long_chain_a_star_and_scattered_edges(spark, edges_per_batch):
     random = Random(3)
     edges = [(node, node + 1) for node in range(300)] + [(1000, 1001 + leaf) for leaf in range(200)]
     edges += [(2000 + random.randrange(300), 2000 + random.randrange(300)) for _ in range(160)] + edges[:20]
@@ -69,7 +72,8 @@ def test_components_equal_a_search_on_a_long_chain_a_star_and_scattered_edges(sp
             component.update(dict.fromkeys(merged, merged))
 
     given = [{"node": left, "neighbour": right} for left, right in [*edges, (5000, 5000), (5001, None)]]
-    labelled = connected_components(spark.createDataFrame(pa.Table.from_pylist(given)))
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_batch)}):
+        labelled = connected_components(spark.createDataFrame(pa.Table.from_pylist(given)))
     found = labelled.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, set(component.values())))
     assert all(label in nodes for label, nodes in found)
@@ -92,3 +96,12 @@ def test_roots_equal_a_walk_on_chains_trees_and_cycles(spark):
     nodes = spark.createDataFrame(pa.table({"node": list(parents), "parent": list(parents.values())}))
     traced = trace_to_roots(nodes).select("node", F.col("root.node").alias("root"), "steps")
     assert rows_of(traced) == rows_of([(node, *walk(node)) for node in parents])
+
+
+def test_size_estimates_and_tasks_do_not_grow_with_the_passes_of_a_loop(spark, capsys):
+    rows = spark.range(100)
+    for _ in range(4):
+        rows, even = end_pass(rows.union(rows).join(rows, "id").distinct(), F.col("id") % 2 == 0)
+    rows.explain("cost")
+    assert "sizeInBytes=800.0 B" in capsys.readouterr().out
+    assert (even, rows.rdd.getNumPartitions()) == (50, 1)

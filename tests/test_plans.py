@@ -1,7 +1,6 @@
 """Properties of the physical plans that decide whether a job survives large and skewed data."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,6 +11,7 @@ from bookyield.cli import named_queries
 from bookyield.operators.keys import lookup, only_keys
 from bookyield.plans import silver
 from bookyield.quality import schemas
+from bookyield.session import temporary_settings
 from bookyield.sinks import layout
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources.inputs import Inputs, ParsedInputs
@@ -27,20 +27,9 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
-            spark.conf.unset(key)
-
-
 @pytest.fixture(autouse=True)
 def unabridged_plans(spark):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "1000"}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "1000"}):
         yield
 
 
@@ -88,7 +77,7 @@ def test_the_high_water_mark_reaches_the_scan(spark, warehouse, small_tables):
 
 def test_a_channel_map_beyond_the_broadcast_threshold_is_shuffled(spark, small_tables):
     assert "BroadcastHashJoin" in final_plan(Inputs(spark, small_tables).bookings())
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10"}):
         assert "Broadcast" not in final_plan(Inputs(spark, small_tables).bookings())
 
 
@@ -106,7 +95,7 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, how):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
-    with settings(spark, small_cluster):
+    with temporary_settings(spark, small_cluster):
         assert "skew=true" in final_plan(lookup(rows, sizes, ["key"], how).groupBy("key").sum())
         assert "skew=true" not in final_plan(rows.join(sizes, "key", how).groupBy("key").sum())
 
@@ -114,6 +103,8 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, how):
 def test_a_merge_reads_only_the_stored_rows_of_its_keys(spark, warehouse):
     table = warehouse.keyed_table(layout.MEETING_SEATS)
     table.upsert(spark.range(100).toDF("event_uri"))
+    assert "Exchange" not in final_plan(table.read())
+    table.upsert(spark.range(50).toDF("event_uri"))
     plan = final_plan(table.matching(spark.range(3).toDF("event_uri")))
     assert plan.rindex("Window") < plan.index("LeftSemi")
 
@@ -122,7 +113,7 @@ def test_a_merge_reads_only_the_stored_rows_of_its_keys(spark, warehouse):
 def test_wanted_keys_are_broadcast_only_if_they_measure_less_than_the_limit(spark, limit, join):
     rows = spark.range(20).select("id", (F.col("id") % 10).alias("key"))
     wanted = spark.sql("SELECT * FROM VALUES (1), (1), (4), (NULL), (77) AS wanted(key)")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = only_keys(rows, wanted.select(F.col("key").cast("bigint")), limit)
         assert join in final_plan(found)
     assert rows_of(found) == rows_of([(1, 1), (11, 1), (4, 4), (14, 4)])
