@@ -19,13 +19,15 @@ from bookyield.session import build_session
 from bookyield.sinks import layout
 from bookyield.sinks.csv_files import export_csv
 from bookyield.sinks.warehouse import Warehouse
-from bookyield.sources import landing
+from bookyield.sources import landing, manifests, web
 from bookyield.sources.inputs import Inputs, ParsedInputs, StoredInputs
 from bookyield.streaming import queries as streaming_queries
 from bookyield.streaming.ingest import ingest_webhooks
 from bookyield.streaming.launch import LIVE_TABLES, follow
 from bookyield.streaming.runner import AVAILABLE_NOW, EVERY_MINUTE
 
+_FEED_COLUMNS = "account_id bigint, base_url string"
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query that runs on a folder of input tables."""
@@ -63,12 +65,25 @@ def _ingest_webhooks(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _ingest_spend(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the spend files that a feed's manifest lists into bronze."""
-    run_at = options.run_at or datetime.now(timezone.utc)
-    run, served = landing.read_feed_mirror(spark, options.feed, options.base_url, options.account_id, run_at)
+    """Load the spend files that a feed's manifest lists from its folder or bucket into bronze."""
+    run, served = landing.read_feed_mirror(spark, options.feed, options.base_url, options.account_id, options.run_at)
     bronze.ingest_spend(_warehouse(spark, options), run, served)
 
 
+def _download_spend(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Download the manifests of many feeds, and the spend files that they list, into bronze."""
+    feeds = spark.read.csv(options.feeds, _FEED_COLUMNS, header=True, enforceSchema=False, mode="FAILFAST")
+    runs = web.request_manifests(feeds, options.run_at)
+    bronze.ingest_spend(_warehouse(spark, options), runs, web.request_files(manifests.entries(runs)))
+
+
+def _retry_spend(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Download the spend files that failed before, and list those that are still missing."""
+    warehouse = _warehouse(spark, options)
+    bronze.retry_spend(warehouse, web.request_files, options.run_at)
+    _deliver(bronze.open_failures(warehouse), options)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest what waits in a folder of input tables, then update silver and gold."""
     warehouse, inputs = _warehouse(spark, options), Inputs(spark, options.inputs)
@@ -83,7 +98,7 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Update silver and gold from what bronze holds."""
     channel_map = Inputs(spark, options.inputs)["channel_map"]
     select = silver.missing_downloads if options.catch_up else silver.newer_downloads
-    tables = refresh.rebuild(_warehouse(spark, options), channel_map, select, options.only_status)
+    tables = refresh.rebuild(_warehouse(spark, options), channel_map, select, options.only_status, options.parsed)
     _deliver(tables.cost_per_booking, options)
 
 
@@ -143,6 +158,11 @@ def _add_trigger(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--trigger", default=EVERY_MINUTE, help=f"an interval, or {AVAILABLE_NOW} to catch up and end")
 
 
+def _add_clock(parser: argparse.ArgumentParser) -> None:
+    now = datetime.now(timezone.utc)
+    parser.add_argument("--run-at", type=_instant, default=now, help="the run's clock; a repeated one doubles nothing")
+
+
 def _add_result(parser: argparse.ArgumentParser) -> None:
     ways = parser.add_mutually_exclusive_group()
     ways.add_argument("--show", type=int, default=50, help="rows to print")
@@ -167,11 +187,14 @@ def _parser() -> argparse.ArgumentParser:
     webhooks.add_argument("--account-id", type=int, help="advertiser of the files outside account_id=<n> subfolders")
     webhooks.add_argument("--record-arrival", action="store_true", help="store each file's size and time")
 
-    spend = command("ingest-spend", _ingest_spend, _add_warehouse)
+    spend = command("ingest-spend", _ingest_spend, _add_warehouse, _add_clock)
     spend.add_argument("--feed", required=True, help="folder or bucket with the feed's manifest and files")
     spend.add_argument("--base-url", required=True, help="address of that folder in the manifest, ending in /")
     spend.add_argument("--account-id", type=int, required=True, help="advertiser that the feed belongs to")
-    spend.add_argument("--run-at", type=_instant, help="the run's clock, by default now; a repeated one loads nothing")
+
+    download = command("download-spend", _download_spend, _add_warehouse, _add_clock)
+    download.add_argument("--feeds", required=True, help="CSV file with the header account_id,base_url")
+    command("retry-spend", _retry_spend, _add_warehouse, _add_clock, _add_result)
 
     whole = command("refresh", _refresh, _add_warehouse, _add_inputs, _add_result)
     whole.add_argument("--landing", help="take webhook files from this folder instead of the input table")
@@ -180,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     rebuild = command("rebuild", _rebuild, _add_warehouse, _add_inputs, _add_result)
     rebuild.add_argument("--catch-up", action="store_true", help="also add downloads older than the high-water mark")
     rebuild.add_argument("--only-status", help="count only bookings with this invitee status in the cost table")
+    rebuild.add_argument("--parsed", action="store_true", help="read the table parsed_webhooks instead of JSON")
 
     command("compact", _compact, _add_warehouse, _add_result)
     command("sql", _sql, _add_warehouse, _add_result).add_argument("statement")

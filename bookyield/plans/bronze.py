@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from bookyield.functions.times import instant, month_of, utc_date, utc_text
-from bookyield.operators.keys import drop_copies
+from bookyield.operators.keys import drop_copies, group_by_text, only_keys
+from bookyield.operators.reuse import materialize
 from bookyield.sinks import layout
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources import manifests
+from bookyield.sources.spend import DOWNLOAD_KEY
 
 _BYTES_PER_MB = 1024 * 1024
 
@@ -40,8 +44,7 @@ def downloads(fetches: DataFrame) -> DataFrame:
 
 def failed_downloads(fetches: DataFrame) -> DataFrame:
     """The `manifests.fetches` that brought no file, with the reason."""
-    failed = fetches.where(~manifests.is_loaded())
-    return failed.select("run_id", "position", "file_url", F.col("result").alias("reason"))
+    return fetches.where(~manifests.is_loaded()).drop("content").withColumnRenamed("result", "reason")
 
 
 def run_report(fetches: DataFrame) -> DataFrame:
@@ -63,12 +66,40 @@ def run_report(fetches: DataFrame) -> DataFrame:
 def ingest_spend(warehouse: Warehouse, runs: DataFrame, served: DataFrame) -> Row:
     """Perform the ingest runs that bronze has no rows of yet, and return the `audit_spend` afterwards.
 
-    Entries that fail are skipped and kept in their own table for a retry. They are stored first, so a job
-    stopped between the two appends still sees the runs as pending.
+    Entries that fail are skipped and kept in their own table for `retry_spend`. They are stored first, so a
+    job stopped between the two appends still sees the runs as pending.
     """
-    table = warehouse.table(layout.RAW_SPEND)
-    fetches = manifests.fetches(table.without_stored(runs, ["run_id"]), served)
+    fetches = manifests.fetches(warehouse.table(layout.RAW_SPEND).without_stored(runs, ["run_id"]), served)
     warehouse.table(layout.FAILED_DOWNLOADS).append_missing(failed_downloads(fetches), ["run_id", "position"])
+    return _append_and_audit(warehouse, fetches)
+
+
+def open_failures(warehouse: Warehouse) -> DataFrame:
+    """The latest failed entry of each file that no download has brought since. Nameless entries stay rejected."""
+    failed = warehouse.table(layout.FAILED_DOWNLOADS).read().where(F.col("name").isNotNull())
+    entry = F.struct("run_at", "run_id", "position", "account_id", "name", "is_fallback_generated", "reason")
+    latest = materialize(group_by_text(failed, "file_url").agg(F.max(entry).alias("last")).select("file_url", "last.*"))
+    loaded = (
+        only_keys(warehouse.table(layout.RAW_SPEND).read().select(*DOWNLOAD_KEY), latest.select("file_url"))
+        .groupBy("file_url")
+        .agg(F.max("download_timestamp").alias("loaded_at"))
+    )
+    still_missing = F.col("loaded_at").isNull() | (F.col("loaded_at") < utc_text(F.col("run_at")))
+    return latest.join(loaded, "file_url", "left").where(still_missing).drop("loaded_at")
+
+
+def retry_spend(warehouse: Warehouse, request: Callable[[DataFrame], DataFrame], retried_at: datetime) -> Row:
+    """Fetch the `open_failures` again, append each file that now loads once, and return the `audit_spend`.
+
+    `request` turns entries into answers shaped like `spend_files`. The downloads are stamped with the time of
+    the retry, because their run's own clock may lie behind silver's high-water mark by now.
+    """
+    entries = open_failures(warehouse).withColumn("run_at", F.greatest("run_at", F.lit(retried_at)))
+    return _append_and_audit(warehouse, entries.join(manifests.responses(request(entries)), "file_url"))
+
+
+def _append_and_audit(warehouse: Warehouse, fetches: DataFrame) -> Row:
+    table = warehouse.table(layout.RAW_SPEND)
     table.append(downloads(fetches))
     audit = audit_spend(warehouse).first()
     log.info("%s now holds %s", table.name, audit.asDict())

@@ -83,7 +83,8 @@ def spend_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_failed_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest entries that cannot be loaded, with the reason, for a retry."""
-    return bronze.failed_downloads(_fetches(Inputs(spark, data_dir)))
+    failed = bronze.failed_downloads(_fetches(Inputs(spark, data_dir)))
+    return failed.select("run_id", "position", "file_url", "reason")
 
 
 def bronze_spend_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,12 +36,15 @@ def rebuild(
     channel_map: DataFrame,
     select: silver.Selector = silver.newer_downloads,
     only_status: str | None = None,
+    parsed: bool = False,
 ) -> GoldTables:
     """Bring silver up to date with the stored bronze tables and rebuild gold.
 
-    `select` picks the spend downloads to add, and `only_status` narrows the bookings of the cost table.
+    `select` picks the spend downloads to add, and `only_status` narrows the bookings of the cost table. With
+    `parsed`, the webhooks come from the live table of their fields, so the rebuild parses no history again.
     """
-    webhook_flat = silver.rebuild_webhooks(warehouse, warehouse.table(layout.RAW_WEBHOOKS).read(), channel_map)
+    webhooks = warehouse.table(layout.PARSED_WEBHOOKS if parsed else layout.RAW_WEBHOOKS).read()
+    webhook_flat = silver.rebuild_webhooks(warehouse, webhooks, channel_map)
     spend_flat = silver.append_spend(warehouse, warehouse.table(layout.RAW_SPEND).read(), select)
     return GoldTables(
         gold.rebuild_daily_calls(warehouse, webhook_flat),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookyield.quality import feeds, schemas, spend, webhooks
+from bookyield.quality import feeds, schemas, spend, timeliness, webhooks
 from bookyield.sources.inputs import Inputs
 
 
@@ -93,3 +93,15 @@ def spend_changed_files(spark: SparkSession, data: str | Inputs) -> DataFrame:
 def manifest_changes(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """What each manifest lists differently from the one before it."""
     return feeds.manifest_changes(Inputs.of(spark, data)["spend_manifests"])
+
+
+def source_freshness(spark: SparkSession, data: str | Inputs) -> DataFrame:
+    """How long each account's webhooks and spend have been silent, and whether that is longer than ever before."""
+    inputs = Inputs.of(spark, data)
+    return timeliness.freshness(inputs.webhooks(), inputs.downloads())
+
+
+def monthly_cost_restatement(spark: SparkSession, data: str | Inputs) -> DataFrame:
+    """How late webhooks and revised spend have changed each channel's monthly cost since the month was closed."""
+    inputs = Inputs.of(spark, data)
+    return timeliness.restatement(inputs.dated_bookings("s3_last_modified"), inputs.downloads())

@@ -11,12 +11,12 @@ from bookyield.functions.text import normalized
 from bookyield.functions.times import month_of
 from bookyield.operators.keys import drop_copies
 from bookyield.operators.reuse import materialize
-from bookyield.operators.timeline import along_timeline
 from bookyield.sinks import layout
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources.spend import (
     DOWNLOAD_KEY,
     document_fault,
+    download_history,
     latest_downloads,
     line_fault,
     usable_downloads,
@@ -58,11 +58,9 @@ def revisions(raw_spend: DataFrame, tolerance: float = 0.005) -> DataFrame:
 
     Whole documents are compared first, so only the few that differ are unpacked and summed.
     """
-    downloads = drop_copies(usable_downloads(raw_spend).drop("account_id"), DOWNLOAD_KEY)
-    hour = F.substring("download_timestamp", 1, len("yyyy-MM-ddTHH"))
     both_sides = F.stack(F.lit(2), F.lit(False), F.col("old_lines"), F.lit(True), F.col("lines"))
     changed = (
-        along_timeline(downloads, ["file_url"], ["download_timestamp"], hour, previous={"old_lines": F.col("lines")})
+        download_history(usable_downloads(raw_spend).drop("account_id"), previous={"old_lines": F.col("lines")})
         .where(F.col("old_lines") != F.col("lines"))
         .select(*DOWNLOAD_KEY, both_sides.alias("is_new", "lines"))
     )

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MANIFEST_NAME = "file_index.json"
+from bookyield.sources.manifests import MANIFEST_NAME, new_runs
 
 # Spark ignores files that are a week older than the newest one; a late copy must still be ingested.
 _ANY_AGE = "36500d"
@@ -92,12 +92,10 @@ def read_feed_mirror(
         F.col("value").alias("content"),
     )
     manifest = spark.read.text(folder, wholetext=True, pathGlobFilter=manifest_name)
-    run = manifest.agg(F.max("value").alias("manifest_json")).select(
-        F.xxhash64(F.lit(base_url), F.lit(run_at)).alias("run_id"),
+    feed = manifest.agg(F.max("value").alias("manifest_json")).select(
         F.lit(account_id).cast("bigint").alias("account_id"),
         F.lit(base_url).alias("base_url"),
-        F.lit(run_at).alias("run_at"),
         F.when(F.col("manifest_json").isNotNull(), _STATUS_OK).alias("http_status"),
         "manifest_json",
     )
-    return run, served
+    return new_runs(feed, run_at), served

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from bookyield.functions.parsing import fenced, parse_object
 from bookyield.functions.times import utc_date
 
 # Feeds name their files by day; a run without a manifest tries the days before its own.
+MANIFEST_NAME = "file_index.json"
 SPEND_FILE_NAME = "spend_data_%s.json"
 FALLBACK_DAYS = 7
 
@@ -17,6 +20,12 @@ FIRST_ERROR_STATUS = 400
 _MANIFEST = "struct<files:array<struct<name:string,url:string,last_modified:string>>>"
 
 
+def new_runs(feeds: DataFrame, run_at: datetime) -> DataFrame:
+    """Add a `run_id` and `run_at` to each feed (account_id, base_url). The same feed and clock give the same run."""
+    clock = F.lit(run_at)
+    return feeds.withColumns({"run_id": F.xxhash64("account_id", "base_url", clock), "run_at": clock})
+
+
 def with_manifest(runs: DataFrame) -> DataFrame:
     """Add `manifest`, a struct with the `files` list; null if the request failed or gave no JSON object."""
     answered = F.col("http_status") < FIRST_ERROR_STATUS

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookyield.functions.parsing import fenced, parse_list
 from bookyield.functions.times import exact_date
-from bookyield.operators.keys import group_by_text
+from bookyield.operators.keys import drop_copies, group_by_text
+from bookyield.operators.timeline import along_timeline
 
 # The columns that identify one download of one file.
 DOWNLOAD_KEY = ["file_url", "download_timestamp"]
@@ -54,6 +57,15 @@ def latest_downloads(usable: DataFrame) -> DataFrame:
     return group_by_text(usable, "file_url").agg(newest.alias("newest")).select("file_url", "newest.*")
 
 
+def download_history(
+    usable: DataFrame, previous: Mapping[str, Column] | None = None, following: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Each of the `usable_downloads` once, with the named values of its file's `previous` and `following` one."""
+    hour = F.substring("download_timestamp", 1, len("yyyy-MM-ddTHH"))
+    distinct = drop_copies(usable, DOWNLOAD_KEY)
+    return along_timeline(distinct, ["file_url"], ["download_timestamp"], hour, previous=previous, following=following)
+
+
 def valid_lines(rows: DataFrame) -> DataFrame:
     """Replace `lines` by a row for each valid one, with its `spend_date`, `marketing_channel` and `spend`."""
     line = F.col("line")

@@ -19,6 +19,7 @@ def spark() -> SparkSession:
         # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "6g",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parent.parent),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

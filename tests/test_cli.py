@@ -10,6 +10,7 @@ from bookyield.cli import main
 from bookyield.sinks import layout
 from bookyield.sinks.warehouse import Warehouse
 from tests.builders import document, line
+from tests.comparison import assert_same_rows
 
 
 def test_files_become_an_exported_cost_table(spark, warehouse, empty_tables, tmp_path):
@@ -57,6 +58,19 @@ def test_a_refresh_prints_the_cost_table(refreshed, small_tables, capsys):
     assert "cost_per_booking" in capsys.readouterr().out
 
 
+def test_a_rebuild_from_parsed_webhooks_gives_the_same_silver(refreshed, small_tables):
+    from_json = refreshed.table(layout.WEBHOOK_FLAT).read()
+    main(["rebuild", *options_for(refreshed, small_tables), "--parsed"])
+    assert_same_rows(refreshed.table(layout.WEBHOOK_FLAT).read(), from_json)
+
+
+def test_the_guessed_files_of_a_feed_that_never_answers_stay_open(warehouse, tmp_path, capsys):
+    (tmp_path / "feeds.csv").write_text("account_id,base_url\n1,nowhere/\n")
+    main(["download-spend", *options_for(warehouse), "--feeds", str(tmp_path / "feeds.csv"), "--run-at", "2025-03-10"])
+    main(["retry-spend", *options_for(warehouse)])
+    assert capsys.readouterr().out.count("no_response") == 7
+
+
 def test_a_result_can_be_counted_under_its_full_name(refreshed, capsys):
     statement = f"SELECT * FROM {refreshed.prefix}_silver.webhook_flat LIMIT 10"
     main(["sql", *options_for(refreshed), statement, "--count"])

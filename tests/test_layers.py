@@ -16,6 +16,7 @@ from bookyield.sinks.tables import MissingTableError, Table
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources import landing
 from bookyield.sources.inputs import Inputs
+from bookyield.sources.manifests import MANIFEST_NAME
 from bookyield.sources.webhooks import CANCELED
 from tests.builders import CHANNEL_MAP, document, download, frame, line, webhook_rows
 from tests.comparison import assert_same_rows, rows_of, run_sql
@@ -42,7 +43,7 @@ def stored(warehouse, spec, *columns):
 
 def test_a_feed_folder_is_loaded_by_its_manifest_and_a_run_only_once(spark, warehouse, tmp_path):
     files = [{"name": "a.json"}, {"name": "b.json", "url": "feed/a.json"}, {"name": "gone.json", "url": None}, {}]
-    (tmp_path / landing.MANIFEST_NAME).write_text(json.dumps({"files": files}, indent=2))
+    (tmp_path / MANIFEST_NAME).write_text(json.dumps({"files": files}, indent=2))
     (tmp_path / "a.json").write_bytes("é€".encode())
     (tmp_path / "unlisted.json").write_text("[]")
     for _ in range(2):
@@ -60,7 +61,7 @@ def test_a_feed_folder_is_loaded_by_its_manifest_and_a_run_only_once(spark, ware
 )
 def test_only_a_missing_or_unreadable_manifest_falls_back_to_seven_days(spark, warehouse, tmp_path, manifest, days):
     if manifest:
-        (tmp_path / landing.MANIFEST_NAME).write_text(manifest)
+        (tmp_path / MANIFEST_NAME).write_text(manifest)
     for day in range(1, 12):
         (tmp_path / f"spend_data_2025-03-{day:02d}.json").write_text("[]")
     bronze.ingest_spend(warehouse, *landing.read_feed_mirror(spark, str(tmp_path), "feed/", 1, RUN_AT))

@@ -6,6 +6,7 @@ from itertools import accumulate
 import pytest
 
 from bookyield.quality import queries as checks
+from bookyield.quality import timeliness
 from bookyield.reports import queries, spend
 from bookyield.sources.inputs import Inputs
 from bookyield.sources.webhooks import CANCELED, CREATED, NO_SHOW
@@ -90,3 +91,37 @@ def test_carryover_equals_the_recurrence_over_many_years(spark, tmp_path, retent
     carried = accumulate(amounts, lambda before, today: today + retention * before)
     result = spend.carryover(inputs.current_spend(), retention).select("day", "spend", "carried_spend")
     assert_same_rows(result, list(zip(days, amounts, carried, strict=True)))
+
+
+def test_a_source_is_stale_once_it_is_silent_for_longer_than_ever_before(spark, tmp_path):
+    def spend_on(account_id: int, *days: int) -> dict:
+        return download("a", "t", [line(1, f"2025-02-{day:02d}") for day in days] + [line(1, "2031-01-01")], account_id)
+
+    webhooks = webhook_rows(document("a", at=march(1)), document("b", at="soon"), "cut {")
+    downloads = [spend_on(1, 1, 2, 9), spend_on(2, 1, 2, 8), spend_on(3, 1, 2, 3)]
+    inputs = Inputs(spark, write_inputs(tmp_path, raw_webhooks=webhooks, raw_campaign_data=downloads))
+    assert rows_of(checks.source_freshness(spark, inputs).drop("last_day")) == [
+        (1, "spend", 6, 0, False),
+        (1, "webhooks", 0, 0, False),
+        (2, "spend", 5, 1, False),
+        (3, "spend", 0, 6, True),
+    ]
+    much_later = timeliness.freshness(inputs.webhooks(), inputs.downloads(), today=date(2025, 4, 1))
+    assert all(row.is_stale for row in much_later.collect())
+
+
+def test_a_month_is_restated_by_what_came_after_its_close(spark, tmp_path):
+    arrivals = [None, "2025-04-03T23:59:59Z", "2025-04-04T00:00:00Z"]
+    stored = webhook_rows(document("a"), document("b"), document("c"))
+    webhooks = [{**row, "s3_last_modified": arrival} for row, arrival in zip(stored, arrivals, strict=True)]
+    downloads = [
+        download("a", "2025-03-02T06:00:00", [line(1), line(1, channel="withdrawn")]),
+        download("a", "2025-04-03T23:59:59", [line(10)]),
+        download("a", "2025-04-04T00:00:00", [line(30), line(4, channel="video")]),
+        download("a", "2025-04-05T00:00:00", "cut ["),
+    ]
+    data_dir = write_inputs(tmp_path, raw_webhooks=webhooks, raw_campaign_data=downloads * 2)
+    assert rows_of(checks.monthly_cost_restatement(spark, data_dir)) == [
+        ("2025-03", "search", 2, 10.0, 5.0, 3, 30.0, 10.0),
+        ("2025-03", "video", 0, None, None, 0, 4.0, None),
+    ]
