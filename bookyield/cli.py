@@ -30,7 +30,7 @@ _FEED_COLUMNS = "account_id bigint, base_url string"
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every query that runs on a folder of input tables."""
+    """Every query by its name."""
     return {
         name: function
         for module in (plan_queries, streaming_queries, quality_queries, report_queries, model_queries)
@@ -126,8 +126,6 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named job, check, report or model on a folder of input tables or on a warehouse."""
     query, data = named_queries()[options.name], options.inputs
     if options.warehouse:
-        if query.__module__ == plan_queries.__name__:
-            raise SystemExit(f"{options.name} builds its own tables from a folder; leave out --warehouse.")
         data = (ParsedInputs if options.parsed else StoredInputs)(spark, options.inputs, _warehouse(spark, options))
     elif options.parsed:
         raise SystemExit("--parsed needs the --warehouse that holds the parsed tables.")

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookyield.functions.parsing import json_kind
 from bookyield.operators.reuse import materialize
-from bookyield.session import default_settings
+from bookyield.session import temporary_settings
 
-# A repeated key is legal JSON; as in `from_json`, its last value counts.
-_PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+def repeated_keys_allowed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Use `shape_of` and `json_paths` inside this block, or objects that repeat a key count as unreadable.
+
+    A repeated key is legal JSON; as in `from_json`, its last value counts.
+    """
+    return temporary_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
 
 
 def _children(enter_lists: bool) -> Column:
@@ -57,10 +63,9 @@ def json_paths(objects: DataFrame, text: str, enter_lists: bool) -> DataFrame:
     ancestors = F.array_compact(F.array_append("ancestors", F.col("field_path"))).alias("ancestors")
     is_container = F.col("kind").isin("object", "list") if enter_lists else F.col("kind") == "object"
     levels = []
-    with default_settings(objects.sparkSession, _PARSER_SETTINGS):
-        while not levels or not containers.isEmpty():
-            inside = containers.select(*others, ancestors, F.inline(_children(enter_lists)))
-            level = materialize(inside.withColumn("kind", json_kind(F.col("value"))))
-            levels.append(level.drop("value"))
-            containers = level.where(is_container)
+    while not levels or not containers.isEmpty():
+        inside = containers.select(*others, ancestors, F.inline(_children(enter_lists)))
+        level = materialize(inside.withColumn("kind", json_kind(F.col("value"))))
+        levels.append(level.drop("value"))
+        containers = level.where(is_container)
     return reduce(DataFrame.union, levels)

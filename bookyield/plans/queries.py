@@ -1,6 +1,7 @@
-"""The table-building jobs, each run on a folder of input tables and returning its result.
+"""The table-building jobs, each run on a folder of input tables or a warehouse and returning its result.
 
-Jobs that store tables do so in a new scratch warehouse in the shared folder.
+These are trial runs: whatever they store goes to a new scratch warehouse in the shared folder. To change a real
+warehouse, give it to the functions that they call, as the commands `refresh` and `rebuild` do.
 """
 
 from __future__ import annotations
@@ -8,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +16,6 @@ from bookyield.plans import adhoc, bronze, current_state, gold, refresh, silver
 from bookyield.session import scratch_folder
 from bookyield.sinks import layout
 from bookyield.sinks.csv_files import export_csv, read_export
-from bookyield.sinks.tables import MissingTableError
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources import landing, manifests
 from bookyield.sources.inputs import Inputs
@@ -43,7 +42,7 @@ CONTACT_COLUMNS = (
 
 
 def _webhook_flat(inputs: Inputs, columns: Sequence[str]) -> DataFrame:
-    return silver.flatten_webhooks(inputs["raw_webhooks"], inputs["channel_map"], columns)
+    return silver.flatten_webhooks(inputs.webhooks(), inputs["channel_map"], columns)
 
 
 def _fetches(inputs: Inputs) -> DataFrame:
@@ -58,124 +57,124 @@ def _replay_spend(inputs: Inputs, cutoffs: Sequence[date], select: silver.Select
     return silver.append_spend(warehouse, raw_spend, select)
 
 
-def landing_folder_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_folder_listing(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """The webhook files that wait to be ingested, with their sizes."""
-    return landing.file_sizes(Inputs(spark, data_dir)["webhook_files"])
+    return landing.file_sizes(Inputs.of(spark, data)["webhook_files"])
 
 
-def manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def manifest_entries(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """The files that each pending ingest run will try to fetch."""
-    entries = manifests.entries(Inputs(spark, data_dir)["spend_manifests"])
+    entries = manifests.entries(Inputs.of(spark, data)["spend_manifests"])
     return entries.where(F.col("name").isNotNull()).drop("account_id", "run_at")
 
 
-def bronze_spend_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_spend_ingest(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Perform all pending ingest runs and return the downloads they append to bronze."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.scratch(spark)
     bronze.ingest_spend(warehouse, inputs["spend_manifests"], inputs["spend_files"])
     return warehouse.table(layout.RAW_SPEND).read().drop("load_date", "account_id", "run_id")
 
 
-def spend_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_run_report(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """How many of its listed files each ingest run loads, and how it ends."""
-    return bronze.run_report(_fetches(Inputs(spark, data_dir)))
+    return bronze.run_report(_fetches(Inputs.of(spark, data)))
 
 
-def spend_failed_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_failed_downloads(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """The manifest entries that cannot be loaded, with the reason, for a retry."""
-    failed = bronze.failed_downloads(_fetches(Inputs(spark, data_dir)))
+    failed = bronze.failed_downloads(_fetches(Inputs.of(spark, data)))
     return failed.select("run_id", "position", "file_url", "reason")
 
 
-def bronze_spend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_spend_audit(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Totals of the bronze spend table, as a check after a load; raises if there is no such table."""
-    try:
-        raw_spend = Inputs(spark, data_dir)["raw_campaign_data"]
-    except AnalysisException as error:
-        raise MissingTableError(f"There is no bronze spend table to audit in {data_dir}.") from error
-    return bronze.spend_totals(raw_spend)
+    return bronze.spend_totals(Inputs.of(spark, data)["raw_campaign_data"])
 
 
-def spend_file_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_file_sample(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """The five newest bronze spend files, as a check after a load."""
-    return bronze.newest_spend_files(Inputs(spark, data_dir)["raw_campaign_data"])
+    return bronze.newest_spend_files(Inputs.of(spark, data)["raw_campaign_data"])
 
 
-def bronze_webhook_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_webhook_compaction(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Compact the bronze webhooks by month of arrival and summarize the rewritten table."""
-    compacted = bronze.compact_webhooks(Warehouse.scratch(spark), Inputs(spark, data_dir)["raw_webhooks"])
+    compacted = bronze.compact_webhooks(Warehouse.scratch(spark), Inputs.of(spark, data)["raw_webhooks"])
     return bronze.monthly_volume(compacted)
 
 
-def silver_webhook_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_webhook_flat(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Rebuild the flat table of bookings made on tracked pages."""
-    inputs = Inputs(spark, data_dir)
-    return silver.rebuild_webhooks(Warehouse.scratch(spark), inputs["raw_webhooks"], inputs["channel_map"])
+    inputs = Inputs.of(spark, data)
+    return silver.rebuild_webhooks(Warehouse.scratch(spark), inputs.webhooks(), inputs["channel_map"])
 
 
-def silver_spend_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_spend_flat(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Load all spend documents into the flat table of spend lines."""
-    raw_spend = Inputs(spark, data_dir)["raw_campaign_data"]
+    raw_spend = Inputs.of(spark, data)["raw_campaign_data"]
     return silver.append_spend(Warehouse.scratch(spark), raw_spend, silver.all_downloads)
 
 
-def silver_spend_incremental(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = LOAD_CUTOFFS) -> DataFrame:
+def silver_spend_incremental(
+    spark: SparkSession, data: str | Inputs, cutoffs: Sequence[date] = LOAD_CUTOFFS
+) -> DataFrame:
     """Replay the spend history, each run appending what is newer than silver's high-water mark."""
-    return _replay_spend(Inputs(spark, data_dir), cutoffs, silver.newer_downloads)
+    return _replay_spend(Inputs.of(spark, data), cutoffs, silver.newer_downloads)
 
 
-def silver_spend_catch_up(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = LOAD_CUTOFFS) -> DataFrame:
+def silver_spend_catch_up(
+    spark: SparkSession, data: str | Inputs, cutoffs: Sequence[date] = LOAD_CUTOFFS
+) -> DataFrame:
     """Replay the spend history, each run appending every download that silver lacks, late ones too."""
-    return _replay_spend(Inputs(spark, data_dir), cutoffs, silver.missing_downloads)
+    return _replay_spend(Inputs.of(spark, data), cutoffs, silver.missing_downloads)
 
 
-def spend_current_upsert(spark: SparkSession, data_dir: str, cutoff: date = LOAD_CUTOFFS[-1]) -> DataFrame:
+def spend_current_upsert(spark: SparkSession, data: str | Inputs, cutoff: date = LOAD_CUTOFFS[-1]) -> DataFrame:
     """Merge the downloads loaded up to `cutoff`, then the rest, into the table of current spend."""
-    warehouse, raw_spend = Warehouse.scratch(spark), Inputs(spark, data_dir)["raw_campaign_data"]
+    warehouse, raw_spend = Warehouse.scratch(spark), Inputs.of(spark, data)["raw_campaign_data"]
     current_state.merge_current_spend(warehouse, raw_spend.where(F.col("load_date") <= cutoff))
     return current_state.merge_current_spend(warehouse, raw_spend.where(F.col("load_date") > cutoff))
 
 
-def booking_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_state_merge(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Build each booking's current state from bronze, then merge in the webhooks that have just landed."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.scratch(spark)
     stored, landed = inputs["raw_webhooks"], as_bronze_rows(inputs["webhook_files"])
     current_state.merge_booking_state(warehouse, stored, inputs["channel_map"], lambda: stored)
     return current_state.merge_booking_state(warehouse, landed, inputs["channel_map"], lambda: stored)
 
 
-def gold_daily_calls_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_daily_calls_by_source(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Rebuild the table of booked calls per meeting day and channel."""
-    webhook_flat = _webhook_flat(Inputs(spark, data_dir), gold.UNDATED_COLUMNS)
+    webhook_flat = _webhook_flat(Inputs.of(spark, data), gold.UNDATED_COLUMNS)
     return gold.rebuild_daily_calls(Warehouse.scratch(spark), webhook_flat)
 
 
-def gold_daily_calls_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_daily_calls_incremental(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Store the daily calls of bronze, then add the webhooks that have just landed as one more batch."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.scratch(spark)
     landed = silver.flatten_webhooks(as_bronze_rows(inputs["webhook_files"]), inputs["channel_map"], gold.CALL_COLUMNS)
     gold.add_daily_calls(warehouse, _webhook_flat(inputs, gold.CALL_COLUMNS), batch=0)
     return gold.add_daily_calls(warehouse, landed, batch=1)
 
 
-def gold_cost_per_booking_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_cost_per_booking_by_channel(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Rebuild the table of all-time bookings, spend and cost per booking for each channel."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     webhook_flat = _webhook_flat(inputs, ["marketing_campaign"])
-    spend_flat = silver.flatten_spend(inputs["raw_campaign_data"])
+    spend_flat = silver.flatten_spend(inputs.downloads())
     return gold.rebuild_cost_per_booking(Warehouse.scratch(spark), webhook_flat, spend_flat)
 
 
-def cost_per_active_booking(spark: SparkSession, data_dir: str, status: str = "active") -> DataFrame:
+def cost_per_active_booking(spark: SparkSession, data: str | Inputs, status: str = "active") -> DataFrame:
     """The cost table, counting only the bookings that were created with this invitee status."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     webhook_flat = _webhook_flat(inputs, ["marketing_campaign", "invitee_status"])
-    return gold.cost_per_booking(webhook_flat, silver.flatten_spend(inputs["raw_campaign_data"]), status)
+    return gold.cost_per_booking(webhook_flat, silver.flatten_spend(inputs.downloads()), status)
 
 
-def landing_to_gold_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def landing_to_gold_refresh(spark: SparkSession, data: str | Inputs, warehouse: Warehouse | None = None) -> DataFrame:
     """Take over the bronze history, ingest everything that waits, rebuild gold and return the cost table."""
-    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    inputs, warehouse = Inputs.of(spark, data), warehouse or Warehouse.scratch(spark)
     refresh.start_from_history(warehouse, inputs["raw_webhooks"], inputs["raw_campaign_data"])
     return refresh.refresh(
         warehouse,
@@ -186,22 +185,22 @@ def landing_to_gold_refresh(spark: SparkSession, data_dir: str, warehouse: Wareh
     ).cost_per_booking
 
 
-def adhoc_sql_query(spark: SparkSession, data_dir: str, statement: str = BOOKINGS_PREVIEW) -> DataFrame:
+def adhoc_sql_query(spark: SparkSession, data: str | Inputs, statement: str = BOOKINGS_PREVIEW) -> DataFrame:
     """Answer a SQL statement over the three layers; by default, preview the newest bookings."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     tables = adhoc.derived_layers(inputs["raw_webhooks"], inputs["raw_campaign_data"], inputs["channel_map"])
     return adhoc.run_statement(spark, statement, tables)
 
 
-def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_profile(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """The numbers of rows and columns of the two silver and the two gold tables."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return adhoc.profile_derived_layers(inputs["raw_webhooks"], inputs["raw_campaign_data"], inputs["channel_map"])
 
 
-def result_csv_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def result_csv_export(spark: SparkSession, data: str | Inputs, folder: str | None = None) -> DataFrame:
     """Export the contact list of all bookings as CSV and return what reads back from the files."""
-    contacts = _webhook_flat(Inputs(spark, data_dir), CONTACT_COLUMNS)
+    contacts = _webhook_flat(Inputs.of(spark, data), CONTACT_COLUMNS)
     folder = folder or scratch_folder(spark, "contacts")
     export_csv(contacts, folder)
     return read_export(spark, folder, contacts.schema)

@@ -13,7 +13,7 @@ from bookyield.operators.reuse import cached, materialize, measure
 from bookyield.sinks import layout
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources.spend import DOWNLOAD_KEY, document_fault, with_lines
-from bookyield.sources.webhooks import CREATED, UNTRACKED_CHANNEL, documents, is_event, with_channel
+from bookyield.sources.webhooks import UNTRACKED_CHANNEL, creations, with_channel
 
 # Picks the bronze downloads that a run adds to the silver spend of a warehouse.
 Selector = Callable[[Warehouse, DataFrame], DataFrame]
@@ -69,9 +69,9 @@ def flatten_webhooks(
     the channel 'other'.
     """
     fields = [name for name in columns if name != "marketing_campaign"]
-    creations = documents(raw_webhooks, "webhook_event_type", "event_type_uri", *fields).where(is_event(CREATED))
+    created = creations(raw_webhooks, "event_type_uri", *fields)
     return (
-        with_channel(creations, channel_map, "left" if keep_untracked else "inner")
+        with_channel(created, channel_map, "left" if keep_untracked else "inner")
         .withColumn("marketing_campaign", F.coalesce("marketing_channel", F.lit(UNTRACKED_CHANNEL)))
         .select(*columns)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookyield.functions.times import utc_date
-from bookyield.operators.json_paths import json_paths, shape_of
+from bookyield.operators.json_paths import json_paths, repeated_keys_allowed, shape_of
 from bookyield.sources.webhooks import documents
 
 
@@ -20,15 +20,16 @@ def inferred_schema(files: DataFrame) -> DataFrame:
     def only(*kinds: str) -> Column:
         return (F.size("kinds") > 0) & F.forall("kinds", lambda kind: kind.isin(*kinds))
 
-    examples = (
-        documents(files.select(F.col("content").alias("raw_json")))
-        .groupBy(shape_of(F.col("raw_json"), enter_lists=True))
-        .agg(F.any_value("raw_json").alias("example"))
-        .select("example")
-    )
+    with repeated_keys_allowed(files.sparkSession):
+        examples = (
+            documents(files.select(F.col("content").alias("raw_json")))
+            .groupBy(shape_of(F.col("raw_json"), enter_lists=True))
+            .agg(F.any_value("raw_json").alias("example"))
+            .select("example")
+        )
+        values = json_paths(examples, "example", enter_lists=True)
     leaves = (
-        json_paths(examples, "example", enter_lists=True)
-        .groupBy("field_path")
+        values.groupBy("field_path")
         .agg(F.array_remove(F.collect_set("kind"), "null").alias("kinds"), F.min("ancestors").alias("ancestors"))
         .where(~only("object") & ~only("list"))
     )
@@ -70,9 +71,10 @@ def stored_shapes(raw_webhooks: DataFrame) -> DataFrame:
 def schema_drift(raw_webhooks: DataFrame) -> DataFrame:
     """When each field was first and last seen with each JSON kind; two kinds for a path mean a change."""
     kind = F.when(F.col("kind").isin("integer", "fraction"), "number").otherwise(F.col("kind"))
+    with repeated_keys_allowed(raw_webhooks.sparkSession):
+        values = json_paths(stored_shapes(raw_webhooks), "example", enter_lists=False)
     return (
-        json_paths(stored_shapes(raw_webhooks), "example", enter_lists=False)
-        .withColumn("json_kind", kind)
+        values.withColumn("json_kind", kind)
         # A key with a dot in it can give one document the same path twice.
         .dropDuplicates(["shape", "field_path", "json_kind"])
         .groupBy("field_path", "json_kind")

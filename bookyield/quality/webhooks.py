@@ -18,6 +18,7 @@ from bookyield.sources.webhooks import (
     NO_SHOW,
     TRACKING_TAGS,
     UNTRACKED_CHANNEL,
+    creations,
     documents,
     is_event,
     tracked_creations,
@@ -163,8 +164,7 @@ def unmapped_pages(raw_webhooks: DataFrame, channel_map: DataFrame) -> DataFrame
     """Booking pages that the channel map lacks. Many tagged bookings suggest a campaign nobody has mapped."""
     booking = ["event_type_uri", "invitee_uri"]
     return (
-        documents(raw_webhooks, "webhook_event_type", *booking, "utm_source", "created_at")
-        .where(is_event(CREATED))
+        creations(raw_webhooks, *booking, "utm_source", "created_at")
         .dropna(subset=booking)
         .join(channel_map, "event_type_uri", "left_anti")
         .groupBy(*booking)

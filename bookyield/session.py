@@ -11,9 +11,10 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# These cannot be changed once the session runs.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # No result depends on the zone; it only decides how instants are printed.
+    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -22,28 +23,27 @@ _STARTUP_SETTINGS = {
 }
 
 
-def small_file_settings(spark: SparkSession) -> dict[str, str]:
-    """What reading folders of webhook files needs; they weigh about a kilobyte each."""
-    return {
-        # At the default of 4 MB a task would get only 32 files.
+def _left_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
+def recommend_settings(spark: SparkSession) -> None:
+    """Fit the way files are divided among tasks to small documents, unless the session has chosen its own."""
+    recommended = {
+        # At the default of 4 MB a task gets only 32 webhook files, but at least 25,000 compressed webhook rows.
         "spark.sql.files.openCostInBytes": "256k",
         # Spark would start a task for each file of a micro-batch merely to learn its size.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }
-
-
-def _left_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
-    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    for key, value in _left_unset(spark, recommended).items():
+        spark.conf.set(key, value)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session that suits the jobs; `settings` override every default."""
     builder = SparkSession.builder.appName("bookyield").config(map=_STARTUP_SETTINGS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    # No result depends on the zone; it only decides how instants are printed.
-    recommended = {"spark.sql.session.timeZone": "UTC", **small_file_settings(spark)}
-    for key, value in _left_unset(spark, recommended).items():
-        spark.conf.set(key, value)
+    recommend_settings(spark)
     return spark
 
 

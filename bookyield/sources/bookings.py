@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bookyield.functions.times import utc_date
 from bookyield.operators.keys import group_by_text
-from bookyield.sources.webhooks import CANCELED, CREATED, NO_SHOW, documents, is_event, with_channel
+from bookyield.sources.webhooks import CANCELED, CREATED, NO_SHOW, creations, documents, is_event, with_channel
 
 
 def _outcomes() -> dict[str, tuple[Column, list[str]]]:
@@ -35,7 +35,8 @@ def bookings(webhooks: DataFrame, channel_map: DataFrame | None, *names: str) ->
     outcomes = {name: outcome for name, outcome in _outcomes().items() if name in names}
     columns = [name for name in dict.fromkeys(names) if name not in outcomes]
     outcome_fields = (field for _, fields in outcomes.values() for field in fields)
-    events = documents(webhooks, "webhook_event_type", "invitee_uri", "event_type_uri", *columns, *outcome_fields)
+    parse = documents if outcomes else creations
+    events = parse(webhooks, "webhook_event_type", "invitee_uri", "event_type_uri", *columns, *outcome_fields)
     creates = is_event(CREATED)
     if channel_map is not None:
         events = with_channel(events, channel_map, "left")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from bookyield.session import recommend_settings
 from bookyield.sinks import layout
-from bookyield.sinks.tables import STREAM_OPTIONS
+from bookyield.sinks.tables import STREAM_OPTIONS, MissingTableError
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources import bookings, spend
 
@@ -41,11 +43,17 @@ class Inputs:
 
     @staticmethod
     def of(spark: SparkSession, data: str | Inputs) -> Inputs:
-        """Queries take either the path of a folder or ready inputs."""
+        """Queries take either the path of a folder or ready inputs, and any session."""
+        recommend_settings(spark)
         return data if isinstance(data, Inputs) else Inputs(spark, data)
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
+        try:
+            return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                raise MissingTableError(f"Table {table} does not exist in {self.folder}.") from error
+            raise
 
     def stream(self, table: str) -> DataFrame:
         """A table as a stream of its present and future files."""

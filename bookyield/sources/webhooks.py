@@ -28,6 +28,7 @@ TRACKING_TAGS = ("utm_campaign", "utm_source", "utm_medium", "utm_content", "utm
 
 _ANSWERS = "array<struct<question:string,answer:string>>"
 _OBJECT = "object"
+_ASCII_ESCAPE = r"\u00"
 
 
 class Field(NamedTuple):
@@ -120,6 +121,17 @@ def is_event(*events: str) -> Column:
     return F.col("webhook_event_type").isin(*events)
 
 
+def creations(webhooks: DataFrame, *names: str) -> DataFrame:
+    """The `documents` that create a booking, on any page.
+
+    Searching a text costs a fraction of parsing it (Palkar and others, "Filter Before You Parse", VLDB 2018), so
+    only texts that hold the event's name, or an escape that could hide one of its letters, are parsed.
+    """
+    if "raw_json" in webhooks.columns:
+        webhooks = webhooks.where(F.col("raw_json").contains(CREATED) | F.col("raw_json").contains(_ASCII_ESCAPE))
+    return documents(webhooks, "webhook_event_type", *names).where(is_event(CREATED))
+
+
 def with_channel(rows: DataFrame, channel_map: DataFrame, how: str = "inner") -> DataFrame:
     """Join each row's `event_type_uri` to its `marketing_channel`.
 
@@ -132,5 +144,4 @@ def with_channel(rows: DataFrame, channel_map: DataFrame, how: str = "inner") ->
 
 def tracked_creations(webhooks: DataFrame, channel_map: DataFrame, *names: str) -> DataFrame:
     """Every stored creation on a mapped booking page, repeats included, with its `marketing_channel`."""
-    parsed = documents(webhooks, "webhook_event_type", "event_type_uri", *names)
-    return with_channel(parsed.where(is_event(CREATED)), channel_map)
+    return with_channel(creations(webhooks, "event_type_uri", *names), channel_map)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bookyield.session import default_settings, small_file_settings, temporary_settings
+from bookyield.session import default_settings, recommend_settings, temporary_settings
 from bookyield.sinks.keyed import KeyedTable
 from bookyield.sinks.tables import Table
 
@@ -23,7 +23,6 @@ AVAILABLE_NOW = "available-now"
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """What a stream starts with unless the session chooses otherwise."""
     return {
-        **small_file_settings(spark),
         # State that never expires outgrows the heap, so it is kept on disk and only its changes are uploaded.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,12 +47,13 @@ def for_each_batch(
             write(rows, batch)
 
     spark = stream.sparkSession
+    recommend_settings(spark)
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
     writer = stream.writeStream.queryName(table.name).outputMode(output_mode).trigger(**timing)
     with default_settings(spark, _stream_settings(spark)):
         query = writer.foreachBatch(write_adaptively).start(checkpointLocation=table.checkpoint)
-        if trigger == AVAILABLE_NOW:
-            query.awaitTermination()
+    if trigger == AVAILABLE_NOW:
+        query.awaitTermination()
     return query
 
 

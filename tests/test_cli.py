@@ -95,7 +95,14 @@ def test_a_named_query_prints_its_rows(spark, small_tables, capsys):
     assert "fallback_files" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("arguments", [["silver_spend_flat", "--warehouse", "anywhere"], ["spend_spikes", "--parsed"]])
-def test_options_that_a_query_would_ignore_are_refused(spark, small_tables, arguments):
+def test_a_trial_run_reads_a_warehouse_and_leaves_it_alone(refreshed, small_tables, capsys):
+    table = refreshed.table(layout.WEBHOOK_FLAT)
+    files = table.read().inputFiles()
+    main(["query", "silver_webhook_flat", *options_for(refreshed, small_tables), "--count"])
+    assert f"|{table.read().count()}|29|" in capsys.readouterr().out.replace(" ", "")
+    assert table.read().inputFiles() == files
+
+
+def test_parsed_tables_are_refused_without_their_warehouse(spark, small_tables):
     with pytest.raises(SystemExit, match="--warehouse"):
-        main(["query", *arguments, "--inputs", small_tables])
+        main(["query", "spend_spikes", "--parsed", "--inputs", small_tables])

@@ -29,7 +29,7 @@ def listing(*names: str | None) -> tuple[int, str]:
 
 
 def download_feeds(warehouse, get: web.Get, run_at: datetime = RUN_AT) -> None:
-    feeds = warehouse.spark.sql("SELECT * FROM VALUES (1L, 'a/'), (1L, 'a/'), (2L, 'b/') AS feeds(account_id, base_url)")
+    feeds = warehouse.spark.sql("VALUES (1L, 'a/'), (1L, 'a/'), (2L, 'b/') AS feeds(account_id, base_url)")
     runs = web.request_manifests(feeds, run_at, get)
     bronze.ingest_spend(warehouse, runs, web.request_files(manifests.entries(runs), get))
 
@@ -62,7 +62,8 @@ def test_a_retry_loads_each_missing_file_once_and_silver_picks_it_up(warehouse):
 
     names = ["fine.json", "healed.json", "flaky.json", "flaky.json", "gone.json"]
     quiet_feed = {"b/file_index.json": listing()}
-    download_feeds(warehouse, serving({"a/file_index.json": listing(*names), "a/fine.json": (200, SPEND), **quiet_feed}))
+    first_day = {"a/file_index.json": listing(*names), "a/fine.json": (200, SPEND), **quiet_feed}
+    download_feeds(warehouse, serving(first_day))
     next_day = {"a/file_index.json": listing("healed.json", "flaky.json"), "a/healed.json": (200, SPEND), **quiet_feed}
     download_feeds(warehouse, serving(next_day), RUN_AT + timedelta(days=1))
     assert silver_files() == [("fine.json",), ("healed.json",)]

@@ -98,6 +98,11 @@ def test_a_landing_folder_is_listed_and_its_schema_inferred(spark, tmp_path):
     }
 
 
+def test_documents_that_repeat_a_key_keep_their_own_shapes(spark):
+    drift = schemas.schema_drift(bronze_webhooks(spark, '{"a": 1, "a": "last"}', '{"b": true, "b": null}'))
+    assert rows_of(drift.drop("first_seen", "last_seen")) == [("a", "string", 1), ("b", "null", 1)]
+
+
 @pytest.mark.parametrize(
     ("select", "expected"),
     [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bookyield.plans import silver
 from bookyield.sources.inputs import Inputs
-from bookyield.sources.webhooks import FIELDS, with_fields
+from bookyield.sources.webhooks import FIELDS, creations, with_fields
 from tests.builders import CHANNEL_MAP, document, download, frame, webhook_rows
 from tests.comparison import assert_same_rows, rows_of
 
@@ -128,6 +128,13 @@ def test_one_parse_equals_a_path_lookup_per_column(spark, medium_tables):
     assert_same_rows(flat.drop("raw_json"), by_path)
 
 
+def test_a_creation_is_found_although_its_name_is_escaped_and_not_merely_by_a_mention(spark):
+    escaped = document("escaped").replace("invitee.created", "invitee\\u002Ecreated")
+    mention = document("mention", "invitee.canceled", name="invitee.created")
+    found = creations(frame(spark, "raw_webhooks", webhook_rows(document("plain"), escaped, mention)), "invitee_uri")
+    assert rows_of(found.select("invitee_uri")) == [("escaped",), ("plain",)]
+
+
 def test_untracked_pages_can_be_kept_as_other(spark):
     webhooks = frame(spark, "raw_webhooks", webhook_rows(document("a"), document("b", channel="unknown")))
     arguments = (webhooks, frame(spark, "channel_map", CHANNEL_MAP), ["invitee_uri", "marketing_campaign"])

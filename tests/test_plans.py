@@ -29,7 +29,8 @@ def final_plan(rows: DataFrame) -> str:
 
 @pytest.fixture(autouse=True)
 def unabridged_plans(spark):
-    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "1000"}):
+    lengths = {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "1000"}
+    with temporary_settings(spark, lengths):
         yield
 
 
