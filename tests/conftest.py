@@ -20,6 +20,10 @@ def spark() -> SparkSession:
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "6g",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parent.parent),
+        # On a local disk the default manager starts several processes for every file of a stream's checkpoint.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
