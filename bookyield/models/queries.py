@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bookyield.models import cancellation, forecast, response, segments, tracking
 from bookyield.reports import ledger
 from bookyield.sources.inputs import Inputs
+from bookyield.sources.spend import tracked_spend
 
 TRAINING_CUTOFF = date(2025, 3, 20)
 FORECAST_START = date(2025, 4, 12)
@@ -43,5 +44,7 @@ def spend_response_model(spark: SparkSession, data: str | Inputs) -> DataFrame:
 
 
 def budget_reallocation(spark: SparkSession, data: str | Inputs) -> DataFrame:
-    """A better split of each account's daily budget, with the bookings expected before and after."""
-    return response.reallocate(response.response_curves(ledger.read(Inputs.of(spark, data))))
+    """A better split of each account's daily budget over the mapped channels, with the bookings to expect."""
+    inputs = Inputs.of(spark, data)
+    spend = tracked_spend(inputs.current_spend(), inputs["channel_map"])
+    return response.reallocate(response.response_curves(ledger.entries(inputs.dated_bookings("account_id"), spend)))

@@ -19,6 +19,8 @@ _ELASTICITIES = [step / 20 for step in range(1, 20)]
 _PRIOR_BOOKINGS = 2
 # Halvings that narrow the search for the common marginal return to the precision of a double.
 _HALVINGS = 60
+# Stands in for a marginal return of zero, which has no logarithm.
+_NO_RETURN = 1e-100
 
 
 def linear_response(ledger: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def response_curves(ledger: DataFrame) -> DataFrame:
     that large accounts do not pass for high returns. It maximises the Poisson likelihood, in which the
     accounts' effectiveness cancels out; all candidates are evaluated in the same pass. Only days with
     positive spend count, and only those within the span of the account's bookings, if it has any. A channel
-    that never brought a booking has no curve: both values are null.
+    that never brought anyone a booking has no elasticity, and an effectiveness of 0.
     """
     account = Window.partitionBy("account_id")
     observed = F.col("day").between(F.min(day_with_bookings()).over(account), F.max(day_with_bookings()).over(account))
@@ -93,7 +95,7 @@ def response_curves(ledger: DataFrame) -> DataFrame:
     best = F.greatest(*(candidate(place, elasticity) for place, elasticity in enumerate(_ELASTICITIES)))
     channels = series.groupBy("marketing_channel").agg(F.when(F.sum("bookings") > 0, best).alias("fit"))
     exposure = F.get("exposures", F.col("fit.place")) + _PRIOR_BOOKINGS * F.col("fit.exposure_per_booking")
-    effectiveness = (F.col("bookings") + _PRIOR_BOOKINGS) / exposure
+    effectiveness = F.coalesce((F.col("bookings") + _PRIOR_BOOKINGS) / exposure, F.lit(0.0))
     fitted = lookup(series, channels, ["marketing_channel"])
     return fitted.select(*SERIES, "daily_spend", "fit.elasticity", effectiveness.alias("effectiveness"))
 
@@ -103,11 +105,12 @@ def reallocate(curves: DataFrame, max_factor: float = 2.0) -> DataFrame:
 
     At the optimum the last unit of money wins equally much on every channel; bisection finds the marginal
     return at which the budget is used up exactly. No channel moves by more than `max_factor` either way,
-    since the curves know nothing far from past spend. Channels without a curve keep what they have.
+    since the curves know nothing far from past spend. A channel that brings nothing is cut first.
     """
-    spend, elasticity = F.col("daily_spend"), F.col("elasticity")
-    log_return = F.log(F.col("effectiveness") * elasticity) + (elasticity - 1) * F.log(spend)
-    own = F.when(elasticity.isNotNull(), F.struct(log_return.alias("log_return"), spend, elasticity))
+    spend, elasticity = F.col("daily_spend"), F.coalesce("elasticity", F.lit(0.0))
+    marginal_return = F.col("effectiveness") * elasticity * F.pow(spend, elasticity - 1)
+    log_return = F.log(F.greatest(marginal_return, F.lit(_NO_RETURN)))
+    own = F.struct(log_return.alias("log_return"), spend, elasticity.alias("elasticity"))
 
     def spend_at(channel: Column, target: Column) -> Column:
         factor = F.exp((channel["log_return"] - target) / (1 - channel["elasticity"]))
@@ -127,9 +130,9 @@ def reallocate(curves: DataFrame, max_factor: float = 2.0) -> DataFrame:
     widest_bounds = F.array(F.array_min(returns), F.array_max(returns))
     target = F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), widest_bounds, halve)
     return (
-        # Only mapped channels have curves, so the channel map bounds an account's list.
+        # An account's list has one entry per channel, so the channel map bounds it.
         curves.withColumn("rivals", F.collect_list(own).over(Window.partitionBy("account_id")))
-        .withColumn("proposed_spend", F.coalesce(spend_at(own, target[0]), spend))
+        .withColumn("proposed_spend", spend_at(own, target[0]))
         .select(
             *SERIES,
             "elasticity",

@@ -147,7 +147,9 @@ def import_history(warehouse: Warehouse, raw_webhooks: DataFrame, raw_spend: Dat
     }
     for spec, rows in history.items():
         table = warehouse.table(spec)
-        if not table.exists():
+        if table.exists():
+            log.info("%s exists, so no history is imported into it", table.name)
+        else:
             table.append(rows)
 
 

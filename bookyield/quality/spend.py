@@ -21,6 +21,7 @@ from bookyield.sources.spend import (
     line_fault,
     usable_downloads,
     valid_lines,
+    with_likely_channel,
     with_lines,
 )
 
@@ -119,9 +120,7 @@ def unmatched_channels(current_spend: DataFrame, channel_map: DataFrame) -> Data
     cost per booking is too low by this spend.
     """
     mapped = channel_map.select(F.col("marketing_campaign").alias("marketing_channel"))
-    spelling = normalized(F.col("marketing_channel"))
-    by_spelling = mapped.groupBy(spelling.alias("spelling")).agg(F.min("marketing_channel").alias("likely_channel"))
-    return (
+    unmatched = (
         current_spend.join(mapped, "marketing_channel", "left_anti")
         .groupBy("marketing_channel")
         .agg(
@@ -130,6 +129,5 @@ def unmatched_channels(current_spend: DataFrame, channel_map: DataFrame) -> Data
             F.min("spend_date").alias("first_date"),
             F.max("spend_date").alias("last_date"),
         )
-        .join(by_spelling, spelling == F.col("spelling"), "left")
-        .drop("spelling")
     )
+    return with_likely_channel(unmatched, channel_map)

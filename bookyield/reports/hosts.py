@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookyield.functions.times import SECONDS_PER_HOUR, hours_between, period_number, utc_date, week_of
-from bookyield.operators.keys import group_by_text
+from bookyield.operators.keys import group_by_text, lookup
+from bookyield.operators.reuse import materialize
 from bookyield.operators.timeline import along_timeline
 from bookyield.sources.bookings import bookings
 
@@ -42,21 +43,28 @@ def double_bookings(host_meetings: DataFrame) -> DataFrame:
     """The `meetings` that overlap others of the same host, with the number of those.
 
     No pairs are formed. A meeting overlaps those that have begun by its end, less those that were over by
-    its start, less itself; both numbers are running counts along the host's starts and ends.
+    its start, less itself; both numbers are running counts along the host's starts and ends. Meetings in the
+    same slot are counted first and share one answer, so a crowded slot is never sorted.
     """
-    meeting = ["host", "event_uri", "start_at", "end_at"]
-    is_start = F.col("is_start")
-    edges = host_meetings.select(*meeting, F.explode(F.lit([True, False])).alias("is_start")).withColumn(
-        "at", F.when(is_start, F.col("start_at")).otherwise(F.col("end_at"))
+    slot = ["host", "start_at", "end_at"]
+    held = materialize(host_meetings.select("event_uri", *slot))
+    is_start, count = F.col("is_start"), F.col("count")
+    edges = (
+        held.groupBy(*slot)
+        .count()
+        .withColumn("is_start", F.explode(F.lit([True, False])))
+        .withColumn("at", F.when(is_start, F.col("start_at")).otherwise(F.col("end_at")))
     )
     counted = along_timeline(
         edges,
         ["host"],
         # At one instant ends come first, so back-to-back meetings do not overlap.
-        ["at", "is_start", "event_uri"],
+        ["at", "is_start", "start_at", "end_at"],
         period_number(F.col("at"), SECONDS_PER_HOUR),
-        running={"begun": is_start.cast("int"), "over": (~is_start).cast("int")},
+        running={"begun": F.when(is_start, count).otherwise(0), "over": F.when(is_start, 0).otherwise(count)},
     )
     overlapping = F.sum(F.when(is_start, -F.col("over")).otherwise(F.col("begun"))) - 1
-    counts = counted.groupBy(*meeting).agg(overlapping.alias("overlapping_meetings"))
-    return counts.where(F.col("overlapping_meetings") > 0)
+    clashes = counted.groupBy(*slot).agg(overlapping.alias("overlapping_meetings"))
+    return lookup(held, clashes.where(F.col("overlapping_meetings") > 0), slot).select(
+        "host", "event_uri", "start_at", "end_at", "overlapping_meetings"
+    )

@@ -57,12 +57,12 @@ class KeyedTable:
 
     def read(self, with_batch: bool = False) -> DataFrame:
         """The current rows; `with_batch` keeps the number of the batch that last changed each."""
-        rows = self._newest(self.changes.read())
+        rows = self._newest()
         return rows if with_batch else rows.drop(BATCH_COLUMN)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The current rows of the keys that `rows` has. Other keys' changes are dropped before any shuffle."""
-        return self._newest(only_keys(self.changes.read(), rows.select(*self.key))).drop(BATCH_COLUMN)
+        return self._newest(rows.select(*self.key)).drop(BATCH_COLUMN)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Replace the stored rows of each key in `rows`, as the given or else the next batch."""
@@ -109,10 +109,13 @@ class KeyedTable:
             WHERE _age = 1
         """
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        if len(self.changes.batches()) <= 1:
-            # After the first load or a compaction nothing is superseded, and reading needs no shuffle.
-            return changes
+    def _newest(self, keys: DataFrame | None = None) -> DataFrame:
+        stored, changes = self.changes.batches(), self.changes.read()
+        if keys is not None:
+            changes = only_keys(changes, keys)
+        if len(stored) == 1:
+            # Nothing is superseded, so no shuffle is needed. The filter hides a batch that has only just arrived.
+            return changes.where(F.col(BATCH_COLUMN) <= stored[0])
         return self.changes.spark.sql(self._select_newest("{changes}"), changes=changes)
 
     def _declare_view(self) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookyield.functions.parsing import fenced, parse_list
+from bookyield.functions.text import normalized
 from bookyield.functions.times import exact_date
 from bookyield.operators.keys import drop_copies, group_by_text
 from bookyield.operators.timeline import along_timeline
@@ -81,3 +82,18 @@ def valid_lines(rows: DataFrame) -> DataFrame:
 def current_spend(downloads: DataFrame) -> DataFrame:
     """What was really spent: the valid lines of each file's latest download that has any."""
     return valid_lines(latest_downloads(usable_downloads(downloads)))
+
+
+def with_likely_channel(spend: DataFrame, channel_map: DataFrame) -> DataFrame:
+    """Add `likely_channel`: the mapped channel that `marketing_channel` names, exactly or but for case and spaces."""
+    written, mapped = F.col("marketing_channel"), F.col("marketing_campaign")
+    spellings = channel_map.groupBy(normalized(mapped).alias("spelling")).agg(F.collect_set(mapped).alias("names"))
+    likely = F.when(F.array_contains("names", written), written).otherwise(F.array_min("names"))
+    joined = spend.join(spellings, normalized(written) == F.col("spelling"), "left")
+    return joined.select(*spend.columns, likely.alias("likely_channel"))
+
+
+def tracked_spend(spend: DataFrame, channel_map: DataFrame) -> DataFrame:
+    """The spend whose bookings can be seen: that on mapped channels, with misspelled names put right."""
+    tracked = with_likely_channel(spend, channel_map).where(F.col("likely_channel").isNotNull())
+    return tracked.drop("marketing_channel").withColumnRenamed("likely_channel", "marketing_channel")

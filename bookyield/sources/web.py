@@ -25,7 +25,10 @@ Get = Callable[[str], tuple[int | None, str | None]]
 
 NO_ANSWER = (None, None)
 
-_REQUESTS_PER_TASK = 4
+# Together these limit the load on the feeds, however large the cluster is.
+_TASKS = 32
+_REQUESTS_PER_TASK = 16
+
 _TIMEOUT_SECONDS = 30
 
 
@@ -51,7 +54,7 @@ def _with_answers(rows: DataFrame, url: Column, get: Get) -> DataFrame:
             return pd.DataFrame(list(pool.map(get, urls)), columns=["http_status", "content"], dtype=object)
 
     # A list of URLs is tiny, so Spark would leave all the waiting to one task.
-    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, url)
+    spread = rows.repartition(min(_TASKS, rows.sparkSession.sparkContext.defaultParallelism), url)
     return materialize(spread.withColumn("answer", request.asNondeterministic()(url)).select(*rows.columns, "answer.*"))
 
 

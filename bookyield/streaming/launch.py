@@ -10,6 +10,8 @@ from bookyield.streaming.runner import EVERY_MINUTE
 LIVE_TABLES = {
     "parsed_webhooks": (live_tables.parsed_webhooks, ["raw_webhooks"]),
     "parsed_downloads": (live_tables.parsed_downloads, ["raw_campaign_data"]),
+    "webhook_quarantine": (live_tables.webhook_quarantine, ["raw_webhooks"]),
+    "spend_quarantine": (live_tables.spend_quarantine, ["raw_campaign_data"]),
     "booking_state": (live_tables.booking_state, ["raw_webhooks", "channel_map"]),
     "current_spend": (live_tables.current_spend, ["raw_campaign_data"]),
     "unique_bookings": (live_tables.unique_bookings, ["raw_webhooks", "channel_map"]),

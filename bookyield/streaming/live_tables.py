@@ -14,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bookyield.functions.times import MICROS_PER_MINUTE, micros_between, period_number
 from bookyield.plans import current_state, gold, silver
+from bookyield.quality import spend as spend_checks
+from bookyield.quality import webhooks as webhook_checks
 from bookyield.sinks import layout
 from bookyield.sinks.keyed import KeyedTable
 from bookyield.sinks.tables import Table
@@ -73,6 +75,26 @@ def parsed_downloads(warehouse: Warehouse, raw_spend: DataFrame, trigger: str =
     return LiveTable(table, [append_to(table, with_lines(raw_spend).drop("raw_json"), trigger, rebalance=False)])
 
 
+def webhook_quarantine(warehouse: Warehouse, webhooks: DataFrame, trigger: str = EVERY_MINUTE) -> LiveTable:
+    """Quarantine unusable webhooks as they arrive, so that each is checked once instead of on every run."""
+
+    def check(rows: DataFrame, _: int) -> None:
+        webhook_checks.quarantine(warehouse, rows)
+
+    table = warehouse.table(layout.WEBHOOK_QUARANTINE)
+    return LiveTable(table, [for_each_batch(table, webhooks, check, trigger)])
+
+
+def spend_quarantine(warehouse: Warehouse, raw_spend: DataFrame, trigger: str = EVERY_MINUTE) -> LiveTable:
+    """Quarantine unusable spend documents and lines as they arrive."""
+
+    def check(rows: DataFrame, _: int) -> None:
+        spend_checks.quarantine(warehouse, rows)
+
+    table = warehouse.table(layout.SPEND_QUARANTINE)
+    return LiveTable(table, [for_each_batch(table, raw_spend, check, trigger)])
+
+
 def booking_state(
     warehouse: Warehouse, webhooks: DataFrame, channel_map: DataFrame, trigger: str = EVERY_MINUTE
 ) -> LiveTable:

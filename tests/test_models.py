@@ -15,7 +15,7 @@ from bookyield.models import cancellation, forecast, queries, response, tracking
 from bookyield.reports.queries import markov_channel_attribution
 from bookyield.sources.inputs import Inputs
 from bookyield.sources.webhooks import CANCELED
-from tests.builders import document, ledger_of, webhook_rows, write_inputs
+from tests.builders import document, download, ledger_of, line, webhook_rows, write_inputs
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
 
@@ -181,10 +181,20 @@ def test_a_proposal_keeps_the_budget_stays_in_bounds_and_never_loses_bookings(sp
     accounts = plan.groupby("account_id").sum(numeric_only=True)
     assert np.allclose(accounts.proposed_spend, accounts.daily_spend)
     assert (accounts.proposed_bookings >= accounts.daily_bookings - 1e-9).all()
-    has_a_choice = plan.groupby("account_id").elasticity.count() > 1
+    channels = plan.groupby("account_id").elasticity
+    has_a_choice = (channels.size() > 1) & (channels.count() > 0)
     assert (accounts.proposed_bookings > accounts.daily_bookings).equals(has_a_choice)
     assert (plan.proposed_spend / plan.daily_spend).between(0.5, 2).all()
-    assert (plan.proposed_spend == plan.daily_spend)[plan.elasticity.isna()].all()
+    fruitless = plan[plan.elasticity.isna()]
+    assert (fruitless.proposed_spend < fruitless.daily_spend).tolist() == has_a_choice[fruitless.account_id].tolist()
+
+
+def test_a_budget_mends_spellings_ignores_unmapped_channels_and_cuts_a_fruitless_one(spark, tmp_path):
+    lines = [line(6), line(4, channel="Search "), line(100, channel="video"), line(7, channel="print")]
+    downloads = [download("a", "t", lines)]
+    data_dir = write_inputs(tmp_path, raw_webhooks=webhook_rows(document("u")), raw_campaign_data=downloads)
+    plan = queries.budget_reallocation(spark, data_dir).select("marketing_channel", "daily_spend", "proposed_spend")
+    assert_same_rows(plan, [("search", 10.0, 20.0), ("video", 100.0, 90.0)])
 
 
 def test_markov_credit_equals_following_the_chain_step_by_step(spark, data_dir):

@@ -34,11 +34,22 @@ def unabridged_plans(spark):
         yield
 
 
+@pytest.fixture
+def checkpointed(spark, monkeypatch) -> list[DataFrame]:
+    """The intermediate results that are checkpointed during a test, whose plans a result no longer shows."""
+    seen, frame_class = [], type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+    monkeypatch.setattr(frame_class, "checkpoint", lambda rows: seen.append(rows) or checkpoint(rows))
+    return seen
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "aligned_cost_per_booking",
         "booking_lead_time",
+        "booking_spend_as_of",
+        "campaign_spend_allocation",
         "cost_per_active_booking",
         "host_double_bookings",
         "monthly_channel_rollup",
@@ -46,13 +57,17 @@ def unabridged_plans(spark):
         "net_cost_per_booking",
         "repeat_booking_cohorts",
         "rolling_cost_per_booking",
+        "spend_reconciliation",
         "spend_revisions",
+        "table_profile",
+        "webhook_delivery_lag",
         "weekly_booking_outcomes",
         "weekly_channel_leaderboard",
     ],
 )
-def test_a_report_scans_each_table_once_without_python_or_pairing_rows(spark, small_tables, name):
-    plan = final_plan(named_queries()[name](spark, small_tables))
+def test_a_report_scans_each_table_once_without_python_or_pairing_rows(spark, small_tables, checkpointed, name):
+    result = named_queries()[name](spark, small_tables)
+    plan = "\n".join(map(final_plan, [*checkpointed, result]))
     scanned = re.findall(r"FileScan .*?/(\w+)\.parquet", plan)
     assert scanned and len(scanned) == len(set(scanned))
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)

@@ -24,6 +24,8 @@ from tests.comparison import assert_same_rows, rows_of, run_sql
 # Each live table and the statement that its rows must match.
 STATEMENTS = {
     "parsed_webhooks": "stream_parsed_webhooks",
+    "webhook_quarantine": "webhook_quarantine",
+    "spend_quarantine": "spend_quarantine",
     "booking_state": "booking_state_merge",
     "current_spend": "spend_current_upsert",
     "unique_bookings": "stream_unique_bookings",
@@ -35,6 +37,13 @@ STATEMENTS = {
     "meeting_seats": "stream_meeting_seats",
 }
 
+# The columns that a table has beyond those of its statement.
+ALSO_STORED = {
+    "booking_state": current_state.TIE_BREAKERS,
+    "webhook_quarantine": ["raw_json"],
+    "spend_quarantine": ["raw_text"],
+}
+
 
 def crash_after_writing(monkeypatch, run) -> None:
     """Stop a stream after its table has taken a batch but before the checkpoint knows."""
@@ -70,8 +79,7 @@ def test_batches_restarts_and_a_crash_do_not_change_a_live_table(
     crash_after_writing(monkeypatch, run)
     arrive(2)
     expected = run_sql(inputs.folder, definitions.statement(STATEMENTS[name]))
-    tie_breakers = current_state.TIE_BREAKERS if name == "booking_state" else ()
-    assert_same_rows(run().read().drop(*tie_breakers), expected)
+    assert_same_rows(run().read().drop(*ALSO_STORED.get(name, ())), expected)
 
 
 def test_a_late_event_fuses_two_stored_sessions(spark, warehouse, tmp_path):
