@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bookyield.functions.times import instant, month_of, utc_date, utc_text
 from bookyield.operators.keys import drop_copies, group_by_text, only_keys
-from bookyield.operators.reuse import materialize
+from bookyield.operators.reuse import materialize, measure
 from bookyield.sinks import layout
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources import manifests
@@ -123,19 +123,17 @@ def audit_spend(warehouse: Warehouse) -> DataFrame:
 
 
 def newest_spend_files(raw_spend: DataFrame, count: int = 5) -> DataFrame:
-    """The latest downloads, with their recorded size beside their real length."""
+    """The latest downloads, with their recorded size beside their real length.
+
+    Their stamps are found first, so the scan for their texts can skip all older files.
+    """
+    newest = raw_spend.select("download_timestamp").orderBy(F.desc("download_timestamp")).limit(count)
+    since = measure(newest, since=F.min("download_timestamp"))["since"]
     return (
-        raw_spend.select(
-            "download_timestamp",
-            "file_url",
-            "source_file",
-            "file_size_bytes",
-            F.length("raw_json").alias("json_length"),
-            "is_fallback_generated",
-        )
+        raw_spend.where(F.col("download_timestamp") >= F.lit(since))
         .orderBy(F.desc("download_timestamp"), "file_url")
         .limit(count)
-        .drop("download_timestamp", "file_url")
+        .select("source_file", "file_size_bytes", F.length("raw_json").alias("json_length"), "is_fallback_generated")
     )
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from bookyield.functions.money import total
 from bookyield.functions.parsing import fenced, parse_list
-from bookyield.functions.text import normalized
 from bookyield.functions.times import month_of
 from bookyield.operators.keys import drop_copies
 from bookyield.operators.reuse import materialize

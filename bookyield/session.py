@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_LEAST_CLUSTER_CORES = 200
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # No result depends on the zone; it only decides how instants are printed.
@@ -23,6 +25,16 @@ _STARTUP_SETTINGS = {
 }
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def expected_cores(spark: SparkSession) -> int:
+    """The cores to plan for. A cluster that allocates executors on demand has hardly any when a job starts."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, _LEAST_CLUSTER_CORES)
+
+
 def _left_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
@@ -33,7 +45,7 @@ def recommend_settings(spark: SparkSession) -> None:
         # At the default of 4 MB a task gets only 32 webhook files, but at least 25,000 compressed webhook rows.
         "spark.sql.files.openCostInBytes": "256k",
         # Spark would start a task for each file of a micro-batch merely to learn its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(expected_cores(spark)),
     }
     for key, value in _left_unset(spark, recommended).items():
         spark.conf.set(key, value)
@@ -56,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="bookyield-"))
     return context.getCheckpointDir()

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookyield.operators.reuse import materialize
+from bookyield.session import expected_cores
 from bookyield.sources import manifests
 
 # Gives the status and the text that a URL answers with. Pass your own to add credentials or retries.
@@ -54,7 +55,7 @@ def _with_answers(rows: DataFrame, url: Column, get: Get) -> DataFrame:
             return pd.DataFrame(list(pool.map(get, urls)), columns=["http_status", "content"], dtype=object)
 
     # A list of URLs is tiny, so Spark would leave all the waiting to one task.
-    spread = rows.repartition(min(_TASKS, rows.sparkSession.sparkContext.defaultParallelism), url)
+    spread = rows.repartition(min(_TASKS, expected_cores(rows.sparkSession)), url)
     return materialize(spread.withColumn("answer", request.asNondeterministic()(url)).select(*rows.columns, "answer.*"))
 
 

@@ -31,7 +31,15 @@ from bookyield.sources.webhooks import (
     with_channel,
     with_fields,
 )
-from bookyield.streaming.runner import EVERY_MINUTE, append_to, first_seen, fold_into, for_each_batch, upsert_into
+from bookyield.streaming.runner import (
+    EVERY_MINUTE,
+    append_to,
+    first_seen,
+    fold_into,
+    for_each_batch,
+    newly_true,
+    upsert_into,
+)
 
 UNIQUE_BOOKING_COLUMNS = (
     "invitee_uri",
@@ -274,18 +282,14 @@ def meeting_seats(warehouse: Warehouse, webhooks: DataFrame, trigger: str = EVER
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("event_uri").agg(*(F.sum(name).alias(name) for name in counts))
 
-    def is_fact(name: str) -> Column:
-        return (F.col("fact") == name).cast("bigint")
-
-    events = documents(webhooks, "webhook_event_type", "event_uri", "invitee_uri").where(is_event(CREATED, CANCELED))
-    facts = events.dropna(subset=["event_uri", "invitee_uri"]).select(
-        "event_uri", "invitee_uri", F.explode(F.array("webhook_event_type", F.lit("heard of"))).alias("fact")
-    )
-    changes = first_seen(facts).select(
-        "event_uri",
-        is_fact(CREATED).alias("booked"),
-        is_fact(CANCELED).alias("canceled"),
-        (is_fact("heard of") - is_fact(CANCELED)).alias("seats_taken"),
+    seat = ["event_uri", "invitee_uri"]
+    events = documents(webhooks, "webhook_event_type", *seat).where(is_event(CREATED, CANCELED)).dropna(subset=seat)
+    facts = {"booked": is_event(CREATED), "canceled": is_event(CANCELED), "heard_of": F.lit(True)}
+    changes = (
+        newly_true(events, seat, **facts)
+        .withColumns({name: F.col(name).cast("bigint") for name in facts})
+        .withColumn("seats_taken", F.col("heard_of") - F.col("canceled"))
+        .select("event_uri", *counts)
     )
     table = warehouse.keyed_table(layout.MEETING_SEATS)
     return LiveTable(table, [fold_into(table, changes, add_up, trigger)])

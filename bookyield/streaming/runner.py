@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bookyield.session import default_settings, recommend_settings, temporary_settings
+from bookyield.session import default_settings, expected_cores, recommend_settings, temporary_settings
 from bookyield.sinks.keyed import KeyedTable
 from bookyield.sinks.tables import Table
 
@@ -29,7 +29,7 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # The first run fixes the number of state partitions for good, and nothing adapts it to the cluster.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(expected_cores(spark)),
     }
 
 
@@ -104,17 +104,22 @@ def fold_into(
     return for_each_batch(table, stream, _unless_replayed(table, merge), trigger, "update")
 
 
-def first_seen(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it. Needs the update output mode.
+def newly_true(stream: DataFrame, keys: Sequence[str], **facts: Column) -> DataFrame:
+    """For each key in a batch, whether it is the first batch in which one of the key's rows shows each fact.
 
-    `dropDuplicates` would send all copies of a row to one task. An aggregation combines them before the
-    shuffle; it remembers the times of the batches a row came in, and a row is new while there is only one.
-    A batch's time is part of the checkpoint, so a repeated batch gives the same rows again.
+    Needs the update output mode. Unlike `dropDuplicates`, which would send all copies of a row to one task, an
+    aggregation combines them before the shuffle. It remembers the time of the batch that first showed a fact;
+    that time is part of the checkpoint, so a repeated batch gives the same answers again.
     """
+    batch_time = F.col("_batch_time")
+    first_shown = {name: F.min(F.when(fact, batch_time)) for name, fact in facts.items()}
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
-        .where("_new")
-        .drop("_new")
+        .groupBy(*keys)
+        .agg(*(time.eqNullSafe(F.max(batch_time)).alias(name) for name, time in first_shown.items()))
     )
+
+
+def first_seen(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Needs the update output mode."""
+    return newly_true(stream, stream.columns, _new=F.lit(True)).where("_new").drop("_new")

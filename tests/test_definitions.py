@@ -33,6 +33,7 @@ def test_query_matches_its_sql(spark, request, name, tables):
         "monthly_channel_rollup",
         "invitee_identity_clusters",
         "reschedule_chains",
+        "spend_file_sample",
         "stream_invitee_sessions",
         "table_profile",
         "webhook_schema_drift",

@@ -72,6 +72,17 @@ def test_quantiles_of_the_wait(spark, data_dir):
             assert hours[lowest - 1] - 0.001 <= quantile <= hours[highest - 1] + 0.001
 
 
+def test_quantiles_of_more_waits_than_the_sketch_holds(spark):
+    bookings = spark.range(1_000_000).select(
+        F.lit("search").alias("marketing_channel"),
+        F.timestamp_seconds(F.lit(0)).alias("created_at"),
+        F.timestamp_seconds(F.col("id") * 3600).alias("start_at"),
+    )
+    [(_, count, *quantiles)] = rows_of(estimates.lead_time_quantiles(bookings))
+    assert count == 1_000_000
+    assert quantiles == pytest.approx([500_000, 900_000, 990_000], abs=0.005 * count)
+
+
 def assert_frequent(found: dict[str, int], counts: dict[str, int]) -> None:
     total = sum(counts.values())
     assert {term for term, count in counts.items() if count >= 0.005 * total} <= set(found)

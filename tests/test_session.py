@@ -2,7 +2,7 @@
 
 import pytest
 
-from bookyield.session import SHARED_FOLDER_SETTING, default_settings, scratch_folder, shared_folder
+from bookyield.session import SHARED_FOLDER_SETTING, default_settings, expected_cores, scratch_folder, shared_folder
 
 
 @pytest.fixture
@@ -25,6 +25,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder(cluster_session):
         shared_folder(cluster_session)
 
 
+def test_a_cluster_is_not_planned_for_the_few_cores_that_it_starts_with(cluster_session):
+    assert expected_cores(cluster_session) >= 200
+
+
 def test_default_settings_yield_to_the_session_and_end_with_their_block(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     with default_settings(spark, {chosen: "3", unset: "5"}):
