@@ -14,6 +14,7 @@ from bookyield.models import queries as model_queries
 from bookyield.plans import adhoc, bronze, refresh, silver
 from bookyield.plans import queries as plan_queries
 from bookyield.quality import queries as quality_queries
+from bookyield.quality import schemas
 from bookyield.reports import queries as report_queries
 from bookyield.session import build_session
 from bookyield.sinks import layout
@@ -64,6 +65,14 @@ def _ingest_webhooks(spark: SparkSession, options: argparse.Namespace) -> None:
     _keep_running(spark, options.trigger)
 
 
+def _inspect_landing(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the files in a landing folder, or the fields and types found in them."""
+    if options.schema:
+        _deliver(schemas.inferred_schema(landing.read_files(spark, options.landing)).orderBy("field_path"), options)
+    else:
+        _deliver(landing.list_files(spark, options.landing), options)
+
+
 def _ingest_spend(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the spend files that a feed's manifest lists from its folder or bucket into bronze."""
     run, served = landing.read_feed_mirror(spark, options.feed, options.base_url, options.account_id, options.run_at)
@@ -117,6 +126,14 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     _keep_running(spark, options.trigger)
 
 
+def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the stored tables with their numbers of rows and columns."""
+    tables = _warehouse(spark, options).stored_tables()
+    if not tables:
+        raise SystemExit(f"There are no tables in {options.warehouse}.")
+    _deliver(adhoc.profile(tables), options)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL statement over the stored tables."""
     _deliver(adhoc.run_statement(spark, options.statement, _warehouse(spark, options).stored_tables()), options)
@@ -185,6 +202,10 @@ def _parser() -> argparse.ArgumentParser:
     webhooks.add_argument("--account-id", type=int, help="advertiser of the files outside account_id=<n> subfolders")
     webhooks.add_argument("--record-arrival", action="store_true", help="store each file's size and time")
 
+    look = command("inspect-landing", _inspect_landing, _add_result)
+    look.add_argument("--landing", required=True, help="folder in which webhook files arrive")
+    look.add_argument("--schema", action="store_true", help="read the files and report their fields")
+
     spend = command("ingest-spend", _ingest_spend, _add_warehouse, _add_clock)
     spend.add_argument("--feed", required=True, help="folder or bucket with the feed's manifest and files")
     spend.add_argument("--base-url", required=True, help="address of that folder in the manifest, ending in /")
@@ -204,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--parsed", action="store_true", help="read the table parsed_webhooks instead of JSON")
 
     command("compact", _compact, _add_warehouse, _add_result)
+    command("tables", _tables, _add_warehouse, _add_result)
     command("sql", _sql, _add_warehouse, _add_result).add_argument("statement")
 
     live = command("follow", _follow, _add_warehouse, _add_inputs, _add_trigger)

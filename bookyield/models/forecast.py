@@ -14,47 +14,84 @@ from bookyield.reports.ledger import SERIES
 
 _WEEK = range(7)
 
+# The gains tried: how far a series' expected volume moves towards each new week's count.
+_GAINS = [step / 10 for step in range(1, 11)]
 
-def next_week(dated_bookings: DataFrame, start: date, weekly_discount: float = 0.7) -> Scored:
-    """Forecast the seven days from `start`, using only the days before it.
 
-    A series' weekly volume is the average of its past weeks, each weighing `weekly_discount` times the one
-    after. Most series are too sparse to show a weekday pattern, so that comes from the whole channel.
-    """
-    offset = F.datediff("day", F.lit(start))
-    weeks_ago = F.floor((-1 - offset) / 7)
-    weight = F.when(offset < 0, F.pow(F.lit(weekly_discount), weeks_ago))
-    weight_of_weeks = (1 - F.pow(F.lit(weekly_discount), F.max(weeks_ago) + 1)) / (1 - weekly_discount)
+def _series(dated_bookings: DataFrame, start: date) -> DataFrame:
+    """Each series with bookings before `start`: their `history` in all and by `weeks`, and the seven coming `days`."""
+    offset, week = F.datediff("day", F.lit(start)), F.col("week")
+    past = week < 0
+
+    def coming_day(place: int) -> Column:
+        def in_weeks(condition: Column) -> Column:
+            return F.sum(F.when(condition, F.col("by_weekday")[place]).otherwise(0))
 
-    def by_day(place: int) -> Column:
         return F.struct(
             F.date_add(F.lit(start), place).alias("day"),
-            F.count_if((offset < 0) & (F.pmod(offset, F.lit(7)) == place)).alias("on_weekday"),
-            F.count_if(offset == place - 7).alias("week_before"),
-            F.count_if(offset == place).alias("actual_bookings"),
+            in_weeks(past).alias("on_weekday"),
+            in_weeks(week == -1).alias("week_before"),
+            in_weeks(week == 0).alias("actual_bookings"),
         )
 
-    days = materialize(
-        dated_bookings.groupBy(*SERIES)
+    by_weekday = F.array(*(F.count_if(F.pmod(offset, F.lit(7)) == place) for place in _WEEK))
+    weeks = F.transform(F.sequence("first_week", F.lit(-1)), lambda each: F.coalesce(F.col("counts")[each], F.lit(0)))
+    return (
+        dated_bookings.groupBy(*SERIES, F.floor(offset / 7).alias("week"))
+        .agg(F.count("*").alias("bookings"), by_weekday.alias("by_weekday"))
+        .groupBy(*SERIES)
         .agg(
-            F.count_if(offset < 0).alias("history"),
-            F.try_divide(F.sum(weight), weight_of_weeks).alias("weekly_volume"),
-            F.array(*map(by_day, _WEEK)).alias("days"),
+            F.sum(F.when(past, F.col("bookings"))).alias("history"),
+            F.min(week).alias("first_week"),
+            F.map_from_entries(F.collect_list(F.struct(week, "bookings"))).alias("counts"),
+            F.array(*map(coming_day, _WEEK)).alias("days"),
         )
-        .where(F.col("history") > 0)
-        .select(*SERIES, "history", "weekly_volume", F.inline("days"))
+        .where(F.col("first_week") < 0)
+        .select(*SERIES, "history", weeks.alias("weeks"), "days")
     )
+
+
+def _smoothed(gain: Column) -> Column:
+    """Exponential smoothing of `weeks`: the `volume` expected next, and the squared `error` of all earlier steps."""
+
+    def step(state: Column, count: Column) -> Column:
+        surprise = count - state["volume"]
+        volume, error = state["volume"] + gain * surprise, state["error"] + surprise * surprise
+        return F.struct(volume.alias("volume"), error.alias("error"))
+
+    first = F.struct(F.get("weeks", 0).cast("double").alias("volume"), F.lit(0.0).alias("error"))
+    return F.aggregate("weeks", first, step)
+
+
+def next_week(dated_bookings: DataFrame, start: date) -> Scored:
+    """Forecast the seven days from `start`, using only the days before it.
+
+    A series' weekly volume comes from exponential smoothing. A busy series should follow its last weeks closely
+    and a sparse one should not, so series of one order of magnitude share the gain that predicted their past
+    weeks best. Most series are too sparse to show a weekday pattern, so that comes from the whole channel.
+    """
+    series = materialize(
+        _series(dated_bookings, start)
+        .withColumns({"magnitude": F.floor(F.log10("history")), "fits": F.transform(F.lit(_GAINS), _smoothed)})
+        .drop("weeks")
+    )
+    errors = (F.struct(F.sum(F.col("fits")[place]["error"]), F.lit(place).alias("fit")) for place in range(len(_GAINS)))
+    best_fits = series.groupBy("magnitude").agg(F.least(*errors)["fit"].alias("best_fit"))
     # One imagined booking on each weekday keeps a small channel's pattern from being all noise.
-    pattern = days.groupBy("marketing_channel", "day").agg(
-        ((F.sum("on_weekday") + 1) / (F.sum("history") + 7)).alias("weekday_share")
+    pattern = (
+        series.select("marketing_channel", "history", F.inline("days"))
+        .groupBy("marketing_channel", "day")
+        .agg(((F.sum("on_weekday") + 1) / (F.sum("history") + 7)).alias("weekday_share"))
+    )
+    days = lookup(series, best_fits, ["magnitude"]).select(
+        *SERIES, F.get("fits", "best_fit")["volume"].alias("weekly_volume"), F.inline("days")
     )
+    forecast = lookup(days, pattern, ["marketing_channel", "day"])
+    forecast = materialize(forecast.withColumn("forecast_bookings", F.col("weekly_volume") * F.col("weekday_share")))
 
     def error(estimate: str) -> Column:
         return F.sqrt(F.avg(F.pow(F.col(estimate) - F.col("actual_bookings"), 2)))
 
-    forecast = lookup(days, pattern, ["marketing_channel", "day"]).withColumn(
-        "forecast_bookings", F.col("weekly_volume") * F.col("weekday_share")
-    )
     quality = measure(forecast, rmse=error("forecast_bookings"), rmse_of_last_week=error("week_before"))
     predictions = forecast.select(*SERIES, "day", "actual_bookings", "forecast_bookings")
     return report("bookings forecast", predictions, **quality.asDict())

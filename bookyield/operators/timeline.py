@@ -29,6 +29,8 @@ def along_timeline(
     """
     previous, following, running = previous or {}, following or {}, running or {}
     first, last = F.col("_first"), F.col("_last")
+    # Sorting is slow on keys that begin alike, as URLs do, so their hash goes in front.
+    rows, keys = rows.withColumn("_key_hash", F.xxhash64(*keys)), ["_key_hash", *keys]
     within = Window.partitionBy(*keys, "_period").orderBy(*order)
     # Border rows share a key's null lane; the others stay in their period's lane and are left as they are.
     across = Window.partitionBy(*keys, F.when(~first & ~last, F.col("_period"))).orderBy(*order)
@@ -61,4 +63,4 @@ def along_timeline(
     completed = across_borders.withColumns(
         {name: F.col(name) + F.coalesce(F.first(f"_before_{name}").over(so_far), F.lit(0)) for name in running}
     )
-    return completed.drop("_period", "_first", "_last", *carried)
+    return completed.drop("_key_hash", "_period", "_first", "_last", *carried)

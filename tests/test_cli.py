@@ -77,6 +77,21 @@ def test_a_result_can_be_counted_under_its_full_name(refreshed, capsys):
     assert "|result|10|29|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_the_stored_tables_are_listed_with_their_sizes(refreshed, warehouse, capsys):
+    main(["tables", *options_for(refreshed)])
+    bookings = refreshed.table(layout.WEBHOOK_FLAT).read().count()
+    assert f"|webhook_flat|{bookings}|29|" in capsys.readouterr().out.replace(" ", "")
+    with pytest.raises(SystemExit, match="no tables"):
+        main(["tables", *options_for(warehouse)])
+
+
+@pytest.mark.parametrize(("view", "row"), [([], "|a.json|17|"), (["--schema"], "|a.b|double|")])
+def test_a_landing_folder_can_be_inspected(spark, tmp_path, capsys, view, row):
+    (tmp_path / "a.json").write_text('{"a": {"b": 0.5}}')
+    main(["inspect-landing", "--landing", str(tmp_path), *view])
+    assert row in capsys.readouterr().out.replace(" ", "")
+
+
 def test_compaction_prints_the_months(refreshed, capsys):
     main(["compact", *options_for(refreshed)])
     assert "2025-03" in capsys.readouterr().out

@@ -103,6 +103,19 @@ def test_the_forecast_covers_every_known_series_and_never_looks_ahead(spark, awk
     assert_same_rows(real.drop("actual_bookings"), blind.drop("actual_bookings"))
 
 
+def test_the_forecast_follows_a_busy_series_that_shifted_and_smooths_a_sparse_one(spark):
+    weeks = {"busy": [200] * 6 + [400] * 4 + [800] * 2, "sparse": [2, 0, 4, 0, 4, 0, 4, 0, 4, 0, 4, 0]}
+    rows = [
+        {"account_id": 1, "marketing_channel": channel, "day": queries.FORECAST_START - timedelta(weeks=12 - week)}
+        for channel, counts in weeks.items()
+        for week, count in enumerate(counts)
+        for _ in range(count)
+    ]
+    scored = forecast.next_week(spark.createDataFrame(pa.Table.from_pylist(rows)), queries.FORECAST_START)
+    volumes = dict(rows_of(scored.predictions.groupBy("marketing_channel").sum("forecast_bookings")))
+    assert volumes == pytest.approx({"busy": 800, "sparse": 2}, rel=0.1)
+
+
 def test_four_segments_explain_most_of_the_differences_between_people(spark, data_dir):
     segments = queries.invitee_segments(spark, data_dir)
     profiles = """SELECT person, count(*), avg(canceled::INT), DATE '2025-04-26' - max(day)
