@@ -34,8 +34,8 @@ def _parse_exactly(text: Column, schema: str, allow_wrong_types: bool = True) ->
         reached_end = (F.size(items) == 2) & F.get(items, 1).isNull()
         trusted = suspect.isNull()
         if allow_wrong_types:
-            # Spark flags wrong types and wrong syntax alike, so a flagged text has its syntax checked.
-            trusted |= F.try_parse_json(suspect).isNotNull()
+            # Spark flags wrong types and wrong syntax alike, so a flagged text is read again without any types.
+            trusted |= F.from_json(suspect, "suspect string", _STRICT)["suspect"].isNull()
         return F.when(reached_end & trusted, F.get(items, 0))
 
     framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))

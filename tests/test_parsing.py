@@ -98,6 +98,11 @@ def test_the_last_of_two_equal_keys_counts_and_case_matters(spark):
     assert parsed(spark, texts, "webhook_event_type") == [(True, "b"), (True, None)]
 
 
+def test_a_repeated_key_beside_a_field_of_the_wrong_type_is_still_well_formed(spark):
+    text = '{"event": "a", "event": "b", "payload": 5}'
+    assert parsed(spark, [text], "webhook_event_type", "invitee_uri") == [(True, "b", None)]
+
+
 json_values = st.recursive(
     st.none() | st.booleans() | st.integers(-99, 99) | st.text('ab "\\{[', max_size=4),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from(["answer", "uri", "email"]), inner),

@@ -77,7 +77,9 @@ def test_filters_do_not_multiply_the_parse_and_only_wanted_fields_are_parsed(spa
     inputs = Inputs(spark, small_tables)
     flat = silver.flatten_webhooks(inputs["raw_webhooks"], inputs["channel_map"], ["invitee_email", "utm_source"])
     plan = final_plan(flat.where("utm_source <> '' AND invitee_email LIKE '%@%'"))
-    assert plan.count("from_json(") == 1
+    rechecks_of_flagged_texts = plan.count("from_json(StructField(suspect,")
+    assert rechecks_of_flagged_texts == 1
+    assert plan.count("from_json(") - rechecks_of_flagged_texts == 1
     assert "utm_term" not in plan
     assert "ReadSchema: struct<raw_json:string>" in plan
     assert "hashpartitioning" not in plan
