@@ -1,0 +1,23 @@
+"""Giving expensive work on a small table to more than one core."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from bookyield.session import expected_cores
+
+# On disk, where documents take about a tenth of their length.
+_SMALL_TABLE_BYTES = 16 * 1024 * 1024
+_BYTES_PER_TASK = 64 * 1024
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal a small table's rows out to several tasks; large tables and streams are not shuffled.
+
+    A Parquet row group cannot be split, and a single one may hold all of a small table's documents.
+    """
+    if rows.isStreaming:
+        return rows
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = min(size // _BYTES_PER_TASK, expected_cores(rows.sparkSession))
+    return rows.repartition(tasks) if size <= _SMALL_TABLE_BYTES and tasks > 1 else rows

@@ -11,6 +11,7 @@ from bookyield.functions.parsing import fenced, parse_list
 from bookyield.functions.text import normalized
 from bookyield.functions.times import exact_date
 from bookyield.operators.keys import drop_copies, group_by_text
+from bookyield.operators.partitions import spread_if_small
 from bookyield.operators.timeline import along_timeline
 
 # The columns that identify one download of one file.
@@ -28,7 +29,7 @@ def with_lines(downloads: DataFrame) -> DataFrame:
     """
     if "lines" in downloads.columns:
         return downloads
-    return downloads.withColumn("lines", fenced(parse_list(F.col("raw_json"), _LINE)))
+    return spread_if_small(downloads).withColumn("lines", fenced(parse_list(F.col("raw_json"), _LINE)))
 
 
 def document_fault() -> Column:
