@@ -8,54 +8,105 @@ JSON value, and let a field of the wrong type blank nothing but itself.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+# The grammar of JSON's two kinds of free text. The repeats are possessive, so a long text needs no deep stack.
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "suspect",
 }
-_LIST_OF_TEXT_RECORDS = re.compile(r"array<struct<(\w+:string,?)+>>")
+_LIST_OF_RECORDS = re.compile(r"array<struct<[^<>]*>>")
+# Marks both ends of the frame around a text. Every process draws its own, so no stored text can imitate it.
+_MARK = f"m{uuid.uuid4().hex[-15:]}"
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate `value` a single time, however often `use` mentions it."""
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def _marked(schema: str) -> tuple[str, Callable[[Column], Column]]:
+    """A JSON value of the DDL type with the frame's mark in its first leaf, and how to find the mark again."""
+    if schema.startswith("array<"):
+        element, mark_in = _marked(schema.removeprefix("array<"))
+        return f"[{element}]", lambda value: mark_in(F.get(value, 0))
+    if first := re.match(r"struct<(\w+):", schema):
+        member, mark_in = _marked(schema[first.end() :])
+        return f'{{"{first[1]}":{member}}}', lambda value: mark_in(value[first[1]])
+    if not schema.startswith("string"):
+        raise ValueError("The first leaf of a schema must be a string.")
+    return f'"{_MARK}"', lambda value: value
+
+
 def _parse_exactly(text: Column, schema: str, allow_wrong_types: bool = True) -> Column:
-    """Parse `text` inside a frame, whose end is reached only if nothing follows the value."""
+    """Parse `text` as the first of two list elements. The marked second comes next only if nothing else does."""
+    closing, mark_in = _marked(schema)
 
     def unframe(frame: Column) -> Column:
-        items, suspect = frame["items"], frame["suspect"]
-        reached_end = (F.size(items) == 2) & F.get(items, 1).isNull()
+        items, suspect = frame[_MARK], frame["suspect"]
+        reached_end = (F.size(items) == 2) & (mark_in(F.get(items, 1)) == _MARK)
         trusted = suspect.isNull()
         if allow_wrong_types:
             # Spark flags wrong types and wrong syntax alike, so a flagged text is read again without any types.
             trusted |= F.from_json(suspect, "suspect string", _STRICT)["suspect"].isNull()
         return F.when(reached_end & trusted, F.get(items, 0))
 
-    framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    return _once(F.from_json(framed, f"items array<{schema}>, suspect string", _STRICT), unframe)
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{closing}]}}"))
+    return once(F.from_json(framed, f"{_MARK} array<{schema}>, suspect string", _STRICT), unframe)
+
+
+def _one_by_one(text: Column, elements: Callable[[Column], Column], record: str) -> Column:
+    """A list of the DDL type `record`, with null for what is no object. `elements` reads the list as JSON texts.
+
+    Read that way, a string that holds an object's text looks like the object. So the list is also read with a
+    space behind every brace: a string keeps that space, and an object is written again without it.
+    """
+    spaced = F.regexp_replace(text, r"\{|\\u007[bB]", "$0 ")
+    return F.zip_with(
+        elements(text), elements(spaced), lambda own, other: F.when(other.rlike(r"^\{\S"), _parse_exactly(own, record))
+    )
+
+
+def _lists_in(kind: DataType, path: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], str]]:
+    """The path and the DDL element type of each list in a nested type."""
+    if isinstance(kind, ArrayType):
+        yield path, kind.elementType.simpleString()
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield from _lists_in(field.dataType, (*path, field.name))
 
 
 def parse_object(text: Column, schema: str) -> Column:
     """Parse `text` as the DDL struct type `schema`; null unless the whole text is one JSON object.
 
-    String fields take numbers, booleans and objects as compact JSON text. In a list of records with only
-    string fields, an element that is no object becomes null. Spark would blank the whole list, so the rare
-    document with a wrong type is read a second time, with the elements left open.
+    String fields take numbers, booleans and objects as compact JSON text. Lists hold flat records, and an element
+    that is no object becomes null. Spark would blank the whole list, so in the rare document with a wrong type
+    the same parser reads the elements one by one.
     """
-    with_open_elements = _LIST_OF_TEXT_RECORDS.sub("array<variant>", schema)
+    with_open_elements = _LIST_OF_RECORDS.sub("array<string>", schema)
     if with_open_elements == schema:
         return _parse_exactly(text, schema)
-    return F.coalesce(
-        _parse_exactly(text, schema, allow_wrong_types=False),
-        _parse_exactly(text, with_open_elements).try_cast(schema),
-    )
+
+    def mend(document: Column, found: tuple[tuple[str, ...], str]) -> Column:
+        path, record = found
+
+        def elements(source: Column) -> Column:
+            return reduce(Column.getField, path, _parse_exactly(source, with_open_elements))
+
+        return once(document, lambda read: read.withField(".".join(path), _one_by_one(text, elements, record)))
+
+    mended = reduce(mend, _lists_in(DataType.fromDDL(schema)), _parse_exactly(text, with_open_elements))
+    return F.coalesce(_parse_exactly(text, schema, allow_wrong_types=False), mended)
 
 
 def parse_list(text: Column, element: str) -> Column:
@@ -64,11 +115,9 @@ def parse_list(text: Column, element: str) -> Column:
     An element of the wrong kind makes Spark give up on its list. Only such a list is read again, element
     by element, with null for the misfits.
     """
-    lone = _once(_parse_exactly(text, element), lambda value: F.when(value.isNotNull(), F.array(value)))
+    lone = once(_parse_exactly(text, element), lambda value: F.when(value.isNotNull(), F.array(value)))
     at_once = _parse_exactly(text, f"array<{element}>")
-    one_by_one = F.transform(
-        _parse_exactly(text, "array<variant>"), lambda value: _parse_exactly(F.to_json(value), element)
-    )
+    one_by_one = _one_by_one(text, lambda source: _parse_exactly(source, "array<string>"), element)
     return F.when(text.rlike(r"^\s*\{"), lone).otherwise(F.coalesce(at_once, one_by_one))
 
 
@@ -95,9 +144,9 @@ def json_kind(value: Column) -> Column:
             .otherwise("fraction")
         )
 
-    return _once(F.schema_of_variant(value), name)
+    return once(F.schema_of_variant(value), name)
 
 
-def json_boolean(value: Column) -> Column:
-    """A variant as a boolean if it is one; the text "true" is not."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+def as_variant(text: Column) -> Column:
+    """JSON text as a variant for `json_kind`. Integers too long for a bigint are shortened, to remain integers."""
+    return F.try_parse_json(F.regexp_replace(text, rf"({JSON_STRING})|(\d{{18}})\d++", "$1$2"))

@@ -8,13 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookyield.functions.parsing import json_kind
+from bookyield.functions.parsing import as_variant, json_kind
 from bookyield.operators.reuse import materialize
 from bookyield.session import temporary_settings
 
 
 def repeated_keys_allowed(spark: SparkSession) -> AbstractContextManager[None]:
-    """Use `shape_of` and `json_paths` inside this block, or objects that repeat a key count as unreadable.
+    """Define and compute variants inside this block, or objects that repeat a key count as unreadable.
 
     A repeated key is legal JSON; as in `from_json`, its last value counts.
     """
@@ -45,7 +45,7 @@ def shape_of(text: Column, enter_lists: bool) -> Column:
     """
     # Spark's notation has no way to tell an empty list from a list of nulls; the latter stay ungrouped.
     null_list = F.when(F.lit(enter_lists) & text.rlike(r"\[\s*null"), text)
-    return F.unhex(F.sha2(F.concat_ws(" ", F.schema_of_variant(F.try_parse_json(text)), null_list), 256))
+    return F.unhex(F.sha2(F.concat_ws(" ", F.schema_of_variant(as_variant(text)), null_list), 256))
 
 
 def json_paths(objects: DataFrame, text: str, enter_lists: bool) -> DataFrame:
@@ -58,7 +58,7 @@ def json_paths(objects: DataFrame, text: str, enter_lists: bool) -> DataFrame:
         *others,
         F.array().cast("array<string>").alias("ancestors"),
         F.lit(None).cast("string").alias("field_path"),
-        F.try_parse_json(text).alias("value"),
+        as_variant(F.col(text)).alias("value"),
     )
     ancestors = F.array_compact(F.array_append("ancestors", F.col("field_path"))).alias("ancestors")
     is_container = F.col("kind").isin("object", "list") if enter_lists else F.col("kind") == "object"

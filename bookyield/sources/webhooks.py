@@ -6,14 +6,14 @@ document is read once, with a schema that holds only those.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookyield.functions.parsing import fenced, json_boolean, parse_object
-from bookyield.functions.text import normalized
+from bookyield.functions.parsing import JSON_NUMBER, fenced, parse_object
+from bookyield.functions.text import normalized, phone_digits
 from bookyield.functions.times import instant
 
 # The events that the scheduling service sends.
@@ -37,6 +37,12 @@ class Field(NamedTuple):
     path: str
     json_type: str = "string"
     convert: Callable[[Column], Column] = lambda value: value
+    # Whether a numeric answer keeps its digits; otherwise 1.50 becomes 1.5.
+    digits_as_written: bool = False
+
+    def clashes_with(self, other: Field) -> bool:
+        """Whether the two read the same value in different ways, which one parse cannot do."""
+        return self.path == other.path and self._replace(convert=other.convert) != other
 
 
 FIELDS = {
@@ -50,7 +56,7 @@ FIELDS = {
     "invitee_full_name": Field("payload.name"),
     "invitee_status": Field("payload.status"),
     "invitee_timezone": Field("payload.timezone"),
-    "is_rescheduled": Field("payload.rescheduled", "variant", lambda value: value.cast("string")),
+    "is_rescheduled": Field("payload.rescheduled"),
     "event_uri": Field("payload.scheduled_event.uri"),
     "event_name": Field("payload.scheduled_event.name"),
     "event_start_time": Field("payload.scheduled_event.start_time"),
@@ -69,12 +75,24 @@ FIELDS = {
     "start_at": Field("payload.scheduled_event.start_time", convert=instant),
     "end_at": Field("payload.scheduled_event.end_time", convert=instant),
     "person": Field("payload.email", convert=normalized),
-    "rescheduled": Field("payload.rescheduled", "variant", json_boolean),
-    "answers": Field("payload.questions_and_answers", _ANSWERS),
+    "rescheduled": Field("payload.rescheduled", "boolean"),
+    "answers": Field("payload.questions_and_answers", _ANSWERS, digits_as_written=True),
     "has_meeting": Field("payload.scheduled_event", _OBJECT, lambda value: value.isNotNull()),
 }
 
 
+def _given(answers: Column) -> Column:
+    return F.array_compact(F.transform(F.coalesce(answers["answer"], F.array()), normalized))
+
+
+# Small values computed from one of the long `FIELDS`. Asking for these keeps the long field out of every shuffle.
+SUMMARIES = {
+    "phone": ("phone_number", phone_digits),
+    "answers_given": ("answers", lambda answers: F.size(_given(answers))),
+    "left_phone": ("answers", lambda answers: F.exists(_given(answers), lambda text: phone_digits(text).isNotNull())),
+}
+
+
 def _schema(fields: Iterable[Field]) -> str:
     """The smallest nested DDL type that holds the fields."""
 
@@ -83,7 +101,8 @@ def _schema(fields: Iterable[Field]) -> str:
             return node
         return f"struct<{','.join(f'{key}:{render(child)}' for key, child in node.items())}>"
 
-    root: dict = {}
+    # The parser needs a string in front.
+    root: dict = {"event": "string"}
     for field in fields:
         *parents, key = field.path.split(".")
         node = root
@@ -93,22 +112,43 @@ def _schema(fields: Iterable[Field]) -> str:
     return render(root)
 
 
+def _values(fields: Mapping[str, Field]) -> dict[str, Column]:
+    return {name: field.convert(F.col(f"_document.{field.path}")) for name, field in fields.items()}
+
+
+def _parsed(webhooks: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the missing fields by one parse, and any that clash with those by another."""
+    columns, fields = webhooks.columns, {}
+    for name in names:
+        if name not in columns and not any(FIELDS[name].clashes_with(other) for other in fields.values()):
+            fields[name] = FIELDS[name]
+    if not fields and "well_formed" in columns:
+        return webhooks
+    text = F.col("raw_json")
+    if any(field.digits_as_written for field in fields.values()):
+        text = F.regexp_replace(text, rf'("answer"\s*:\s*)({JSON_NUMBER})', '$1"$2"')
+    values = {"well_formed": F.isnotnull("_document"), **_values(fields)}
+    parsed = webhooks.withColumn("_document", fenced(parse_object(text, _schema(fields.values()))))
+    return _parsed(parsed.withColumns(values).drop("_document"), names)
+
+
 def with_fields(webhooks: DataFrame, *names: str) -> DataFrame:
-    """Add the named `FIELDS` of `raw_json` to every row, and `well_formed`: whether it is one JSON object.
+    """Add the named `FIELDS` and `SUMMARIES` of `raw_json`, and `well_formed`: whether it is one JSON object.
 
     Names that are columns already are left as they are, so rows that were parsed earlier need no text.
     Works on streams too.
     """
-    columns = webhooks.columns
-    fields = {name: FIELDS[name] for name in names if name not in columns}
-    if not fields and "well_formed" in columns:
-        return webhooks
-    document = parse_object(F.col("raw_json"), _schema(fields.values()))
-    return webhooks.withColumn("_document", fenced(document)).select(
-        *columns,
-        F.col("_document").isNotNull().alias("well_formed"),
-        *(field.convert(F.col(f"_document.{field.path}")).alias(name) for name, field in fields.items()),
-    )
+    summaries = {name: SUMMARIES[name] for name in names if name in SUMMARIES}
+    parsed = _parsed(webhooks, [summaries[name][0] if name in summaries else name for name in names])
+    parsed = parsed.withColumns({name: compute(F.col(field)) for name, (field, compute) in summaries.items()})
+    return parsed.select(*dict.fromkeys([*webhooks.columns, "well_formed", *names]))
+
+
+def with_optional_fields(webhooks: DataFrame, *names: str) -> DataFrame:
+    """Add text `FIELDS` by a parse that Spark drops if none of them is used, but repeats for each one it filters on."""
+    fields = {name: FIELDS[name] for name in names}
+    parsed = webhooks.withColumn("_document", parse_object(F.col("raw_json"), _schema(fields.values())))
+    return parsed.withColumns(_values(fields)).drop("_document")
 
 
 def documents(webhooks: DataFrame, *names: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """JSON parsing. The broken documents are made up for the tests."""
 
 import json
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -8,6 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bookyield.plans import silver
+from bookyield.reports.bookings import answer_summary
+from bookyield.sources import manifests
+from bookyield.sources.bookings import bookings
 from bookyield.sources.inputs import Inputs
 from bookyield.sources.webhooks import FIELDS, creations, with_fields
 from tests.builders import CHANNEL_MAP, document, download, frame, webhook_rows
@@ -25,6 +29,9 @@ SPEND_DOCUMENTS = {
     ],
     '[{"Date": "d", "channel": 7, "note": "extra"}]': [(None, "7", None)],
     '[null, 3, "text", [{"spend": 1}], "{\\"spend\\": 1}", {"spend": 4}]': [NOTHING] * 5 + [(None, None, 4.0)],
+    '[{"spend": 1}, 3, {"spend": 2, "note": 1, "note": 2}]': [(None, None, 1.0), NOTHING, (None, None, 2.0)],
+    '["\\u007b\\"spend\\": 1}", {"channel": {"z": "{", "a": 2}}]': [NOTHING, (None, '{"z":"{","a":2}', None)],
+    '[{"spend": 1}],null]} junk': [],
     '[{"spend": 1}, {"spend"': [],
     '[{"spend": 1}] and more': [],
     '{"spend": 1}, {"spend": 2}': [],
@@ -123,6 +130,46 @@ def test_a_field_of_any_type_never_blanks_its_neighbours(spark, misfits):
     assert rows == [(True, "u", "e", first_answer(answers), None) for answers, _ in misfits]
 
 
+def test_no_value_depends_on_its_neighbours(spark):
+    values = ['{"z": 1, "a": 2}', '{"k": 1, "k": 2}', "12345678.5", "1.50", "1" * 40, '"{}"', "[1, {}]", "true"]
+    neighbours = ['"tracking": "x"', '"scheduled_event": [1]', '"rescheduled": {"k": 1, "k": 2}', '"uri": 1, "uri": 2']
+    misfits = ["3", '"{}"', "[{}]", '{"x": 1, "x": 2}']
+
+    def text(value: str, neighbour: str = '"other": 0', misfit: str = "{}") -> str:
+        answers = f'[{{"question": "q", "answer": {value}}}, {misfit}]'
+        return f'{{"payload": {{{neighbour}, "questions_and_answers": {answers}, "email": {value}}}}}'
+
+    mixed = [(value, *others) for value in values for others in product(neighbours, misfits)]
+    texts = [text(*case) for case in mixed] + [text(case[0]) for case in mixed]
+    fields = "answers", "phone_number", "invitee_email", "utm_term", "event_uri", "rescheduled", "invitee_uri"
+    found = [(row[1][0], row[2], row[3]) for row in parsed(spark, texts, *fields)]
+    assert found[: len(mixed)] == found[len(mixed) :]
+    assert found[0] == (("q", '{"z":1,"a":2}'), '{"z":1,"a":2}', '{"z":1,"a":2}')
+
+
+@pytest.mark.parametrize("fields", [(), ("answers",)])
+def test_a_text_cannot_end_the_parse_by_closing_brackets_it_never_opened(spark, fields):
+    tails = [",null]} junk", ",{}]}", "]}", ',null],"items":[{}', ',{}],"more":[0']
+    assert not any(row[0] for row in parsed(spark, [document("u") + tail for tail in tails], *fields))
+
+
+def test_a_manifest_keeps_its_entries_beside_a_misfit_and_a_repeated_key(spark):
+    run = {"run_id": 1, "http_status": 200, "manifest_json": '{"files":[{"name":"a"},3,{"name":"b","x":1,"x":2}]}'}
+    entries = manifests.entries(frame(spark, "spend_manifests", [run])).select("position", "name")
+    assert rows_of(entries) == [(1, "a"), (2, None), (3, "b")]
+
+
+def test_numeric_answers_are_counted_as_written(spark):
+    template = [{"question": "Budget", "answer": 0}]
+    texts = [
+        document(f"u{number}", questions_and_answers=template).replace('"answer": 0', f'"answer": {written}')
+        for number, written in enumerate(["1.50", "1.50", "1.5"])
+    ]
+    webhooks, channel_map = frame(spark, "raw_webhooks", webhook_rows(*texts)), frame(spark, "channel_map", CHANNEL_MAP)
+    summary = answer_summary(bookings(webhooks, channel_map, "answers"))
+    assert rows_of(summary) == [("search", "Budget", 3, 3, 2, "1.50", 2)]
+
+
 def test_one_parse_equals_a_path_lookup_per_column(spark, medium_tables):
     inputs = Inputs(spark, medium_tables)
     paths = {name: FIELDS[name].path for name in silver.WEBHOOK_COLUMNS if name in FIELDS}
