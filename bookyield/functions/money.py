@@ -11,12 +11,13 @@ _MICROS_PER_UNIT = 1e6
 def total(amount: Column | str, over: WindowSpec | None = None) -> Column:
     """The sum of the amounts in a group, or `over` a window, as a double; null if there are none.
 
-    Adding doubles depends on the order of the rows, so amounts are added as whole millionths, which is exact
-    and much faster than wide decimals. A group with finer or larger amounts than that allows is added as doubles.
+    Adding fractions as doubles depends on the order of the rows, but adding whole numbers is exact up to 9e15.
+    So every amount is split into whole units and millionths, which is much faster than wide decimals.
     """
     amount = F.col(amount) if isinstance(amount, str) else amount
-    micros = F.rint(amount * _MICROS_PER_UNIT).try_cast("bigint")
-    fits = (micros / _MICROS_PER_UNIT).eqNullSafe(amount)
-    aggregates = F.bool_and(fits), F.try_sum(micros), F.sum(amount)
-    all_fit, exact, floating = (value if over is None else value.over(over) for value in aggregates)
-    return F.coalesce(F.when(all_fit, exact / _MICROS_PER_UNIT), floating)
+    units, scaled = F.rint(amount), amount * _MICROS_PER_UNIT
+    # Scaling can miss a whole number by a rounding error. An amount that really is finer keeps its fraction.
+    scaled = F.when(F.rint(scaled) / _MICROS_PER_UNIT == amount, F.rint(scaled)).otherwise(scaled)
+    sums = F.sum(units), F.sum(scaled - units * _MICROS_PER_UNIT)
+    all_units, all_micros = (value if over is None else value.over(over) for value in sums)
+    return (all_units * _MICROS_PER_UNIT + all_micros) / _MICROS_PER_UNIT

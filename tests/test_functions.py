@@ -59,10 +59,12 @@ def test_totals_are_exact_in_any_order_and_survive_huge_and_tiny_amounts(spark):
         "cents": [0.1, 0.2, -0.3, 1e12, 0.01, -1e12],
         "huge": [1e30, 1.0],
         "huge together": [9e12, 9e12],
+        "cents beside huge": [4e15, 0.01, 4e15, 0.02, -4e15, -4e15, 2.0**-70],
         "tiny": [2.0**-40, 2.0**-40, None],
         "unknown": [None],
     }
     expected = [("cents", 0.01), ("huge", 1e30), ("huge together", 1.8e13), ("tiny", 2.0**-39), ("unknown", None)]
+    expected.append(("cents beside huge", 0.03))
     rows = pa.Table.from_pylist([{"key": key, "amount": amount} for key in amounts for amount in amounts[key]])
     for partitions in (1, 5):
         sums = spark.createDataFrame(rows).repartition(partitions).groupBy("key").agg(total("amount"))

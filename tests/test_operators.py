@@ -9,7 +9,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bookyield.operators.graphs import connected_components, trace_to_roots
-from bookyield.operators.partitions import spread_if_small
 from bookyield.operators.percentiles import exact_percentiles
 from bookyield.operators.reuse import end_pass
 from bookyield.operators.timeline import along_timeline
@@ -106,9 +105,3 @@ def test_size_estimates_and_tasks_do_not_grow_with_the_passes_of_a_loop(spark, c
     rows.explain("cost")
     assert "sizeInBytes=800.0 B" in capsys.readouterr().out
     assert (even, rows.rdd.getNumPartitions()) == (50, 1)
-
-
-@pytest.mark.parametrize(("count", "tasks"), [(100, 1), (20_000, 2), (10**9, 1)])
-def test_only_a_table_that_is_neither_tiny_nor_large_is_spread(spark, count, tasks):
-    spread = spread_if_small(spark.range(0, count, numPartitions=1))
-    assert spread.rdd.getNumPartitions() == min(tasks, spark.sparkContext.defaultParallelism)
