@@ -12,13 +12,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookyield.functions.text import normalized, phone_digits, tag
+from bookyield.functions.text import tag
 from bookyield.models.scored import Scored, report
 from bookyield.operators.reuse import materialize, measure
 from bookyield.reports.bookings import lead_band, lead_hours
 
 # What the bookings must carry. Status fields are left out: they would give the answer away.
-BOOKING_COLUMNS = ("start_at", "event_name", "utm_medium", "old_invitee_uri", "answers", "canceled")
+BOOKING_COLUMNS = ("start_at", "event_name", "utm_medium", "old_invitee_uri", "answers_given", "left_phone", "canceled")
 
 _HASHED_FEATURES = 1 << 12
 _PENALTY = 0.001
@@ -27,7 +27,6 @@ _LONGEST_LEAD_HOURS = 60 * 24
 
 
 def _features() -> dict[str, Column]:
-    answers = F.transform("answers", lambda entry: normalized(entry["answer"]))
     lead = F.least(F.greatest(lead_hours(), F.lit(0.0)), F.lit(_LONGEST_LEAD_HOURS))
     return {
         "channel": F.col("marketing_channel"),
@@ -36,8 +35,8 @@ def _features() -> dict[str, Column]:
         "lead_band": lead_band(),
         "log_lead": F.round(F.log1p(lead), 1),
         "is_rebooking": F.col("old_invitee_uri").isNotNull(),
-        "answers_given": F.coalesce(F.array_size(F.array_compact(answers)), F.lit(0)).cast("string"),
-        "left_phone": F.exists(answers, lambda answer: phone_digits(answer).isNotNull()).eqNullSafe(True),
+        "answers_given": F.col("answers_given").cast("string"),
+        "left_phone": F.col("left_phone"),
     }
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookyield.models.scored import Scored, report
-from bookyield.operators.keys import lookup
+from bookyield.operators.keys import lookup_small
 from bookyield.operators.reuse import materialize, measure
 from bookyield.reports.ledger import SERIES
 
@@ -83,10 +83,11 @@ def next_week(dated_bookings: DataFrame, start: date) -> Scored:
         .groupBy("marketing_channel", "day")
         .agg(((F.sum("on_weekday") + 1) / (F.sum("history") + 7)).alias("weekday_share"))
     )
-    days = lookup(series, best_fits, ["magnitude"]).select(
+    # A count has one of nineteen magnitudes.
+    days = series.join(F.broadcast(best_fits), "magnitude").select(
         *SERIES, F.get("fits", "best_fit")["volume"].alias("weekly_volume"), F.inline("days")
     )
-    forecast = lookup(days, pattern, ["marketing_channel", "day"])
+    forecast = lookup_small(days, pattern, ["marketing_channel", "day"])
     forecast = materialize(forecast.withColumn("forecast_bookings", F.col("weekly_volume") * F.col("weekday_share")))
 
     def error(estimate: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookyield.operators.daily import day_range
-from bookyield.operators.keys import lookup
+from bookyield.operators.keys import lookup_small
 from bookyield.operators.reuse import materialize
 from bookyield.reports.ledger import SERIES, day_with_bookings, totals
 
@@ -96,7 +96,7 @@ def response_curves(ledger: DataFrame) -> DataFrame:
     channels = series.groupBy("marketing_channel").agg(F.when(F.sum("bookings") > 0, best).alias("fit"))
     exposure = F.get("exposures", F.col("fit.place")) + _PRIOR_BOOKINGS * F.col("fit.exposure_per_booking")
     effectiveness = F.coalesce((F.col("bookings") + _PRIOR_BOOKINGS) / exposure, F.lit(0.0))
-    fitted = lookup(series, channels, ["marketing_channel"])
+    fitted = lookup_small(series, channels, ["marketing_channel"])
     return fitted.select(*SERIES, "daily_spend", "fit.elasticity", effectiveness.alias("effectiveness"))
 
 

@@ -4,42 +4,46 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookyield.functions.text import normalized, tag
 from bookyield.models.scored import Scored, report
+from bookyield.operators.keys import lookup, lookup_small
 from bookyield.operators.reuse import materialize, measure
 from bookyield.sources.bookings import dated_bookings
 from bookyield.sources.webhooks import TRACKING_TAGS, with_channel
 
-# The model knows the commonest tag values; a value seen only a few times says more about chance than channel.
-_VOCABULARY = 1 << 18
-_MIN_SIGHTINGS = 3
+# Every tag value counts as seen this often more, in the channels' overall proportions, so a rare one says little.
+_PRIOR_SIGHTINGS = 2
 
 
-def _classify(training: DataFrame, rows: DataFrame) -> DataFrame:
+def classify(training: DataFrame, rows: DataFrame) -> DataFrame:
     """Add `predicted_channel` to `rows`, by naive Bayes over the `tags` of `training`.
 
-    If no tag value recurs, that is the commonest channel, and null if there is no training row at all.
+    The model is a table with a row per tag value, however many there are, and each distinct set of tags is scored
+    by a join. Tags that were never seen point to the commonest channel, or to null if there is no training row.
     """
-    channels = StringIndexer(inputCol="known_channel", outputCol="label").fit(training)
-    counter = CountVectorizer(inputCol="tags", outputCol="features", vocabSize=_VOCABULARY, minDF=_MIN_SIGHTINGS)
-    known_tags = counter.fit(training)
-    if not known_tags.vocabulary:
-        return rows.withColumn("predicted_channel", F.lit(next(iter(channels.labels), None)).cast("string"))
-    # The fit sends a vector as long as the vocabulary from every task, so it gets the few sums instead of all rows.
-    sightings = (
-        training.select("known_channel", F.explode("tags").alias("tag"))
-        .groupBy("known_channel", "tag")
-        .count()
-        .withColumn("tags", F.array("tag"))
+    channel, count = F.col("known_channel"), F.col("count")
+    channels = materialize(training.groupBy(channel).count())
+    overall = measure(channels, bookings=F.sum(count), commonest=F.max_by(channel, F.struct(count, channel)))
+    shares = channels.select(channel, (count / F.lit(overall["bookings"])).alias("share"))
+    sightings = training.select(channel, F.explode("tags").alias("tag")).groupBy(channel, "tag").count()
+    evidence = F.struct(channel, "share", F.log1p(count / (_PRIOR_SIGHTINGS * F.col("share"))).alias("weight"))
+    by_tag = lookup_small(sightings, shares, ["known_channel"]).groupBy("tag")
+    model = by_tag.agg(F.collect_list(evidence).alias("evidence"))
+
+    asked = rows.select("tags").distinct().withColumn("tag", F.explode("tags"))
+    best = (
+        lookup(asked, model, ["tag"])
+        .select("tags", F.inline("evidence"))
+        .groupBy("tags", channel, "share")
+        .agg((F.sum("weight") + F.log("share")).alias("score"))
+        .groupBy("tags")
+        .agg(F.max_by(channel, F.struct(F.round("score", 9), channel)).alias("predicted_channel"))
     )
-    model = NaiveBayes(weightCol="count").fit(known_tags.transform(channels.transform(sightings)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_channel", labels=channels.labels)
-    return names.transform(model.transform(known_tags.transform(rows)))
+    predicted = F.coalesce("predicted_channel", F.lit(overall["commonest"]))
+    return lookup(rows, best, ["tags"], "left").withColumn("predicted_channel", predicted)
 
 
 def channel_from_tags(raw_webhooks: DataFrame, channel_map: DataFrame, cutoff: date) -> Scored:
@@ -56,7 +60,7 @@ def channel_from_tags(raw_webhooks: DataFrame, channel_map: DataFrame, cutoff: d
             (F.col("marketing_channel").isNotNull() & (F.col("day") < cutoff)).alias("learn"),
         )
     )
-    labelled = _classify(examples.where(learn), examples.where(~learn))
+    labelled = classify(examples.where(learn), examples.where(~learn))
     predictions = labelled.select("invitee_uri", "known_channel", "predicted_channel")
     is_right = F.col("known_channel") == F.col("predicted_channel")
     quality = measure(predictions, accuracy=F.avg(is_right.cast("int")))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from bookyield.operators.reuse import measure
+from bookyield.operators.reuse import materialize, measure
 
 # The most that a measured set of keys may weigh and still be sent to every executor.
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
@@ -44,6 +44,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return _hashed(rows, keys).join(_hashed(table, keys), [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
+def lookup_with_nulls(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner `lookup` in which a null key equals a null key, as it does in a grouping."""
+    packed = F.struct(*keys)
+    return lookup(rows.withColumn("_key", packed), table.withColumn("_key", packed).drop(*keys), ["_key"]).drop("_key")
+
+
+def lookup_small(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], broadcast_limit: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """An inner `lookup` in an aggregate that Spark cannot know to be small; it is broadcast if it measures so."""
+    table = materialize(table)
+    size = measure(table, size=F.sum(F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_HASH_ENTRY))["size"] or 0
+    return rows.join(F.broadcast(table), list(keys)) if size <= broadcast_limit else lookup(rows, table, keys)
+
+
 def only_keys(rows: DataFrame, wanted: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """The `rows` that agree with a row of `wanted` in all its columns. `wanted` is read twice, so store it first.
 
@@ -57,3 +72,9 @@ def only_keys(rows: DataFrame, wanted: DataFrame, broadcast_limit: int = BROADCA
     if size <= broadcast_limit:
         return rows.join(F.broadcast(wanted), keys, "left_semi").select(*rows.columns)
     return lookup(rows, wanted.distinct(), keys, "left_semi").select(*rows.columns)
+
+
+def count_differences(left: DataFrame, right: DataFrame) -> int:
+    """The number of distinct rows that two tables of the same columns do not hold equally often."""
+    both = left.withColumn("_side", F.lit(1)).unionByName(right.withColumn("_side", F.lit(-1)))
+    return both.groupBy(*left.columns).agg(F.sum("_side").alias("_surplus")).where(F.col("_surplus") != 0).count()

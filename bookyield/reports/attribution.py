@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from bookyield.functions.times import MICROS_PER_HOUR, SECONDS_PER_HOUR, period_number
 from bookyield.operators.timeline import along_timeline
 
-# The transition matrix has a row and a column per channel and is solved in one process.
-MAX_CHANNELS = 1000
-
 
 def multi_touch(dated_bookings: DataFrame, half_life_hours: float = 168) -> DataFrame:
     """Each channel's credit when every `person` gives one: first touch, last touch, evenly, or by recency.
@@ -86,12 +83,8 @@ def markov_credit(dated_bookings: DataFrame) -> DataFrame:
 
     Spark reduces all journeys to `journey_steps`, whose size depends only on the channel map.
     """
-    most_steps = MAX_CHANNELS * (MAX_CHANNELS + 1)
-    steps = journey_steps(dated_bookings).limit(most_steps + 1).collect()
+    steps = journey_steps(dated_bookings).collect()
     channels = sorted({step.marketing_channel for step in steps})
-    if len(steps) > most_steps or len(channels) > MAX_CHANNELS:
-        raise ValueError(f"Markov attribution supports at most {MAX_CHANNELS} channels.")
-
     index = {channel: number for number, channel in enumerate(channels)}
     starts, wins, moves = np.zeros(len(channels)), np.zeros(len(channels)), np.zeros((len(channels), len(channels)))
     for step in steps:

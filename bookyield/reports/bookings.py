@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bookyield.functions.text import normalized, tag
 from bookyield.functions.times import hours_between, iana_zones, utc_date, utc_hour, wall_clock, week_of
 from bookyield.operators.graphs import trace_to_roots
-from bookyield.operators.keys import lookup
+from bookyield.operators.keys import lookup_small
 from bookyield.operators.reuse import materialize, measure
 
 # Each band of waiting time and the number of hours it stays below.
@@ -31,7 +31,7 @@ def tags_by_channel(bookings: DataFrame) -> DataFrame:
     counts = materialize(bookings.groupBy("marketing_channel", *tags).agg(F.count("*").alias("bookings")))
     channels = counts.groupBy("marketing_channel").agg(F.sum("bookings").alias("channel_bookings"))
     return (
-        lookup(counts, channels, ["marketing_channel"])
+        lookup_small(counts, channels, ["marketing_channel"])
         .withColumn("channel_share", F.col("bookings") / F.col("channel_bookings"))
         .drop("channel_bookings")
     )

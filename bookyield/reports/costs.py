@@ -9,7 +9,7 @@ from bookyield.functions.money import total
 from bookyield.functions.text import tag
 from bookyield.functions.times import month_of, week_of
 from bookyield.operators.daily import day_range, fill_days
-from bookyield.operators.keys import lookup
+from bookyield.operators.keys import lookup_with_nulls
 from bookyield.operators.reuse import materialize
 from bookyield.reports.ledger import SERIES, day_with_bookings, day_with_spend, totals
 
@@ -111,7 +111,7 @@ def campaign_allocation(ledger: DataFrame) -> DataFrame:
     )
     share = F.coalesce(F.try_divide("bookings", "all_bookings"), F.lit(1.0))
     return (
-        lookup(parts, budgets, budget)
+        lookup_with_nulls(parts, budgets, budget)
         .where((F.col("bookings") > 0) | (F.col("all_bookings") == 0))
         .groupBy("marketing_channel", "campaign")
         .agg(F.sum("bookings").alias("bookings"), F.sum(share * F.col("all_spend")).alias("allocated_spend"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bookyield.functions.money import total
 from bookyield.operators.daily import day_range, fill_days
-from bookyield.operators.keys import lookup
+from bookyield.operators.keys import lookup_with_nulls
 from bookyield.operators.reuse import materialize
 from bookyield.reports.ledger import SERIES, day_with_bookings, totals
 
@@ -105,7 +105,7 @@ def spend_as_of(dated_bookings: DataFrame, spend: DataFrame) -> DataFrame:
         .agg(paid.alias("paid"))
         .withColumn("paid", F.last("paid", ignorenulls=True).over(Window.partitionBy(*SERIES).orderBy("day")))
     )
-    return lookup(bookings, calendar, day).select(
+    return lookup_with_nulls(bookings, calendar, day).select(
         "invitee_uri",
         "marketing_channel",
         F.col("day").alias("booked_on"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bookyield.definitions import over_parsed_inputs
 from bookyield.models import cancellation, forecast, queries, response, tracking
+from bookyield.reports.attribution import markov_credit
 from bookyield.reports.queries import markov_channel_attribution
 from bookyield.sources.inputs import Inputs
 from bookyield.sources.webhooks import CANCELED
@@ -237,3 +238,16 @@ def test_markov_credit_is_null_if_no_journey_is_won(spark, tmp_path):
     texts = [document("u", email="ann@mail.example"), document("u", CANCELED)]
     data_dir = write_inputs(tmp_path, raw_webhooks=webhook_rows(*texts))
     assert rows_of(markov_channel_attribution(spark, data_dir)) == [("search", None, None)]
+
+
+def test_markov_credit_takes_any_number_of_channels(spark):
+    names = dict.fromkeys(["person", "invitee_uri", "marketing_channel"], F.col("id").cast("string"))
+    outcome = {"created_at": F.timestamp_seconds("id"), "canceled": F.lit(False)}
+    bookings = spark.range(1001).withColumns(names | outcome)
+    assert_same_rows(markov_credit(bookings), [(str(number), 1 / 1001, 1.0) for number in range(1001)])
+
+
+def test_even_a_tag_seen_once_among_very_many_points_to_its_channel(spark):
+    channel = F.when(F.col("id") % 3 == 0, "video").otherwise("search").alias("known_channel")
+    examples = spark.range(300_000).select(channel, F.array(F.col("id").cast("string")).alias("tags"))
+    assert tracking.classify(examples, examples).where("predicted_channel <> known_channel").isEmpty()

@@ -125,3 +125,9 @@ def test_a_month_is_restated_by_what_came_after_its_close(spark, tmp_path):
         ("2025-03", "search", 2, 10.0, 5.0, 3, 30.0, 10.0),
         ("2025-03", "video", 0, None, None, 0, 4.0, None),
     ]
+
+
+def test_bookings_without_an_account_stay_in_the_reports(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, raw_webhooks=[{**webhook_rows(document("u"))[0], "account_id": None}])
+    assert rows_of(queries.campaign_spend_allocation(spark, data_dir)) == [("search", "(none)", 1, 0.0)]
+    assert rows_of(queries.booking_spend_as_of(spark, data_dir).select("invitee_uri", "spend_date")) == [("u", None)]
