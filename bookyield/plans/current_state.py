@@ -1,18 +1,16 @@
 """Silver tables of what holds now: each booking's state and each file's spend.
 
-Both merges keep the best of the stored and the incoming rows by an order that ignores arrival, so batches
-may come in any order and any number of times.
+A merge appends the best rows of its batch and reads nothing stored, so it costs what the batch costs. The tables
+show the best of all rows by an order that ignores arrival, so batches may come in any order and any number of times.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookyield.functions.money import total
-from bookyield.operators.keys import group_by_text, lookup
+from bookyield.operators.keys import group_by_text, only_keys
 from bookyield.operators.reuse import materialize
 from bookyield.sinks import layout
 from bookyield.sinks.warehouse import Warehouse
@@ -20,9 +18,10 @@ from bookyield.sources.spend import DOWNLOAD_KEY, current_spend
 from bookyield.sources.webhooks import CANCELED, CREATED, NO_SHOW, documents, is_event, with_channel
 
 _DECIDED = ("account_id", "marketing_channel", "state")
+_EARLIEST = layout.BOOKING_STATE.earliest
 _DOCUMENT = ["source_file", "text_hash"]
 
-# Stored with each booking's state, so that a later merge can tell whether its own document beats the deciding one.
+# Stored with each booking's state, so that the states from different batches can be ranked.
 TIE_BREAKERS = ("precedence", *_DOCUMENT)
 
 
@@ -50,67 +49,53 @@ def _claims(webhooks: DataFrame, channel_map: DataFrame) -> DataFrame:
 
 
 def _settle(claims: DataFrame, *then_by: str) -> DataFrame:
-    """One row per booking: cancellations beat no-shows beat creations, then the smallest file name wins."""
-    deciding = F.min(F.struct("precedence", "source_file", *then_by, *_DECIDED, "text_hash"))
+    """One row per booking: cancellations beat no-shows beat creations, then the smallest file name wins.
+
+    `contested` tells whether that still leaves two texts, because one name has been used for both.
+    """
+    deciding = F.min(F.struct("precedence", "source_file", *then_by, "text_hash", *_DECIDED))
+    rival_hash = F.min_by("text_hash", F.struct("precedence", "source_file", F.bitwise_not("text_hash")))
+    contested = (rival_hash != deciding["text_hash"]).alias("contested")
     return (
         group_by_text(claims, "invitee_uri")
-        .agg(deciding.alias("deciding"), *(F.min(name).alias(name) for name in ("booked_at", "canceled_at")))
-        .select("invitee_uri", "deciding.*", "booked_at", "canceled_at")
+        .agg(deciding.alias("deciding"), contested, *(F.min(name).alias(name) for name in _EARLIEST))
+        .select("invitee_uri", "deciding.*", *_EARLIEST, "contested")
         .drop(*then_by)
     )
 
 
-def merge_booking_state(
-    warehouse: Warehouse, webhooks: DataFrame, channel_map: DataFrame, read_earlier: Callable[[], DataFrame]
-) -> DataFrame:
-    """Merge bronze `webhooks` into the table of booking states and return the table.
+def merge_booking_state(warehouse: Warehouse, webhooks: DataFrame, channel_map: DataFrame) -> None:
+    """Merge bronze `webhooks` into the table of booking states."""
+    states = _settle(_claims(webhooks, channel_map)).drop("contested")
+    warehouse.keyed_table(layout.BOOKING_STATE).upsert(states)
+
 
-    The table keeps no document texts. `read_earlier` gives the bronze rows of the earlier merges; it is called
-    only if a batch reuses a deciding file's name for another text, where the smaller text has to win.
+def booking_states(warehouse: Warehouse, merged_webhooks: DataFrame) -> DataFrame:
+    """The table of booking states, exact even if two batches used one file name for different texts.
+
+    The smaller text then decides. The table keeps no texts and takes the smaller hash, so in that case, and only
+    then, the texts are looked up in `merged_webhooks`. Within bronze a name always means one text.
     """
+    claims = warehouse.table(layout.BOOKING_STATE).read()
+    states = materialize(_settle(claims))
+    reused_names = states.where("contested").select("source_file")
+    if not reused_names.isEmpty():
+        texts = only_keys(merged_webhooks.select("source_file", "raw_json"), reused_names).distinct()
+        hashed = texts.withColumn("text_hash", F.xxhash64("raw_json"))
+        states = _settle(claims.join(hashed, _DOCUMENT, "left"), "raw_json")
+    return states.drop("contested", *TIE_BREAKERS)
+
 
-    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        claims = materialize(stored.unionByName(incoming))
-        reused_names = (
-            claims.groupBy("source_file", "precedence")
-            .agg((F.min("text_hash") != F.max("text_hash")).alias("reused"))
-            .where("reused")
-        )
-        if reused_names.isEmpty():
-            return _settle(claims)
-        texts = (
-            read_earlier()
-            .select("source_file", "raw_json")
-            .union(webhooks.select("source_file", "raw_json"))
-            .join(reused_names, "source_file", "left_semi")
-            .distinct()
-            .withColumn("text_hash", F.xxhash64("raw_json"))
-        )
-        return _settle(claims.join(texts, _DOCUMENT, "left"), "raw_json")
-
-    table = warehouse.keyed_table(layout.BOOKING_STATE)
-    table.merge(_settle(_claims(webhooks, channel_map)), combine)
-    return table.read().drop(*TIE_BREAKERS)
-
-
-def merge_current_spend(warehouse: Warehouse, raw_spend: DataFrame) -> DataFrame:
-    """Merge bronze downloads into the table of current spend and return the table.
+def merge_current_spend(warehouse: Warehouse, raw_spend: DataFrame) -> None:
+    """Merge bronze downloads into the table of current spend.
 
     A newer usable download replaces all of its file's rows: new figures appear, revised ones change and
     vanished ones go. An older or unusable download changes nothing.
     """
-
-    def newer(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        stamps = stored.groupBy("file_url").agg(F.max("download_timestamp").alias("stored_stamp"))
-        is_newer = F.col("stored_stamp").isNull() | (F.col("download_timestamp") > F.col("stored_stamp"))
-        return lookup(incoming, stamps, ["file_url"], "left").where(is_newer).drop("stored_stamp")
-
     figures = (
         current_spend(raw_spend)
         .groupBy(*DOWNLOAD_KEY, "account_id", "spend_date", "marketing_channel")
         .agg(total("spend").alias("spend"))
         .select("file_url", "spend_date", "marketing_channel", "account_id", "spend", "download_timestamp")
     )
-    table = warehouse.keyed_table(layout.CURRENT_SPEND)
-    table.merge(figures, newer)
-    return table.read()
+    warehouse.keyed_table(layout.CURRENT_SPEND).upsert(figures)

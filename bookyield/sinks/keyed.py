@@ -6,7 +6,7 @@ only its own rows and, being an append, it is atomic and cannot damage what is s
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from bookyield.operators.keys import only_keys
 from bookyield.operators.reuse import cached
+from bookyield.sinks.layout import TableSpec
 from bookyield.sinks.tables import Table
 
 BATCH_COLUMN = "changed_in_batch"
@@ -22,7 +23,7 @@ BATCH_COLUMN = "changed_in_batch"
 
 @dataclass
 class KeyedTable:
-    """A table in which the rows written for a key replace all earlier rows of that key.
+    """A table in which the rows written for a key replace its earlier rows, unless the `spec` prefers those.
 
     Batch numbers must rise: a batch that is not above the last one applied counts as a replay and is skipped.
     The changes are compacted after `compact_after` batches, by default a day of one-minute triggers.
@@ -30,7 +31,7 @@ class KeyedTable:
 
     name: str
     changes: Table
-    key: Sequence[str]
+    spec: TableSpec
     compact_after: int = 1440
 
     @property
@@ -57,15 +58,15 @@ class KeyedTable:
 
     def read(self, with_batch: bool = False) -> DataFrame:
         """The current rows; `with_batch` keeps the number of the batch that last changed each."""
-        rows = self._newest()
+        rows = self.changes.spark.sql(self.spec.shown_as, rows=self._newest())
         return rows if with_batch else rows.drop(BATCH_COLUMN)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The current rows of the keys that `rows` has. Other keys' changes are dropped before any shuffle."""
-        return self._newest(rows.select(*self.key)).drop(BATCH_COLUMN)
+        return self._newest(rows.select(*self.spec.key)).drop(BATCH_COLUMN)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Replace the stored rows of each key in `rows`, as the given or else the next batch."""
+        """Write new rows for some keys, as the given or else the next batch. No stored row is read."""
         is_new, stored = not self.exists(), self.changes.batches()
         last = max(stored, default=-1)
         batch = last + 1 if batch is None else batch
@@ -85,7 +86,8 @@ class KeyedTable:
     ) -> None:
         """Upsert `combine(stored, incoming)`, where `stored` holds only the keys that `incoming` has.
 
-        `incoming` must be in the table's own form, for an empty table takes it as it is.
+        `incoming` must be in the table's own form, for an empty table takes it as it is. This scans the stored
+        changes, so it suits only tables that stay small, such as those with a row per channel or day.
         """
         if not self.changes.batches():
             self.upsert(incoming, batch)
@@ -96,16 +98,18 @@ class KeyedTable:
     def compact(self) -> None:
         """Rewrite the changes without the superseded ones, which keeps reading cheap."""
         if stored := self.changes.batches():
-            self.changes.replace(self.read(with_batch=True), max(stored))
+            self.changes.replace(self._newest(), max(stored))
 
     def _select_newest(self, changes: str) -> str:
-        key = ", ".join(self.key)
+        key, order = ", ".join(self.spec.key), ", ".join([*self.spec.precedence, f"{BATCH_COLUMN} DESC"])
+        of_key = f"PARTITION BY xxhash64({key}), {key}"
+        columns = ", ".join(
+            f"min({name}) OVER ({of_key}) AS {name}" if name in self.spec.earliest else name
+            for name in self.changes.schema().names
+        )
         return f"""
             SELECT * EXCEPT (_age)
-            FROM (
-                SELECT *, rank() OVER (PARTITION BY xxhash64({key}), {key} ORDER BY {BATCH_COLUMN} DESC) AS _age
-                FROM {changes}
-            )
+            FROM (SELECT {columns}, rank() OVER ({of_key} ORDER BY {order}) AS _age FROM {changes})
             WHERE _age = 1
         """
 
@@ -119,4 +123,5 @@ class KeyedTable:
         return self.changes.spark.sql(self._select_newest("{changes}"), changes=changes)
 
     def _declare_view(self) -> None:
-        self.changes.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {self._select_newest(self.changes.name)}")
+        shown = self.spec.shown_as.format(rows=f"({self._select_newest(self.changes.name)})")
+        self.changes.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {shown}")

@@ -6,13 +6,34 @@ from typing import NamedTuple
 
 
 class TableSpec(NamedTuple):
-    """A table's layer and name. One with a `key` takes upserts; one with `partition_by` is only replaced."""
+    """A table's layer and name. One with `partition_by` is only replaced; one with a `key` takes upserts.
+
+    Of the rows written for a key, those that sort first by `precedence` count, and among equals the newest.
+    The columns `earliest` take their least value over all of them.
+    """
 
     layer: str
     name: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    precedence: tuple[str, ...] = ()
+    earliest: tuple[str, ...] = ()
+    # What readers see of the rows that count.
+    shown_as: str = "SELECT * FROM {rows}"
+
 
+# A person's activity is stored in pieces no longer than the gap, and `open_until` is a piece's end plus the gap.
+_MERGED_SESSIONS = """
+    SELECT email, min(first_at) AS first_at, max(last_at) AS last_at,
+        sum(creations) AS creations, sum(cancellations) AS cancellations
+    FROM (
+        SELECT *, count_if(after_pause) OVER (PARTITION BY email ORDER BY period) AS session
+        FROM (
+            SELECT *, first_at > lag(open_until) OVER (PARTITION BY email ORDER BY period) AS after_pause FROM {rows}
+        )
+    )
+    GROUP BY email, session
+"""
 
 # Documents as they arrived, and what could not be loaded or used.
 RAW_WEBHOOKS = TableSpec("bronze", "raw_webhooks")
@@ -26,9 +47,16 @@ SPEND_QUARANTINE = TableSpec("bronze", "spend_quarantine")
 WEBHOOK_FLAT = TableSpec("silver", "webhook_flat")
 SPEND_FLAT = TableSpec("silver", "campaign_spend_flat")
 SPEND_REJECTS = TableSpec("silver", "campaign_spend_rejects")
-BOOKING_STATE = TableSpec("silver", "booking_state", key=("invitee_uri",))
-CURRENT_SPEND = TableSpec("silver", "current_spend", key=("file_url",))
+BOOKING_STATE = TableSpec(
+    "silver",
+    "booking_state",
+    key=("invitee_uri",),
+    precedence=("precedence", "source_file", "text_hash"),
+    earliest=("booked_at", "canceled_at"),
+)
+CURRENT_SPEND = TableSpec("silver", "current_spend", key=("file_url",), precedence=("download_timestamp DESC",))
 CONTACT_HISTORY = TableSpec("silver", "contact_history")
+SALVAGED_WEBHOOKS = TableSpec("silver", "salvaged_webhooks")
 
 # Figures for dashboards, written by batch jobs.
 DAILY_CALLS = TableSpec("gold", "daily_calls_by_source")
@@ -36,17 +64,19 @@ UNDATED_BOOKINGS = TableSpec("gold", "undated_bookings")
 INCREMENTAL_DAILY_CALLS = TableSpec("gold", "incremental_daily_calls", key=("booking_date", "source"))
 COST_PER_BOOKING = TableSpec("gold", "cost_per_booking_by_channel")
 DAILY_AUDIENCES = TableSpec("gold", "daily_audiences")
+EXPORTED_CONVERSIONS = TableSpec("gold", "exported_conversions")
 
 # Tables written by streams.
 PARSED_WEBHOOKS = TableSpec("silver", "parsed_webhooks")
 PARSED_DOWNLOADS = TableSpec("silver", "parsed_downloads")
 UNIQUE_BOOKINGS = TableSpec("silver", "unique_bookings")
 BOOKING_MOMENTS = TableSpec("silver", "booking_moments")
+SEAT_CHANGES = TableSpec("silver", "seat_changes")
 CANCELLATION_MATCHES = TableSpec("gold", "cancellation_matches")
 LIVE_DAILY_CALLS = TableSpec("gold", "live_daily_calls", key=("booking_date", "source"))
 LIVE_COST_PER_BOOKING = TableSpec("gold", "live_cost_per_booking", key=("marketing_channel",))
 BOOKING_RATE = TableSpec("gold", "booking_rate", key=("window_start", "marketing_channel"))
-INVITEE_SESSIONS = TableSpec("gold", "invitee_sessions", key=("email",))
+INVITEE_SESSIONS = TableSpec("gold", "invitee_sessions", key=("email", "period"), shown_as=_MERGED_SESSIONS)
 MEETING_SEATS = TableSpec("gold", "meeting_seats", key=("event_uri",))
 
 ALL_TABLES = tuple(value for value in list(globals().values()) if isinstance(value, TableSpec))

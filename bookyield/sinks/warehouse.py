@@ -47,7 +47,7 @@ class Warehouse:
 
     def keyed_table(self, spec: TableSpec) -> KeyedTable:
         """A table to upsert into, which need not exist yet."""
-        return KeyedTable(self._name(spec), self.table(spec), spec.key)
+        return KeyedTable(self._name(spec), self.table(spec), spec)
 
     def stored_tables(self) -> dict[str, DataFrame]:
         """Every table under the root by its short name. SQL can use their full names afterwards, too."""

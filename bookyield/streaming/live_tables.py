@@ -8,7 +8,7 @@ from __future__ import annotations
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,15 +31,7 @@ from bookyield.sources.webhooks import (
     with_channel,
     with_fields,
 )
-from bookyield.streaming.runner import (
-    EVERY_MINUTE,
-    append_to,
-    first_seen,
-    fold_into,
-    for_each_batch,
-    newly_true,
-    upsert_into,
-)
+from bookyield.streaming.runner import EVERY_MINUTE, append_to, first_seen, fold_into, for_each_batch, upsert_into
 
 UNIQUE_BOOKING_COLUMNS = (
     "invitee_uri",
@@ -109,7 +101,7 @@ def booking_state(
     """Merge the stream of the warehouse's own bronze webhooks into the table of booking states."""
 
     def merge(rows: DataFrame, _: int) -> None:
-        current_state.merge_booking_state(warehouse, rows, channel_map, warehouse.table(layout.RAW_WEBHOOKS).read)
+        current_state.merge_booking_state(warehouse, rows, channel_map)
 
     table = warehouse.keyed_table(layout.BOOKING_STATE)
     return LiveTable(table, [for_each_batch(table, webhooks, merge, trigger)])
@@ -225,71 +217,46 @@ def cancellation_matches(
     return LiveTable(table, [collecting, append_to(table, _pair_cancellations(moments.stream(), within), trigger)])
 
 
-def _merge_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """Join a person's pieces of activity (first_at to last_at) that lie at most `gap` apart."""
-
-    def combined(rows: DataFrame, group: Column) -> DataFrame:
-        return (
-            rows.groupBy("email", group.alias("group"))
-            .agg(
-                F.min("first_at").alias("first_at"),
-                F.max("last_at").alias("last_at"),
-                F.sum("creations").alias("creations"),
-                F.sum("cancellations").alias("cancellations"),
-            )
-            .drop("group")
-        )
-
-    # Pieces that start within one gap-long period always share a session. Combining them first leaves the
-    # window at most one row per period, even for a placeholder address that everyone types in.
-    periods = combined(pieces, period_number(F.col("first_at"), int(gap.total_seconds())))
-    in_order = Window.partitionBy("email").orderBy("first_at")
-    active_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = periods.withColumn(
-        "after_pause", micros_between(active_until, F.col("first_at")) > gap // _MICROSECOND
-    ).withColumn("session", F.count_if("after_pause").over(in_order))
-    return combined(numbered, F.col("session"))
-
-
 def invitee_sessions(
     warehouse: Warehouse, webhooks: DataFrame, trigger: str = EVERY_MINUTE, gap: timedelta = timedelta(minutes=30)
 ) -> LiveTable:
     """Keep each person's bursts of bookings and cancellations; a late event may fuse two sessions.
 
-    Spark's session windows emit a session only once a watermark has closed it, so sessions are merged with
-    the stored ones instead.
+    Spark's session windows emit a session only once a watermark has closed it. But the events of one gap-long
+    period always share a session, so the stream keeps a count per person and period, and the table shows these
+    pieces merged. A batch writes only the periods that it touches, even for an address that everyone types in.
     """
     events = documents(webhooks, "webhook_event_type", "person", "created_at").where(is_event(CREATED, CANCELED))
-    pieces = events.dropna(subset=["person", "created_at"]).select(
-        F.col("person").alias("email"),
-        F.col("created_at").alias("first_at"),
-        F.col("created_at").alias("last_at"),
-        is_event(CREATED).cast("bigint").alias("creations"),
-        is_event(CANCELED).cast("bigint").alias("cancellations"),
+    period = period_number(F.col("created_at"), int(gap.total_seconds()))
+    pieces = (
+        events.dropna(subset=["person", "created_at"])
+        .groupBy(F.col("person").alias("email"), period.alias("period"))
+        .agg(
+            F.min("created_at").alias("first_at"),
+            F.max("created_at").alias("last_at"),
+            F.timestamp_micros(F.unix_micros(F.max("created_at")) + gap // _MICROSECOND).alias("open_until"),
+            F.count_if(is_event(CREATED)).alias("creations"),
+            F.count_if(is_event(CANCELED)).alias("cancellations"),
+        )
     )
     table = warehouse.keyed_table(layout.INVITEE_SESSIONS)
-    return LiveTable(table, [fold_into(table, pieces, lambda rows: _merge_sessions(rows, gap), trigger)])
+    return LiveTable(table, [upsert_into(table, pieces, trigger)])
 
 
 def meeting_seats(warehouse: Warehouse, webhooks: DataFrame, trigger: str = EVERY_MINUTE) -> LiveTable:
     """Keep the number of seats taken in each meeting, although cancellations may precede their bookings.
 
-    The seats taken are the invitees heard of at all, less those who canceled. Each of these facts is counted
-    when it is first seen, so state is kept per invitee and a huge meeting never gathers in one place.
+    The seats taken are the invitees heard of at all, less those who canceled. One stream counts each of these
+    facts when it is first seen, so a huge meeting never gathers in one place. A second keeps the sums of those
+    counts in its state and upserts the meetings that changed; neither reads the table.
     """
-    counts = ("booked", "canceled", "seats_taken")
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("event_uri").agg(*(F.sum(name).alias(name) for name in counts))
-
-    seat = ["event_uri", "invitee_uri"]
+    seat, fact = ["event_uri", "invitee_uri"], F.col("fact")
     events = documents(webhooks, "webhook_event_type", *seat).where(is_event(CREATED, CANCELED)).dropna(subset=seat)
-    facts = {"booked": is_event(CREATED), "canceled": is_event(CANCELED), "heard_of": F.lit(True)}
-    changes = (
-        newly_true(events, seat, **facts)
-        .withColumns({name: F.col(name).cast("bigint") for name in facts})
-        .withColumn("seats_taken", F.col("heard_of") - F.col("canceled"))
-        .select("event_uri", *counts)
-    )
-    table = warehouse.keyed_table(layout.MEETING_SEATS)
-    return LiveTable(table, [fold_into(table, changes, add_up, trigger)])
+    news = first_seen(events.select(*seat, F.explode(F.array("webhook_event_type", F.lit("heard_of"))).alias("fact")))
+    booked, canceled, heard_of = ((fact == name).cast("int") for name in (CREATED, CANCELED, "heard_of"))
+    counts = {"booked": booked, "canceled": canceled, "seats_taken": heard_of - canceled}
+
+    changes, table = warehouse.table(layout.SEAT_CHANGES), warehouse.keyed_table(layout.MEETING_SEATS)
+    counting = append_to(changes, news.withColumns(counts).select("event_uri", *counts), trigger, "update")
+    totals = changes.stream().groupBy("event_uri").agg(*(F.sum(name).alias(name) for name in counts))
+    return LiveTable(table, [counting, upsert_into(table, totals, trigger)])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,10 +34,10 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def for_each_batch(
-    table: Table | KeyedTable, stream: DataFrame, write: BatchWriter, trigger: str, output_mode: str = "append"
+def start_stream(
+    stream: DataFrame, write: BatchWriter, name: str, checkpoint: str, trigger: str, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Run `write` on each micro-batch, keeping the stream's progress beside `table`.
+    """Run `write` on each micro-batch, keeping the stream's progress in the folder `checkpoint`.
 
     After a stop Spark repeats the last batch under the same number, which `write` must make harmless.
     """
@@ -49,14 +50,21 @@ def for_each_batch(
     spark = stream.sparkSession
     recommend_settings(spark)
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
-    writer = stream.writeStream.queryName(table.name).outputMode(output_mode).trigger(**timing)
+    writer = stream.writeStream.queryName(name).outputMode(output_mode).trigger(**timing)
     with default_settings(spark, _stream_settings(spark)):
-        query = writer.foreachBatch(write_adaptively).start(checkpointLocation=table.checkpoint)
+        query = writer.foreachBatch(write_adaptively).start(checkpointLocation=checkpoint)
     if trigger == AVAILABLE_NOW:
         query.awaitTermination()
     return query
 
 
+def for_each_batch(
+    table: Table | KeyedTable, stream: DataFrame, write: BatchWriter, trigger: str, output_mode: str = "append"
+) -> StreamingQuery:
+    """`start_stream` for a stream that writes to `table`, and keeps its progress beside it."""
+    return start_stream(stream, write, table.name, table.checkpoint, trigger, output_mode)
+
+
 def _unless_replayed(table: Table | KeyedTable, write: BatchWriter) -> BatchWriter:
     def write_once(rows: DataFrame, batch: int) -> None:
         if table.holds(batch):
@@ -91,7 +99,7 @@ def upsert_into(table: KeyedTable, aggregate: DataFrame, trigger: str) -> Stream
 def fold_into(
     table: KeyedTable, stream: DataFrame, fold: Callable[[DataFrame], DataFrame], trigger: str
 ) -> StreamingQuery:
-    """Keep `table` equal to `fold` of all the stream's rows, touching only the keys of each batch.
+    """Keep a small `table` equal to `fold` of all the stream's rows, writing only the keys of each batch.
 
     `fold` must accept its own output, as a sum does: it is applied to each batch, then to that result
     together with the stored rows.
@@ -104,22 +112,13 @@ def fold_into(
     return for_each_batch(table, stream, _unless_replayed(table, merge), trigger, "update")
 
 
-def newly_true(stream: DataFrame, keys: Sequence[str], **facts: Column) -> DataFrame:
-    """For each key in a batch, whether it is the first batch in which one of the key's rows shows each fact.
+def first_seen(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Needs the update output mode.
 
-    Needs the update output mode. Unlike `dropDuplicates`, which would send all copies of a row to one task, an
-    aggregation combines them before the shuffle. It remembers the time of the batch that first showed a fact;
-    that time is part of the checkpoint, so a repeated batch gives the same answers again.
+    Unlike `dropDuplicates`, which would send all copies of a row to one task, an aggregation combines them before
+    the shuffle. Each batch has a tag of its own, and a row is new while all its copies bear the same one. Tags are
+    only compared for equality and differ from run to run, so it does not matter what the clock says after a restart.
     """
-    batch_time = F.col("_batch_time")
-    first_shown = {name: F.min(F.when(fact, batch_time)) for name, fact in facts.items()}
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(*(time.eqNullSafe(F.max(batch_time)).alias(name) for name, time in first_shown.items()))
-    )
-
-
-def first_seen(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it. Needs the update output mode."""
-    return newly_true(stream, stream.columns, _new=F.lit(True)).where("_new").drop("_new")
+    tag = F.xxhash64(F.lit(uuid.uuid4().hex), F.current_timestamp())
+    sightings = stream.withColumn("_tag", tag).groupBy(*stream.columns)
+    return sightings.agg((F.min("_tag") == F.max("_tag")).alias("_new")).where("_new").drop("_new")
