@@ -8,10 +8,20 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# Arrow's names for the schemes that Hadoop spells differently.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_uri(path: str) -> str:
+    """A path with a scheme, as Spark writes it, in the form that Arrow's file systems take."""
+    scheme, _, rest = path.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -49,6 +59,10 @@ class Folder:
         if target.exists() or not self._system.rename(self._handle, target._handle):
             raise OSError(f"Could not publish {target.path}; is another job writing to the same table?")
 
+    def remove(self) -> None:
+        """Delete this folder with all it holds. Only for a folder that the same run has made."""
+        self._system.delete(self._handle, True)
+
     @contextmanager
     def staging(self) -> Iterator[Folder]:
         """A new subfolder for unfinished output. Whatever the block does not publish is removed."""
@@ -56,4 +70,4 @@ class Folder:
         try:
             yield staged
         finally:
-            self._system.delete(staged._handle, True)
+            staged.remove()

@@ -2,21 +2,34 @@
 
 The readers return the columns of the matching input tables, so every job runs on either. A landing folder may
 have subfolders, as long as file names stay unique; one named `account_id=<number>` says whose files it holds.
-As everywhere in Spark, files whose names start with a dot or an underscore count as unfinished and are not seen.
+A file is taken byte for byte, whatever its name suggests. Spark passes over names that start with a dot or an
+underscore, which mark unfinished uploads, and is told to pass over files that it cannot read, so that they never
+block the others; `not_ingested` reports both kinds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
+from functools import reduce
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookyield.operators.keys import lookup
+from bookyield.operators.reuse import materialize
+from bookyield.session import expected_cores
+from bookyield.sinks.folders import Folder, arrow_uri
 from bookyield.sources.manifests import MANIFEST_NAME, new_runs
 
 # Spark ignores files that are a week older than the newest one; a late copy must still be ingested.
-_ANY_AGE = "36500d"
+ANY_AGE = "36500d"
+
 _STATUS_OK = 200
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_READ_OPTIONS = {"recursiveFileLookup": True, "ignoreCorruptFiles": True, "ignoreMissingFiles": True}
 
 
 def _file_name() -> Column:
@@ -24,11 +37,11 @@ def _file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
-def _as_files(texts: DataFrame, account_id: int | None) -> DataFrame:
+def _as_files(files: DataFrame, account_id: int | None) -> DataFrame:
     in_path = F.regexp_extract("_metadata.file_path", r"/account_id=(\d{1,18})/", 1)
-    return texts.select(
+    return files.where(F.col("length") > 0).select(
         _file_name().alias("file_name"),
-        F.col("value").alias("content"),
+        F.col("content").cast("string"),
         F.col("_metadata.file_modification_time").alias("last_modified"),
         F.when(in_path != "", in_path.cast("bigint")).otherwise(account_id).alias("account_id"),
     )
@@ -39,7 +52,7 @@ def read_files(spark: SparkSession, folder: str, account_id: int | None = None)
 
     `account_id` applies to the files that lie in no account's subfolder.
     """
-    return _as_files(spark.read.text(folder, wholetext=True, recursiveFileLookup=True), account_id)
+    return _as_files(spark.read.load(folder, "binaryFile", **_READ_OPTIONS), account_id)
 
 
 def stream_files(
@@ -47,14 +60,14 @@ def stream_files(
     folder: str,
     account_id: int | None = None,
     files_per_batch: int = 100_000,
-    max_age: str = _ANY_AGE,
+    max_age: str = ANY_AGE,
 ) -> DataFrame:
     """`read_files` as a stream that delivers each path once.
 
     The stream remembers every path younger than `max_age`; lower it if late files have a known bound.
     """
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=max_age)
-    return _as_files(reader.text(folder, wholetext=True, recursiveFileLookup=True), account_id)
+    return _as_files(reader.load(folder, "binaryFile", _FILE_COLUMNS, **_READ_OPTIONS), account_id)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,10 +75,44 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.json(folder, multiLine=True, recursiveFileLookup=True)
 
 
+def _walk(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file's `path` below `folder`, its `file_name` and its `size_bytes`.
+
+    Spark's readers hide empty files and some names, so the tasks list the folders themselves, level by level.
+    """
+    uri = arrow_uri(Folder.at(spark, folder).path)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+        for parent in (path for batch in batches for path in batch["path"].to_pylist()):
+            if entries := system.get_file_info(fs.FileSelector(root + parent)):
+                sizes = pa.array([entry.size for entry in entries], pa.int64())
+                paths = [f"{parent}/{entry.base_name}" for entry in entries]
+                is_folder = [entry.type == fs.FileType.Directory for entry in entries]
+                yield pa.record_batch({"path": paths, "size_bytes": sizes, "is_folder": is_folder})
+
+    levels, parents = [], spark.sql("SELECT '' AS path")
+    while not levels or not parents.isEmpty():
+        levels.append(materialize(parents.mapInArrow(list_folders, "path string, size_bytes long, is_folder boolean")))
+        parents = levels[-1].where("is_folder").repartition(expected_cores(spark), "path")
+    files = reduce(DataFrame.union, levels).where(~F.col("is_folder"))
+    return files.select("path", F.substring_index("path", "/", -1).alias("file_name"), "size_bytes")
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Name and size of each non-empty file under `folder`, without opening any."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return files.select(_file_name().alias("file_name"), F.col("length").alias("size_bytes"))
+    """Name and size of each file under `folder`, empty and hidden ones included, without opening any."""
+    return _walk(spark, folder).drop("path")
+
+
+def not_ingested(folder: str, raw_webhooks: DataFrame) -> DataFrame:
+    """The non-empty files under `folder` that bronze lacks, with the `reason`: a hidden name, or else unread.
+
+    A file is unread if it could not be read, or if it has arrived since the last trigger.
+    """
+    files = _walk(raw_webhooks.sparkSession, folder).where(F.col("size_bytes") > 0)
+    stored = raw_webhooks.select(F.col("source_file").alias("file_name")).distinct()
+    reason = F.when(F.col("path").rlike("/[._]"), "hidden_name").otherwise("unread")
+    return lookup(files, stored, ["file_name"], "left_anti").select("path", "size_bytes", reason.alias("reason"))
 
 
 def file_sizes(files: DataFrame) -> DataFrame:

@@ -3,9 +3,11 @@
 import os
 import time
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from bookyield import definitions
 from bookyield.plans import current_state
@@ -18,7 +20,7 @@ from bookyield.streaming import live_tables
 from bookyield.streaming.ingest import ingest_webhooks
 from bookyield.streaming.launch import follow
 from bookyield.streaming.runner import AVAILABLE_NOW
-from tests.builders import add_rows, document, webhook_rows, write_inputs
+from tests.builders import add_rows, document, download, line, webhook_rows, write_inputs
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
 # Each live table and the statement that its rows must match.
@@ -124,6 +126,66 @@ def test_each_landing_file_is_ingested_once_and_unchanged(spark, warehouse, tmp_
     assert ingest() == as_rows(first | later)
 
 
+def test_landing_rows_of_any_name_are_ingested_once_across_a_restart(spark, warehouse, tmp_path, monkeypatch):
+    def arrive_and_ingest(*arriving: str) -> None:
+        add_rows(tmp_path, "webhook_files", [{"file_name": name, "content": name} for name in arriving])
+        ingest_webhooks(warehouse, Inputs(spark, str(tmp_path)).stream("webhook_files"), AVAILABLE_NOW)
+
+    names = [".b.json", "2025-04-26T10:00:00.json", "_a.json", "c.json.gz"]
+    crash_after_writing(monkeypatch, lambda: arrive_and_ingest(*names[::2]))
+    arrive_and_ingest(*names[1::2], "")
+    bronze = warehouse.table(layout.RAW_WEBHOOKS).read()
+    assert rows_of(bronze) == [(name, name, None, None, None) for name in names]
+
+
+def test_an_unreadable_file_is_reported_and_blocks_no_other(spark, warehouse, tmp_path):
+    # Made up for the test: a checksum file that does not fit its data, as after a fault of the disk.
+    (tmp_path / ".damaged.json.crc").write_bytes(b"crc\0" + (512).to_bytes(4, "big") + bytes(4))
+    land(tmp_path, {"damaged.json": "{}", "plain.json.gz": "{}", "z.json": "[]", "_upload.json": "{", "empty.json": ""})
+    ingest_webhooks(warehouse, landing.stream_files(spark, str(tmp_path), 7), AVAILABLE_NOW)
+    bronze = warehouse.table(layout.RAW_WEBHOOKS).read()
+    assert rows_of(bronze.select("source_file", "raw_json")) == [("plain.json.gz", "{}"), ("z.json", "[]")]
+    assert rows_of(landing.not_ingested(str(tmp_path), bronze)) == [
+        ("/.damaged.json.crc", 12, "hidden_name"),
+        ("/_upload.json", 1, "hidden_name"),
+        ("/damaged.json", 2, "unread"),
+    ]
+
+
+def test_seats_do_not_depend_on_the_clock_after_a_restart(spark, warehouse, tmp_path, monkeypatch):
+    batches = [[document("a"), document("b")], [document("a")], [document("a", CANCELED)]]
+    for second, texts in zip([30, 30, 10], batches):
+        monkeypatch.setattr(F, "current_timestamp", lambda second=second: F.timestamp_seconds(F.lit(second)))
+        add_rows(tmp_path, "raw_webhooks", webhook_rows(*texts))
+        live = live_tables.meeting_seats(warehouse, Inputs(spark, str(tmp_path)).stream("raw_webhooks"), AVAILABLE_NOW)
+    assert rows_of(live.read()) == [("meeting/1", 2, 1, 1)]
+
+
+@pytest.mark.parametrize("name", ["booking_state", "current_spend", "invitee_sessions", "meeting_seats"])
+def test_a_batch_reads_no_stored_row_and_writes_only_its_own(spark, warehouse, tmp_path, monkeypatch, name):
+    def arrive(*days: int) -> None:
+        texts = [document(f"u{day}", at=f"2025-03-{day}T10:00:00Z", email="none@mail.example") for day in days]
+        add_rows(tmp_path, "raw_webhooks", webhook_rows(*texts, prefix=str(days[0])))
+        add_rows(tmp_path, "raw_campaign_data", [download(str(day), "t", [line(day)]) for day in days])
+
+    monkeypatch.setattr(Inputs, "output", lambda _: warehouse)
+    inputs = Inputs(spark, write_inputs(tmp_path))
+    arrive(*range(10, 30))
+    table = follow(inputs, name, AVAILABLE_NOW).table
+    stored, before = table.changes.read().inputFiles(), table.changes.read().count()
+
+    # While the stored files are spoiled, reading any of them would fail the batch.
+    contents = {path: path.read_bytes() for path in (Path(urlsplit(uri).path) for uri in stored)}
+    for path in contents:
+        path.write_bytes(b"unreadable")
+    arrive(30)
+    follow(inputs, name, AVAILABLE_NOW)
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert table.changes.read().count() == before + 1
+    assert_same_rows(warehouse.stored_tables()[name], table.read())
+
+
 def test_a_running_ingest_picks_up_new_files_and_can_record_their_arrival(spark, warehouse, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
