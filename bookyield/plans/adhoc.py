@@ -10,6 +10,25 @@ from pyspark.sql import functions as F
 
 from bookyield.operators.reuse import materialize
 from bookyield.plans import gold, silver
+from bookyield.sources.webhooks import FIELDS, with_optional_fields
+
+# Who booked what and when, which is all that most questions need.
+_CORE_FIELDS = (
+    "webhook_received_at",
+    "webhook_event_type",
+    "invitee_uri",
+    "invitee_email",
+    "event_type_uri",
+    "event_start_time",
+)
+
+
+def _webhook_flat(raw_webhooks: DataFrame, channel_map: DataFrame) -> DataFrame:
+    """Silver webhooks whose other fields are parsed only for a statement that uses one of them."""
+    others = [name for name in silver.WEBHOOK_COLUMNS if name in FIELDS and name not in _CORE_FIELDS]
+    core = [name for name in silver.WEBHOOK_COLUMNS if name not in others]
+    flat = silver.flatten_webhooks(raw_webhooks, channel_map, [*core, "raw_json"])
+    return with_optional_fields(flat, *others).select(*silver.WEBHOOK_COLUMNS)
 
 
 def _gold_layer(webhook_flat: DataFrame, spend_flat: DataFrame) -> dict[str, DataFrame]:
@@ -21,13 +40,13 @@ def _gold_layer(webhook_flat: DataFrame, spend_flat: DataFrame) -> dict[str, Dat
 
 def derived_layers(raw_webhooks: DataFrame, raw_spend: DataFrame, channel_map: DataFrame) -> dict[str, DataFrame]:
     """The main tables by their short names, computed from bronze when asked, without a warehouse."""
-    spend_flat = silver.flatten_spend(raw_spend)
+    webhook_flat, spend_flat = _webhook_flat(raw_webhooks, channel_map), silver.flatten_spend(raw_spend)
     return {
         "raw_webhooks": raw_webhooks,
         "raw_campaign_data": raw_spend,
-        "webhook_flat": silver.flatten_webhooks(raw_webhooks, channel_map),
+        "webhook_flat": webhook_flat,
         "campaign_spend_flat": spend_flat,
-        **_gold_layer(silver.flatten_webhooks(raw_webhooks, channel_map, gold.CALL_COLUMNS), spend_flat),
+        **_gold_layer(webhook_flat, spend_flat),
     }
 
 

@@ -1,4 +1,4 @@
-"""Bronze: documents stored as they arrived. Loads spend files, audits the load and compacts webhooks."""
+"""Bronze: documents stored as they arrived. Loads spend files and checks the load."""
 
 from __future__ import annotations
 
@@ -9,21 +9,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from bookyield.functions.times import instant, month_of, utc_date, utc_text
-from bookyield.operators.keys import drop_copies, group_by_text, only_keys
+from bookyield.functions.times import utc_date, utc_text
+from bookyield.operators.keys import group_by_text, only_keys
 from bookyield.operators.reuse import materialize, measure
 from bookyield.sinks import layout
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources import manifests
 from bookyield.sources.spend import DOWNLOAD_KEY
 
-_BYTES_PER_MB = 1024 * 1024
+# Takes a line of text for whoever runs the job, as `print` does.
+Say = Callable[[str], object]
 
-log = logging.getLogger(__name__)
+_BYTES_PER_MB = 1024 * 1024
 
+# What the check of a load says about a run that brought nothing, by its outcome.
+_WARNINGS = {"no_files": "its manifest lists no file", "all_failed": "every download failed"}
 
-class CompactionError(RuntimeError):
-    """The rewritten table does not hold every source file exactly once."""
+log = logging.getLogger(__name__)
 
 
 def downloads(fetches: DataFrame) -> DataFrame:
@@ -63,15 +65,29 @@ def run_report(fetches: DataFrame) -> DataFrame:
     )
 
 
-def ingest_spend(warehouse: Warehouse, runs: DataFrame, served: DataFrame) -> Row:
+def check_load(report: DataFrame, raw_spend: DataFrame, say: Say) -> None:
+    """Tell how each run of a `run_report` went, then the totals and the newest rows of the bronze spend table."""
+    for run in report.orderBy("run_id").toLocalIterator():
+        warning = f"; {_WARNINGS[run.outcome]}" if run.outcome in _WARNINGS else ""
+        say(f"Run {run.run_id}: loaded {run.loaded_files} of {run.listed_files} files{warning}")
+    say(f"Totals: {spend_totals(raw_spend).first().asDict()}")
+    for row in newest_spend_files(raw_spend).collect():
+        say(f"Sample: {row.asDict()}")
+
+
+def ingest_spend(warehouse: Warehouse, runs: DataFrame, served: DataFrame, say: Say | None = None) -> Row:
     """Perform the ingest runs that bronze has no rows of yet, and return the `audit_spend` afterwards.
 
     Entries that fail are skipped and kept in their own table for `retry_spend`. They are stored first, so a
-    job stopped between the two appends still sees the runs as pending.
+    job stopped between the two appends still sees the runs as pending. `say` gets the lines of `check_load`.
     """
-    fetches = manifests.fetches(warehouse.table(layout.RAW_SPEND).without_stored(runs, ["run_id"]), served)
+    pending = warehouse.table(layout.RAW_SPEND).without_stored(runs, ["run_id"])
+    fetches = materialize(manifests.fetches(pending, served))
     warehouse.table(layout.FAILED_DOWNLOADS).append_missing(failed_downloads(fetches), ["run_id", "position"])
-    return _append_and_audit(warehouse, fetches)
+    audit = _append_and_audit(warehouse, fetches)
+    if say:
+        check_load(run_report(fetches), warehouse.table(layout.RAW_SPEND).read(), say)
+    return audit
 
 
 def open_failures(warehouse: Warehouse) -> DataFrame:
@@ -149,33 +165,3 @@ def import_history(warehouse: Warehouse, raw_webhooks: DataFrame, raw_spend: Dat
             log.info("%s exists, so no history is imported into it", table.name)
         else:
             table.append(rows)
-
-
-def compact_webhooks(warehouse: Warehouse, raw_webhooks: DataFrame) -> DataFrame:
-    """Copy bronze webhooks into few large files per `arrival_month`, one row per file, and return the copy.
-
-    The input is only read, and the copy is published only after it has been checked against the input.
-    """
-
-    def verify(written: DataFrame) -> None:
-        expected = raw_webhooks.select("source_file", F.lit(1).alias("expected"), F.lit(0).alias("found"))
-        found = written.select("source_file", F.lit(0).alias("expected"), F.lit(1).alias("found"))
-        tally = expected.union(found).groupBy("source_file").agg((F.max("expected") == F.sum("found")).alias("ok"))
-        if wrong := tally.where(~F.col("ok")).count():
-            raise CompactionError(f"{wrong} source files are missing, repeated or unknown after compaction.")
-
-    month = F.coalesce(month_of(utc_date(instant(F.col("s3_last_modified")))), F.lit("unknown"))
-    # Rebalancing cuts a large month into even files, where repartitioning would give it to one task.
-    rows = drop_copies(raw_webhooks, ["source_file"]).withColumn("arrival_month", month)
-    table = warehouse.table(layout.COMPACTED_WEBHOOKS)
-    table.replace(rows.hint("rebalance", "arrival_month"), verify=verify)
-    return table.read()
-
-
-def monthly_volume(compacted: DataFrame) -> DataFrame:
-    """Rows, accounts and bytes of text in each month of the compacted webhooks."""
-    return compacted.groupBy("arrival_month").agg(
-        F.count("*").alias("webhooks"),
-        F.count_distinct("account_id").alias("accounts"),
-        F.sum(F.octet_length("raw_json")).alias("text_bytes"),
-    )

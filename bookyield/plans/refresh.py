@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from bookyield.plans import bronze, gold, silver
 from bookyield.sinks import layout
 from bookyield.sinks.warehouse import Warehouse
+from bookyield.sources.compacted import stored_webhooks
+from bookyield.streaming import live_tables
 from bookyield.streaming.ingest import ingest_webhooks
 from bookyield.streaming.runner import AVAILABLE_NOW
 
@@ -43,7 +45,7 @@ def rebuild(
     `select` picks the spend downloads to add, and `only_status` narrows the bookings of the cost table. With
     `parsed`, the webhooks come from the live table of their fields, so the rebuild parses no history again.
     """
-    webhooks = warehouse.table(layout.PARSED_WEBHOOKS if parsed else layout.RAW_WEBHOOKS).read()
+    webhooks = warehouse.table(layout.PARSED_WEBHOOKS).read() if parsed else stored_webhooks(warehouse)
     webhook_flat = silver.rebuild_webhooks(warehouse, webhooks, channel_map)
     spend_flat = silver.append_spend(warehouse, warehouse.table(layout.RAW_SPEND).read(), select)
     return GoldTables(
@@ -58,8 +60,15 @@ def refresh(
     spend_runs: DataFrame,
     served_spend_files: DataFrame,
     channel_map: DataFrame,
+    parsed: bool = False,
+    say: bronze.Say | None = None,
 ) -> GoldTables:
-    """Ingest the waiting webhooks and spend files, audit bronze spend, and `rebuild`."""
+    """Ingest the waiting webhooks and spend files, audit bronze spend, and `rebuild`.
+
+    With `parsed`, the table of parsed webhooks is caught up first, so a run parses only the webhooks that are new.
+    """
     ingest_webhooks(warehouse, landing_stream, AVAILABLE_NOW)
-    bronze.ingest_spend(warehouse, spend_runs, served_spend_files)
-    return rebuild(warehouse, channel_map)
+    bronze.ingest_spend(warehouse, spend_runs, served_spend_files, say)
+    if parsed:
+        live_tables.parsed_webhooks(warehouse, warehouse.table(layout.RAW_WEBHOOKS).stream(), AVAILABLE_NOW)
+    return rebuild(warehouse, channel_map, parsed=parsed)

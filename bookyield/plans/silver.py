@@ -101,6 +101,12 @@ def all_downloads(warehouse: Warehouse, raw_spend: DataFrame) -> DataFrame:
     return raw_spend
 
 
+def above_mark(raw_spend: DataFrame, spend_flat: DataFrame | None) -> DataFrame:
+    """The downloads stamped strictly after all lines of `spend_flat`, in text order."""
+    mark = None if spend_flat is None else measure(spend_flat, mark=F.max("download_timestamp"))["mark"]
+    return raw_spend.where(F.col("download_timestamp") > (FIRST_MARK if mark is None else mark))
+
+
 def newer_downloads(warehouse: Warehouse, raw_spend: DataFrame) -> DataFrame:
     """Selects the downloads stamped after the newest one in silver, its high-water mark.
 
@@ -108,8 +114,7 @@ def newer_downloads(warehouse: Warehouse, raw_spend: DataFrame) -> DataFrame:
     price is that a download arriving late, or tying with the mark, is never selected.
     """
     table = warehouse.table(layout.SPEND_FLAT)
-    mark = measure(table.read(), mark=F.max("download_timestamp"))["mark"] if table.exists() else None
-    return raw_spend.where(F.col("download_timestamp") > (FIRST_MARK if mark is None else mark))
+    return above_mark(raw_spend, table.read() if table.exists() else None)
 
 
 def missing_downloads(warehouse: Warehouse, raw_spend: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from bookyield.sinks import layout
 from bookyield.sinks.tables import STREAM_OPTIONS, MissingTableError
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources import bookings, spend
+from bookyield.sources.compacted import stored_webhooks
 
 SCHEMAS = {
     "raw_webhooks": (
@@ -29,6 +30,8 @@ SCHEMAS = {
         "manifest_json string"
     ),
     "spend_files": "file_url string, http_status int, content string",
+    # What the feeds answer when they are asked again after the last run.
+    "spend_files_later": "file_url string, http_status int, content string",
 }
 
 _BRONZE = {spec.name: spec for spec in (layout.RAW_WEBHOOKS, layout.RAW_SPEND)}
@@ -93,6 +96,8 @@ class StoredInputs(Inputs):
     warehouse: Warehouse
 
     def __getitem__(self, table: str) -> DataFrame:
+        if table == layout.RAW_WEBHOOKS.name:
+            return stored_webhooks(self.warehouse)
         return self.warehouse.table(_BRONZE[table]).read() if table in _BRONZE else super().__getitem__(table)
 
     def stream(self, table: str) -> DataFrame:

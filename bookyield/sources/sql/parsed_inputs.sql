@@ -1,4 +1,4 @@
--- The relations that the other statements share, parsed from the six input tables.
+-- The relations that the other statements share, parsed from the input tables.
 WITH
 webhook_texts AS (
     SELECT *, CASE WHEN json_valid(raw_json) AND regexp_matches(raw_json, '^\s*\{') THEN raw_json::JSON END AS doc

@@ -27,7 +27,7 @@ Get = Callable[[str], tuple[int | None, str | None]]
 NO_ANSWER = (None, None)
 
 # Together these limit the load on the feeds, however large the cluster is.
-_TASKS = 32
+DEFAULT_TASKS = 32
 _REQUESTS_PER_TASK = 16
 
 _TIMEOUT_SECONDS = 30
@@ -46,7 +46,7 @@ def http_get(url: str) -> tuple[int | None, str | None]:
         return NO_ANSWER
 
 
-def _with_answers(rows: DataFrame, url: Column, get: Get) -> DataFrame:
+def _with_answers(rows: DataFrame, url: Column, get: Get, tasks: int) -> DataFrame:
     """Add `http_status` and `content`. They are stored at once, so no later step asks again and hears otherwise."""
 
     @F.pandas_udf("http_status int, content string")
@@ -55,18 +55,18 @@ def _with_answers(rows: DataFrame, url: Column, get: Get) -> DataFrame:
             return pd.DataFrame(list(pool.map(get, urls)), columns=["http_status", "content"], dtype=object)
 
     # A list of URLs is tiny, so Spark would leave all the waiting to one task.
-    spread = rows.repartition(min(_TASKS, expected_cores(rows.sparkSession)), url)
+    spread = rows.repartition(min(tasks, expected_cores(rows.sparkSession)), url)
     return materialize(spread.withColumn("answer", request.asNondeterministic()(url)).select(*rows.columns, "answer.*"))
 
 
-def request_manifests(feeds: DataFrame, run_at: datetime, get: Get = http_get) -> DataFrame:
+def request_manifests(feeds: DataFrame, run_at: datetime, get: Get = http_get, tasks: int = DEFAULT_TASKS) -> DataFrame:
     """Start an ingest run for each feed (account_id, base_url) by asking for its manifest."""
     runs = manifests.new_runs(feeds.select("account_id", "base_url").distinct(), run_at)
-    answered = _with_answers(runs, F.concat("base_url", F.lit(manifests.MANIFEST_NAME)), get)
+    answered = _with_answers(runs, F.concat("base_url", F.lit(manifests.MANIFEST_NAME)), get, tasks)
     return answered.withColumnRenamed("content", "manifest_json")
 
 
-def request_files(entries: DataFrame, get: Get = http_get) -> DataFrame:
+def request_files(entries: DataFrame, get: Get = http_get, tasks: int = DEFAULT_TASKS) -> DataFrame:
     """Ask for the `file_url` of each named manifest entry, once however many entries list it."""
     urls = entries.where(F.col("name").isNotNull()).select("file_url").distinct()
-    return _with_answers(urls, F.col("file_url"), get)
+    return _with_answers(urls, F.col("file_url"), get, tasks)

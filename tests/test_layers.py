@@ -12,10 +12,9 @@ from bookyield.plans import bronze, current_state, gold, queries, silver
 from bookyield.quality import schemas, spend, webhooks
 from bookyield.sinks import layout
 from bookyield.sinks.folders import Folder
-from bookyield.sinks.tables import MissingTableError, Table
+from bookyield.sinks.tables import MissingTableError
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources import landing
-from bookyield.sources.inputs import Inputs
 from bookyield.sources.manifests import MANIFEST_NAME
 from bookyield.sources.webhooks import CANCELED
 from tests.builders import CHANNEL_MAP, document, download, frame, line, webhook_rows
@@ -82,6 +81,8 @@ def test_a_landing_folder_is_listed_and_its_schema_inferred(spark, tmp_path):
             "mixed": {"below": 1}, "list": [{"k": [1]}], "none": []}""",
         "b.json": '{"n": 2, "n": 3, "x": 1.0, "mixed": "é", "list": null, "nulls": [null], "hollow": {}}',
         "c.json": '[{"ignored": 1}]',
+        "d.json": f'{{"long": 12345678901234567890, "longer": -{"7" * 50}, "{"1" * 20}": {"1" * 20}.0}}',
+        "e.json": "",
     }
     for name, text in files.items():
         (tmp_path / name).write_bytes(text.encode())
@@ -95,6 +96,9 @@ def test_a_landing_folder_is_listed_and_its_schema_inferred(spark, tmp_path):
         "mixed": "string",
         "list[].k[]": "bigint",
         "nulls[]": "string",
+        "long": "bigint",
+        "longer": "bigint",
+        "1" * 20: "double",
     }
 
 
@@ -169,7 +173,8 @@ def test_current_spend_ignores_the_order_and_replays_of_batches(spark, warehouse
         [download("a", "t2", [line(3), line(3)]), download("a", "t4", [line("9")]), download("b", "t2", [line(8)])],
     ]
     for number in order:
-        table = current_state.merge_current_spend(warehouse, bronze_spend(spark, *batches[number]))
+        current_state.merge_current_spend(warehouse, bronze_spend(spark, *batches[number]))
+    table = warehouse.keyed_table(layout.CURRENT_SPEND).read()
     assert rows_of(table.select("file_url", "marketing_channel", "spend", "download_timestamp")) == [
         ("feed/1/a", "search", 6.0, "t2"),
         ("feed/1/b", "search", 7.0, "t3"),
@@ -184,7 +189,8 @@ def test_booking_state_ignores_the_order_and_replays_of_batches(spark, warehouse
         bronze_webhooks(spark, document("tied", channel="social", at="2025-03-02T10:00:00Z"), document("gone")),
     ]
     for number in order:
-        table = current_state.merge_booking_state(warehouse, batches[number], channel_map, lambda: batches[order[0]])
+        current_state.merge_booking_state(warehouse, batches[number], channel_map)
+    table = current_state.booking_states(warehouse, batches[0].union(batches[1]))
     moment = datetime(2025, 3, 1, 10)
     assert rows_of(table) == [
         ("gone", 1, "search", "rescheduled", moment, moment),
@@ -204,14 +210,6 @@ def test_quarantines_keep_the_text_and_a_rerun_adds_nothing(spark, warehouse):
     ]
 
 
-def test_a_compaction_that_loses_a_file_is_not_published(spark, warehouse, small_tables, monkeypatch):
-    write = Table._write
-    monkeypatch.setattr(Table, "_write", lambda table, rows, target: write(table, rows.offset(1), target))
-    with pytest.raises(bronze.CompactionError):
-        bronze.compact_webhooks(warehouse, Inputs(spark, small_tables)["raw_webhooks"])
-    assert not warehouse.table(layout.COMPACTED_WEBHOOKS).exists()
-
-
 def test_a_refresh_stopped_at_every_stage_ends_with_the_same_tables(spark, warehouse, awkward_tables, monkeypatch):
     undisturbed = Warehouse.scratch(spark)
     queries.landing_to_gold_refresh(spark, awkward_tables, undisturbed)

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from bookyield import definitions
 from bookyield.cli import named_queries
-from bookyield.operators.keys import lookup, only_keys
-from bookyield.plans import silver
+from bookyield.models import cancellation
+from bookyield.operators.keys import lookup, lookup_small, only_keys
+from bookyield.plans import bronze, silver
 from bookyield.quality import schemas
 from bookyield.session import temporary_settings
 from bookyield.sinks import layout
+from bookyield.sinks.tables import Table
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources.inputs import Inputs, ParsedInputs
 from bookyield.streaming import live_tables
@@ -137,6 +139,36 @@ def test_wanted_keys_are_broadcast_only_if_they_measure_less_than_the_limit(spar
     assert rows_of(found) == rows_of([(1, 1), (11, 1), (4, 4), (14, 4)])
 
 
+@pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_an_aggregate_is_broadcast_only_if_it_measures_less_than_the_limit(spark, limit, join):
+    rows = spark.range(6).select((F.col("id") % 3).alias("key"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = lookup_small(rows, rows.groupBy("key").count(), ["key"], limit)
+        assert join in final_plan(found)
+    assert rows_of(found) == [(key, 2) for key in (0, 0, 1, 1, 2, 2)]
+
+
+def test_a_spend_load_parses_its_manifests_once(spark, warehouse, small_tables, checkpointed, monkeypatch):
+    append, appended = Table.append, []
+    monkeypatch.setattr(Table, "append", lambda table, rows: appended.append(rows) or append(table, rows))
+    inputs = Inputs(spark, small_tables)
+    bronze.ingest_spend(warehouse, inputs["spend_manifests"], inputs["spend_files"])
+    assert ["spend_manifests" in final_plan(rows) for rows in checkpointed + appended] == [True, False, False]
+
+
+def test_the_cancellation_model_shuffles_no_answers(spark, small_tables):
+    plan = final_plan(Inputs(spark, small_tables).dated_bookings(*cancellation.BOOKING_COLUMNS))
+    from_the_shuffle_up = plan[: plan.index("\n", plan.index("partial_min_by"))]
+    assert "left_phone" in from_the_shuffle_up and not re.search(r"answers#|and_answers", from_the_shuffle_up)
+
+
+def test_a_statement_parses_the_rarer_fields_only_if_it_uses_them(spark, small_tables):
+    query, inputs = named_queries()["adhoc_sql_query"], Inputs(spark, small_tables)
+    assert not re.search("utm_term|questions_and_answers", final_plan(query(spark, small_tables)))
+    everything = query(spark, small_tables, "SELECT * FROM webhook_flat")
+    assert_same_rows(everything, silver.flatten_webhooks(inputs["raw_webhooks"], inputs["channel_map"]))
+
+
 def test_counting_shapes_does_not_shuffle_the_documents(spark, capsys):
     texts = [document(f"u{number}", name="x" * 10_000) for number in range(1000)]
     shapes = schemas.stored_shapes(frame(spark, "raw_webhooks", webhook_rows(*texts) * 2))
