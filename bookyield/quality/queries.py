@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookyield.quality import feeds, schemas, spend, timeliness, webhooks
+from bookyield.quality import feeds, salvage, schemas, spend, timeliness, webhooks
 from bookyield.sources.inputs import Inputs
 
 
@@ -14,6 +14,12 @@ def webhook_quarantine(spark: SparkSession, data: str | Inputs) -> DataFrame:
     return webhooks.quarantine(inputs.output(), inputs["raw_webhooks"]).drop("raw_json")
 
 
+def webhook_salvage(spark: SparkSession, data: str | Inputs) -> DataFrame:
+    """What can still be read from cut and list-wrapped webhook files, and whether an intact copy exists."""
+    inputs = Inputs.of(spark, data)
+    return salvage.salvage(inputs.output(), inputs["raw_webhooks"], inputs["channel_map"])
+
+
 def webhook_field_completeness(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """How often each channel's bookings lack contact details or tracking tags."""
     inputs = Inputs.of(spark, data)
