@@ -5,7 +5,7 @@ Spark writes every change to a staging folder, and one rename makes it visible:
     <table>/version-000001/<load>/part-*.parquet
 
 An append adds a load to the newest version; a replacement adds a version and points the catalog at it.
-Nothing stored is ever overwritten or removed. Like Spark's streaming checkpoints, this needs a file system
+No run overwrites or removes what another has stored. Like Spark's streaming checkpoints, this needs a file system
 with atomic renames and one writer per table at a time.
 """
 
@@ -55,6 +55,7 @@ class Table:
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
     _schemas: dict[str, StructType] = field(default_factory=dict, init=False, repr=False)
+    _own_versions: list[Folder] = field(default_factory=list, init=False, repr=False)
 
     @property
     def checkpoint(self) -> str:
@@ -106,6 +107,7 @@ class Table:
             if verify:
                 verify(self._load(staged, rows.schema))
             staged.publish_as(version)
+        self._own_versions.append(version)
         self._schemas[version.path] = rows.schema.toNullable()
         self.register()
         log.info("Wrote version %d of %s", number, self.name)
@@ -159,6 +161,11 @@ class Table:
         """Older versions, which a retention job may clear once no query reads them."""
         return [f"{self.folder.path}/{name}" for name in self.folder.names(_VERSION)[:-1]]
 
+    def remove_own_superseded(self) -> None:
+        """Delete those older versions that this very object has written. Those of other runs are never touched."""
+        while len(self._own_versions) > 1:
+            self._own_versions.pop(0).remove()
+
     def _newest_version(self) -> Folder:
         versions = self.folder.names(_VERSION)
         if not versions:
