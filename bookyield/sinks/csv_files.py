@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
@@ -28,8 +30,8 @@ def _nested(schema: StructType) -> list[StructField]:
     return [column for column in schema if isinstance(column.dataType, ArrayType | MapType | StructType)]
 
 
-def export_csv(rows: DataFrame, folder: str, rows_per_file: int = 1_000_000) -> None:
-    """Write `rows` to a new folder, each file with a header.
+def export_csv(rows: DataFrame, folder: str, rows_per_file: int = 1_000_000, split_by: Sequence[str] = ()) -> None:
+    """Write `rows` to a new folder, with a subfolder for each value of the columns `split_by`. Each file has a header.
 
     Null and empty text become empty fields, and nested values JSON. Files with quoted line breaks cannot be
     split for reading, hence the bound on their length.
@@ -37,7 +39,8 @@ def export_csv(rows: DataFrame, folder: str, rows_per_file: int = 1_000_000) ->
     flat = rows.withColumns({column.name: F.to_json(column.name, _TIME_FORMATS) for column in _nested(rows.schema)})
     # A record of one empty field needs quotes, or it would be a blank line, which readers skip.
     empty = '""' if len(rows.columns) == 1 else ""
-    flat.write.options(**_DIALECT, emptyValue=empty, nullValue=empty, maxRecordsPerFile=rows_per_file).csv(folder)
+    writer = flat.write.options(**_DIALECT, emptyValue=empty, nullValue=empty, maxRecordsPerFile=rows_per_file)
+    writer.partitionBy(*split_by).csv(folder)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
