@@ -6,12 +6,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bookyield.models import queries as model_queries
-from bookyield.plans import adhoc, bronze, refresh, silver
+from bookyield.plans import adhoc, bronze, catalog_load, compaction, conversions, expiry, refresh, silver
 from bookyield.plans import queries as plan_queries
 from bookyield.quality import queries as quality_queries
 from bookyield.quality import schemas
@@ -19,8 +20,10 @@ from bookyield.reports import queries as report_queries
 from bookyield.session import build_session
 from bookyield.sinks import layout
 from bookyield.sinks.csv_files import export_csv
+from bookyield.sinks.existing import ExistingTable
 from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources import landing, manifests, web
+from bookyield.sources.compacted import stored_webhooks
 from bookyield.sources.inputs import Inputs, ParsedInputs, StoredInputs
 from bookyield.streaming import queries as streaming_queries
 from bookyield.streaming.ingest import ingest_webhooks
@@ -58,11 +61,22 @@ def _keep_running(spark: SparkSession, trigger: str) -> None:
         spark.streams.awaitAnyTermination()
 
 
+def _waiting_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.landing:
+        return landing.stream_files(spark, options.landing, options.account_id, max_age=options.max_age)
+    return Inputs(spark, options.inputs).stream("webhook_files")
+
+
 def _ingest_webhooks(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Stream webhook files from a landing folder into bronze."""
-    files = landing.stream_files(spark, options.landing, options.account_id)
-    ingest_webhooks(_warehouse(spark, options), files, options.trigger, options.record_arrival)
+    """Stream webhook files from a landing folder into bronze; after catching up, list those that were left out."""
+    ingest_webhooks(_warehouse(spark, options), _waiting_files(spark, options), options.trigger, options.record_arrival)
     _keep_running(spark, options.trigger)
+    _check_landing(spark, options)
+
+
+def _check_landing(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the files of a landing folder that bronze lacks: unreadable ones, hidden ones and those still waiting."""
+    _deliver(landing.not_ingested(options.landing, stored_webhooks(_warehouse(spark, options))), options)
 
 
 def _inspect_landing(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -76,20 +90,21 @@ def _inspect_landing(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ingest_spend(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the spend files that a feed's manifest lists from its folder or bucket into bronze."""
     run, served = landing.read_feed_mirror(spark, options.feed, options.base_url, options.account_id, options.run_at)
-    bronze.ingest_spend(_warehouse(spark, options), run, served)
+    bronze.ingest_spend(_warehouse(spark, options), run, served, print)
 
 
 def _download_spend(spark: SparkSession, options: argparse.Namespace) -> None:
     """Download the manifests of many feeds, and the spend files that they list, into bronze."""
     feeds = spark.read.csv(options.feeds, _FEED_COLUMNS, header=True, enforceSchema=False, mode="FAILFAST")
-    runs = web.request_manifests(feeds, options.run_at)
-    bronze.ingest_spend(_warehouse(spark, options), runs, web.request_files(manifests.entries(runs)))
+    runs = web.request_manifests(feeds, options.run_at, tasks=options.tasks)
+    served = web.request_files(manifests.entries(runs), tasks=options.tasks)
+    bronze.ingest_spend(_warehouse(spark, options), runs, served, print)
 
 
 def _retry_spend(spark: SparkSession, options: argparse.Namespace) -> None:
     """Download the spend files that failed before, and list those that are still missing."""
     warehouse = _warehouse(spark, options)
-    bronze.retry_spend(warehouse, web.request_files, options.run_at)
+    bronze.retry_spend(warehouse, partial(web.request_files, tasks=options.tasks), options.run_at)
     _deliver(bronze.open_failures(warehouse), options)
 
 
@@ -98,11 +113,35 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse, inputs = _warehouse(spark, options), Inputs(spark, options.inputs)
     if options.import_history:
         refresh.start_from_history(warehouse, inputs["raw_webhooks"], inputs["raw_campaign_data"])
-    files = landing.stream_files(spark, options.landing) if options.landing else inputs.stream("webhook_files")
-    tables = refresh.refresh(warehouse, files, inputs["spend_manifests"], inputs["spend_files"], inputs["channel_map"])
+    waiting = _waiting_files(spark, options), inputs["spend_manifests"], inputs["spend_files"]
+    tables = refresh.refresh(warehouse, *waiting, inputs["channel_map"], options.parsed, print)
     _deliver(tables.cost_per_booking, options)
 
 
+def _load_catalog(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append what waits to three tables that the catalog already has, and print the check of the load."""
+    webhooks, raw_spend, spend_flat = (
+        ExistingTable(spark, name) for name in (options.webhook_table, options.download_table, options.spend_table)
+    )
+    inputs = Inputs(spark, options.inputs)
+    catalog_load.append_webhooks(webhooks, _waiting_files(spark, options), options.checkpoint, AVAILABLE_NOW)
+    catalog_load.append_spend(raw_spend, spend_flat, inputs["spend_manifests"], inputs["spend_files"])
+
+
+def _export_conversions(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Export the bookings added and canceled since the last export, for the ad channels that brought them."""
+    warehouse, channel_map = _warehouse(spark, options), Inputs(spark, options.inputs)["channel_map"]
+    standing = conversions.standing_conversions([stored_webhooks(warehouse)], channel_map)
+    exported = conversions.export_changes(warehouse, standing, options.to)
+    _deliver(exported.groupBy("batch", "marketing_channel", "action").count(), options)
+
+
+def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase the contact details and form answers of long inactive people from the bronze webhooks."""
+    actions = expiry.expire_personal_data(_warehouse(spark, options), options.keep_from)
+    _deliver(actions.groupBy("action").count(), options)
+
+
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Update silver and gold from what bronze holds."""
     channel_map = Inputs(spark, options.inputs)["channel_map"]
@@ -112,10 +151,10 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy the bronze webhooks into few large files by month of arrival."""
+    """Copy the bronze webhooks into few large files by month of arrival, which later jobs read instead."""
     warehouse = _warehouse(spark, options)
-    compacted = bronze.compact_webhooks(warehouse, warehouse.table(layout.RAW_WEBHOOKS).read())
-    _deliver(bronze.monthly_volume(compacted), options)
+    compacted = compaction.compact_webhooks(warehouse, warehouse.table(layout.RAW_WEBHOOKS).read())
+    _deliver(compaction.monthly_volume(compacted), options)
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -169,6 +208,18 @@ def _add_inputs(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--inputs", required=True, help="folder with the input tables as <table>.parquet")
 
 
+def _add_landing(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    instead = "" if required else ", read instead of the input table webhook_files"
+    parser.add_argument("--landing", required=required, help=f"folder in which webhook files arrive{instead}")
+    parser.add_argument("--account-id", type=int, help="advertiser of the files outside account_id=<n> subfolders")
+    age = "forget and ignore files this much older than the newest, such as 30d; it bounds the paths remembered"
+    parser.add_argument("--max-age", default=landing.ANY_AGE, help=age)
+
+
+def _add_requests(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--tasks", type=int, default=web.DEFAULT_TASKS, help="most tasks that download at a time")
+
+
 def _add_trigger(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--trigger", default=EVERY_MINUTE, help=f"an interval, or {AVAILABLE_NOW} to catch up and end")
 
@@ -197,28 +248,43 @@ def _parser() -> argparse.ArgumentParser:
             add_options(added)
         return added
 
-    webhooks = command("ingest-webhooks", _ingest_webhooks, _add_warehouse, _add_trigger)
-    webhooks.add_argument("--landing", required=True, help="folder in which webhook files arrive")
-    webhooks.add_argument("--account-id", type=int, help="advertiser of the files outside account_id=<n> subfolders")
+    webhooks = command("ingest-webhooks", _ingest_webhooks, _add_warehouse, _add_landing, _add_trigger, _add_result)
     webhooks.add_argument("--record-arrival", action="store_true", help="store each file's size and time")
 
     look = command("inspect-landing", _inspect_landing, _add_result)
     look.add_argument("--landing", required=True, help="folder in which webhook files arrive")
     look.add_argument("--schema", action="store_true", help="read the files and report their fields")
 
+    check = command("check-landing", _check_landing, _add_warehouse, _add_result)
+    check.add_argument("--landing", required=True, help="folder in which webhook files arrive")
+
     spend = command("ingest-spend", _ingest_spend, _add_warehouse, _add_clock)
     spend.add_argument("--feed", required=True, help="folder or bucket with the feed's manifest and files")
     spend.add_argument("--base-url", required=True, help="address of that folder in the manifest, ending in /")
     spend.add_argument("--account-id", type=int, required=True, help="advertiser that the feed belongs to")
 
-    download = command("download-spend", _download_spend, _add_warehouse, _add_clock)
+    download = command("download-spend", _download_spend, _add_warehouse, _add_clock, _add_requests)
     download.add_argument("--feeds", required=True, help="CSV file with the header account_id,base_url")
-    command("retry-spend", _retry_spend, _add_warehouse, _add_clock, _add_result)
+    command("retry-spend", _retry_spend, _add_warehouse, _add_clock, _add_requests, _add_result)
 
     whole = command("refresh", _refresh, _add_warehouse, _add_inputs, _add_result)
-    whole.add_argument("--landing", help="take webhook files from this folder instead of the input table")
+    _add_landing(whole, required=False)
+    whole.add_argument("--parsed", action="store_true", help="keep the table parsed_webhooks and parse only new files")
     whole.add_argument("--import-history", action="store_true", help="start bronze from the input tables")
 
+    existing = command("load-catalog", _load_catalog, _add_inputs)
+    _add_landing(existing, required=False)
+    existing.add_argument("--webhook-table", required=True, help="catalog name of the table of raw webhooks")
+    existing.add_argument("--download-table", required=True, help="catalog name of the table of raw spend files")
+    existing.add_argument("--spend-table", required=True, help="catalog name of the table of spend lines")
+    existing.add_argument("--checkpoint", required=True, help="folder that remembers which files are ingested")
+
+    feed = command("export-conversions", _export_conversions, _add_warehouse, _add_inputs, _add_result)
+    feed.add_argument("--to", required=True, help="folder that gets a subfolder for each batch")
+
+    expire = command("expire", _expire, _add_warehouse, _add_result)
+    expire.add_argument("--keep-from", type=date.fromisoformat, required=True, help="first day that counts as recent")
+
     rebuild = command("rebuild", _rebuild, _add_warehouse, _add_inputs, _add_result)
     rebuild.add_argument("--catch-up", action="store_true", help="also add downloads older than the high-water mark")
     rebuild.add_argument("--only-status", help="count only bookings with this invitee status in the cost table")

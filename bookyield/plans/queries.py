@@ -7,12 +7,14 @@ warehouse, give it to the functions that they call, as the commands `refresh` an
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookyield.plans import adhoc, bronze, current_state, gold, refresh, silver
+from bookyield.functions.times import utc_text
+from bookyield.operators.reuse import measure
+from bookyield.plans import adhoc, bronze, compaction, conversions, current_state, expiry, gold, refresh, silver
 from bookyield.session import scratch_folder
 from bookyield.sinks import layout
 from bookyield.sinks.csv_files import export_csv, read_export
@@ -24,6 +26,11 @@ from bookyield.streaming.ingest import as_bronze_rows
 # Load dates after which a replay of the spend history pauses to update silver.
 LOAD_CUTOFFS = (date(2025, 2, 28), date(2025, 3, 31))
 
+# People last heard of before this day have their details erased.
+KEEP_DETAILS_FROM = date(2025, 3, 1)
+
+RETRY_DELAY = timedelta(hours=1)
+
 BOOKINGS_PREVIEW = """
     SELECT source_file, webhook_received_at, invitee_email, marketing_campaign, event_start_time
     FROM webhook_flat
@@ -86,6 +93,17 @@ def spend_failed_downloads(spark: SparkSession, data: str | Inputs) -> DataFrame
     return failed.select("run_id", "position", "file_url", "reason")
 
 
+def spend_download_retry(spark: SparkSession, data: str | Inputs, delay: timedelta = RETRY_DELAY) -> DataFrame:
+    """Perform all pending ingest runs, ask again for the files that failed, and return those that now load."""
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.scratch(spark)
+    bronze.ingest_spend(warehouse, inputs["spend_manifests"], inputs["spend_files"])
+    last_run = measure(inputs["spend_manifests"], micros=F.max(F.unix_micros("run_at")))["micros"] or 0
+    retried_at = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=last_run) + delay
+    bronze.retry_spend(warehouse, lambda _: inputs["spend_files_later"], retried_at)
+    is_retry = F.col("download_timestamp") == utc_text(F.lit(retried_at))
+    return warehouse.table(layout.RAW_SPEND).read().where(is_retry).drop("load_date", "account_id")
+
+
 def bronze_spend_audit(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Totals of the bronze spend table, as a check after a load; raises if there is no such table."""
     return bronze.spend_totals(Inputs.of(spark, data)["raw_campaign_data"])
@@ -98,8 +116,17 @@ def spend_file_sample(spark: SparkSession, data: str | Inputs) -> DataFrame:
 
 def bronze_webhook_compaction(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Compact the bronze webhooks by month of arrival and summarize the rewritten table."""
-    compacted = bronze.compact_webhooks(Warehouse.scratch(spark), Inputs.of(spark, data)["raw_webhooks"])
-    return bronze.monthly_volume(compacted)
+    compacted = compaction.compact_webhooks(Warehouse.scratch(spark), Inputs.of(spark, data)["raw_webhooks"])
+    return compaction.monthly_volume(compacted)
+
+
+def personal_data_expiry(spark: SparkSession, data: str | Inputs, keep_from: date = KEEP_DETAILS_FROM) -> DataFrame:
+    """Erase long inactive people's details from a stored copy of bronze, and list what each file holds afterwards."""
+    warehouse = Warehouse.scratch(spark)
+    table = warehouse.table(layout.RAW_WEBHOOKS)
+    table.append(Inputs.of(spark, data)["raw_webhooks"])
+    actions = expiry.expire_personal_data(warehouse, keep_from)
+    return expiry.audit(table.read(), actions)
 
 
 def silver_webhook_flat(spark: SparkSession, data: str | Inputs) -> DataFrame:
@@ -132,15 +159,17 @@ def spend_current_upsert(spark: SparkSession, data: str | Inputs, cutoff: date =
     """Merge the downloads loaded up to `cutoff`, then the rest, into the table of current spend."""
     warehouse, raw_spend = Warehouse.scratch(spark), Inputs.of(spark, data)["raw_campaign_data"]
     current_state.merge_current_spend(warehouse, raw_spend.where(F.col("load_date") <= cutoff))
-    return current_state.merge_current_spend(warehouse, raw_spend.where(F.col("load_date") > cutoff))
+    current_state.merge_current_spend(warehouse, raw_spend.where(F.col("load_date") > cutoff))
+    return warehouse.keyed_table(layout.CURRENT_SPEND).read()
 
 
 def booking_state_merge(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Build each booking's current state from bronze, then merge in the webhooks that have just landed."""
     inputs, warehouse = Inputs.of(spark, data), Warehouse.scratch(spark)
     stored, landed = inputs["raw_webhooks"], as_bronze_rows(inputs["webhook_files"])
-    current_state.merge_booking_state(warehouse, stored, inputs["channel_map"], lambda: stored)
-    return current_state.merge_booking_state(warehouse, landed, inputs["channel_map"], lambda: stored)
+    for batch in (stored, landed):
+        current_state.merge_booking_state(warehouse, batch, inputs["channel_map"])
+    return current_state.booking_states(warehouse, stored.unionByName(landed))
 
 
 def gold_daily_calls_by_source(spark: SparkSession, data: str | Inputs) -> DataFrame:
@@ -204,3 +233,14 @@ def result_csv_export(spark: SparkSession, data: str | Inputs, folder: str | Non
     folder = folder or scratch_folder(spark, "contacts")
     export_csv(contacts, folder)
     return read_export(spark, folder, contacts.schema)
+
+
+def ad_conversion_feed(spark: SparkSession, data: str | Inputs, folder: str | None = None) -> DataFrame:
+    """Export bronze's standing bookings to their ad channels, then what the webhooks that have just landed change."""
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.scratch(spark)
+    arrivals = [inputs["raw_webhooks"], as_bronze_rows(inputs["webhook_files"])]
+    folder = folder or scratch_folder(spark, "conversions")
+    for batch in (1, 2):
+        standing = conversions.standing_conversions(arrivals[:batch], inputs["channel_map"])
+        conversions.export_changes(warehouse, standing, folder, batch)
+    return warehouse.table(layout.EXPORTED_CONVERSIONS).read()

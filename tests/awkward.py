@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 from datetime import date, datetime, timedelta, timezone
+from itertools import cycle
 from random import Random
 
 from bookyield.sources.webhooks import CANCELED, CREATED, NO_SHOW, TRACKING_TAGS
@@ -176,7 +177,12 @@ def _spend_tables(make: _Maker) -> dict[str, list[dict]]:
                 }
             )
     raw_spend = make.with_copies(list(downloads.values()))
-    return {"raw_campaign_data": raw_spend, "spend_files": served, "spend_manifests": runs}
+    later = [
+        {"file_url": f"feed/{account}/spend_data_{day}.json", "http_status": status, "content": f"[] {day}"}
+        for account in (1, 2)
+        for day, status in zip(days, cycle([200, 200, 500, None]))
+    ]
+    return {"raw_campaign_data": raw_spend, "spend_files": served, "spend_files_later": later, "spend_manifests": runs}
 
 
 def tables(seed: int) -> dict[str, list[dict]]:

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -13,10 +14,10 @@ from tests.builders import document, line
 from tests.comparison import assert_same_rows
 
 
-def test_files_become_an_exported_cost_table(spark, warehouse, empty_tables, tmp_path):
+def test_files_become_an_exported_cost_table(spark, warehouse, empty_tables, tmp_path, capsys):
     files = {
         "landing/a.json": document("a"),
-        "landing/b.json": document("b"),
+        "landing/b.json": document("b", email="bo@mail.example"),
         "feed/file_index.json": json.dumps({"files": [{"name": "march.json"}]}),
         "feed/march.json": json.dumps([line(30)]),
     }
@@ -27,6 +28,10 @@ def test_files_become_an_exported_cost_table(spark, warehouse, empty_tables, tmp
 
     main(["ingest-webhooks", *stored, "--landing", str(tmp_path / "landing"), "--trigger", "available-now"])
     main(["ingest-spend", *stored, "--feed", str(tmp_path / "feed"), "--base-url", "feed/", "--account-id", "1"])
+    assert re.search("loaded 1 of 1 files\nTotals: .*\nSample: .*march.json", capsys.readouterr().out)
+    main(["export-conversions", *stored, "--inputs", empty_tables, "--to", str(tmp_path / "feed out")])
+    main(["expire", *stored, "--keep-from", "2026-01-01"])
+    assert re.search(r"(?s)\|search\|add\|1\|.*\|erased\|2\|", capsys.readouterr().out.replace(" ", ""))
     main(["rebuild", *stored, "--inputs", empty_tables])
     main(["sql", *stored, "SELECT * FROM cost_per_booking_by_channel", "--csv", str(tmp_path / "out")])
 
@@ -58,15 +63,17 @@ def test_a_refresh_prints_the_cost_table(refreshed, small_tables, capsys):
     assert "cost_per_booking" in capsys.readouterr().out
 
 
-def test_a_rebuild_from_parsed_webhooks_gives_the_same_silver(refreshed, small_tables):
+@pytest.mark.parametrize("command", ["rebuild", "refresh"])
+def test_a_rebuild_from_parsed_webhooks_gives_the_same_silver(refreshed, small_tables, command):
     from_json = refreshed.table(layout.WEBHOOK_FLAT).read()
-    main(["rebuild", *options_for(refreshed, small_tables), "--parsed"])
+    main([command, *options_for(refreshed, small_tables), "--parsed"])
     assert_same_rows(refreshed.table(layout.WEBHOOK_FLAT).read(), from_json)
 
 
 def test_the_guessed_files_of_a_feed_that_never_answers_stay_open(warehouse, tmp_path, capsys):
     (tmp_path / "feeds.csv").write_text("account_id,base_url\n1,nowhere/\n")
     main(["download-spend", *options_for(warehouse), "--feeds", str(tmp_path / "feeds.csv"), "--run-at", "2025-03-10"])
+    assert "loaded 0 of 7 files; every download failed" in capsys.readouterr().out
     main(["retry-spend", *options_for(warehouse)])
     assert capsys.readouterr().out.count("no_response") == 7
 
