@@ -1,6 +1,11 @@
 """Every query that SQL can state returns exactly what its SQL does."""
 
+from configparser import ConfigParser
+from pathlib import Path
+
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType
 
 from bookyield import definitions
 from bookyield.cli import named_queries
@@ -12,6 +17,14 @@ STATEMENTS = {
     "stream_cost_per_booking": "gold_cost_per_booking_by_channel",
 }
 
+TYPES = ConfigParser()
+TYPES.read(Path(__file__).with_name("result_types.ini"))
+
+
+def assert_promised_types(name: str, result: DataFrame) -> None:
+    if name in TYPES["columns"]:
+        assert result.schema.simpleString() == DataType.fromDDL(TYPES["columns"][name]).simpleString()
+
 
 @pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -20,6 +33,7 @@ def test_query_matches_its_sql(spark, request, name, tables):
     result = named_queries()[name](spark, data_dir)
     expected = run_sql(data_dir, definitions.statement(STATEMENTS[name]))
     assert result.columns == expected.column_names
+    assert_promised_types(name, result)
     assert_same_rows(result, expected)
     assert expected.num_rows or tables == "small_tables"
 
@@ -45,4 +59,6 @@ def test_query_matches_its_sql_without_any_rows(spark, empty_tables, name):
 
 @pytest.mark.parametrize("name", [name for name in named_queries() if name not in STATEMENTS])
 def test_models_and_estimates_of_no_rows_are_empty(spark, empty_tables, name):
-    assert named_queries()[name](spark, empty_tables).collect() == []
+    result = named_queries()[name](spark, empty_tables)
+    assert_promised_types(name, result)
+    assert result.collect() == []
