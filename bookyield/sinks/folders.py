@@ -54,6 +54,15 @@ class Folder:
         entries = self._system.listStatus(self._handle) if self.exists() else []
         return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
 
+    def put(self, name: str, content: bytes) -> str:
+        """Write a new small file into the folder and return its path."""
+        stream = self._system.create((self / name)._handle, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return (self / name).path
+
     def publish_as(self, target: Folder) -> None:
         """Make this folder appear at the unused path `target` in one step."""
         if target.exists() or not self._system.rename(self._handle, target._handle):
