@@ -6,22 +6,17 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from bookyield.sinks.folders import Folder
-
-# Arrow's names for the schemes that Hadoop spells differently.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+from bookyield.sinks.folders import Folder, arrow_uri
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a path with a scheme, as Spark writes it."""
-    scheme, _, rest = path.partition(":")
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+    return fs.FileSystem.from_uri(arrow_uri(path))
 
 
 def full_path(spark: SparkSession, path: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from importlib import resources
@@ -15,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from bookyield.llm import files
 from bookyield.llm.arrays import blocks
 from bookyield.llm.frames import unused_name
-from bookyield.session import scratch_folder
+from bookyield.session import shared_folder
+from bookyield.sinks.folders import Folder
 
 # The text that array code sees at a time. Its working memory is a few dozen times this, or the longest text.
 BLOCK_BYTES = 2 << 20
@@ -39,10 +40,8 @@ def _ship_package(spark: SparkSession) -> None:
                 pending.extend((f"{name}/{child.name}", child) for child in entry.iterdir())
             elif name.endswith(".py"):
                 zipped.writestr(name, entry.read_bytes())
-    path = f"{files.new_folder(spark, scratch_folder(spark, 'code'))}/bookyield-sources.zip"
-    with files.publishing(path) as sink:
-        sink.write(archive.getvalue())
-    spark.sparkContext.addPyFile(path)
+    shared = Folder.at(spark, shared_folder(spark))
+    spark.sparkContext.addPyFile(shared.put(f"bookyield-{uuid.uuid4().hex}.zip", archive.getvalue()))
 
 
 def prepare_workers(spark: SparkSession) -> None:
