@@ -34,7 +34,6 @@ class TrainingLimits:
     toxic_examples: int = 5000
     toxic_bytes: int = 8 << 20
     unlabelled_bytes: int = 24 << 20
-    terms: int = 4096
 
 
 @dataclass(frozen=True)
@@ -76,8 +75,8 @@ def _features(texts: pa.Array, terms: pa.Array) -> SparseRows:
     return SparseRows(len(texts), counts.rows.repeat(2), columns.ravel(), np.column_stack(values).ravel())
 
 
-def _telling_terms(sample: DataFrame, limit: int) -> pa.Array:
-    """The terms that are most clearly commoner among the toxic texts of the sample than among the others."""
+def _telling_terms(sample: DataFrame) -> pa.Array:
+    """The terms that are clearly commoner among the toxic texts of the sample than among the others."""
 
     def count_texts(block: pa.RecordBatch) -> Columns:
         terms, counts, _ = _count_terms(block["text"])
@@ -95,7 +94,7 @@ def _telling_terms(sample: DataFrame, limit: int) -> pa.Array:
     texts, toxic, share = F.col("texts"), F.col("toxic"), all_toxic / all_texts if all_texts else 0.0
     evidence = surprise(toxic, texts * share) + surprise(texts - toxic, texts * (1 - share))
     telling = counts.where((toxic >= _LEAST_TEXTS) & (toxic > texts * share) & (evidence >= _LEAST_EVIDENCE))
-    return telling.orderBy(evidence.desc(), "term").limit(limit).toArrow()["term"].combine_chunks()
+    return telling.select("term").toArrow()["term"].combine_chunks().sort()
 
 
 def fit_toxicity(
@@ -111,7 +110,7 @@ def fit_toxicity(
     positives = sample_texts(confirmed.select("text"), limits.toxic_bytes).withColumn("toxic", F.lit(True))
     others = sample_texts(unlabelled.select("text"), limits.unlabelled_bytes).withColumn("toxic", F.lit(False))
     sample = positives.union(others)
-    terms = _telling_terms(sample, limits.terms)
+    terms = _telling_terms(sample)
 
     def describe(texts: pa.Array) -> Columns:
         matrix = _features(texts, terms)
