@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+import string
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -14,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from bookyield.llm.arrays import as_lists, as_texts, flat_bytes, join_lists, offsets_of
+from bookyield.llm.arrays import as_lists, as_texts, flat_bytes, offsets_of
 from bookyield.llm.bpe_trie import MergeRules, TrieNode
 from bookyield.llm.frames import text_or_empty
-from bookyield.llm.words import Words
-from bookyield.llm.workers import annotate
+from bookyield.llm.words import TokenMemo, Words, byte_set
+from bookyield.llm.workers import Columns, annotate
 
 # Larger blocks share more words and prefixes, and hold a larger trie.
 _BLOCK_BYTES = 4 << 20
@@ -27,9 +28,7 @@ _BLOCK_BYTES = 4 << 20
 _VISIBLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), start=256))
 
-# The white space characters beyond ASCII, and the last two bytes of each.
-_WIDE_SPACES = [chr(code) for code in range(0x80, 0x3001) if chr(code).isspace()]
-_WIDE_SPACE_ENDS = [int.from_bytes(space.encode()[-2:], "big") for space in _WIDE_SPACES]
+_SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()]
 
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
@@ -47,20 +46,18 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not any(model.get(option) for option in _MODEL_OPTIONS)
         and not any(token[option] for token in definition["added_tokens"] for option in _ADDED_TOKEN_OPTIONS)
-        and not any(" " in token["content"] for token in definition["added_tokens"])
     )
 
 
-def _chunks(texts: pa.Array) -> Words:
-    """Cut texts before every space that follows something other than white space. No word spans such a cut."""
-    data, offsets = flat_bytes(texts)
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last_two = data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1]
-    cut = np.zeros(len(data) + 1, bool)
-    cut[spaces] = (data[spaces - 1] > ord(" ")) & ~np.isin(last_two, _WIDE_SPACE_ENDS)
-    cut[offsets] = True
-    cuts = np.flatnonzero(cut)
-    return Words.of(as_texts(data, cuts), np.searchsorted(cuts, offsets))
+def _certain_cuts(added_tokens: Iterable[str]) -> np.ndarray:
+    """For each byte and the byte after it, whether they can never belong to one word or added token."""
+    ends_space = np.isin(np.arange(256), [space.encode()[-1] for space in _SPACES])
+    is_letter, cuts = byte_set(string.ascii_letters), np.zeros((256, 256), bool)
+    cuts[~ends_space, ord(" ")] = True
+    cuts[is_letter, :128] = ~is_letter[:128]
+    for token in added_tokens:
+        cuts[list(token.encode()[:-1]), list(token.encode()[1:])] = False
+    return cuts.ravel()
 
 
 class BytePairEncoder:
@@ -75,6 +72,7 @@ class BytePairEncoder:
         merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._rules = MergeRules(ids, ((_bytes_of(left), _bytes_of(right)) for left, right in merges))
         self._splitter = ByteLevel(add_prefix_space=False)
+        self._cuts, self._memo = _certain_cuts(self._added), TokenMemo()
 
     def _insert(self, chunk: str, trie: TrieNode) -> Iterator[list[int]]:
         """The lists that will hold the ids of a chunk's words and added tokens."""
@@ -87,15 +85,23 @@ class BytePairEncoder:
                 for word, _ in self._splitter.pre_tokenize_str(part):
                     yield trie.insert(_bytes_of(word))
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        chunks, trie = _chunks(texts), TrieNode()
-        words, bounds = [], [0]
-        for chunk in chunks.vocabulary.to_pylist():
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        trie, words, bounds = TrieNode(), [], [0]
+        for chunk in chunks.to_pylist():
             words.extend(self._insert(chunk, trie))
             bounds.append(len(words))
         self._rules.encode(trie)
         ids, offsets = np.fromiter(chain.from_iterable(words), np.int32), offsets_of(list(map(len, words)))
-        return join_lists(as_lists(ids, offsets[bounds]), chunks.ids, chunks.offsets)
+        return as_lists(ids, offsets[bounds])
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Cut the texts wherever two bytes prove a boundary, which mostly leaves single words, and encode the new."""
+        data, offsets = flat_bytes(texts)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        cut[offsets] = True
+        cuts = np.flatnonzero(cut)
+        return self._memo.encode(Words.of(as_texts(data, cuts), np.searchsorted(cuts, offsets)), self._encode_chunks)
 
 
 class BytePairDecoder:
@@ -123,18 +129,26 @@ def read_definition(tokenizer_file: str) -> dict:
     return definition
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_file: str, decoded_as: str | None = None) -> DataFrame:
     """Add `token_ids`: what the library gives for the whole `text`, without special tokens around it.
 
-    Each task puts the distinct words of a few megabytes of text into a trie, so a repeated word and a shared
-    prefix are encoded once; nothing is shuffled. An added token written out in a text becomes its id. Null and
-    empty texts have no ids, a long text is never cut, repeated rows are kept, and a column of that name is replaced.
+    Each task puts the distinct new words of a few megabytes of text into a trie, so a repeated word and a shared
+    prefix are encoded once; nothing is shuffled. A column named by `decoded_as` gets the ids decoded again, which
+    saves `decode_ids` a second trip through Python.
+
+    An added token written out in a text becomes its id. Null and empty texts have no ids, a long text is never cut,
+    repeated rows are kept, and columns with the names of the results are replaced.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(BytePairEncoder(read_definition(tokenizer_file)))
-    schema = pa.schema({"token_ids": pa.list_(pa.int32())})
-    return annotate(
-        docs, [text_or_empty()], lambda texts: {"token_ids": encoder.value.encode(texts)}, schema, _BLOCK_BYTES
-    )
+
+    def encode(texts: pa.Array) -> Columns:
+        encoder, decoder = shared.value
+        ids = encoder.encode(texts)
+        return {"token_ids": ids} | ({decoded_as: decoder.decode(ids)} if decoded_as else {})
+
+    definition = read_definition(tokenizer_file)
+    shared = docs.sparkSession.sparkContext.broadcast((BytePairEncoder(definition), BytePairDecoder(definition)))
+    schema = pa.schema({"token_ids": pa.list_(pa.int32())} | ({decoded_as: pa.string()} if decoded_as else {}))
+    return annotate(docs, [text_or_empty()], encode, schema, _BLOCK_BYTES)
 
 
 def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -48,9 +48,8 @@ def held_out() -> Column:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again: its number of tokens, and digests of the ids and of the text."""
-    tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), tokenizer).select("doc_id", "token_ids")
-    return bpe.decode_ids(encoded, tokenizer).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.encode_texts(docs, tokenizer_file(BYTE_TOKENIZER), decoded_as="decoded").select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

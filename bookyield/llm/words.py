@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from bookyield.llm.arrays import as_lists, as_texts, flat_bytes, offsets_of, owners_of
+from bookyield.llm.arrays import as_lists, as_texts, flat_bytes, join_lists, offsets_of, owners_of, positions_in
 
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -56,6 +57,25 @@ class Words:
         return as_lists(self.vocabulary.take(self.ids), self.offsets)
 
 
+class TokenMemo:
+    """The token ids of the words that a worker has met. Once it is full it learns no more; common words come early."""
+
+    def __init__(self, most_bytes: int = 48 << 20) -> None:
+        self._most_bytes = most_bytes
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, words: Words, encode_new: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """Each text's ids. `encode_new` gives a list of ids for each of the words that are not remembered."""
+        seen, places = positions_in(self._words, words.vocabulary), np.full(len(words.vocabulary), -1)
+        places[seen[seen >= 0]] = np.flatnonzero(seen >= 0)
+        new = words.vocabulary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, encode_new(new)])
+        if self._words.nbytes + new.nbytes + ids.nbytes <= self._most_bytes:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return join_lists(ids, places[words.ids], words.offsets)
+
+
 def run_bounds(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the maximal runs of marked bytes. No run crosses from one text into the next."""
     continues = np.zeros(len(inside) + 1, bool)
