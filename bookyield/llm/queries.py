@@ -7,18 +7,14 @@ The tokenizer files are looked up in the folder that the environment variable TO
 from __future__ import annotations
 
 import os
-import zlib
 from datetime import datetime, timezone
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookyield.llm import bpe, decontamination, language, quality, repeats, simhash, token_files, toxicity, warc
-from bookyield.llm.arrays import flat_numbers
 from bookyield.llm.randomness import fit_randomness, labelled_samples
 from bookyield.llm.secret_scan import SecretScanner, find_secrets
-from bookyield.llm.workers import Columns, annotate
 from bookyield.session import scratch_folder
 
 SCHEMAS = {
@@ -141,16 +137,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_leaks(read_table(spark, data_dir, "documents"), benchmark_items(spark, data_dir))
 
 
-def _checksums(id_lists: pa.Array) -> Columns:
-    ids, offsets = flat_numbers(id_lists)
-    ids = ids.astype("<u4")
-    return {"ids_crc32": [zlib.crc32(ids[start:end]) for start, end in zip(offsets, offsets[1:])]}
-
-
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files in the shared folder, and read each one's place and checksum back."""
     docs, folder = read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
     token_files.write_token_files(docs, folder, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT, by_word=True)
     stored = token_files.read_token_files(spark, folder)
-    checked = annotate(stored, [F.col("token_ids")], _checksums, pa.schema({"ids_crc32": pa.int64()}))
-    return checked.select("doc_id", "start", F.size("token_ids").cast("bigint").alias("n_tokens"), "ids_crc32")
+    return stored.select("doc_id", "start", F.size("token_ids").cast("bigint").alias("n_tokens"), "ids_crc32")

@@ -2,79 +2,31 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
-from itertools import chain
-from pathlib import Path
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from bookyield.llm import files
-from bookyield.llm.arrays import as_lists, flat_numbers, join_lists, offsets_of, positions_in, slices_within
+from bookyield.llm.arrays import as_lists, flat_numbers, slices_within
 from bookyield.llm.frames import store, text_or_empty
 from bookyield.llm.token_format import TokenReader, TokenWriter
-from bookyield.llm.words import NOT_SPACE, runs_of
-from bookyield.llm.workers import BATCH_BYTES, Columns, map_batches, split_batches
+from bookyield.llm.tokenizing import TextEncoder, WordEncoder
+from bookyield.llm.workers import Columns, map_batches, split_batches
 
 _MANIFEST = "manifest"
 _FILE_SCHEMA = pa.schema({"file": pa.string(), "n_documents": pa.int64(), "n_tokens": pa.int64()})
-_DOCUMENT_SCHEMA = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "token_ids": pa.list_(pa.int32())})
+_DOCUMENT_SCHEMA = pa.schema(
+    {"doc_id": pa.int64(), "start": pa.int64(), "token_ids": pa.list_(pa.int32()), "ids_crc32": pa.int64()}
+)
 
-_REMEMBERED_BYTES = 64 << 20
-_WORDS_PER_CALL = 1000
+_TEXT_PER_WRITE = 4 << 20
 _IDS_PER_READ = 1 << 20
-_PROBE = " It's  2 o'clock,\tÉmile.\n\nReally ?! "
-
-
-class _Encoder:
-    """A tokenizer that sees whole texts."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return pa.array([np.array(encoding.ids, np.int32) for encoding in encodings], pa.list_(pa.int32()))
-
-
-class _WordEncoder(_Encoder):
-    """A tokenizer that is asked only about words it has not seen. Each worker remembers a bounded number."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__(tokenizer)
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
-
-    def _ask(self, words: pa.Array) -> Iterator[pa.Array]:
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            asked = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(asked, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(asked))
-            yield as_lists(np.array(encoding.ids, np.int32), offsets_of(counts))
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        words = runs_of(texts, NOT_SPACE)
-        seen, places = positions_in(self._words, words.vocabulary), np.full(len(words.vocabulary), -1)
-        places[seen[seen >= 0]] = np.flatnonzero(seen >= 0)
-        new = words.vocabulary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, *self._ask(new)])
-        if self._words.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return join_lists(ids, places[words.ids], words.offsets)
-
-
-def _load_encoder(tokenizer_file: str, by_word: bool) -> _Encoder:
-    tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    probe = pa.array([_PROBE])
-    if by_word and _WordEncoder(tokenizer).encode(probe) != _Encoder(tokenizer).encode(probe):
-        raise ValueError(f"{tokenizer_file} encodes white space, so it cannot be applied word by word.")
-    return _WordEncoder(tokenizer) if by_word else _Encoder(tokenizer)
 
 
 def _ended(id_lists: pa.Array, end_id: int) -> pa.Array:
@@ -89,16 +41,16 @@ def write_token_files(
 
     The documents are shuffled once, into ranges, and each task streams its range into Simple-8b files of about
     `file_tokens` ids. The table `manifest` is written last and gives each file's place in the whole.
-    `by_word` is several times faster and gives the same ids for a tokenizer that splits at white space and drops it.
+    `by_word` chooses the faster `WordEncoder`.
 
     A null or empty text is the end id alone. Null ids come first, rows with equal ids follow one another in the
     order of their texts' hashes, an empty table gives an empty manifest, and other columns are ignored.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(_load_encoder(tokenizer_file, by_word))
+    encoder = docs.sparkSession.sparkContext.broadcast((WordEncoder if by_word else TextEncoder)(tokenizer_file))
     folder = files.new_folder(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        blocks = split_batches(batches, "text", BATCH_BYTES)
+        blocks = split_batches(batches, "text", _TEXT_PER_WRITE)
         for number, first in enumerate(blocks):
             name = f"part-{TaskContext.get().partitionId():08d}-{number:05d}.s8b"
             with files.publishing(f"{folder}/{name}") as sink:
@@ -120,7 +72,10 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's `doc_id`, its `token_ids`, and their `start`: the number of ids before it in all files."""
+    """Each document's `doc_id`, its `token_ids`, and their `start`: the number of ids before it in all files.
+
+    `ids_crc32` is the checksum of the decoded ids as little-endian 32-bit numbers, for comparing with other copies.
+    """
     folder = files.full_path(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -129,10 +84,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 reader = TokenReader(source)
                 for part in slices_within(np.diff(reader.offsets), _IDS_PER_READ):
                     offsets = reader.offsets[part.start : part.stop + 1]
+                    ids, bounds = reader.ids(offsets[0], offsets[-1]).astype("<u4"), offsets - offsets[0]
                     yield {
                         "doc_id": reader.doc_ids[part],
                         "start": entry["start"] + offsets[:-1],
-                        "token_ids": as_lists(reader.ids(offsets[0], offsets[-1]), offsets - offsets[0]),
+                        "token_ids": as_lists(ids, bounds),
+                        "ids_crc32": [zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)],
                     }
 
     manifest = spark.read.parquet(f"{folder}/{_MANIFEST}")

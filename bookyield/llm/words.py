@@ -84,11 +84,11 @@ def run_bounds(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
 
 
-def runs_of(texts: pa.Array, wanted: np.ndarray) -> Words:
-    """The maximal runs of the bytes that the table `wanted` marks."""
+def runs_of(texts: pa.Array, wanted: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+    """The maximal runs of the bytes that the table `wanted` marks, divided before the bytes at `cuts`."""
     data, offsets = flat_bytes(texts)
     inside = wanted[data]
-    starts, ends = run_bounds(inside, offsets)
+    starts, ends = run_bounds(inside, offsets if cuts is None else np.append(offsets, cuts))
     return Words.of(as_texts(data[inside], offsets_of(ends - starts)), np.searchsorted(starts, offsets))
 
 

@@ -1,3 +1,4 @@
+import zlib
 from itertools import accumulate
 
 import numpy as np
@@ -11,10 +12,12 @@ from bookyield.llm import simple8b
 from bookyield.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from bookyield.llm.token_files import read_token_files, write_token_files
 from bookyield.llm.token_format import TokenReader, TokenWriter
+from bookyield.llm.tokenizing import WordEncoder
 from bookyield.session import temporary_settings
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 IDS = st.integers(0, 32).flatmap(lambda bits: st.integers(max(2**bits - 3, 0), 2**bits - 1))
+PIECES = st.characters(max_codepoint=0x30F) | st.sampled_from([*" \n.,'1JİΣ\u030c\u00a0", "'S", "<|endoftext|>"])
 
 
 def file_of(id_lists: list[list[int]]) -> bytes:
@@ -63,6 +66,17 @@ def test_a_cut_file_is_refused(damage):
         TokenReader(pa.BufferReader(file_of([[1, 2, 3]])[damage]))
 
 
+@pytest.fixture(scope="module")
+def word_encoder():
+    return WordEncoder(tokenizer_file(WORD_TOKENIZER))
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text() | st.lists(PIECES, max_size=20).map("".join), min_size=1))
+def test_word_by_word_gives_the_ids_of_the_whole_text(word_encoder, texts):
+    assert word_encoder.encode(pa.array(texts)).to_pylist() == list(map(word_encoder.ids_of, texts))
+
+
 @pytest.mark.parametrize("name, by_word", [(WORD_TOKENIZER, True), (BYTE_TOKENIZER, False)])
 def test_documents_come_back_in_id_order_from_many_files(spark, tmp_path, name, by_word):
     texts = ["no id", *ODD_TEXTS, prose("long", 60_000), *(prose(number, 40) for number in range(200)), "tie", "tie"]
@@ -75,6 +89,7 @@ def test_documents_come_back_in_id_order_from_many_files(spark, tmp_path, name,
     library = Tokenizer.from_file(tokenizer_file(name))
     expected = [[*library.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
     found = read_token_files(spark, str(tmp_path)).toArrow().sort_by("start").to_pydict()
+    assert found.pop("ids_crc32") == [zlib.crc32(np.array(own, "<u4")) for own in expected]
     assert found == {"doc_id": ids, "start": [0, *accumulate(map(len, expected))][:-1], "token_ids": expected}
     assert len(list(tmp_path.glob("*.s8b"))) > 8
 
