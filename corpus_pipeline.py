@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bookyield.llm import queries
 from bookyield.llm.bpe import encode_texts
 from bookyield.llm.decontamination import drop_contaminated
+from bookyield.llm.frames import text_or_empty, unused_name
 from bookyield.llm.randomness import fit_randomness, labelled_samples
 from bookyield.llm.secret_scan import SecretScanner, mask_secrets
 from bookyield.llm.simhash import drop_near_duplicates
@@ -36,15 +37,19 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, mask the secrets in its text, and count the text's characters again."""
-    scanner = SecretScanner(fit_randomness(labelled_samples(docs)))
-    return mask_secrets(docs, scanner).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Keep every row, mask the secrets in its text, and count the characters of a changed text again."""
+    scanner, original = SecretScanner(fit_randomness(labelled_samples(docs))), unused_name(docs)
+    masked = mask_secrets(docs.withColumn(original, F.col("text")), scanner)
+    n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+    return masked.withColumn("n_chars", n_chars).drop(original)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, and add or replace `token_ids` and `n_tokens`."""
-    encoded = encode_texts(docs, queries.tokenizer_file(queries.BYTE_TOKENIZER))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Keep every row, and set `token_ids`, `n_tokens` and `lossless`: whether the ids decode to the text."""
+    decoded = unused_name(docs)
+    encoded = encode_texts(docs, queries.tokenizer_file(queries.BYTE_TOKENIZER), decoded_as=decoded)
+    checks = {"n_tokens": F.size("token_ids").cast("bigint"), "lossless": F.col(decoded) == text_or_empty()}
+    return encoded.withColumns(checks).drop(decoded)
 
 
 STAGES = [
