@@ -38,7 +38,8 @@ RESULTS = {
     queries.benchmark_leaks: "doc_id:bigint,item_id:bigint,score:double,question_overlap:double,answer_overlap:double",
     queries.token_file_round_trip: "doc_id:bigint,start:bigint,n_tokens:bigint,ids_crc32:bigint",
     corpus_pipeline.run: (
-        "doc_id:bigint,text:string,lang:string,source:string,n_chars:bigint,token_ids:array<int>,n_tokens:bigint"
+        "doc_id:bigint,text:string,lang:string,source:string,n_chars:bigint,token_ids:array<int>,n_tokens:bigint,"
+        "lossless:boolean"
     ),
 }
 
@@ -167,7 +168,7 @@ def test_each_stage_of_the_pipeline_takes_effect_on_what_the_last_one_kept(spark
     changed = [doc_id for doc_id, text in zip(clean, result["text"]) if text != texts[doc_id]]
     assert changed == [doc_id for doc_id in clean if fixed_spans(texts[doc_id])] != []
     assert not any(map(fixed_spans, result["text"])) and result["n_chars"] == list(map(len, result["text"]))
-    assert result["token_ids"] == library_ids(queries.BYTE_TOKENIZER, result["text"])
+    assert result["token_ids"] == library_ids(queries.BYTE_TOKENIZER, result["text"]) and all(result["lossless"])
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
