@@ -25,8 +25,6 @@ from bookyield.sources.webhooks import with_fields
 # The keys of a payload that describe the person.
 PERSONAL_KEYS = ("email", "first_name", "last_name", "name", "questions_and_answers")
 
-_PERSON = ["account_id", "person"]
-
 log = logging.getLogger(__name__)
 
 
@@ -65,10 +63,12 @@ def decide(raw_webhooks: DataFrame, keep_from: date) -> DataFrame:
         is_recent(instant(F.col("s3_last_modified")))
     )
     parsed = with_fields(raw_webhooks, "person", "created_at", "start_at")
-    files = materialize(parsed.select("source_file", *_PERSON, well_formed, recent.alias("recent")).distinct())
-    active = files.where("recent").select(*_PERSON, F.lit(True).alias("active")).distinct()
+    # As one value, so that documents without an account are linked by their email too.
+    person = F.when(F.isnotnull("person"), F.struct("account_id", "person")).alias("person")
+    files = materialize(parsed.select("source_file", person, well_formed, recent.alias("recent")).distinct())
+    active = files.where("recent").select("person", F.lit(True).alias("active")).distinct()
     action = F.when(F.col("recent") | F.col("active"), "kept").when(well_formed, "erased").otherwise("blanked")
-    return lookup(files, active, _PERSON, "left").select("source_file", action.alias("action"))
+    return lookup(files, active, ["person"], "left").select("source_file", action.alias("action"))
 
 
 def expire_personal_data(warehouse: Warehouse, keep_from: date) -> DataFrame:

@@ -27,6 +27,8 @@ def test_only_people_without_any_recent_document_are_erased(spark, tmp_path):
         (old("a", email=" Ann@mail.example"), 1, None, "kept"),
         (old("b", "any", email="ann@mail.example", start="2025-03-01T00:00:00"), 1, None, "kept"),
         (old("c", email="ann@mail.example", name="Ann", questions_and_answers=[1]), 2, "2025-04-01T00:00:00", "erased"),
+        (old("f", email="bo@mail.example"), None, None, "kept"),
+        (document("g", email="bo@mail.example"), None, None, "kept"),
         (old("d", email=""), 1, None, "erased"),
         (document("e", email=""), 1, None, "kept"),
         (numbers % ("9" * 50), 1, None, "erased"),
