@@ -93,9 +93,8 @@ class _Scan:
         by_symbol = np.argsort(symbols, kind="stable")
         ends = np.searchsorted(symbols, np.arange(256, dtype=np.uint8), "right", by_symbol)
         starts = np.concatenate([[0], ends[:-1]])
-        places = np.flatnonzero(newest.take(by_symbol, mode="clip"))
-        places = places[np.argsort(by_symbol[places])]
-        own = symbols[rows]
+        own, places = symbols[rows], np.empty_like(rows)
+        places[np.argsort(own, kind="stable")] = np.flatnonzero(newest.take(by_symbol, mode="clip"))
         self._ranks[strings] = self._forgotten[own] + places - starts[own]
         follows, precedes = places > starts[own], places + 1 < ends[own]
         self._above[strings[follows]] = _minima(shared, by_symbol[places[follows] - 1], rows[follows]) + 1

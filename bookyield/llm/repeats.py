@@ -17,7 +17,6 @@ with a longer one. At the latest that ends when the anchor is the whole window.
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -29,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookyield.llm import files, segments
-from bookyield.llm.arrays import as_lists, flat_bytes, offsets_of, owners_of, slices_within
+from bookyield.llm.arrays import as_lists, flat_bytes, owners_of, ranges, slices_within
 from bookyield.llm.collection_bwt import build_index
 from bookyield.llm.frames import store, text_or_empty, unused_name
 from bookyield.llm.workers import Columns, annotate, map_batches, map_blocks, split_batches
@@ -39,7 +38,7 @@ from bookyield.session import scratch_folder
 # Hashing makes a dozen passes over its input, which should stay in the processor's cache.
 _CUT_BYTES = 1 << 17
 # The bytes of a window that are left beside its named anchor. The cost of sorting grows with their square.
-_FLANK_BYTES = 40
+_FLANK_BYTES = 28
 # A name is a byte that UTF-8 never uses and three more that number the anchors of one collection.
 _NAME_MARK = 0xFE
 _NAME_BYTES = 4
@@ -77,28 +76,35 @@ def _cut_all(contents: pa.Array, length: int, anchor_length: int) -> Iterator[tu
         yield from zip(numbers, places, pieces, anchors)
 
 
-def _repeats_among(contents: pa.Array, length: int, folder: fs.FileSystem) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the start of every window that occurs twice in some texts, from their sorted suffixes."""
+def _repeats_among(
+    contents: pa.Array, copies: np.ndarray, length: int, folder: fs.FileSystem
+) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the start of every window that occurs twice in so many `copies` of some texts."""
     anchor_length = max(length - _FLANK_BYTES, 1)
-    by_anchor = defaultdict(list)
+    names, shortened, origins = {}, [], []
     for owner, start, piece, at in _cut_all(contents, length, anchor_length):
-        by_anchor[piece[at : at + anchor_length]].append((owner, start, piece[:at], piece[at + anchor_length :]))
-    origins, strings = [], []
-    for number, members in enumerate(members for members in by_anchor.values() if len(members) > 1):
-        name = _name(number)
-        for owner, start, left, right in members:
-            origins.append((owner, start))
-            strings.append(left + name + right)
-    if not strings:
-        return np.empty((2, 0), np.int64)
-
-    index = build_index(strings, folder)
+        if (name := names.get(anchor := piece[at : at + anchor_length])) is None:
+            name = names[anchor] = _name(len(names))
+        shortened.append(piece[:at] + name + piece[at + anchor_length :])
+        origins.append((owner, start, int.from_bytes(name, "big")))
+    owners, starts, anchors = np.array(origins, np.int64).reshape(-1, 3).T
+
+    # A string is indexed as often as it occurs, but at most twice, and not at all if no other has its anchor.
+    distinct = pa.array(shortened, pa.binary()).dictionary_encode()
+    kinds, anchors = distinct.indices.to_numpy(), np.unique(anchors, return_inverse=True)[1]
+    weights = copies[owners] * (np.bincount(anchors, copies[owners])[anchors] > 1)
+    indexed = owners_of(np.minimum(np.bincount(kinds, weights), 2).astype(np.int64))
+    if not len(indexed):
+        return owners[:0], starts[:0]
+    strings = distinct.dictionary.take(indexed)
+    index, offsets = build_index(strings.to_pylist(), folder), flat_bytes(strings)[1]
+
     like_above = index.shared >= length - anchor_length + _NAME_BYTES
     found = np.sort(index.positions[like_above | np.append(like_above[1:], False)])
-    offsets = offsets_of(list(map(len, strings)))
-    string = np.searchsorted(offsets, found, "right") - 1
-    owners, starts = np.array(origins)[string].T
-    return owners, starts + found - offsets[string]
+    first_copy = np.searchsorted(indexed, kinds[weights > 0])
+    low, high = np.searchsorted(found, offsets[[first_copy, first_copy + 1]])
+    shifts = starts[weights > 0] - offsets[first_copy]
+    return owners[weights > 0].repeat(high - low), found[ranges(low, high - low)] + shifts.repeat(high - low)
 
 
 def _fetch(block: pa.RecordBatch) -> Columns:
@@ -151,8 +157,7 @@ class _Search:
         """The repeated spans of segments that arrive in anchor order. A collection takes whole anchors."""
         with files.workspace(self.work_folder) as folder:
             for block in _whole_anchors(split_batches(batches, "content")):
-                block = block.take(owners_of(np.minimum(block["copies"].to_numpy(), 2)))
-                owners, starts = _repeats_among(block["content"], self.length, folder)
+                owners, starts = _repeats_among(block["content"], block["copies"].to_numpy(), self.length, folder)
                 owners, starts, ends = _merged(owners, starts, starts + self.length)
                 yield {"key": block["digest"].take(owners), "start": starts, "end": ends}
 
