@@ -26,9 +26,9 @@ def text_or_empty(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
-def unused_name(rows: DataFrame) -> str:
-    """A name for a working column that clashes with none of the caller's."""
-    taken = {name.lower() for name in rows.columns}
+def unused_name(rows: DataFrame, *reserved: str) -> str:
+    """A name for a working column that clashes with none of the caller's and none that is `reserved`."""
+    taken = {name.lower() for name in (*rows.columns, *reserved)}
     return next(name for number in count() if (name := f"_work{number}") not in taken)
 
 

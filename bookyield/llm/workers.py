@@ -84,7 +84,7 @@ def annotate(
 
     # Without the mark, a filter on one of the results would make Spark compute them twice.
     computed = F.arrow_udf(in_blocks, from_arrow_schema(schema)).asNondeterministic()
-    name = unused_name(rows)
+    name = unused_name(rows, *schema.names)
     fields = {field: F.col(name)[field] for field in schema.names}
     return rows.withColumn(name, computed(F.struct(*values))).withColumns(fields).drop(name)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from bookyield.llm import files
 from bookyield.llm.arrays import slices_within
-from bookyield.llm.frames import sample_texts, text_or_empty
+from bookyield.llm.frames import sample_texts, text_or_empty, unused_name
 from bookyield.llm.words import NOT_SPACE, plain_words, runs_of
 from bookyield.llm.workers import annotate
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
@@ -40,6 +40,13 @@ def test_array_code_sees_bounded_blocks_and_valid_text(spark):
     assert max(by_id(annotated, "block")) == 5
 
 
+def test_a_result_may_itself_have_a_working_name(spark):
+    docs = documents(spark, ["abc"])
+    name = unused_name(docs)
+    annotated = annotate(docs, [text_or_empty()], lambda texts: {name: texts}, pa.schema({name: pa.string()}))
+    assert annotated.columns == [*docs.columns, name] and by_id(annotated, name) == ["abc"]
+
+
 def test_a_sample_keeps_its_budget_whatever_the_copies_and_partitions(spark):
     texts = [prose(number, 20) for number in range(400)] + [prose("hot", 20)] * 400 + [None, "", "x" * 9000]
     docs = documents(spark, texts, lang=["rare"] * 40 + ["common"] * 760 + ["rare"] * 3)
