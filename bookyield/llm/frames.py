@@ -44,7 +44,8 @@ def sample_texts(rows: DataFrame, budget: int, strata: Sequence[str] = ()) -> Da
     drawn = drawn.withColumns({"_stratum": F.xxhash64(F.lit(0), *strata), "_draw": draw, "_size": size})
     totals = drawn.select("_stratum", "_draw", "_size").distinct().groupBy("_stratum").sum("_size").collect()
     share = budget // max(len(totals), 1)
-    total = F.create_map(*(F.lit(number) for pair in totals or [(0, 1)] for number in pair))[F.col("_stratum")]
+    numbers = (F.lit(number).cast("bigint") for pair in totals or [(0, 1)] for number in pair)
+    total = F.create_map(*numbers)[F.col("_stratum")]
 
     # Thinning to about twice the share comes first, so that only a bounded amount of text is shuffled.
     likely = (F.col("_draw") / _DRAWS < 2 * share / total) & (F.col("_size") <= share // 2)
