@@ -21,9 +21,6 @@ from bookyield.llm.frames import text_or_empty
 from bookyield.llm.words import TokenMemo, Words, byte_set
 from bookyield.llm.workers import Columns, annotate
 
-# Larger blocks share more words and prefixes, and hold a larger trie.
-_BLOCK_BYTES = 4 << 20
-
 # A vocabulary writes these bytes as the characters of the same number, and the others as U+0100 and up.
 _VISIBLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), start=256))
@@ -148,7 +145,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, decoded_as: str | None =
     definition = read_definition(tokenizer_file)
     shared = docs.sparkSession.sparkContext.broadcast((BytePairEncoder(definition), BytePairDecoder(definition)))
     schema = pa.schema({"token_ids": pa.list_(pa.int32())} | ({decoded_as: pa.string()} if decoded_as else {}))
-    return annotate(docs, [text_or_empty()], encode, schema, _BLOCK_BYTES)
+    return annotate(docs, [text_or_empty()], encode, schema)
 
 
 def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -53,12 +53,14 @@ def prepare_workers(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
-def to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
-    """Columns as a batch with exactly the types of `schema`."""
+def _finish_block(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    """A block's results as a batch with exactly the types of `schema`."""
 
     def typed(values: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
+    # Workers outlive their tasks, and Arrow would hold on to the most that any block has ever needed.
+    pa.default_memory_pool().release_unused()
     return pa.record_batch([typed(columns[field.name], field.type) for field in schema], schema=schema)
 
 
@@ -80,7 +82,7 @@ def annotate(
         for batch in batches:
             arrays = batch.flatten()
             for part in blocks(arrays[0], block):
-                yield to_batch(compute(*(array[part] for array in arrays)), schema).to_struct_array()
+                yield _finish_block(compute(*(array[part] for array in arrays)), schema).to_struct_array()
 
     # Without the mark, a filter on one of the results would make Spark compute them twice.
     computed = F.arrow_udf(in_blocks, from_arrow_schema(schema)).asNondeterministic()
@@ -95,7 +97,7 @@ def map_batches(
     """The rows that `compute` makes of each partition's batches."""
     prepare_workers(rows.sparkSession)
     return rows.mapInArrow(
-        lambda batches: (to_batch(columns, schema) for columns in compute(batches)), from_arrow_schema(schema)
+        lambda batches: (_finish_block(columns, schema) for columns in compute(batches)), from_arrow_schema(schema)
     )
 
 
@@ -119,5 +121,5 @@ def map_groups(
     """The rows that `compute` makes of each group. The caller must have bounded the size of the groups."""
     prepare_workers(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(
-        lambda group: pa.table(to_batch(compute(group), schema)), from_arrow_schema(schema)
+        lambda group: pa.table(_finish_block(compute(group), schema)), from_arrow_schema(schema)
     )
