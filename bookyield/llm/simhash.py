@@ -99,7 +99,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2, segment_bits: in
 
 def _with_groups(rows: DataFrame, max_distance: int, segment_bits: int) -> DataFrame:
     """Add to stored rows with a `fingerprint` the `group` of all that are linked to it. Copies are joined once."""
-    distinct = store(rows.select("fingerprint").distinct())
+    # The fingerprints are small but their cells are not, so they get as many tasks as their texts had.
+    distinct = store(rows.select("fingerprint").distinct().repartition(max(rows.rdd.getNumPartitions(), 1)))
     components = connected_components(close_pairs(distinct, max_distance, segment_bits)).toDF("fingerprint", "group")
     grouped = lookup(rows, components, ["fingerprint"], "left")
     return grouped.withColumn("group", F.coalesce("group", "fingerprint"))
