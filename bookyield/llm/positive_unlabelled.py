@@ -39,11 +39,16 @@ class SparseRows:
 
 
 def fit(
-    positive: SparseRows, unlabelled: SparseRows, n_columns: int, prior: float, sparsity: float = 0.05, steps: int = 400
+    positive: SparseRows,
+    unlabelled: SparseRows,
+    n_columns: int,
+    prior: float,
+    shrinkage: float | np.ndarray = 0.0,
+    steps: int = 400,
 ) -> np.ndarray:
     """Non-negative weights, and last the bias. Without examples of both kinds every score is the `prior`.
 
-    A unit of weight costs as much as misjudging `sparsity` positive examples.
+    Half a weight's square, times the `shrinkage` of its column or of all, counts as so many misjudged positives.
     """
     weights = np.append(np.zeros(n_columns), np.log(prior / (1 - prior)))
     if not positive.n_rows or not unlabelled.n_rows:
@@ -54,7 +59,7 @@ def fit(
         mixed_risk, mixed_slope = unlabelled.risk_as_negatives(weights)
         negative_risk, negative_slope = mixed_risk - prior * positive_risk, mixed_slope - prior * positive_slope
         gradient = negative_slope - prior * positive_slope if negative_risk >= 0 else -negative_slope
-        gradient[:-1] += sparsity * prior / positive.n_rows
+        gradient[:-1] += shrinkage * weights[:-1] * prior / positive.n_rows
 
         mean += (1 - _MOMENTUM) * (gradient - mean)
         square += (1 - _MEMORY) * (gradient**2 - square)

@@ -16,6 +16,7 @@ from bookyield.llm.frames import sample_texts, store, text_or_empty, unused_name
 from bookyield.llm.positive_unlabelled import SparseRows
 from bookyield.llm.words import plain_words
 from bookyield.llm.workers import Columns, annotate, map_blocks
+from bookyield.operators.keys import lookup
 from bookyield.operators.reuse import measure
 
 THRESHOLD = 0.5
@@ -25,6 +26,8 @@ _STEM_LENGTHS = range(4, 9)
 # A term is considered if this many toxic texts have it and a G-test finds that too many at the 1% level.
 _LEAST_TEXTS = 3
 _LEAST_EVIDENCE = 6.63
+# The ridge penalty of the best attested term. It grows as the evidence falls, so stems outweigh their rare forms.
+_LEAST_SHRINKAGE = 0.003
 
 
 @dataclass(frozen=True)
@@ -75,8 +78,8 @@ def _features(texts: pa.Array, terms: pa.Array) -> SparseRows:
     return SparseRows(len(texts), counts.rows.repeat(2), columns.ravel(), np.column_stack(values).ravel())
 
 
-def _telling_terms(sample: DataFrame) -> pa.Array:
-    """The terms that are clearly commoner among the toxic texts of the sample than among the others."""
+def _telling_terms(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The terms that are clearly commoner among the sample's toxic texts than among the others, and the evidence."""
 
     def count_texts(block: pa.RecordBatch) -> Columns:
         terms, counts, _ = _count_terms(block["text"])
@@ -94,7 +97,8 @@ def _telling_terms(sample: DataFrame) -> pa.Array:
     texts, toxic, share = F.col("texts"), F.col("toxic"), all_toxic / all_texts if all_texts else 0.0
     evidence = surprise(toxic, texts * share) + surprise(texts - toxic, texts * (1 - share))
     telling = counts.where((toxic >= _LEAST_TEXTS) & (toxic > texts * share) & (evidence >= _LEAST_EVIDENCE))
-    return telling.select("term").toArrow()["term"].combine_chunks().sort()
+    found = telling.select("term", evidence.alias("evidence")).toArrow().sort_by("term")
+    return found["term"].combine_chunks(), found["evidence"].to_numpy()
 
 
 def fit_toxicity(
@@ -110,7 +114,7 @@ def fit_toxicity(
     positives = sample_texts(confirmed.select("text"), limits.toxic_bytes).withColumn("toxic", F.lit(True))
     others = sample_texts(unlabelled.select("text"), limits.unlabelled_bytes).withColumn("toxic", F.lit(False))
     sample = positives.union(others)
-    terms = _telling_terms(sample)
+    terms, evidence = _telling_terms(sample)
 
     def describe(texts: pa.Array) -> Columns:
         matrix = _features(texts, terms)
@@ -125,18 +129,25 @@ def fit_toxicity(
     described = annotate(sample, [F.col("text")], describe, schema).withColumn("text", F.xxhash64("text"))
     examples = described.toArrow().sort_by("text")
     positive, mixed = (as_matrix(examples.filter(pc.field("toxic") == toxic)) for toxic in (True, False))
-    return ToxicityModel(terms, positive_unlabelled.fit(positive, mixed, 2 * len(terms), prior))
+    shrinkage = (_LEAST_SHRINKAGE * evidence.max(initial=0) / evidence).repeat(2)
+    return ToxicityModel(terms, positive_unlabelled.fit(positive, mixed, 2 * len(terms), prior, shrinkage))
 
 
 def fit_from_labels(docs: DataFrame, labels: DataFrame, limits: TrainingLimits = TrainingLimits()) -> ToxicityModel:
     """`fit_toxicity` with the documents that `labels` (doc_id, toxic) marks 1 as confirmed and all as unlabelled.
 
-    The labels 0 serve only to estimate the prior, which starts from one toxic text in ten. Null labels are ignored.
+    The labels 0 serve only to estimate the prior, which starts from one toxic text in ten. The risk is corrected
+    rightly only by the prior of the texts that it is measured on, so here too copies count once, as toxic if any is
+    marked so. Null labels and those of documents without a text are ignored.
     """
-    toxic, labelled = measure(labels, toxic=F.count_if(F.col("toxic") == 1), labelled=F.count("toxic"))
-    ids = labels.where(F.col("toxic") == 1).select("doc_id").distinct()
-    drawn = ids.orderBy(F.xxhash64("doc_id")).limit(limits.toxic_examples)
-    confirmed = store(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left_semi"))
+    hashed = docs.where(F.octet_length("text") > 0).select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    marks = labels.dropna(subset=["toxic"]).groupBy("doc_id").agg(F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    judged = lookup(hashed.drop("text"), marks, ["doc_id"])
+    judged = store(judged.groupBy("hash").agg(F.bool_or("toxic").alias("toxic")))
+    toxic, labelled = measure(judged, toxic=F.count_if("toxic"), labelled=F.count("*"))
+    # Hashed once more, so that this draw is independent of the one that keeps the texts within their bytes.
+    drawn = judged.where("toxic").select("hash").orderBy(F.xxhash64("hash")).limit(limits.toxic_examples)
+    confirmed = store(hashed.drop("doc_id").join(F.broadcast(drawn), "hash", "left_semi").dropDuplicates(["hash"]))
     return fit_toxicity(confirmed, docs, (toxic + 0.1) / (labelled + 1), limits)
 
 
