@@ -172,8 +172,14 @@ def booking_rate(
     return LiveTable(table, [upsert_into(table, counts, trigger)])
 
 
-def _pair_cancellations(moments: DataFrame, within: timedelta) -> DataFrame:
-    """Join each creation to the cancellations of the same booking that follow within the given time."""
+def pair_cancellations(moments: DataFrame, within: timedelta, lanes: int) -> DataFrame:
+    """Join each creation to the cancellations of the same booking that follow within the given time.
+
+    Spark cannot split a hot key of a stream join. So the creations are dealt into `lanes` by their time, and each
+    cancellation visits all lanes; every pair still meets exactly once.
+    """
+    if lanes < 1:
+        raise ValueError("There must be at least one lane.")
     seconds = int(within.total_seconds()) + 1
     period = period_number(F.col("created_at"), seconds)
     booked = moments.where(is_event(CREATED)).select(
@@ -183,12 +189,14 @@ def _pair_cancellations(moments: DataFrame, within: timedelta) -> DataFrame:
     canceled = moments.where(is_event(CANCELED)).select(
         "invitee_uri", F.explode(F.array(period - 1, period)).alias("period"), F.col("created_at").alias("canceled_at")
     )
+    booked = booked.withColumn("lane", F.pmod(F.hash("booked_at"), F.lit(lanes)))
+    canceled = canceled.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     wait = micros_between(F.col("booked_at"), F.col("canceled_at"))
     return (
-        booked.join(canceled, ["invitee_uri", "period"])
+        booked.join(canceled, ["invitee_uri", "period", "lane"])
         .where(wait.between(0, within // _MICROSECOND))
         .withColumn("minutes_to_cancel", F.floor(wait / MICROS_PER_MINUTE))
-        .drop("period")
+        .drop("period", "lane")
     )
 
 
@@ -198,11 +206,14 @@ def cancellation_matches(
     channel_map: DataFrame,
     trigger: str = EVERY_MINUTE,
     within: timedelta = timedelta(days=7),
+    lanes: int = 4,
 ) -> LiveTable:
     """Append each booking that is canceled within the given time, whichever of the two arrives first.
 
     One stream parses bronze and stores each distinct creation and cancellation. A second joins that narrow
-    table to itself, so the join neither parses twice nor multiplies redeliveries.
+    table to itself, so the join neither parses twice nor multiplies redeliveries. More `lanes` spread a URI that
+    very many bookings share over more tasks, and keep more copies of each cancellation in the state. Like
+    `within`, their number must stay the same for the life of the table.
     """
     events = documents(webhooks, "webhook_event_type", "invitee_uri", "event_type_uri", "created_at")
     channel = F.when(is_event(CREATED), F.col("marketing_channel"))
@@ -214,7 +225,8 @@ def cancellation_matches(
     moments = warehouse.table(layout.BOOKING_MOMENTS)
     collecting = append_to(moments, first_seen(relevant), trigger, "update")
     table = warehouse.table(layout.CANCELLATION_MATCHES)
-    return LiveTable(table, [collecting, append_to(table, _pair_cancellations(moments.stream(), within), trigger)])
+    matches = pair_cancellations(moments.stream(), within, lanes)
+    return LiveTable(table, [collecting, append_to(table, matches, trigger)])
 
 
 def invitee_sessions(

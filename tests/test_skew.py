@@ -1,5 +1,6 @@
 """No task is left with a key that holds half of all rows. The rows are made up for the tests."""
 
+from collections import Counter
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from random import Random
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 from bookyield import definitions
 from bookyield.cli import named_queries
 from bookyield.reports import people
+from bookyield.session import temporary_settings
 from bookyield.sources.inputs import Inputs
+from bookyield.sources.webhooks import CANCELED, CREATED
+from bookyield.streaming.live_tables import pair_cancellations
 from tests.builders import document, download, line, webhook_rows, write_inputs
 from tests.comparison import assert_same_rows, run_sql
 
@@ -80,3 +84,16 @@ def test_the_history_of_a_hot_person_is_spread_over_many_tasks(spark, hot_tables
     history = people.contact_history(bookings)
     assert_same_rows(history, run_sql(hot_tables, definitions.statement("invitee_contact_history")))
     assert worst_share(history) < 0.2
+
+
+def test_one_hour_of_a_shared_uri_is_matched_in_several_tasks(spark):
+    times = [datetime(2025, 3, 1) + timedelta(seconds=number) for number in range(3600)]
+    rows = [(CREATED, "hot", "search", time) for time in times] + [(CANCELED, "hot", None, times[2999])]
+    columns = "webhook_event_type string, invitee_uri string, marketing_channel string, created_at timestamp"
+    # A stream's join is neither broadcast nor planned again while it runs.
+    as_in_a_stream = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, as_in_a_stream):
+        matches = pair_cancellations(spark.createDataFrame(rows, columns), timedelta(days=7), lanes=32)
+        found = matches.select("booked_at", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.booked_at for row in found) == times[:3000]
+    assert max(Counter(row.task for row in found).values()) < len(found) / 3
