@@ -23,22 +23,21 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookyield.llm import files, segments
-from bookyield.llm.arrays import as_lists, flat_bytes, owners_of, ranges, slices_within
+from bookyield.llm.arrays import as_lists, as_texts, flat_bytes, offsets_of, owners_of, ranges
 from bookyield.llm.collection_bwt import build_index
 from bookyield.llm.frames import store, text_or_empty, unused_name
 from bookyield.llm.workers import Columns, annotate, map_batches, map_blocks, split_batches
 from bookyield.operators.keys import lookup
 from bookyield.session import scratch_folder
 
-# Hashing makes a dozen passes over its input, which should stay in the processor's cache.
-_CUT_BYTES = 1 << 17
 # The bytes of a window that are left beside its named anchor. The cost of sorting grows with their square.
-_FLANK_BYTES = 28
+_FLANK_BYTES = 16
 # A name is a byte that UTF-8 never uses and three more that number the anchors of one collection.
 _NAME_MARK = 0xFE
 _NAME_BYTES = 4
@@ -50,11 +49,6 @@ _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 _RESULT_SCHEMA = pa.schema({"removed_spans": pa.list_(_SPAN), "kept_bytes": pa.binary()})
 
 
-def _name(number: int) -> bytes:
-    high, low = divmod(number, _NAME_MARK)
-    return bytes([_NAME_MARK, low, *divmod(high, _NAME_MARK)])
-
-
 def _merged(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The maximal runs that some spans of each owner cover, in order."""
     base = owners.astype(np.int64) << 32
@@ -65,33 +59,34 @@ def _merged(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[n
     return starts >> 32, starts.astype(np.int32), ends.astype(np.int32)
 
 
-def _cut_all(contents: pa.Array, length: int, anchor_length: int) -> Iterator[tuple[int, int, bytes, int]]:
-    """For each segment the number of its text, its start there, its bytes, and where its anchor starts in them."""
-    for part in slices_within(np.diff(flat_bytes(contents)[1]), _CUT_BYTES):
-        data, offsets = flat_bytes(contents[part])
-        owners, starts, ends, anchors = segments.cut(data, offsets, length, anchor_length)
-        data = data.tobytes()
-        pieces = (data[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
-        numbers, places, anchors = np.array([owners + part.start, starts - offsets[owners], anchors - starts]).tolist()
-        yield from zip(numbers, places, pieces, anchors)
+def _name_anchors(data: np.ndarray, pieces: segments.Segments, anchor_length: int) -> tuple[pa.Array, np.ndarray]:
+    """Each piece with a name in place of its anchor, and that name's number. Only equal anchors share a name."""
+    count, behind = len(pieces.anchors), pieces.anchors + anchor_length
+    spelled = sliding_window_view(data, anchor_length)[pieces.anchors].ravel()
+    numbers = as_texts(spelled, np.arange(count + 1) * anchor_length).dictionary_encode().indices.to_numpy()
+    names = np.full((count, _NAME_BYTES), _NAME_MARK, np.uint8)
+    names[:, 1:] = numbers[:, None] // _NAME_MARK ** np.arange(_NAME_BYTES - 1) % _NAME_MARK
+
+    starts = np.column_stack([pieces.starts, len(data) + np.arange(count) * _NAME_BYTES, behind])
+    sizes = np.column_stack([pieces.anchors - pieces.starts, np.full(count, _NAME_BYTES), pieces.ends - behind])
+    shortened = np.append(data, names)[ranges(starts.ravel(), sizes.ravel())]
+    return as_texts(shortened, offsets_of(sizes.sum(axis=1))).cast(pa.large_binary()), numbers
 
 
 def _repeats_among(
     contents: pa.Array, copies: np.ndarray, length: int, folder: fs.FileSystem
 ) -> tuple[np.ndarray, np.ndarray]:
     """The text and the start of every window that occurs twice in so many `copies` of some texts."""
-    anchor_length = max(length - _FLANK_BYTES, 1)
-    names, shortened, origins = {}, [], []
-    for owner, start, piece, at in _cut_all(contents, length, anchor_length):
-        if (name := names.get(anchor := piece[at : at + anchor_length])) is None:
-            name = names[anchor] = _name(len(names))
-        shortened.append(piece[:at] + name + piece[at + anchor_length :])
-        origins.append((owner, start, int.from_bytes(name, "big")))
-    owners, starts, anchors = np.array(origins, np.int64).reshape(-1, 3).T
+    (data, bounds), anchor_length = flat_bytes(contents), max(length - _FLANK_BYTES, 1)
+    pieces = segments.cut(data, bounds, length, anchor_length)
+    owners, starts = pieces.owners, pieces.starts - bounds[pieces.owners]
+    if not len(owners):
+        return owners, starts
+    shortened, anchors = _name_anchors(data, pieces, anchor_length)
 
     # A string is indexed as often as it occurs, but at most twice, and not at all if no other has its anchor.
-    distinct = pa.array(shortened, pa.binary()).dictionary_encode()
-    kinds, anchors = distinct.indices.to_numpy(), np.unique(anchors, return_inverse=True)[1]
+    distinct = shortened.dictionary_encode()
+    kinds = distinct.indices.to_numpy()
     weights = copies[owners] * (np.bincount(anchors, copies[owners])[anchors] > 1)
     indexed = owners_of(np.minimum(np.bincount(kinds, weights), 2).astype(np.int64))
     if not len(indexed):
@@ -125,15 +120,17 @@ class _Search:
     work_folder: str
 
     def _describe(self, block: pa.RecordBatch) -> Columns:
-        owners, starts, ends, anchors, digests = [], [], [], [], []
-        for owner, start, piece, at in _cut_all(block["content"], self.length, self.anchor_length):
-            owners.append(owner)
-            starts.append(start)
-            ends.append(start + len(piece))
-            anchors.append(xxhash.xxh3_64_intdigest(piece[at : at + self.anchor_length]))
-            digests.append(hashlib.sha256(piece).digest()[:16])
-        keys, anchors = block["key"].take(np.array(owners, np.int64)), np.array(anchors, np.uint64).view(np.int64)
-        return {"key": keys, "start": starts, "end": ends, "anchor": anchors, "digest": digests}
+        data, offsets = flat_bytes(block["content"])
+        owners, starts, ends, anchors = segments.cut(data, offsets, self.length, self.anchor_length)
+        data = data.tobytes()
+        hashes = [xxhash.xxh3_64_intdigest(data[at : at + self.anchor_length]) for at in anchors.tolist()]
+        return {
+            "key": block["key"].take(owners),
+            "start": starts - offsets[owners],
+            "end": ends - offsets[owners],
+            "anchor": np.array(hashes, np.uint64).view(np.int64),
+            "digest": [hashlib.sha256(data[a:b]).digest()[:16] for a, b in zip(starts.tolist(), ends.tolist())],
+        }
 
     def _shared_places(self, texts: DataFrame) -> DataFrame:
         """The place and identity of every segment whose anchor occurs more than once."""

@@ -12,10 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from bookyield.llm.arrays import run_starts
+from bookyield.llm.arrays import run_starts, slices_within
 
 # Any large odd number that spreads bits well.
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# Hashing makes a dozen passes over its input, which should stay in the processor's cache.
+_PART_BYTES = 1 << 17
 
 
 class Segments(NamedTuple):
@@ -43,8 +45,7 @@ def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def cut(data: np.ndarray, offsets: np.ndarray, length: int, anchor_length: int) -> Segments:
-    """Cut texts into overlapping segments, so that each window of `length` bytes lies in exactly one."""
+def _cut_part(data: np.ndarray, offsets: np.ndarray, length: int, anchor_length: int) -> Segments:
     ranked = _over_windows(data.astype(np.uint32), anchor_length, _mix).astype(np.uint64) << 32
     ranked |= np.arange(len(ranked), dtype=np.uint64)
     anchors = _over_windows(ranked, length - anchor_length + 1, np.minimum).astype(np.uint32)
@@ -55,3 +56,13 @@ def cut(data: np.ndarray, offsets: np.ndarray, length: int, anchor_length: int)
     # The windows that run from one text into the next were computed only for simplicity.
     whole = ends - starts >= length
     return Segments(owners[whole], starts[whole], ends[whole], anchors[starts[whole]].astype(np.int64))
+
+
+def cut(data: np.ndarray, offsets: np.ndarray, length: int, anchor_length: int) -> Segments:
+    """Cut texts into overlapping segments, so that each window of `length` bytes lies in exactly one."""
+    found = [np.empty((len(Segments._fields), 0), np.int64)]
+    for part in slices_within(np.diff(offsets), _PART_BYTES):
+        own = offsets[part.start : part.stop + 1]
+        owners, *places = _cut_part(data[own[0] : own[-1]], own - own[0], length, anchor_length)
+        found.append(np.vstack([owners + part.start, np.array(places) + own[0]]))
+    return Segments(*np.hstack(found))

@@ -62,6 +62,13 @@ def test_each_window_lies_in_one_segment_and_decides_its_anchor(strings, anchor_
     assert windows == [i for start, end in zip(offsets, offsets[1:]) for i in range(start, end - length + 1)]
 
 
+def test_cutting_in_parts_gives_the_same_segments(monkeypatch):
+    data, offsets = flat_bytes(pa.array([*ODD_TEXTS[1:], *(prose(n, 10 * n) for n in range(20))]))
+    at_once = segments.cut(data, offsets, 40, 10)
+    monkeypatch.setattr(segments, "_PART_BYTES", 500)
+    assert list(zip(*segments.cut(data, offsets, 40, 10))) == list(zip(*at_once)) != []
+
+
 def test_planted_passages_are_removed_to_the_byte(spark, tmp_path):
     exact, short, halves, original = prose("a", 99)[:400], prose("b", 99)[:399], prose("c", 99)[:500], prose("d", 900)
     texts = [
