@@ -58,6 +58,13 @@ def _repeated_words(part: list[int], text: list[int], run_words: int) -> int:
     return len({start + step for start in starts for step in range(width)})
 
 
+def _excerpts(text: np.ndarray, starts: np.ndarray, length: int) -> list[int]:
+    """The stretches of `length` words from each of `starts`, merged where they meet. An unknown word ends each."""
+    starts = np.sort(starts)
+    runs = np.split(starts, np.flatnonzero(np.diff(starts) > length) + 1)
+    return [word for run in runs for word in (*text[max(run[0], 0) : run[-1] + length].tolist(), -1)]
+
+
 class _Shard:
     """Some items and the index of their entries."""
 
@@ -96,8 +103,7 @@ class _Shard:
     def _verify(self, item: int, text: np.ndarray, passages: np.ndarray) -> dict | None:
         """The item's overlaps with the text around the passages that start at those words, if they make a leak."""
         words = self._words[self._offsets[item] : self._offsets[item + 1]].tolist()
-        reach = len(words) + 2 * self._rules.entry_words
-        around = text[max(passages.min() - len(words), 0) : passages.max() + reach].tolist()
+        around = _excerpts(text, passages - len(words), 2 * (len(words) + self._rules.entry_words))
         asked = self._question_words[item]
         parts = {"question_overlap": words[:asked], "answer_overlap": words[asked:]}
         repeated = {name: _repeated_words(part, around, self._rules.run_words) for name, part in parts.items()}

@@ -61,6 +61,20 @@ def test_items_are_found_wherever_they_lie_and_only_in_their_own_order(spark, sh
     assert by_id(kept, "text") == texts[32:] and kept.columns == docs.columns
 
 
+def test_a_long_dump_that_holds_every_item_twice_reports_each_once(spark):
+    items = [(n, prose(f"asked{n}", 20), prose(f"told{n}", 10)) for n in range(1500)]
+    dump = "\n".join(f"{question} {answer}" for _, question, answer in items * 2)
+    found = find_leaks(documents(spark, [dump]), items_of(spark, items))
+    assert_same_rows(found.drop("score"), [(0, n, 1.0, 1.0) for n in range(len(items))])
+
+
+def test_the_distant_halves_of_an_item_count_together(spark):
+    words = prose("halved", 64).split()
+    text = " ".join([*words[:32], "filler " * 5000, *words[32:]])
+    found = find_leaks(documents(spark, [text]), items_of(spark, [(1, " ".join(words), None)]))
+    assert_same_rows(found.drop("score"), [(0, 1, 1.0, None)])
+
+
 def test_repeated_documents_are_reported_each_time_and_no_items_find_nothing(spark):
     docs = documents(spark, [ITEMS[0][1]] * 2, [None, None])
     assert_same_rows(find_leaks(docs, items_of(spark, ITEMS[:1])).select("doc_id", "item_id"), [(None, 0)] * 2)
