@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -190,22 +191,29 @@ def _whole_anchors(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield held
 
 
-def _remove(contents: pa.Array, spans: pa.Array) -> Columns:
+def _remove(contents: pa.Array, spans: pa.Array, text_as: str | None) -> Columns:
     flat, owners = spans.flatten(), owners_of(spans.value_lengths().fill_null(0).to_numpy())
     owners, starts, ends = _merged(owners, flat.field("start").to_numpy(), flat.field("end").to_numpy())
-    bounds, kept = np.searchsorted(owners, np.arange(len(contents) + 1)), contents.to_pylist()
+    bounds, kept = np.searchsorted(owners, np.arange(len(contents) + 1)), [[whole] for whole in contents.to_pylist()]
     for owner in np.unique(owners):
         own = slice(bounds[owner], bounds[owner + 1])
-        kept[owner] = b"".join(kept[owner][a:b] for a, b in zip([0, *ends[own]], [*starts[own], None]))
+        kept[owner] = [kept[owner][0][a:b] for a, b in zip([0, *ends[own]], [*starts[own], None])]
     removed = pa.StructArray.from_arrays([starts, ends], type=_SPAN)
-    return {"removed_spans": as_lists(removed, bounds), "kept_bytes": kept}
+    columns = {"removed_spans": as_lists(removed, bounds), "kept_bytes": list(map(b"".join, kept))}
+    if text_as:
+        # Piece by piece, or the remains of two cut characters could fuse into a third.
+        columns[text_as] = ["".join(piece.decode(errors="ignore") for piece in pieces) for pieces in kept]
+    return columns
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 512, work_folder: str | None = None) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, crowd: int = 512, work_folder: str | None = None, text_as: str | None = None
+) -> DataFrame:
     """Remove each byte of `text` that lies in `length` bytes which also start elsewhere, in any text or the same.
 
     Adds `removed_spans`, the maximal removed runs as UTF-8 offsets, and `kept_bytes`, which is what is left and may
-    hold parts of characters. All occurrences go, the first too, and no match runs from one text into another.
+    hold parts of characters. A column named by `text_as`, such as `text` itself, gets the whole characters that are
+    left. All occurrences go, the first too, and no match runs from one text into another.
     `crowd` is the most different segments that one anchor may bring to a task, and does not affect the result.
     The working files go under `work_folder`, by default in the shared folder.
 
@@ -220,7 +228,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 512, work_fo
     search = _Search(length, max(length // 4, 1), crowd, work_folder)
     spans = search.spans(docs.select(key.alias("key"), content.alias("content")))
 
-    name = unused_name(docs)
+    name = unused_name(docs, text_as or "")
     per_text = store(spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     joined = docs.join(per_text.select(F.struct("key", "spans").alias(name)), key == F.col(name)["key"], "left")
-    return annotate(joined, [content, F.col(name)["spans"]], _remove, _RESULT_SCHEMA).drop(name)
+    schema = _RESULT_SCHEMA.append(pa.field(text_as, pa.string())) if text_as else _RESULT_SCHEMA
+    return annotate(joined, [content, F.col(name)["spans"]], partial(_remove, text_as=text_as), schema).drop(name)

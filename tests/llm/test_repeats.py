@@ -12,7 +12,7 @@ from bookyield.llm import files, segments
 from bookyield.llm.arrays import flat_bytes
 from bookyield.llm.collection_bwt import build_index
 from bookyield.llm.repeats import remove_repeats
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 STRINGS = st.lists(st.text("ab\0é", max_size=14).map(str.encode), min_size=1, max_size=7)
 
@@ -98,3 +98,11 @@ def test_short_windows_over_a_small_alphabet(spark):
     draw = random.Random(5)
     texts = ["".join(draw.choices("abcé", k=draw.randint(0, 60))) for _ in range(80)]
     assert_matches_brute_force(documents(spark, texts), texts, 8)
+
+
+def test_the_remaining_text_has_only_whole_characters_of_the_original(spark):
+    # "é" and "ũ" end in the same byte, and "ü" and "ä" begin with the same byte.
+    docs = documents(spark, ["aé shared üb", "cũ shared äd", "ünique", None])
+    cleaned = remove_repeats(docs, 8, text_as="text")
+    assert by_id(cleaned, "kept_bytes")[0] == "aüb".encode()
+    assert by_id(cleaned, "text") == ["ab", "cd", "ünique", ""]
