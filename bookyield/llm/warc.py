@@ -8,7 +8,8 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookyield.llm import files, warc_format
-from bookyield.llm.frames import sample_texts, text_or_empty
+from bookyield.llm.frames import sample_texts, store, text_or_empty
 from bookyield.llm.warc_format import ArchiveReader, ArchiveWriter, Record, header_block, payload_digest, read_fields
 from bookyield.llm.workers import BLOCK_BYTES, Columns, map_batches
-from bookyield.operators.keys import lookup
+from bookyield.operators.keys import lookup, only_keys
 
 INDEX = "index"
 
@@ -204,3 +205,34 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """
     paths = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder).select("path")
     return map_batches(paths, lambda batches: _in_blocks(_read_captures(batches)), _CAPTURE_SCHEMA)
+
+
+def _indexed_records(page_ids: DataFrame, folder: str) -> DataFrame:
+    """The records of some pages, read at the places that the index gives. A file's dictionary is loaded once."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for name, own in groupby(chain.from_iterable(batch.to_pylist() for batch in batches), itemgetter("file")):
+            with files.open_file(f"{folder}/{name}") as source:
+                reader = ArchiveReader(source)
+                yield from (_capture(reader.record_at(entry["offset"], entry["length"])) for entry in own)
+
+    index = page_ids.sparkSession.read.parquet(f"{folder}/{INDEX}")
+    entries = store(only_keys(index, store(page_ids.distinct())))
+    # The entries are small but their records are not, so Spark would give them too few tasks.
+    by_file = entries.repartition(max(entries.select("file").distinct().count(), 1), "file")
+    in_order = by_file.sortWithinPartitions("file", "offset")
+    return map_batches(in_order, lambda batches: _in_blocks(read(batches)), _CAPTURE_SCHEMA)
+
+
+def fetch_pages(wanted: DataFrame, folder: str) -> DataFrame:
+    """The rows of `read_archives` for each `page_id` in `wanted`, with a revisit's `payload` taken from its response.
+
+    Only the frames of those records are decompressed. A repeated id counts once, a null or unknown one finds
+    nothing, and other columns are ignored.
+    """
+    folder, key = files.full_path(wanted.sparkSession, folder), ["refers_to", "payload_digest"]
+    records = store(_indexed_records(wanted.select(F.col("page_id").cast("bigint")), folder))
+    responses = _indexed_records(records.select(F.col("refers_to").alias("page_id")), folder).dropna(subset=["payload"])
+    originals = responses.select("page_id", "payload_digest", "payload").toDF(*key, "original").dropDuplicates(key)
+    restored = lookup(records, originals, key, "left").withColumn("payload", F.coalesce("payload", "original"))
+    return restored.select(*records.columns)

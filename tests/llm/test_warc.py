@@ -78,6 +78,23 @@ def test_each_record_is_a_small_frame_that_needs_only_the_leading_dictionary(spa
         assert fetched.fields["page-id"] == str(entry.page_id)
 
 
+def test_chosen_pages_are_fetched_with_their_payloads_although_another_frame_is_spoiled(spark, tmp_path):
+    rows = site(60)
+    rows += [(-1, "copy", rows[40][2]), (-2, "blank", None), *[(99, "blank", "")] * 2]
+    archive(spark, tmp_path, rows, file_bytes=8000)
+    # The damage is made up for the test.
+    spoiled = spark.read.parquet(str(tmp_path / warc.INDEX)).where("page_id = 4").first()
+    with open(tmp_path / spoiled.file, "r+b") as file:
+        file.seek(spoiled.offset)
+        file.write(bytes(spoiled.length))
+
+    wanted = spark.createDataFrame([(n,) for n in (3, 5, 5, 59, -1, -2, 1000, None)], "page_id long")
+    fetched = warc.fetch_pages(with_clashing_columns(wanted, "file", "payload"), str(tmp_path))
+    expected = [(n, None, rows[n][2].encode()) for n in (3, 5, 59)] + [(-1, 40, rows[40][2].encode()), (-2, 99, b"")]
+    assert_same_rows(fetched.select("page_id", "refers_to", "payload"), expected)
+    assert warc.fetch_pages(wanted.limit(0), str(tmp_path)).collect() == []
+
+
 def test_a_file_without_a_dictionary_is_read_and_a_cut_one_is_refused():
     content = zstandard.compress(bytes(Record({"WARC-Type": "resource"}, b"body"))) * 2
     assert list(ArchiveReader(io.BytesIO(content))) == [Record({"warc-type": "resource"}, b"body")] * 2
