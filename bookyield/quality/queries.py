@@ -107,6 +107,11 @@ def source_freshness(spark: SparkSession, data: str | Inputs) -> DataFrame:
     return timeliness.freshness(inputs.webhooks(), inputs.downloads())
 
 
+def booking_nowcast(spark: SparkSession, data: str | Inputs) -> DataFrame:
+    """How many bookings each channel's days will have once their late webhooks have arrived."""
+    return timeliness.nowcast(Inputs.of(spark, data).dated_bookings("s3_last_modified"))
+
+
 def monthly_cost_restatement(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """How late webhooks and revised spend have changed each channel's monthly cost since the month was closed."""
     inputs = Inputs.of(spark, data)

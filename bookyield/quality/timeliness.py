@@ -1,7 +1,8 @@
-"""How current the figures are: sources that have fallen silent, and months that changed after they were reported."""
+"""How current the figures are: silent sources, days still filling up, and months that changed after their close."""
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from bookyield.functions.money import total
 from bookyield.functions.times import instant, month_of, utc_date
 from bookyield.operators.keys import lookup
-from bookyield.operators.reuse import materialize
+from bookyield.operators.reuse import materialize, measure
 from bookyield.sources.spend import download_history, usable_downloads, valid_lines, with_lines
 from bookyield.sources.webhooks import documents
 
@@ -48,6 +49,35 @@ def freshness(raw_webhooks: DataFrame, raw_spend: DataFrame, today: date | None
     )
 
 
+def nowcast(dated_bookings: DataFrame, max_delay_days: int = 30) -> DataFrame:
+    """Each channel's daily bookings so far, and how many there will be once the late webhooks are in.
+
+    A day's age runs to the newest arrival. Of the bookings old enough to tell, some share of those that came within
+    n days had come a day sooner; `completeness` multiplies these shares for all n beyond the day's age (the chain
+    ladder). A plain distribution of delays would be too hopeful, since young days show only short ones.
+
+    A booking whose `s3_last_modified` is unreadable, before its day or over `max_delay_days` after it is counted,
+    but teaches nothing. `expected_bookings` is null if nothing has ever arrived that soon.
+    """
+    delay, step, count = F.col("delay"), F.col("step"), F.col("count")
+    waited = F.datediff(utc_date(instant(F.col("s3_last_modified"))), "day")
+    cells = materialize(dated_bookings.groupBy("marketing_channel", "day", waited.alias("delay")).count())
+    today = measure(cells, today=F.max(F.unix_date("day") + delay))["today"]
+    age = F.greatest(F.least(F.lit(today).cast("int") - F.unix_date("day"), F.lit(max_delay_days)), F.lit(0))
+
+    witnesses = cells.where(delay.between(0, max_delay_days)).withColumn("step", F.explode(F.sequence(delay, age)))
+    sooner = F.sum(F.when(delay < step, count).otherwise(0)) / F.sum(count)
+    # At most one row for each day of delay.
+    shares = sorted(witnesses.groupBy("step").agg(sooner).collect())
+    by_age = [math.prod((share for n, share in shares if n > days), start=1.0) for days in range(max_delay_days + 1)]
+    return (
+        cells.groupBy("marketing_channel", "day")
+        .agg(F.sum(count).alias("bookings"))
+        .withColumn("completeness", F.lit(by_age)[age])
+        .withColumn("expected_bookings", F.try_divide("bookings", "completeness"))
+    )
+
+
 def restatement(dated_bookings: DataFrame, raw_spend: DataFrame, closing_days: int = 3) -> DataFrame:
     """Each channel's monthly bookings, spend and cost as they stood when the month was closed, and as they are now.
 

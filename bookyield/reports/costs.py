@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookyield.functions.money import total
@@ -82,6 +82,48 @@ def monthly_rollup(ledger: DataFrame) -> DataFrame:
     return _with_cost(rollup.fillna({"spend": 0}))
 
 
+def change_drivers(ledger: DataFrame) -> DataFrame:
+    """Why each account's cost per booking differs from the month before, if it had bookings in both.
+
+    A channel's `price_effect` is the change of its own cost, weighted by its mean share of the bookings. Its
+    `mix_effect` is the change of that share times how much dearer it was than the account. A channel without bookings
+    in one of the months has no price to compare, so all it adds is mix. The effects sum to the account's change.
+    """
+    account, lag = Window.partitionBy("account_id", "month"), F.col("lag")
+    lags = {"before": 1, "now": 0}
+
+    def change(figure: str) -> Column:
+        return F.col(f"{figure}_now") - F.col(f"{figure}_before")
+
+    def mean(figure: str) -> Column:
+        return (F.col(f"{figure}_now") + F.col(f"{figure}_before")) / 2
+
+    sums = (
+        F.sum(F.when(lag == months, F.col(figure)).otherwise(0)).alias(f"{figure}_{side}")
+        for side, months in lags.items()
+        for figure in ("bookings", "spend")
+    )
+    pairs = (
+        totals(ledger, *SERIES, F.trunc("day", "month").alias("first_day"))
+        .fillna({"spend": 0})
+        .withColumn("lag", F.explode(F.lit(list(lags.values()))))
+        .groupBy(*SERIES, month_of(F.add_months("first_day", lag)).alias("month"))
+        .agg(*sums)
+    )
+    for side in lags:
+        bookings, spend = F.col(f"bookings_{side}"), F.col(f"spend_{side}")
+        amounts = {"share": bookings, "burden": spend, "account_cost": total(spend, over=account)}
+        ratios = {f"{name}_{side}": F.try_divide(part, F.sum(bookings).over(account)) for name, part in amounts.items()}
+        pairs = pairs.withColumns(ratios | {f"cost_{side}": F.try_divide(spend, bookings)})
+
+    price = F.coalesce(mean("share") * change("cost"), F.lit(0.0))
+    mix = change("burden") - change("share") * mean("account_cost") - price
+    account_costs = [f"account_cost_{side}" for side in lags]
+    return pairs.dropna(subset=account_costs).select(
+        "account_id", "month", "marketing_channel", *account_costs, price.alias("price_effect"), mix.alias("mix_effect")
+    )
+
+
 def weekly_leaderboard(ledger: DataFrame) -> DataFrame:
     """Each account's channels ranked by the week's bookings, with cost and change from the week before."""
     by_bookings = Window.partitionBy("account_id", "week_start").orderBy(F.desc("bookings"))

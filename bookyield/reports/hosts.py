@@ -12,17 +12,22 @@ from bookyield.operators.timeline import along_timeline
 from bookyield.sources.bookings import bookings
 
 
+def _hosted_bookings(raw_webhooks: DataFrame) -> DataFrame:
+    """The bookings, on any booking page, that have a host and a meeting that ends after it starts."""
+    return (
+        bookings(raw_webhooks, None, "webhook_created_by", "event_uri", "start_at", "end_at", "source_file", "canceled")
+        .withColumnRenamed("webhook_created_by", "host")
+        .dropna(subset=["host", "event_uri"])
+        .where(F.col("start_at") < F.col("end_at"))
+    )
+
+
 def meetings(raw_webhooks: DataFrame) -> DataFrame:
     """One row per host and meeting that somebody still attends, on any booking page, with its `invitees`.
 
     If the bookings of a group meeting disagree about its times, the one with the smallest file name counts.
     """
-    attending = (
-        bookings(raw_webhooks, None, "webhook_created_by", "event_uri", "start_at", "end_at", "source_file", "canceled")
-        .withColumnRenamed("webhook_created_by", "host")
-        .dropna(subset=["host", "event_uri"])
-        .where(~F.col("canceled") & (F.col("start_at") < F.col("end_at")))
-    )
+    attending = _hosted_bookings(raw_webhooks).where(~F.col("canceled"))
     return (
         group_by_text(attending, "host", "event_uri")
         .agg(F.min_by(F.struct("start_at", "end_at"), "source_file").alias("times"), F.count("*").alias("invitees"))
@@ -68,3 +73,31 @@ def double_bookings(host_meetings: DataFrame) -> DataFrame:
     return lookup(held, clashes.where(F.col("overlapping_meetings") > 0), slot).select(
         "host", "event_uri", "start_at", "end_at", "overlapping_meetings"
     )
+
+
+def slot_refills(raw_webhooks: DataFrame) -> DataFrame:
+    """Each host's weekly hours that cancellations set free, and how many of them another meeting fills.
+
+    A meeting frees its time once all its bookings are canceled, and time that several have freed counts once. The
+    calendar is cut at every start and end, a piece belongs to the week in which it begins, and running counts tell
+    what covers it, so no two meetings are ever compared.
+    """
+    step, at, called_off = F.col("step"), F.col("at"), F.col("meeting.canceled")
+    described = F.min_by(F.struct("start_at", "end_at", "canceled"), F.struct("canceled", "source_file"))
+    edges = (
+        group_by_text(_hosted_bookings(raw_webhooks), "host", "event_uri")
+        .agg(described.alias("meeting"))
+        .withColumn("step", F.explode(F.lit([1, -1])))
+        .groupBy("host", F.when(step > 0, F.col("meeting.start_at")).otherwise(F.col("meeting.end_at")).alias("at"))
+        .agg(F.sum(step).alias("begin"), F.sum(F.when(called_off, step).otherwise(0)).alias("begin_called_off"))
+    )
+    covering = {"meetings": F.col("begin"), "called_off": F.col("begin_called_off")}
+    hour = period_number(at, SECONDS_PER_HOUR)
+    pieces = along_timeline(edges, ["host"], ["at"], hour, following={"until": at}, running=covering)
+    hours, filled = hours_between(at, F.col("until")), F.col("meetings") > F.col("called_off")
+    return (
+        pieces.where(F.col("called_off") > 0)
+        .groupBy("host", week_of(utc_date(at)).alias("week_start"))
+        .agg(F.sum(hours).alias("freed_hours"), F.sum(F.when(filled, hours).otherwise(0)).alias("refilled_hours"))
+        .withColumn("refill_rate", F.col("refilled_hours") / F.col("freed_hours"))
+    )

@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookyield.reports import attribution, bookings, costs, estimates, events, hosts, ledger, people, spend
+from bookyield.reports import (
+    attribution,
+    bookings,
+    cancellations,
+    costs,
+    estimates,
+    events,
+    hosts,
+    ledger,
+    people,
+    spend,
+)
 from bookyield.sinks import layout
 from bookyield.sources.inputs import Inputs
 
@@ -29,6 +40,11 @@ def monthly_channel_rollup(spark: SparkSession, data: str | Inputs) -> DataFrame
     return costs.monthly_rollup(ledger.read(Inputs.of(spark, data)))
 
 
+def cost_change_drivers(spark: SparkSession, data: str | Inputs) -> DataFrame:
+    """How much of each account's monthly change in cost per booking came from each channel's price and share."""
+    return costs.change_drivers(ledger.read(Inputs.of(spark, data)))
+
+
 def weekly_channel_leaderboard(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Each account's channels ranked by bookings, week by week."""
     return costs.weekly_leaderboard(ledger.read(Inputs.of(spark, data)))
@@ -112,6 +128,18 @@ def booking_survival(spark: SparkSession, data: str | Inputs) -> DataFrame:
     return bookings.survival(Inputs.of(spark, data).dated_bookings("start_at", "canceled_at"))
 
 
+def cancellation_reasons(spark: SparkSession, data: str | Inputs) -> DataFrame:
+    """Who cancels each channel's calls, for what reason, and at how short notice."""
+    inputs = Inputs.of(spark, data)
+    return cancellations.reasons(inputs["raw_webhooks"], inputs["channel_map"])
+
+
+def campaign_loss_rates(spark: SparkSession, data: str | Inputs) -> DataFrame:
+    """Each campaign's share of canceled or missed calls, flagged if it is too far above its account's to be chance."""
+    wanted = "account_id", "utm_campaign", "moved", "canceled", "no_show"
+    return cancellations.campaign_losses(Inputs.of(spark, data).bookings(*wanted))
+
+
 def reschedule_chains(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """Each booking with the original booking it was rescheduled from, however many moves ago."""
     return bookings.reschedule_origins(Inputs.of(spark, data).bookings("old_invitee_uri"))
@@ -127,6 +155,11 @@ def host_double_bookings(spark: SparkSession, data: str | Inputs) -> DataFrame:
     return hosts.double_bookings(hosts.meetings(Inputs.of(spark, data).webhooks()))
 
 
+def canceled_slot_refills(spark: SparkSession, data: str | Inputs) -> DataFrame:
+    """How many hours cancellations free for each host and week, and how many of them are booked again."""
+    return hosts.slot_refills(Inputs.of(spark, data).webhooks())
+
+
 def repeat_booking_cohorts(spark: SparkSession, data: str | Inputs) -> DataFrame:
     """How many people come back in later weeks, by the week and channel of their first booking."""
     return people.repeat_cohorts(Inputs.of(spark, data).dated_bookings("person", "old_invitee_uri"))

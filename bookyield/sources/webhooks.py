@@ -70,6 +70,8 @@ FIELDS = {
     "invitee_uri": Field("payload.uri"),
     "old_invitee_uri": Field("payload.old_invitee"),
     "new_invitee_uri": Field("payload.new_invitee"),
+    "canceler_type": Field("payload.cancellation.canceler_type"),
+    "cancel_reason": Field("payload.cancellation.reason"),
     # Typed and cleaned.
     "created_at": Field("created_at", convert=instant),
     "start_at": Field("payload.scheduled_event.start_time", convert=instant),
@@ -80,6 +82,9 @@ FIELDS = {
     "has_meeting": Field("payload.scheduled_event", _OBJECT, lambda value: value.isNotNull()),
 }
 
+# What the table of parsed webhooks stores. Only one report reads the others, and takes them from bronze.
+COMMON_FIELDS = tuple(name for name in FIELDS if name not in ("canceler_type", "cancel_reason"))
+
 
 def _given(answers: Column) -> Column:
     return F.array_compact(F.transform(F.coalesce(answers["answer"], F.array()), normalized))

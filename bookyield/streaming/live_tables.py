@@ -23,8 +23,8 @@ from bookyield.sinks.warehouse import Warehouse
 from bookyield.sources.spend import with_lines
 from bookyield.sources.webhooks import (
     CANCELED,
+    COMMON_FIELDS,
     CREATED,
-    FIELDS,
     documents,
     is_event,
     tracked_creations,
@@ -59,13 +59,13 @@ class LiveTable(NamedTuple):
 
 
 def parsed_webhooks(warehouse: Warehouse, webhooks: DataFrame, trigger: str = EVERY_MINUTE) -> LiveTable:
-    """Append every bronze webhook row with all its fields in place of its text.
+    """Append every bronze webhook row with its `COMMON_FIELDS` in place of its text.
 
     Parsing is most of a report's work. With this table each document is parsed once in its life, and reports
     read only the few columns they need. It holds no channels, so a changed map needs no rebuild.
     """
     table = warehouse.table(layout.PARSED_WEBHOOKS)
-    parsed = with_fields(webhooks, *FIELDS).drop("raw_json")
+    parsed = with_fields(webhooks, *COMMON_FIELDS).drop("raw_json")
     return LiveTable(table, [append_to(table, parsed, trigger, rebalance=False)])
 
 

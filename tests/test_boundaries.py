@@ -226,3 +226,57 @@ def test_a_revision_is_a_changed_sum_between_usable_downloads(check):
     served = [{"file_url": f"feed/1/{name}", "http_status": 200, "content": "cut [ "} for name in "ab"]
     changed = [("feed/1/a", "changed", "t2", 6), ("feed/1/b", "new", None, 6)]
     check("spend_changed_files", changed, raw_campaign_data=downloads[:2], spend_files=served)
+
+
+def test_a_young_day_is_completed_by_the_delays_of_days_old_enough_to_tell(check):
+    made_and_arrived = [(1, 1), (1, 1), (1, 2), (1, 3), (2, 2), (2, 2), (2, 3), (3, 3), (3, None), (3, 2)]
+    rows = webhook_rows(*(document(f"u{n}", at=noon(made)) for n, (made, _) in enumerate(made_and_arrived)))
+    timed = [row | {"s3_last_modified": day and noon(day)} for row, (_, day) in zip(rows, made_and_arrived)]
+    # Three quarters came within a day, and two thirds of those at once.
+    expected = [("search", march(1), 4, 1.0, 4.0), ("search", march(2), 3, 0.75, 4.0)]
+    check("booking_nowcast", [*expected, ("search", march(3), 3, 0.5, 6.0)], raw_webhooks=timed)
+
+
+def test_without_times_of_arrival_every_day_counts_as_complete(check):
+    check("booking_nowcast", [("search", march(1), 1, 1.0, 1.0)], [document("u")])
+
+
+def test_price_and_mix_effects_add_up_to_the_change_between_neighbouring_months(check):
+    booked = [(2, "search")] * 2 + [(2, "video")] * 2 + [(3, "search")] + [(3, "video")] * 3 + [(5, "search")]
+    texts = [document(f"u{n}", at=f"2025-0{month}-01T00:00:00Z", channel=on) for n, (month, on) in enumerate(booked)]
+    lines = [line(20, "2025-02-28"), line(60, "2025-02-01", "video")]
+    lines += [spent(14, 1), spent(90, 31, "video"), spent(8, 9, "social")]
+    effects = [("search", 1.5, 3.0), ("video", 0.0, 1.5), ("social", 0.0, 2.0)]
+    check("cost_change_drivers", [(1, "2025-03", on, 20.0, 28.0, *both) for on, *both in effects], texts, lines)
+
+
+def test_time_is_freed_once_and_only_by_a_meeting_that_everybody_has_left(check):
+    texts = [meeting("a", "first", "03T09:00", "03T11:00"), meeting("b", "second", "03T10:00", "03T13:00")]
+    texts += [meeting("c", "before", "03T08:00", "03T09:00"), meeting("d", "refill", "03T12:00", "03T14:00")]
+    texts += [meeting(uri, "group", "04T09:00", "04T10:00") for uri in "ef"]
+    texts += [meeting("g", "next week", "10T09:00", "10T09:30"), *(document(uri, CANCELED) for uri in "abeg")]
+    check("canceled_slot_refills", [("host", march(3), 4.0, 1.0, 0.25), ("host", march(10), 0.5, 0.0, 0.0)], texts)
+
+
+def test_a_cancellation_counts_once_and_a_full_day_is_not_short_notice(check):
+    def canceled(uri: str, at: str | None, reason: str, **more) -> str:
+        cancellation = {"canceler_type": "invitee", "reason": reason}
+        return document(uri, CANCELED, at, start=noon(5), cancellation=cancellation, **more)
+
+    texts = [canceled("a", noon(4), " Ill"), canceled("a", noon(5), "again"), canceled("b", noon(6), "ill")]
+    texts += [canceled("c", None, "ILL", rescheduled=True), document("d", CANCELED, start=None, cancellation="text")]
+    expected = [("search", "invitee", "ill", 3, 1, 1, 0.0), ("search", "(none)", "(none)", 1, 0, 0, None)]
+    check("cancellation_reasons", expected, texts)
+
+
+def test_only_a_campaign_with_enough_lost_bookings_is_weak(check):
+    sizes = {"cheap": 7, "tiny": 1, "good": 9}
+    texts = [document(f"{name}{n}", tracking={"utm_campaign": name}) for name in sizes for n in range(sizes[name])]
+    texts += [document(f"cheap{n}", CANCELED) for n in range(7)]
+    texts += [document("tiny0", NO_SHOW), document("good0", CANCELED, rescheduled=True)]
+    expected = [
+        (1, "cheap", 7, 7, 1.0, 0.5, 3 / 2**7, True),
+        (1, "tiny", 1, 1, 1.0, 0.5, 1.0, False),
+        (1, "good", 8, 0, 0.0, 0.5, 1.0, False),
+    ]
+    check("campaign_loss_rates", expected, texts)

@@ -41,8 +41,10 @@ def test_query_matches_its_sql(spark, request, name, tables):
 @pytest.mark.parametrize(
     "name",
     [
+        "booking_nowcast",
         "bronze_spend_audit",
         "bronze_webhook_compaction",
+        "campaign_loss_rates",
         "landing_to_gold_refresh",
         "monthly_channel_rollup",
         "invitee_identity_clusters",

@@ -52,6 +52,10 @@ def checkpointed(spark, monkeypatch) -> list[DataFrame]:
         "booking_lead_time",
         "booking_spend_as_of",
         "campaign_spend_allocation",
+        "campaign_loss_rates",
+        "canceled_slot_refills",
+        "cancellation_reasons",
+        "cost_change_drivers",
         "cost_per_active_booking",
         "host_double_bookings",
         "monthly_channel_rollup",
