@@ -107,13 +107,27 @@ def test_secret_spans(spark, medium_tables, texts):
     rows = queries.secret_spans(spark, medium_tables).collect()
     assert len(rows) == len(texts) and any(row.n_random for row in rows)
     for row in rows:
-        fixed = [":".join(map(str, span)) for span in fixed_spans(texts[row.doc_id])]
+        fixed = [":".join(map(str, span)) for span in fixed_spans(texts[row.doc_id], whole_matches=True)]
         assert row.base_sha256 == sha256(",".join(fixed))
         assert [span for span in row.spans.split(",") if span and not span.startswith("random")] == fixed
         assert row[1:4] == tuple(sum(span.startswith(kind) for span in fixed) for kind in ("assign", "access", "hex"))
         assert fixed or not row.spans
 
 
+def test_a_listed_assignment_starts_at_its_name_and_is_judged_by_its_value(spark, tmp_path):
+    # These passwords and keys are made up for the test.
+    cases = {
+        '🙂 Password = "abcdef"': (1, 0, 0, "assign:2:20"),
+        "password=abcde": (0, 0, 0, ""),
+        "token:" + "0a" * 12: (1, 0, 1, "assign:0:30,hex:6:30"),
+        "AKIA" + "B" * 16 + "TOKEN=abcdef": (1, 1, 0, "access:0:25,assign:20:32"),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, list(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(doc_id, *counts, sha256(spans)) for doc_id, (*counts, spans) in enumerate(cases.values())]
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)).drop("spans", "n_random"), expected)
+
+
 def test_held_out_documents_get_their_language(spark, medium_tables):
     langs, rows = column(medium_tables, "documents", "lang"), queries.document_languages(spark, medium_tables).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,9 +21,9 @@ HEX = "3f9a1c7e5b2d8046af13c9e7"
 KEY = "q7XzR2mVb9KdT4wYh1NcJ8sG"
 
 
-def fixed_spans(text: str | None) -> list[tuple]:
+def fixed_spans(text: str | None, whole_matches: bool = False) -> list[tuple]:
     found = (
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(0 if whole_matches else group), rank, match.end(group), kind)
         for rank, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -47,6 +48,15 @@ def test_fixed_kinds_match_a_plain_search(spark, scanner):
     assert {kind for spans in fixed for kind, _, _ in spans} == {"assign", "access", "hex"}
 
 
+def test_whole_assignments_match_a_plain_search(spark, scanner):
+    draw = random.Random(8)
+    pieces = ["token=", "PassWd", "api_key: ", "ſecret", *"=: \"'\n🙂é", "abc", "AKIA", "ABCD2345", HEX[:12], HEX]
+    texts = [*ODD_TEXTS, *("".join(draw.choices(pieces, k=draw.randint(1, 25))) for _ in range(1500))]
+    found = by_id(find_secrets(documents(spark, texts), replace(scanner, whole_assignments=True)), "secrets")
+    fixed = [[tuple(span.values()) for span in spans if span["kind"] != "random"] for spans in found]
+    assert fixed == [fixed_spans(text, whole_matches=True) for text in texts] != list(map(fixed_spans, texts))
+
+
 def test_the_chains_tell_unseen_keys_from_unseen_identifiers(spark, scanner):
     draw = random.Random(7)
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + string.digits, "0123456789abcdef"]
