@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookyield.functions.text import normalized, tag
@@ -18,32 +18,49 @@ from bookyield.sources.webhooks import TRACKING_TAGS, with_channel
 _PRIOR_SIGHTINGS = 2
 
 
+def _with_scores(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Add `_scores`: for each channel that one of the row's tags was seen with, its prior plus their weights.
+
+    The tags are looked up one place at a time and summed within the row. A row for every tag and channel would
+    multiply what a task has to group and sort, after Spark has sized that task by its compressed input.
+    """
+
+    def add(_: Column, score: Column, evidence: Column) -> Column:
+        return F.coalesce(score, evidence["prior"]) + F.coalesce(evidence["weight"], F.lit(0.0))
+
+    asked = rows.select(F.posexplode("tags").alias("place", "_tag")).distinct()
+    known = materialize(lookup(asked, model, ["_tag"]))
+    summed = F.coalesce(F.map_zip_with("_scores", "_evidence", add), "_scores")
+    scored = rows.withColumn("_scores", F.create_map().cast("map<string,double>"))
+    for place in range(measure(known, places=F.max("place") + 1)["places"] or 0):
+        values = known.where(F.col("place") == place).drop("place")
+        found = lookup_small(scored.withColumn("_tag", F.get("tags", place)), values, ["_tag"], how="left")
+        scored = found.withColumn("_scores", summed).drop("_tag", "_evidence")
+    return scored
+
+
 def classify(training: DataFrame, rows: DataFrame) -> DataFrame:
     """Add `predicted_channel` to `rows`, by naive Bayes over the `tags` of `training`.
 
-    The model is a table with a row per tag value, however many there are, and each distinct set of tags is scored
+    The model is a table with a row per tag value, however many there are, and each of a row's few tags is scored
     by a join. Tags that were never seen point to the commonest channel, or to null if there is no training row.
     """
     channel, count = F.col("known_channel"), F.col("count")
     channels = materialize(training.groupBy(channel).count())
     overall = measure(channels, bookings=F.sum(count), commonest=F.max_by(channel, F.struct(count, channel)))
     shares = channels.select(channel, (count / F.lit(overall["bookings"])).alias("share"))
-    sightings = training.select(channel, F.explode("tags").alias("tag")).groupBy(channel, "tag").count()
-    evidence = F.struct(channel, "share", F.log1p(count / (_PRIOR_SIGHTINGS * F.col("share"))).alias("weight"))
-    by_tag = lookup_small(sightings, shares, ["known_channel"]).groupBy("tag")
-    model = by_tag.agg(F.collect_list(evidence).alias("evidence"))
-
-    asked = rows.select("tags").distinct().withColumn("tag", F.explode("tags"))
-    best = (
-        lookup(asked, model, ["tag"])
-        .select("tags", F.inline("evidence"))
-        .groupBy("tags", channel, "share")
-        .agg((F.sum("weight") + F.log("share")).alias("score"))
-        .groupBy("tags")
-        .agg(F.max_by(channel, F.struct(F.round("score", 9), channel)).alias("predicted_channel"))
-    )
-    predicted = F.coalesce("predicted_channel", F.lit(overall["commonest"]))
-    return lookup(rows, best, ["tags"], "left").withColumn("predicted_channel", predicted)
+    sightings = training.select(channel, F.explode("tags").alias("_tag")).groupBy(channel, "_tag").count()
+    weight = F.log1p(count / (_PRIOR_SIGHTINGS * F.col("share")))
+    evidence = F.struct(channel, F.struct(F.log("share").alias("prior"), weight.alias("weight")))
+    by_tag = lookup_small(sightings, shares, ["known_channel"]).groupBy("_tag")
+    model = by_tag.agg(F.map_from_entries(F.collect_list(evidence)).alias("_evidence"))
+
+    def ranked(entry: Column) -> Column:
+        return F.struct(F.round(entry["value"], 9).alias("score"), entry["key"].alias("channel"))
+
+    best = F.array_max(F.transform(F.map_entries("_scores"), ranked))["channel"]
+    predicted = F.coalesce(best, F.lit(overall["commonest"]))
+    return _with_scores(rows, model).withColumn("predicted_channel", predicted).drop("_scores")
 
 
 def channel_from_tags(raw_webhooks: DataFrame, channel_map: DataFrame, cutoff: date) -> Scored:

@@ -1,8 +1,12 @@
 """The models against brute force, held-out rows and data with a known truth."""
 
+import math
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -12,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bookyield.definitions import over_parsed_inputs
 from bookyield.models import cancellation, forecast, queries, response, tracking
+from bookyield.operators.keys import BROADCAST_LIMIT_BYTES, lookup_small
 from bookyield.reports.attribution import markov_credit
 from bookyield.reports.queries import markov_channel_attribution
 from bookyield.sources.inputs import Inputs
@@ -251,3 +256,35 @@ def test_even_a_tag_seen_once_among_very_many_points_to_its_channel(spark):
     channel = F.when(F.col("id") % 3 == 0, "video").otherwise("search").alias("known_channel")
     examples = spark.range(300_000).select(channel, F.array(F.col("id").cast("string")).alias("tags"))
     assert tracking.classify(examples, examples).where("predicted_channel <> known_channel").isEmpty()
+
+
+def test_bookings_are_scored_without_being_multiplied_grouped_or_sorted(spark, capsys):
+    tags = F.array(*(F.concat(F.lit(f"{n}="), F.col("id") % n) for n in (2, 5, 11))).alias("tags")
+    examples = spark.range(500).select((F.col("id") % 7).cast("string").alias("known_channel"), tags)
+    tracking.classify(examples, examples).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and not re.search("Generate|Aggregate|Sort|hashpartitioning", plan)
+
+
+@pytest.mark.parametrize("limit", [BROADCAST_LIMIT_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_predicted_channels_equal_those_of_plain_naive_bayes(spark, monkeypatch, limit):
+    monkeypatch.setattr(tracking, "lookup_small", partial(lookup_small, broadcast_limit=limit))
+    draw, values = Random(3), [None, *"abcdefghijklmnopqrstuvwxyz"]
+    channels = ["search"] * 24 + ["video", "social"] * 3
+    training = [(channel, draw.choices(values[:20], k=2)) for channel in channels]
+    seen = Counter((channel, tag) for channel, tags in training for tag in tags if tag)
+
+    def plain(tags: list | None) -> str:
+        scores = []
+        for channel, bookings in Counter(channels).items():
+            share = bookings / len(channels)
+            if weight := sum(math.log1p(seen[channel, tag] / (2 * share)) for tag in tags or []):
+                scores.append((round(weight + math.log(share), 9), channel))
+        return max(scores)[1] if scores else "search"
+
+    asked = list(enumerate([None, *(draw.choices(values, k=draw.randint(0, 3)) for _ in range(300))])) * 2
+    labelled = tracking.classify(
+        spark.createDataFrame(training, "known_channel string, tags array<string>"),
+        spark.createDataFrame(asked, "id long, tags array<string>"),
+    )
+    assert_same_rows(labelled.drop("tags"), [(number, plain(tags)) for number, tags in asked])
