@@ -48,12 +48,13 @@ def _without_personal_keys(text: Column) -> Column:
     return F.regexp_replace(F.to_json(members), f'"{mark}([^"]+)"', "$1")
 
 
-def decide(raw_webhooks: DataFrame, keep_from: date) -> DataFrame:
-    """Each source file's `action`: kept, erased or blanked.
+def _files(webhooks: DataFrame, keep_from: date) -> DataFrame:
+    """Each source file's `person` and `copies`, and whether it is `well_formed` and `recent`, stored for several uses.
 
-    A document is kept if it, or any document with its account and email, was created or has its meeting on
-    `keep_from` or later. A malformed text may hold anybody's details, and is blanked unless it arrived that late.
+    Rows that are such a summary already are left as they are.
     """
+    if "recent" in webhooks.columns:
+        return webhooks
 
     def is_recent(*moments: Column) -> Column:
         return F.exists(F.array(*moments), lambda moment: utc_date(moment) >= keep_from).eqNullSafe(True)
@@ -62,10 +63,20 @@ def decide(raw_webhooks: DataFrame, keep_from: date) -> DataFrame:
     recent = F.when(well_formed, is_recent(F.col("created_at"), F.col("start_at"))).otherwise(
         is_recent(instant(F.col("s3_last_modified")))
     )
-    parsed = with_fields(raw_webhooks, "person", "created_at", "start_at")
+    parsed = with_fields(webhooks, "person", "created_at", "start_at")
     # As one value, so that documents without an account are linked by their email too.
     person = F.when(F.isnotnull("person"), F.struct("account_id", "person")).alias("person")
-    files = materialize(parsed.select("source_file", person, well_formed, recent.alias("recent")).distinct())
+    by_file = parsed.groupBy("source_file", person, well_formed, recent.alias("recent"))
+    return materialize(by_file.agg(F.count("*").alias("copies")))
+
+
+def decide(raw_webhooks: DataFrame, keep_from: date) -> DataFrame:
+    """Each source file's `action`: kept, erased or blanked.
+
+    A document is kept if it, or any document with its account and email, was created or has its meeting on
+    `keep_from` or later. A malformed text may hold anybody's details, and is blanked unless it arrived that late.
+    """
+    files, well_formed = _files(raw_webhooks, keep_from), F.col("well_formed")
     active = files.where("recent").select("person", F.lit(True).alias("active")).distinct()
     action = F.when(F.col("recent") | F.col("active"), "kept").when(well_formed, "erased").otherwise("blanked")
     return lookup(files, active, ["person"], "left").select("source_file", action.alias("action"))
@@ -84,12 +95,13 @@ def expire_personal_data(warehouse: Warehouse, keep_from: date) -> DataFrame:
         raise ExpiryError(f"Remove the live tables {', '.join(live)} first, and follow bronze afresh afterwards.")
     table = warehouse.table(layout.RAW_WEBHOOKS)
     stored = table.read()
+    files = _files(stored, keep_from)
 
     def verify(written: DataFrame) -> None:
-        if wrong := count_differences(stored.select("source_file"), written.select("source_file")):
+        if wrong := count_differences(files.select("source_file", "copies"), written.select("source_file"), "copies"):
             raise ExpiryError(f"{wrong} source files would change their number of rows.")
 
-    actions, action, text = materialize(decide(stored, keep_from)), F.col("action"), F.col("raw_json")
+    actions, action, text = materialize(decide(files, keep_from)), F.col("action"), F.col("raw_json")
     new_text = F.when(action == "erased", _without_personal_keys(text)).when(action == "blanked", "").otherwise(text)
     with repeated_keys_allowed(warehouse.spark):
         rewritten = lookup(stored, actions, ["source_file"]).withColumn("raw_json", new_text).select(*stored.columns)

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
-from bookyield.session import build_session
+from bookyield.session import build_session, temporary_settings
 from bookyield.sinks.warehouse import Warehouse
 from tests import awkward
 from tests.builders import write_inputs
@@ -43,6 +45,28 @@ def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture
+def scanned(spark, monkeypatch) -> Iterator[list[str]]:
+    """The path behind each file scan in the plans that are run during a test."""
+    paths = []
+
+    def recorded(action):
+        def run(target, *arguments, **options):
+            rows = target._df if isinstance(target, DataFrameWriter) else target
+            plan = rows._jdf.queryExecution().sparkPlan().toString()
+            paths.extend(re.findall(r"FileScan .*? Location: .*?\[(.*?)\]", plan))
+            return action(target, *arguments, **options)
+
+        return run
+
+    actions = {type(spark.range(0)): ("checkpoint", "collect", "count", "isEmpty"), DataFrameWriter: ("csv", "save")}
+    for owner, names in actions.items():
+        for name in names:
+            monkeypatch.setattr(owner, name, recorded(getattr(owner, name)))
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield paths
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return _tables("sf0.001")

@@ -75,3 +75,42 @@ def test_lost_rows_and_live_tables_stop_it_and_another_runs_version_is_reported(
     live_tables.parsed_webhooks(warehouse, table.stream(), AVAILABLE_NOW)
     with pytest.raises(expiry.ExpiryError, match="parsed_webhooks"):
         expiry.expire_personal_data(warehouse, KEEP_FROM)
+
+
+def test_the_earlier_version_is_scanned_once_to_decide_and_once_to_rewrite(spark, warehouse, scanned):
+    table = warehouse.table(layout.RAW_WEBHOOKS)
+    table.append(frame(spark, "raw_webhooks", webhook_rows(old("a", email="ann@mail.example"), old("b")) * 2))
+    expiry.expire_personal_data(warehouse, KEEP_FROM)
+    assert sum("/version-" in path for path in scanned) == 2
+    assert sum("/staging-" in path for path in scanned) == 1
+
+
+def test_missing_and_empty_texts_are_blanked_and_an_empty_table_stays_empty(spark, tmp_path, empty_tables):
+    late = {"source_file": "late.json", "raw_json": None, "s3_last_modified": "2025-03-01T00:00:00Z"}
+    tables = write_inputs(tmp_path, raw_webhooks=[*webhook_rows(None, "") * 3, late])
+    assert rows_of(queries.personal_data_expiry(spark, tables)) == [
+        ("file-00000.json", "blanked", 3, "", None, None),
+        ("file-00001.json", "blanked", 3, "", None, None),
+        ("late.json", "kept", 1, None, None, None),
+    ]
+    assert queries.personal_data_expiry(spark, empty_tables).isEmpty()
+
+
+@pytest.mark.parametrize("names", [(None, "b.json"), ("a.json", "a.json")])
+def test_a_nameless_row_or_two_people_under_one_name_leave_bronze_as_it_is(spark, warehouse, names):
+    texts = old("a", email="ann@mail.example"), old("b", email="bo@mail.example")
+    rows = frame(spark, "raw_webhooks", [{"source_file": name, "raw_json": text} for name, text in zip(names, texts)])
+    table = warehouse.table(layout.RAW_WEBHOOKS)
+    table.append(rows)
+    with pytest.raises(expiry.ExpiryError, match="^1 source files"):
+        expiry.expire_personal_data(warehouse, KEEP_FROM)
+    assert_same_rows(table.read(), rows)
+
+
+@pytest.mark.parametrize("spoil", [lambda actions: actions.offset(1), lambda actions: actions.union(actions)])
+def test_a_lost_or_doubled_decision_stops_it(spark, warehouse, monkeypatch, spoil):
+    decide = expiry.decide
+    monkeypatch.setattr(expiry, "decide", lambda *arguments: spoil(decide(*arguments)))
+    warehouse.table(layout.RAW_WEBHOOKS).append(frame(spark, "raw_webhooks", webhook_rows(old("a"), old("b"))))
+    with pytest.raises(expiry.ExpiryError, match="number of rows"):
+        expiry.expire_personal_data(warehouse, KEEP_FROM)
