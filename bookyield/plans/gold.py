@@ -44,14 +44,24 @@ def newest_first(calls: DataFrame) -> DataFrame:
     return calls.orderBy(F.desc("booking_date"), "source")
 
 
-def rebuild_daily_calls(warehouse: Warehouse, webhook_flat: DataFrame) -> DataFrame:
-    """Create or replace the daily calls table and return it.
+def _is_counted(bookings: DataFrame) -> bool:
+    return "bookings_count" in bookings.columns
+
 
-    Bookings without a day are set aside in a table of their own. They are counted by file instead of by day,
-    so one pass over silver serves both tables.
+def booking_counts(webhook_flat: DataFrame) -> DataFrame:
+    """All bookings counted by channel and meeting day, or by file if they have no day, and stored for several uses.
+
+    Both gold tables take these counts in place of the silver webhooks, so one pass over silver serves them.
     """
+    if _is_counted(webhook_flat):
+        return webhook_flat
     undated = F.when(_meeting_day().isNull(), F.struct(*UNDATED_COLUMNS)).alias("undated")
-    counts = materialize(_count_bookings(webhook_flat, undated))
+    return materialize(_count_bookings(webhook_flat, undated))
+
+
+def rebuild_daily_calls(warehouse: Warehouse, webhook_flat: DataFrame) -> DataFrame:
+    """Create or replace the daily calls table and return it. Bookings without a day go to a table of their own."""
+    counts = booking_counts(webhook_flat)
     set_aside = counts.where(F.col("undated").isNotNull()).select("undated.*", "bookings_count")
     warehouse.table(layout.UNDATED_BOOKINGS).replace(set_aside)
     table = warehouse.table(layout.DAILY_CALLS)
@@ -84,10 +94,12 @@ def spend_figures(spend_flat: DataFrame) -> DataFrame:
 
 
 def cost_entries(webhook_flat: DataFrame, figures: DataFrame) -> DataFrame:
-    """Bookings and spend figures as rows of one shape, each null in the other's column."""
-    calls = webhook_flat.select(
-        F.col("marketing_campaign").alias("marketing_channel"), F.lit(1).alias("total_booked_calls")
-    )
+    """Bookings, or their `booking_counts`, and spend figures as rows of one shape, each null in the other's column."""
+    if _is_counted(webhook_flat):
+        channel, booked = F.col("source"), F.col("bookings_count")
+    else:
+        channel, booked = F.col("marketing_campaign"), F.lit(1)
+    calls = webhook_flat.select(channel.alias("marketing_channel"), booked.alias("total_booked_calls"))
     spend = figures.select("marketing_channel", F.col("daily_spend").alias("total_spend"))
     return calls.unionByName(spend, allowMissingColumns=True)
 
@@ -110,7 +122,7 @@ def cost_per_booking(webhook_flat: DataFrame, spend_flat: DataFrame, only_status
 
     Silver holds every download of a file, so equal figures count once. Two real, equal amounts on one day
     therefore count once too, and a revised amount counts beside the old one; the spend reconciliation shows
-    how much that matters.
+    how much that matters. `only_status` needs the silver webhooks themselves, not their `booking_counts`.
     """
     if only_status is not None:
         webhook_flat = webhook_flat.where(F.col("invitee_status") == only_status)

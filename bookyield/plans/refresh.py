@@ -48,9 +48,11 @@ def rebuild(
     webhooks = warehouse.table(layout.PARSED_WEBHOOKS).read() if parsed else stored_webhooks(warehouse)
     webhook_flat = silver.rebuild_webhooks(warehouse, webhooks, channel_map)
     spend_flat = silver.append_spend(warehouse, warehouse.table(layout.RAW_SPEND).read(), select)
+    counts = gold.booking_counts(webhook_flat)
+    booked = counts if only_status is None else webhook_flat
     return GoldTables(
-        gold.rebuild_daily_calls(warehouse, webhook_flat),
-        gold.rebuild_cost_per_booking(warehouse, webhook_flat, spend_flat, only_status),
+        gold.rebuild_daily_calls(warehouse, counts),
+        gold.rebuild_cost_per_booking(warehouse, booked, spend_flat, only_status),
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from bookyield import definitions
-from bookyield.plans import bronze, current_state, gold, queries, silver
+from bookyield.plans import bronze, current_state, gold, queries, refresh, silver
 from bookyield.quality import schemas, spend, webhooks
 from bookyield.sinks import layout
 from bookyield.sinks.folders import Folder
@@ -154,6 +154,34 @@ def test_gold_is_presented_in_order_and_undated_bookings_are_set_aside(spark, wa
     ]
 
 
+def test_one_scan_of_silver_gives_both_gold_tables_every_booking(spark, warehouse, scanned):
+    channels = frame(spark, "channel_map", [*CHANNEL_MAP, {"event_type_uri": "page/nameless"}])
+    texts = [
+        document("a", status="active"),
+        document(None, start=None),
+        document("b", channel="video", start="to be agreed"),
+        document("c", channel="other"),
+        document("d", channel="nameless"),
+        None,
+        "",
+    ]
+    lines = [line(8), line(3, channel="print"), line(9, channel=None)]
+    raw_webhooks = frame(spark, "raw_webhooks", webhook_rows(*texts) * 2)
+    bronze.import_history(warehouse, raw_webhooks, bronze_spend(spark, download("a", "stamp", lines)))
+
+    tables = refresh.rebuild(warehouse, channels)
+    assert sum("/webhook_flat/" in path for path in scanned) == 1
+    assert rows_of(tables.daily_calls) == [(date(2025, 3, 5), "search", 2)]
+    assert rows_of(tables.cost_per_booking) == [
+        ("other", 4, None, None),
+        ("print", None, 3.0, None),
+        ("search", 4, 8.0, 2.0),
+        ("video", 2, None, None),
+    ]
+    active = refresh.rebuild(warehouse, channels, only_status="active").cost_per_booking
+    assert rows_of(active) == [("print", None, 3.0, None), ("search", 2, 8.0, 4.0)]
+
+
 def test_a_batch_of_daily_calls_writes_only_its_days_and_counts_once(spark, warehouse, channel_map):
     def add(batch, *days):
         texts = (document("u", start=f"2025-03-0{day}T09:00:00Z") for day in days)
