@@ -33,6 +33,7 @@ STREAM_OPTIONS = {
 
 _VERSION = "version-"
 _BATCH = "batch-"
+_PART = "part-"
 
 log = logging.getLogger(__name__)
 
@@ -130,7 +131,8 @@ class Table:
             return
         with self.folder.staging() as staged:
             self._write(rows.to(schema), staged)
-            if self._load(staged, schema).isEmpty():
+            # Only Spark's first task writes a file without having rows, so several files need not be read back.
+            if len(staged.names(_PART)) <= 1 and self._load(staged, schema).isEmpty():
                 log.info("Nothing to append to %s", self.name)
                 return
             staged.publish_as(load)

@@ -91,6 +91,18 @@ def test_a_numbered_batch_is_appended_once(spark, warehouse):
     assert numbers(table) == [0, 1]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_load_of_several_files_is_not_read_back_and_an_empty_one_is_dropped(spark, warehouse, scanned, file_format):
+    table = Warehouse(spark, warehouse.root, warehouse.prefix, file_format).table(PLAIN)
+    in_four_tasks = spark.range(0, 8, 1, 4)
+    for batch in (0, 1):
+        table.append(in_four_tasks, batch)
+    assert not scanned
+    for batch, condition in enumerate(["id % 9 = 8", "false", "id = 0", "id = 7"], 2):
+        table.append(in_four_tasks.where(condition), batch)
+    assert table.batches() == [0, 1, 4, 5]
+
+
 def test_appending_missing_keys_can_be_repeated(spark, warehouse):
     table = warehouse.table(PLAIN)
     for end in (2, 4, 4):
