ad_conversion_feed: parse the webhooks once for both batches

Symptom: The second batch scanned, parsed and shuffled all of bronze again, only to add the few webhooks that had landed since.
Evidence: On 445,793 stored and 21,251 landed webhooks, the two parsing stages took 12 and 13 of 35 task seconds and shuffled 53 and 56 MB.
Fix: One aggregation notes with which arrival each booking was made and first canceled. Its result, already hashed, is stored once and each batch filters it. Changes are still taken against the export log.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 541 -> 415 s, shuffle 2.00 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.20 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 180 -> 176 MB; at 6 GB of input CPU 2018 -> 1275 s, shuffle 12.02 -> 8.80 GB, spill 0.00 -> 0.00 GB, read 18.52 -> 13.25 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 510 -> 362 s, shuffle 2.00 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.20 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 180 -> 176 MB.

@@ -23,23 +23,34 @@ ADD, RETRACT = "add", "retract"
 _DETAILS = ("account_id", "marketing_channel", "booked_at", "email_sha256", "phone_sha256")
 
 
-def standing_conversions(arrivals: Sequence[DataFrame], channel_map: DataFrame) -> DataFrame:
+def standing_conversions(arrivals: Sequence[DataFrame], channel_map: DataFrame, as_history: bool = False) -> DataFrame:
     """The bookings that have a time and an email or phone, and have not been canceled.
 
     `arrivals` are tables of bronze rows. An earlier table's document describes a booking before any later one's.
+    With `as_history`, the result is all that stood after any of the tables, from which `standing_after` picks those of
+    one moment. That serves several exports with one pass over the webhooks.
     """
     in_order = (
         rows.withColumn("source_file", F.format_string("%09d%s", F.lit(place), "source_file"))
+        .withColumn("arrival", F.lit(place))
         for place, rows in enumerate(arrivals)
     )
     webhooks = reduce(DataFrame.unionByName, in_order)
-    bookings = dated_bookings(webhooks, channel_map, "account_id", "person", "phone", "canceled")
+    bookings = dated_bookings(webhooks, channel_map, "account_id", "person", "phone", "arrival", "canceled_in")
     hashes = {"email_sha256": F.sha2("person", 256), "phone_sha256": F.sha2("phone", 256)}
-    return (
-        bookings.where(~F.col("canceled") & F.coalesce("person", "phone").isNotNull())
+    ever_stood = F.isnull("canceled_in") | (F.col("canceled_in") > F.col("arrival"))
+    history = (
+        bookings.where(ever_stood & F.coalesce("person", "phone").isNotNull())
         .withColumns({"booked_at": F.col("created_at"), **hashes})
-        .select("invitee_uri", *_DETAILS)
+        .select("invitee_uri", *_DETAILS, "arrival", "canceled_in")
     )
+    return history if as_history else standing_after(history, len(arrivals))
+
+
+def standing_after(history: DataFrame, arrived: int) -> DataFrame:
+    """The conversions of a `history` that stand once the first `arrived` of its tables have been seen."""
+    uncanceled = F.isnull("canceled_in") | (F.col("canceled_in") >= arrived)
+    return history.where((F.col("arrival") < arrived) & uncanceled).select("invitee_uri", *_DETAILS)
 
 
 def _changes(standing: DataFrame, exported: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookyield.functions.times import utc_text
-from bookyield.operators.reuse import measure
+from bookyield.operators.reuse import materialize, measure
 from bookyield.plans import adhoc, bronze, compaction, conversions, current_state, expiry, gold, refresh, silver
 from bookyield.session import scratch_folder
 from bookyield.sinks import layout
@@ -240,7 +240,8 @@ def ad_conversion_feed(spark: SparkSession, data: str | Inputs, folder: str | No
     inputs, warehouse = Inputs.of(spark, data), Warehouse.scratch(spark)
     arrivals = [inputs["raw_webhooks"], as_bronze_rows(inputs["webhook_files"])]
     folder = folder or scratch_folder(spark, "conversions")
+    history = materialize(conversions.standing_conversions(arrivals, inputs["channel_map"], as_history=True))
     for batch in (1, 2):
-        standing = conversions.standing_conversions(arrivals[:batch], inputs["channel_map"])
+        standing = conversions.standing_after(history, batch)
         conversions.export_changes(warehouse, standing, folder, batch)
     return warehouse.table(layout.EXPORTED_CONVERSIONS).read()

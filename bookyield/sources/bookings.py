@@ -16,6 +16,8 @@ def _outcomes() -> dict[str, tuple[Column, list[str]]]:
     return {
         "canceled": (F.bool_or(cancels), []),
         "canceled_at": (F.min(F.when(cancels, F.col("created_at"))), ["created_at"]),
+        # For rows that are numbered by their `arrival`.
+        "canceled_in": (F.min(F.when(cancels, F.col("arrival"))), ["arrival"]),
         # A moved booking is also a canceled one.
         "moved": (F.bool_or(cancels & F.col("rescheduled").eqNullSafe(True)), ["rescheduled"]),
         "no_show": (F.bool_or(is_event(NO_SHOW)), []),
@@ -25,8 +27,8 @@ def _outcomes() -> dict[str, tuple[Column, list[str]]]:
 def bookings(webhooks: DataFrame, channel_map: DataFrame | None, *names: str) -> DataFrame:
     """One row per booking, described by its creation with the smallest `source_file`.
 
-    `names` are webhook fields, bronze columns or the outcomes `canceled`, `canceled_at`, `moved` and `no_show`.
-    With a `channel_map` only creations on mapped pages count and `marketing_channel` is added; with None
+    `names` are webhook fields, bronze columns or the outcomes `canceled`, `canceled_at`, `canceled_in`, `moved` and
+    `no_show`. With a `channel_map` only creations on mapped pages count and `marketing_channel` is added; with None
     every booking page counts.
 
     Redeliveries and outcomes are settled in a single aggregation, so bronze is parsed once, and copies of

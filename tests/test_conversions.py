@@ -2,12 +2,14 @@
 
 import csv
 import hashlib
+from functools import partial
 
 import pytest
 
-from bookyield.plans import conversions
+from bookyield.plans import conversions, queries
 from bookyield.sources.webhooks import CANCELED
 from tests.builders import CHANNEL_MAP, document, frame, webhook_rows
+from tests.comparison import assert_same_rows
 
 
 def sha256(text: str) -> str:
@@ -50,3 +52,30 @@ def test_each_change_is_exported_once_per_channel_even_after_a_stop(spark, wareh
         ("batch-000002", "marketing_channel=video", "by phone", "retract", "", sha256("9995550100")),
     ]
     assert not any("@" in path.read_text() or "Ann" in path.read_text() for path in tmp_path.rglob("*.csv"))
+
+
+def test_both_batches_come_from_one_scan_of_each_input(spark, small_tables, scanned):
+    exported = queries.ad_conversion_feed(spark, small_tables)
+    assert {row.batch for row in exported.collect()} == {1, 2}
+    inputs = sorted(path.rpartition("/")[2] for path in scanned if path.endswith(".parquet"))
+    assert inputs == ["channel_map.parquet", "raw_webhooks.parquet", "webhook_files.parquet"]
+
+
+def test_a_history_shows_nothing_of_later_arrivals_whatever_the_rows(spark):
+    # The broken texts are made up for the test.
+    booking = partial(document, email="ann@mail.example")
+    first = [booking("stays"), booking("goes"), booking("undated", at=None), document("anonymous"), booking(None), None]
+    first += [booking("mapped later", channel="unmapped"), document("canceled first", CANCELED), "", '{"cut']
+    second = [booking(uri, channel="video") for uri in ("stays", "undated", "anonymous", "mapped later", "at once")]
+    second += [booking("canceled first"), *(document(uri, CANCELED) for uri in ("goes", "at once", None))]
+    last = [booking("goes"), document("goes", CANCELED), document("mapped later", CANCELED)]
+    nameless = {"source_file": None, "raw_json": booking("nameless"), "account_id": None}
+    tables = [webhook_rows(*first) * 2, webhook_rows(*second, prefix="a"), [], [*webhook_rows(*last), nameless]]
+    arrivals = [frame(spark, "raw_webhooks", rows) for rows in tables]
+    channel_map = frame(spark, "channel_map", CHANNEL_MAP)
+
+    history = conversions.standing_conversions(arrivals, channel_map, as_history=True)
+    for arrived, other in enumerate(["goes", "mapped later", "mapped later", "nameless"], 1):
+        standing = conversions.standing_after(history, arrived)
+        assert sorted(row.invitee_uri for row in standing.collect()) == [other, "stays"]
+        assert_same_rows(standing, conversions.standing_conversions(arrivals[:arrived], channel_map))
